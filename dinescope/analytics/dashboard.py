@@ -42,7 +42,7 @@ class Filters:
         for dimension, text, values in choices:
             if values is not None:
                 chosen = star[dimension].where(F.col(text).isin(list(values))).select(dimension.key)
-                facts = lookup_join(facts, chosen, dimension.key, "left_semi")
+                facts = lookup_join(facts, chosen, dimension.key, "left_semi", star.facts)
         return Star(lambda table: facts if table == FACT else star[table])
 
 
@@ -55,7 +55,7 @@ def rating_by_neighbourhood(star: Star) -> DataFrame:
 def cuisine_scatter(star: Star) -> DataFrame:
     """The scatter plot: votes and mean rating of each cuisine, in the city and in each zone."""
     by_keys = totals(star.rated_facts, CUISINE.key, LOCATION.key)
-    labelled = star.label(star.label(by_keys, CUISINE), LOCATION, how="left")
+    labelled = star.label_totals(star.label_totals(by_keys, CUISINE), LOCATION, how="left")
     scope = F.when(F.grouping("zone") == 1, "city").otherwise("zone")
     return (
         labelled.groupingSets([["cuisine_name"], ["zone", "cuisine_name"]], "zone", "cuisine_name")
@@ -76,7 +76,7 @@ def online_order_kpis(star: Star) -> DataFrame:
         return F.struct(
             F.zeroifnull(total("listings")).alias("listings"),
             F.try_divide(total("total_votes"), total("voted_listings")).alias("avg_votes"),
-            mean_rating(total("rating_sum"), total("listings")).alias("avg_rating"),
+            mean_rating(total("rating_tenths"), total("listings")).alias("avg_rating"),
         )
 
     sides = totals(star.rated_facts, "online_order_flag").agg(
@@ -126,22 +126,22 @@ def type_volume_share(star: Star) -> DataFrame:
 
 def filter_totals(star: Star) -> DataFrame:
     """The dashboard's figures for every setting of its filters, "all" included."""
-    by_keys = totals(
-        star.label(star.facts, LOCATION, RESTAURANT_TYPE, how="left"),
-        RESTAURANT.key,
-        *_FILTER_MARKERS,
-    )
-    # Each restaurant is now a few rows, however many listings it has. Bringing those together
-    # lets every task count its own restaurants, so the eightfold expansion is never shuffled.
-    settings = by_keys.repartition(RESTAURANT.key)
-    for value, marker in _FILTER_MARKERS.items():
-        settings = settings.withColumn(marker, F.expr("explode(array(false, true))"))
-        settings = settings.withColumn(value, F.when(~F.col(marker), F.col(value)))
+    filtered_by = [LOCATION, RESTAURANT_TYPE]
+    by_keys = totals(star.facts, LOCATION.key, RESTAURANT_TYPE.key, "online_order_flag")
+    additive = _under_every_setting(star.label_totals(by_keys, *filtered_by, how="left"))
+
+    # Distinct restaurants don't add up. But once each is reduced to its few combinations of filter
+    # values and those are in one task, the eightfold expansion can be counted without a shuffle.
+    restaurants = _under_every_setting(
+        star.label(star.facts, *filtered_by, how="left")
+        .select(RESTAURANT.key, *_FILTER_MARKERS)
+        .distinct()
+        .repartition(RESTAURANT.key)
+    ).distinct()
 
     setting = [*_FILTER_MARKERS.values(), *_FILTER_MARKERS]
     return (
-        settings.groupBy(RESTAURANT.key, *setting)
-        .agg(*summed_totals())
+        additive.unionByName(restaurants, allowMissingColumns=True)
         .groupBy(*setting)
         .agg(*summed_totals(), F.count(RESTAURANT.key).alias("restaurants"))
         .select(
@@ -154,3 +154,11 @@ def filter_totals(star: Star) -> DataFrame:
             avg_cost(),
         )
     )
+
+
+def _under_every_setting(rows: DataFrame) -> DataFrame:
+    """Each row eight times: with every filter either at the row's value or at "all"."""
+    for value, marker in _FILTER_MARKERS.items():
+        rows = rows.withColumn(marker, F.expr("explode(array(false, true))"))
+        rows = rows.withColumn(value, F.when(~F.col(marker), F.col(value)))
+    return rows

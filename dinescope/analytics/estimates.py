@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinescope.analytics.reports import poorly_rated_above
-from dinescope.functions.sketches import distinct_sketch, estimated_percentile
+from dinescope.analytics.reports import facts_beyond
+from dinescope.analytics.totals import mean_rating, total_aggregates
+from dinescope.functions.sketches import distinct_sketch, estimated_percentile, in_few_tasks
 from dinescope.schema import LOCATION, RESTAURANT
 from dinescope.warehouse.star import Star
 
@@ -18,7 +19,8 @@ def zone_percentiles(star: Star) -> DataFrame:
     estimates = estimated_percentile("value", [percent / 100 for percent in PERCENTS])
     by_percent = F.map_from_arrays(F.lit(list(PERCENTS)), "estimates")
     return (
-        located.unpivot("zone", measures, "measure", "value")
+        in_few_tasks(located)
+        .unpivot("zone", measures, "measure", "value")
         .dropna(subset="value")
         .groupBy("zone", "measure")
         .agg(F.count("*").alias("n"), estimates.alias("estimates"))
@@ -29,11 +31,15 @@ def zone_percentiles(star: Star) -> DataFrame:
 
 def popular_but_poorly_rated(star: Star, percent: int = 90) -> DataFrame:
     """Poorly rated listings above an estimated percentile of votes, with that threshold."""
-    # A sketch depends on the order of its merges, so the threshold is fixed once for all uses.
-    estimate = star.facts.agg(estimated_percentile("votes", percent / 100)).first()[0]
-    threshold = F.lit(estimate).cast("int")
-    return poorly_rated_above(star, threshold).select(
-        "id", "name", *LOCATION.texts, "votes", "rating", threshold.alias("vote_threshold")
+    threshold, city_mean = (
+        in_few_tasks(star.facts)
+        .agg(estimated_percentile("votes", percent / 100).alias("threshold"), *total_aggregates())
+        .select("threshold", mean_rating(F.col("rating_tenths"), F.col("rated_listings")))
+        .first()
+    )
+    found = facts_beyond(star, threshold, city_mean)
+    return found.select("id", "name", *LOCATION.texts, "votes", "rating").withColumn(
+        "vote_threshold", F.lit(threshold).cast("int")
     )
 
 

@@ -12,21 +12,21 @@ from dinescope.sources.scratch import checkpoint
 from dinescope.warehouse.star import Star
 
 
-def top_decile_vs_city(star: Star) -> DataFrame:
-    """One row that sets the mean rating of the most-voted tenth against the city's."""
+def most_voted_vs_city(star: Star, percent: int = 90) -> DataFrame:
+    """One row that sets the mean rating above a percentile of votes against the city's."""
     by_votes = _ratings_by_votes(star)
-    in_top = exceeds_percentile(90)
-    top_sum = F.sum(F.when(in_top, F.col("rating_sum")))
+    in_top = exceeds_percentile(percent)
+    top_sum = F.sum(F.when(in_top, F.col("rating_tenths")))
     top_count = F.zeroifnull(F.sum(F.when(in_top, F.col("rated_listings"))))
     city_count = F.zeroifnull(F.sum("rated_listings"))
     city = by_votes.agg(
         F.struct(
             city_count.alias("city_listings"),
-            mean_rating(F.sum("rating_sum"), city_count).alias("city_avg_rating"),
+            mean_rating(F.sum("rating_tenths"), city_count).alias("city_avg_rating"),
         )
     )
     top = with_standing(by_votes.dropna(subset="votes"), "votes").agg(
-        percentile("votes", 90).alias("vote_threshold"),
+        percentile("votes", percent).alias("vote_threshold"),
         top_count.alias("top_listings"),
         mean_rating(top_sum, top_count).alias("top_avg_rating"),
     )
@@ -48,7 +48,7 @@ def vote_band_ratings(star: Star) -> DataFrame:
             F.min("votes").alias("min_votes"),
             F.max("votes").alias("max_votes"),
             F.sum("rated_listings").alias("rated_listings"),
-            F.sum("rating_sum").alias("rating_sum"),
+            F.sum("rating_tenths").alias("rating_tenths"),
         )
         .select("band", "listings", "min_votes", "max_votes", "rated_listings", avg_rating())
     )
@@ -57,7 +57,7 @@ def vote_band_ratings(star: Star) -> DataFrame:
 def _ratings_by_votes(star: Star) -> DataFrame:
     """The rating totals for each number of votes, kept so that the facts are scanned once."""
     by_votes = totals(star.facts, "votes")
-    return checkpoint(by_votes.select("votes", "listings", "rated_listings", "rating_sum"))
+    return checkpoint(by_votes.select("votes", "listings", "rated_listings", "rating_tenths"))
 
 
 def measure_correlations(star: Star) -> DataFrame:
@@ -107,7 +107,7 @@ def online_uplift_like_for_like(star: Star) -> DataFrame:
     def side(is_member: Column) -> Column:
         listings, ratings, votes = (
             F.sum(F.when(is_member, F.col(name)))
-            for name in ("listings", "rating_sum", "total_votes")
+            for name in ("listings", "rating_tenths", "total_votes")
         )
         return F.struct(
             listings.alias("listings"),
@@ -121,7 +121,7 @@ def online_uplift_like_for_like(star: Star) -> DataFrame:
         return (F.sum(gap * weight) / F.sum(weight)).alias(f"{measure}_diff")
 
     return (
-        star.label(by_keys, LOCATION, RESTAURANT_TYPE)
+        star.label_totals(by_keys, LOCATION, RESTAURANT_TYPE)
         .groupBy(*LOCATION.texts, "type_name")
         .agg(side(online).alias("online"), side(~online).alias("offline"))
         .where("online.listings > 0 AND offline.listings > 0")

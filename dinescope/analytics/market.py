@@ -64,7 +64,7 @@ def chain_performance(star: Star) -> DataFrame:
         *total_aggregates(), F.min("rating").alias("lowest"), F.max("rating").alias("highest")
     )
     return (
-        star.label(branches, RESTAURANT, LOCATION)
+        star.label_totals(branches, RESTAURANT, LOCATION)
         .groupBy("name")
         .agg(
             *summed_totals(),
@@ -99,7 +99,7 @@ def neighbourhood_cuisine_gaps(star: Star) -> DataFrame:
     cell = [*LOCATION.texts, "cuisine_name"]
     listings = F.sum("listings")
     cells = materialize(
-        star.label(by_keys, LOCATION, CUISINE).groupBy(*cell).agg(listings.alias("listings"))
+        star.label_totals(by_keys, LOCATION, CUISINE).groupBy(*cell).agg(listings.alias("listings"))
     )
 
     def band(size: Column) -> Column:
@@ -166,7 +166,7 @@ def neighbourhood_change(star: Star, incoming: DataFrame) -> DataFrame:
             avg_cost(f"{side}_avg_cost"),
         )
 
-    stored = star.label(totals(star.facts, LOCATION.key), LOCATION)
+    stored = star.label_totals(totals(star.facts, LOCATION.key), LOCATION)
     old = figures(stored.groupBy("neighbourhood").agg(*summed_totals()), "old")
     new = figures(totals(incoming, "neighbourhood"), "new")
     status = (

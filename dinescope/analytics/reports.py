@@ -1,8 +1,11 @@
 """The seven standing reports. A "restaurant" in their columns is one listing, not one name."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinescope.analytics.findings import most_voted_vs_city
 from dinescope.analytics.totals import (
     avg_cost,
     avg_rating,
@@ -14,7 +17,6 @@ from dinescope.analytics.totals import (
 )
 from dinescope.functions.numbers import exact, rounded_ratio
 from dinescope.operators.ordering import with_ntile, with_ranks
-from dinescope.operators.percentiles import histogram, percentiles
 from dinescope.schema import CUISINE, LOCATION, RESTAURANT, RESTAURANT_TYPE
 from dinescope.warehouse.star import Star
 
@@ -54,7 +56,7 @@ def cuisine_popularity_vs_quality(star: Star) -> DataFrame:
         F.col("listings").alias("restaurant_count"),
         "total_votes",
         avg_rating(),
-        mean_rating(F.col("rating_sum"), F.col("rated_listings")).alias("quality"),
+        mean_rating(F.col("rating_tenths"), F.col("rated_listings")).alias("quality"),
     )
     ranks = {"popularity_rank": "total_votes", "quality_rank": "quality"}
     ranked = with_ranks(cuisines, "cuisine_name", ranks, bounded_by=star[CUISINE])
@@ -87,22 +89,22 @@ def cost_quartiles_by_zone(star: Star) -> DataFrame:
 
 def popular_but_poorly_rated(star: Star, percent: int = 90) -> DataFrame:
     """Listings above a percentile of votes and below the mean rating, most-voted first."""
-    threshold = percentiles(histogram(star.facts, "votes"), "votes", {"threshold": percent})
+    city = most_voted_vs_city(star, percent).select("vote_threshold", "city_avg_rating").first()
     return (
-        poorly_rated_above(star, threshold.scalar())
+        facts_beyond(star, *city)
         .orderBy(F.desc("votes"), "id")
         .select("name", *LOCATION.texts, "votes", "rating", "avg_cost_for_two")
     )
 
 
-def poorly_rated_above(star: Star, vote_threshold: Column) -> DataFrame:
-    """The named facts with more votes than a threshold and a rating below the city's mean."""
-    city = totals(star.rated_facts).select(mean_rating(F.col("rating_sum"), F.col("listings")))
-    rating = F.col("rating").cast("double").alias("rating")
-    facts = star.facts.select(
-        "id", RESTAURANT.key, LOCATION.key, "votes", rating, "avg_cost_for_two"
+def facts_beyond(star: Star, votes_above: float | None, rating_below: float | None) -> DataFrame:
+    """The facts with more votes than one bound and a lower rating than another, with their texts."""
+    # A whole-number bound is the same test on whole votes, and one that Parquet can skip files by.
+    whole_votes = None if votes_above is None else math.floor(votes_above)
+    rating = F.col("rating").cast("double")
+    found = star.facts.where((F.col("votes") > whole_votes) & (rating < rating_below)).select(
+        "id", RESTAURANT.key, LOCATION.key, "votes", rating.alias("rating"), "avg_cost_for_two"
     )
-    found = facts.where((F.col("votes") > vote_threshold) & (F.col("rating") < city.scalar()))
     return star.label(found, RESTAURANT, LOCATION)
 
 
@@ -126,22 +128,22 @@ def zone_market_gap(star: Star) -> DataFrame:
     """Each zone's rating and cost against the city's, which also covers unlocated listings."""
     facts = star.rated_facts.where(F.col("avg_cost_for_two").isNotNull())
     by_location = totals(facts, LOCATION.key)
-    city = by_location.agg(*summed_totals()).select(F.struct("listings", "rating_sum", "cost_sum"))
+    city = by_location.agg(*summed_totals()).select(F.struct("listings", "rating_tenths", "cost_sum"))
     zones = (
-        star.label(by_location, LOCATION, how="left")
+        star.label_totals(by_location, LOCATION, how="left")
         .groupBy("zone")
         .agg(*summed_totals(), F.count("neighbourhood").alias("locations"))
         # Dropping unlocated facts this late lets zones and city share one scan.
         .where("locations > 0")
         .withColumn("city", city.scalar())
     )
+    city_size = F.col("city.listings")
 
     def excess(total: str) -> Column:
         """The zone's mean minus the city's, times both counts."""
-        return exact(total) * F.col("city.listings") - exact(f"city.{total}") * F.col("listings")
+        return exact(total) * city_size - exact(f"city.{total}") * F.col("listings")
 
-    rating_excess, cost_excess = excess("rating_sum"), excess("cost_sum")
-    both_counts = exact("listings") * F.col("city.listings")
+    rating_excess, cost_excess = excess("rating_tenths"), excess("cost_sum")
     signal = (
         F.when((cost_excess > 0) & (rating_excess < 0), POOR_VALUE_SIGNAL)
         .when((cost_excess < 0) & (rating_excess > 0), GOOD_VALUE_SIGNAL)
@@ -149,10 +151,10 @@ def zone_market_gap(star: Star) -> DataFrame:
     )
     return zones.select(
         "zone",
-        rounded_ratio("rating_sum", "listings", 2).alias("zone_avg_rating"),
+        rounded_ratio("rating_tenths", F.col("listings") * 10, 2).alias("zone_avg_rating"),
         rounded_ratio("cost_sum", "listings", 0).alias("zone_avg_cost"),
-        rounded_ratio("city.rating_sum", "city.listings", 2).alias("city_avg_rating"),
-        rounded_ratio(rating_excess, both_counts, 2).alias("rating_gap"),
+        rounded_ratio("city.rating_tenths", city_size * 10, 2).alias("city_avg_rating"),
+        rounded_ratio(rating_excess, exact("listings") * city_size * 10, 2).alias("rating_gap"),
         F.col("listings").alias("restaurant_count"),
         signal.alias("market_signal"),
     ).orderBy(F.desc("zone_avg_cost"), "zone")

@@ -12,11 +12,13 @@ from dinescope.functions.numbers import rounded_ratio
 from dinescope.schema import Dimension
 from dinescope.warehouse.star import Star
 
+# decimal(8, 1) is the widest decimal that Spark still adds up as a plain 64-bit integer.
+RATING_TENTHS = "CAST(sum(CAST(rating AS decimal(8, 1))) * 10 AS bigint)"
+
 _TOTALS = {
     "listings": "count(*)",
     "rated_listings": "count(rating)",
-    # The widest decimal that Spark still adds up as a plain 64-bit integer.
-    "rating_sum": "sum(CAST(rating AS decimal(8, 1)))",
+    "rating_tenths": RATING_TENTHS,
     "voted_listings": "count(votes)",
     "total_votes": "sum(votes)",
     "priced_listings": "count(avg_cost_for_two)",
@@ -45,17 +47,17 @@ def totals_by_member(
     star: Star, facts: DataFrame, dimension: Dimension, how: str = "inner"
 ) -> DataFrame:
     """The totals for each text of a dimension; ids that carry the same text are one member."""
-    labelled = star.label(totals(facts, dimension.key), dimension, how=how)
+    labelled = star.label_totals(totals(facts, dimension.key), dimension, how=how)
     return labelled.groupBy(*dimension.texts).agg(*summed_totals())
 
 
-def mean_rating(rating_sum: Column, rated_listings: Column) -> Column:
+def mean_rating(rating_tenths: Column, rated_listings: Column) -> Column:
     """The unrounded mean, as one division of whole numbers so that equal means are equal doubles."""
-    return F.try_divide((rating_sum * 10).cast("double"), rated_listings * 10.0)
+    return F.try_divide(rating_tenths, rated_listings * 10)
 
 
 def avg_rating(name: str = "avg_rating") -> Column:
-    return rounded_ratio("rating_sum", "rated_listings", 2).alias(name)
+    return rounded_ratio("rating_tenths", F.col("rated_listings") * 10, 2).alias(name)
 
 
 def avg_votes(name: str = "avg_votes") -> Column:

@@ -1,7 +1,7 @@
 """Exact ratios.
 
 `round(avg(x), 2)` rounds twice, because the average of a decimal is itself rounded and that of a
-double depends on the order of the additions. These expressions divide exact totals instead, so a
+double depends on the order of the additions. These expressions divide whole totals instead, so a
 report gives the same digits on any partitioning.
 """
 
@@ -9,11 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Wide enough for the product of a sum and a count over trillions of rows.
-_EXACT = "decimal(38,1)"
+_EXACT = "decimal(38,0)"
 
 
 def exact(value: Column | str) -> Column:
-    """A whole number or a number of tenths, in a type whose products don't overflow."""
+    """A whole number in a type whose products don't overflow."""
     return (F.col(value) if isinstance(value, str) else value).cast(_EXACT)
 
 

@@ -6,7 +6,8 @@ from pyspark.sql.types import DataType
 
 from dinescope.functions.text import is_missing, strip
 
-_DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_PADDED_NUMBER = rf"\A\p{{IsWhite_Space}}*+({_DECIMAL_NUMBER})\p{{IsWhite_Space}}*+\z"
 _WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
 
 BEST_RATING = 5
@@ -14,7 +15,7 @@ BEST_RATING = 5
 
 def parse_number(text: Column) -> Column:
     """Read a finite decimal number. A bare cast would also accept `nan`, `inf` and `3.1d`."""
-    number = F.regexp_substr(strip(text), F.lit(_DECIMAL_NUMBER)).cast("double")
+    number = F.nullif(F.regexp_extract(text, _PADDED_NUMBER, 1), F.lit("")).cast("double")
     finite = F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
     # Adding zero turns -0.0 into 0.0, so that equal numbers also print alike.
     return finite + 0.0

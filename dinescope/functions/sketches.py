@@ -1,6 +1,6 @@
 """Aggregates that estimate in fixed memory, sized for the errors that the jobs promise."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
@@ -9,6 +9,17 @@ _REGISTER_BITS = 14
 _RANK_ACCURACY = 10_000
 # With this many counters a frequency is off by at most 0.04% of all values.
 _TRACKED_VALUES = 10_000
+# Leaves room for a cluster that only grows once the job has started.
+_MIN_TASKS = 2_000
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Scan a very large table in a few tasks per core, without a shuffle.
+
+    Every task leaves one sketch per group, and a single task merges them. This makes their number
+    follow the size of the cluster and not that of the data.
+    """
+    return rows.coalesce(max(2 * rows.sparkSession.sparkContext.defaultParallelism, _MIN_TASKS))
 
 
 def distinct_sketch(value: Column) -> Column:

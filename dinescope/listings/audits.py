@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinescope.functions.text import fingerprint
-from dinescope.listings.cleaning import PARSERS, UNUSED_COLUMNS, parse
+from dinescope.listings.cleaning import PARSERS, UNUSED_COLUMNS, listing_id, parse
 from dinescope.listings.profiling import value_counts
 
 
@@ -34,10 +34,10 @@ def duplicate_audit(raw: DataFrame) -> DataFrame:
     columns that cleaning keeps, or in their id. Each grouping feeds the next, on fingerprints.
     """
     unused = [name for name in raw.columns if name in UNUSED_COLUMNS]
-    marked = raw.withColumns({"_spelling": fingerprint(list(PARSERS)), "_unused": fingerprint(unused)})
-    parsed = parse(marked.drop(*unused))
-    visible = [name for name in parsed.columns if name not in ("_spelling", "_unused")]
-    rows = parsed.select("listing_id", fingerprint(visible).alias("_visible"), "_unused", "_spelling")
+    hidden = {"_unused": fingerprint(unused), "_spelling": fingerprint(list(PARSERS))}
+    parsed = parse(raw.withColumns(hidden).drop(*unused))
+    visible = fingerprint([name for name in parsed.columns if name not in hidden])
+    rows = parsed.select(listing_id(raw), visible.alias("_visible"), *hidden)
 
     keys, counted = rows.columns, []
     for name in ("raw_rows", "distinct_rows", "cleaned_rows", "visible_rows"):

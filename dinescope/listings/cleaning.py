@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinescope.functions.parsing import parse_cost, parse_rating, parse_yes_no, primary_cuisine
@@ -33,13 +33,20 @@ def distinct_listings(raw: DataFrame, columns: Sequence[str] | None = None) -> D
     """Parse the listings and keep one of each set that is equal in every column.
 
     Two spellings of one rating merge, while rows that differ only in a phone number both stay.
-    Only `columns` are returned, by default all but the unused ones. The rest take part in the
-    comparison as one fingerprint, so review texts never cross the network.
+    Only `columns` are returned, by default all but the unused ones. The other texts take part in
+    the comparison as one fingerprint, so reviews never cross the network.
     """
     parsed = parse(raw)
     kept = columns or [name for name in parsed.columns if name not in UNUSED_COLUMNS]
-    rest = fingerprint([name for name in parsed.columns if name not in kept])
-    return parsed.select(*map(quoted, kept), rest.alias("_rest")).distinct().drop("_rest")
+    texts = [name for name, kind in parsed.dtypes if kind == "string" and name not in kept]
+    narrow = parsed.withColumn("_texts", fingerprint(texts)).drop(*texts)
+    return narrow.distinct().select(*map(quoted, kept))
+
+
+def listing_id(listings: DataFrame) -> Column:
+    """The listings' ids, or nulls for a scrape that has none."""
+    known = F.col("listing_id") if "listing_id" in listings.columns else F.lit(None).cast("bigint")
+    return known.alias("listing_id")
 
 
 def with_zone(listings: DataFrame, zones: DataFrame) -> DataFrame:

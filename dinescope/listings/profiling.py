@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dinescope.functions.numbers import rounded_ratio_to_even
 from dinescope.functions.parsing import primary_cuisine
-from dinescope.functions.sketches import distinct_sketch, estimated_most_frequent
+from dinescope.functions.sketches import distinct_sketch, estimated_most_frequent, in_few_tasks
 from dinescope.functions.text import fingerprint, quoted
 from dinescope.operators.ordering import top_per_group
 from dinescope.sources.scratch import checkpoint
@@ -95,7 +95,7 @@ def estimate_cardinality(raw: DataFrame) -> DataFrame:
     # Hashing each column first gives a null a place in the row's hash, which would skip it.
     hashes = [F.xxhash64(quoted(name)) for name in raw.columns]
     present = [F.col(quoted(name)).isNotNull() for name in raw.columns]
-    hashed = raw.select(*map(F.when, present, hashes), F.xxhash64(*hashes))
+    hashed = in_few_tasks(raw).select(*map(F.when, present, hashes), F.xxhash64(*hashes))
     names = [*raw.columns, "*"]
     columns = [f"_{index}" for index in range(len(names))]
     figures = [
@@ -117,7 +117,8 @@ def estimate_frequent_values(raw: DataFrame, share: float = 0.005) -> DataFrame:
     lowest_share = share * 0.9
     candidates = estimated_most_frequent("value", limit=2 * round(1 / lowest_share))
     return (
-        raw.unpivot([], list(DESCRIPTIVE_COLUMNS), "column_name", "value")
+        in_few_tasks(raw)
+        .unpivot([], list(DESCRIPTIVE_COLUMNS), "column_name", "value")
         .dropna()
         .groupBy("column_name")
         .agg(F.count("*").alias("non_null"), candidates.alias("candidates"))

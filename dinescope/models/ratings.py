@@ -1,8 +1,8 @@
 """What goes with a good rating, and which rating an unrated listing would probably get."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinescope.analytics.totals import mean_rating, totals
@@ -26,9 +26,6 @@ _GAP_TERMS = {
     "cost_unknown": "IF(avg_cost_for_two >= 0, 0D, 1D)",
 }
 
-# The keys whose members get an effect of their own, the most telling first.
-_EFFECT_KEYS = (LOCATION.key, RESTAURANT.key, CUISINE.key, RESTAURANT_TYPE.key)
-
 # One labelled listing in this many is held out, by its id, to measure the error.
 HOLD_OUT_EVERY = 5
 
@@ -57,36 +54,52 @@ def rating_drivers(star: Star) -> DataFrame:
 
 @dataclass(frozen=True)
 class RatingModel:
-    """The mean rating, plus an effect for each of a listing's members, plus a linear correction.
+    """A linear model of a listing's own numbers, plus an effect for each of its members.
 
-    Each part is fitted to what the earlier ones leave unexplained. Effects are tables, not local
-    dictionaries, because there is one for every restaurant.
+    Effects are tables, not local dictionaries, because there is one for every restaurant.
     """
 
-    mean: float
+    linear: LinearFit
     effects: dict[str, DataFrame]
-    correction: LinearFit
 
     @classmethod
     def fit(cls, facts: DataFrame) -> "RatingModel":
-        """Learn from rated facts. Without any, the model answers the middle of the scale."""
-        mean = totals(facts).select(mean_rating(F.col("rating_sum"), F.col("listings"))).first()[0]
-        mean = BEST_RATING / 2 if mean is None else mean
-        residual = (F.col("rating").cast("double") - F.col("estimate")).alias("residual")
-        effects = {}
-        for key in _EFFECT_KEYS:
-            effects[key] = _shrunken_means(_estimate(facts, mean, effects).select(key, residual), key)
-        terms = [*LISTING_TERMS, *_GAP_TERMS]
-        unexplained = _estimate(facts, mean, effects).select(*terms, residual)
-        return cls(mean, effects, Moments.of(unexplained, [*terms, "residual"]).regress_last())
+        """Learn from rated facts, fitting each part to what the earlier ones leave unexplained.
+
+        Restaurants come last, so that training never joins the facts to their large table. Without
+        any facts the model answers the middle of the scale.
+        """
+        mean = totals(facts).select(mean_rating(F.col("rating_tenths"), F.col("listings"))).first()
+        base = BEST_RATING / 2 if mean[0] is None else mean[0]
+        model = cls(LinearFit(base, {}, None, True), {})
+        for dimension in (LOCATION, CUISINE, RESTAURANT_TYPE):
+            model = model._with_effect(facts, dimension.key)
+        terms = [*LISTING_TERMS, *_GAP_TERMS, "residual"]
+        linear = Moments.of(model._residuals(facts), terms).regress_last()
+        model = replace(model, linear=replace(linear, intercept=base + linear.intercept))
+        return model._with_effect(facts, RESTAURANT.key)
 
     def predict(self, facts: DataFrame) -> DataFrame:
         """Add `predicted_rating`. A null or unseen key simply has no effect."""
-        value = F.col("estimate") + self.correction.prediction()
-        on_scale = F.least(F.greatest(value, F.lit(0.0)), F.lit(float(BEST_RATING)))
+        on_scale = F.least(F.greatest("estimate", F.lit(0.0)), F.lit(float(BEST_RATING)))
         # Rounding hides the last bits, which depend on the order in which Spark adds numbers up.
         predicted = (F.rint(on_scale * 10_000) / 10_000).alias("predicted_rating")
-        return _estimate(facts, self.mean, self.effects).select(*facts.columns, predicted)
+        return self._estimates(facts).select(*facts.columns, predicted)
+
+    def _with_effect(self, facts: DataFrame, key: str) -> "RatingModel":
+        effect = _shrunken_means(self._residuals(facts), key)
+        return self if effect is None else replace(self, effects=self.effects | {key: effect})
+
+    def _residuals(self, facts: DataFrame) -> DataFrame:
+        return self._estimates(facts).withColumn("residual", F.expr("double(rating) - estimate"))
+
+    def _estimates(self, facts: DataFrame) -> DataFrame:
+        terms = {name: F.expr(sql) for name, sql in (LISTING_TERMS | _GAP_TERMS).items()}
+        joined, estimate = facts, self.linear.prediction()
+        for key, effect in self.effects.items():
+            joined = lookup_join(joined, effect.toDF(key, f"{key}_effect"), key, "left", facts)
+            estimate += F.zeroifnull(f"{key}_effect")
+        return joined.withColumns(terms).withColumn("estimate", estimate)
 
 
 def predict_ratings(star: Star) -> DataFrame:
@@ -107,17 +120,7 @@ def held_out_error(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _estimate(facts: DataFrame, mean: float, effects: dict[str, DataFrame]) -> DataFrame:
-    """Add the model terms and the `estimate` that the mean and the effects give."""
-    terms = {name: F.expr(sql) for name, sql in (LISTING_TERMS | _GAP_TERMS).items()}
-    estimate: Column = F.lit(mean)
-    for key, effect in effects.items():
-        facts = lookup_join(facts, effect.toDF(key, f"{key}_effect"), key, "left")
-        estimate += F.zeroifnull(f"{key}_effect")
-    return facts.withColumns({**terms, "estimate": estimate})
-
-
-def _shrunken_means(residuals: DataFrame, key: str) -> DataFrame:
+def _shrunken_means(residuals: DataFrame, key: str) -> DataFrame | None:
     """Each member's mean residual, pulled towards 0 as far as it could be noise.
 
     How far follows from a one-way analysis of variance: a key that explains nothing gets no
@@ -143,5 +146,5 @@ def _shrunken_means(residuals: DataFrame, key: str) -> DataFrame:
         .first()
     )
     if signal is None or signal <= 0:
-        return members.select(key, F.lit(0.0)).limit(0)
+        return None
     return members.select(key, F.col("mean") * F.col("n") / (F.col("n") + noise / signal))

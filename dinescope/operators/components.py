@@ -49,10 +49,11 @@ def _choose_leaders(edges: DataFrame, sweep: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    moved = edges
     for end in ("a", "b"):
-        edges = lookup_join(edges, merge.toDF(end, f"new_{end}"), end)
+        moved = lookup_join(moved, merge.toDF(end, f"new_{end}"), end, spread_like=edges)
     return (
-        edges.where("new_a != new_b")
+        moved.where("new_a != new_b")
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         .distinct()
     )

@@ -1,13 +1,20 @@
 """Joins and unions."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinescope.sources.tables import small_table
+
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
+# Hot keys are looked for in this share of the rows, and must turn up this often to be believed.
+_PROBED_SHARE = 0.01
+_MIN_SIGHTINGS = 20
+
 # A stream's keys can't be counted in advance, so each of them is split this many ways.
 _STREAM_WAYS = 32
 
@@ -23,12 +30,17 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    spread_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows to a lookup table, however unevenly the rows are spread over its keys.
 
-    A small lookup is broadcast. A large one is joined by shuffle, with each hot key split over as
-    many tasks as its share of the rows calls for. Filter and project `rows` before the join.
+    A small lookup is broadcast. A large one is joined by shuffle, with each hot key salted over as
+    many tasks as its share of the rows calls for. Finding those keys takes a pass over the key
+    column; if `rows` is dear to compute, `spread_like` names a cheaper table with the same spread.
     """
     if how not in _ROW_PRESERVING_JOINS:
         raise ValueError(f"how must be one of {_ROW_PRESERVING_JOINS}, not {how!r}")
@@ -38,24 +50,32 @@ def lookup_join(
 
     if rows.isStreaming:
         rows, lookup = (side.withColumn("_ways", F.lit(_STREAM_WAYS)) for side in (rows, lookup))
+    elif hot := _hot_keys(spread_like or rows, keys):
+        rows, lookup = (_with_ways(side, keys, hot) for side in (rows, lookup))
     else:
-        hot = F.broadcast(_hot_keys(rows, keys))
-        rows, lookup = (_with_ways(side, hot, keys) for side in (rows, lookup))
+        return rows.join(lookup, keys, how)
     # The partition number parts equal rows. Unlike a random salt, it is the same on a retry.
     rows = rows.withColumn("_salt", F.expr("pmod(hash(*, spark_partition_id()), _ways)"))
     lookup = lookup.withColumn("_salt", F.expr("explode(sequence(0, _ways - 1))"))
     return rows.drop("_ways").join(lookup.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that fill more than half a task: fewer than two per shuffle partition."""
-    shares = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    ways = F.ceil(F.col("_rows") / counts.agg(F.sum("_rows")).scalar() * shares).cast("int")
-    return counts.select(F.struct(*keys).alias("_key"), ways.alias("_ways")).where("_ways > 1")
+def _hot_keys(rows: DataFrame, keys: list[str]) -> list[tuple[int, int]]:
+    """The hash of each key that fills over half a task, null included, and its number of salts.
 
-
-def _with_ways(frame: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
-    # Inside a struct null equals null, so a flood of null keys is split like any other hot key.
-    keyed = frame.withColumn("_key", F.struct(*keys)).join(hot, "_key", "left")
-    return keyed.drop("_key").fillna({"_ways": 1})
+    By that definition there are fewer than two such keys per shuffle partition.
+    """
+    half_tasks = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probed = rows.select(*keys).sample(_PROBED_SHARE, seed=0)
+    counts = probed.groupBy(F.xxhash64(*keys).alias("key")).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    hot = counts.withColumn("share", share).where(
+        (F.col("share") * half_tasks > 1) & (F.col("count") >= _MIN_SIGHTINGS)
+    )
+    return [(row.key, math.ceil(row.share * half_tasks)) for row in hot.collect()]
+
+
+def _with_ways(frame: DataFrame, keys: list[str], hot: list[tuple[int, int]]) -> DataFrame:
+    ways = F.broadcast(small_table(frame.sparkSession, hot, "_key bigint, _ways int"))
+    keyed = frame.withColumn("_key", F.xxhash64(*keys)).join(ways, "_key", "left")
+    return keyed.drop("_key").withColumn("_ways", F.coalesce("_ways", F.lit(1)))

@@ -57,21 +57,25 @@ class Moments:
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str]) -> "Moments":
-        """Measure columns that hold no nulls."""
-        upper = np.triu_indices(len(features))
-        pairs = (f"covar_pop({features[i]}, {features[j]})" for i, j in zip(*upper, strict=True))
-        count, means, varies, products = rows.selectExpr(
-            "count(*)",
-            f"array({', '.join(f'avg({name})' for name in features)}) AS means",
-            f"array({', '.join(f'min({name}) < max({name})' for name in features)}) AS varies",
-            f"array({', '.join(pairs)}) AS products",
-        ).first()
-        covariance = np.zeros((len(features), len(features)))
-        if not count:
-            return cls(tuple(features), 0, np.zeros(len(features)), covariance)
-        covariance[upper] = covariance.T[upper] = products
-        # Rounding can leave a trace of variance in a constant column.
-        return cls(tuple(features), count, np.array(means), covariance * np.outer(varies, varies))
+        """Measure columns that hold no nulls.
+
+        Sums are taken around one of the rows. That keeps large means from swamping small
+        variances, and gives a constant column a variance of exactly 0.
+        """
+        size = len(features)
+        numbers = rows.selectExpr(*(f"CAST({name} AS double) AS {name}" for name in features))
+        origin = numbers.first()
+        if origin is None:
+            return cls(tuple(features), 0, np.zeros(size), np.zeros((size, size)))
+        offsets = [f"({name} - ({value!r}D))" for name, value in origin.asDict().items()]
+        upper = np.triu_indices(size)
+        products = [f"{offsets[i]} * {offsets[j]}" for i, j in zip(*upper, strict=True)]
+        sums = ", ".join(f"sum({term})" for term in offsets + products)
+        count, totals = numbers.selectExpr("count(*)", f"array({sums}) AS totals").first()
+
+        shift, squares = np.array(totals[:size]) / count, np.zeros((size, size))
+        squares[upper] = squares.T[upper] = np.array(totals[size:]) / count
+        return cls(tuple(features), count, shift + tuple(origin), squares - np.outer(shift, shift))
 
     @property
     def deviations(self) -> np.ndarray:

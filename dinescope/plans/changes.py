@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from dinescope.listings import changes, history
-from dinescope.plans.scrape import cleaned_scrape
+from dinescope.plans.folders import cleaned_scrape
 from dinescope.schema import UPDATES
 from dinescope.session import in_parallel
 from dinescope.sources.keyed_table import KeyedTable

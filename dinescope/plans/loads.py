@@ -8,25 +8,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from dinescope.analytics import market
+from dinescope.listings.cleaning import listing_id
 from dinescope.operators.joins import union_all
 from dinescope.plans import scrape
+from dinescope.plans.folders import cleaned_scrape, warehouse_output
 from dinescope.schema import DIMENSIONS, STAR_TABLES
 from dinescope.session import in_parallel
 from dinescope.sources.csv_files import read_cleaned_csv
-from dinescope.sources.files import require_separate
-from dinescope.sources.scratch import new_folder, staged
+from dinescope.sources.scratch import staged
 from dinescope.sources.tables import read_table, write_table, write_tables
 from dinescope.warehouse import constraints, loading, members, screening, storage
 from dinescope.warehouse.star import Star
 
 
-def warehouse_output(spark: SparkSession, source: str, output: str | None) -> str:
-    """The folder for a job that writes warehouse tables, which must not be its source."""
-    output = output or new_folder(spark, "warehouse")
-    require_separate(spark, source, output)
-    return output
-
-
 def reset_star_schema(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Replace the five tables in `output` with empty, typed ones and describe their columns.
 
@@ -54,7 +48,7 @@ def load_star_schema(
     into each table are stored as `load_counts`.
     """
     output = warehouse_output(spark, source, output)
-    read = read_cleaned_csv if cleaned else partial(scrape.cleaned_scrape, zones=zones)
+    read = read_cleaned_csv if cleaned else partial(cleaned_scrape, zones=zones)
     star = loading.replace_load(read(spark, source), output, strict)
     write_table(storage.row_counts(star), output, "load_counts")
     return star.wide()
@@ -69,7 +63,7 @@ def append_star_load(
     name: repeating a name only finishes that load, so a restart appends nothing twice.
     """
     output = warehouse_output(spark, source, output)
-    cleaned = scrape.cleaned_scrape(spark, source)
+    cleaned = cleaned_scrape(spark, source)
     storage.seed_star(spark, Star.read(spark, source), output)
     loading.append_load(cleaned, output, batch)
     return storage.batch_growth(spark, output, batch)
@@ -116,8 +110,8 @@ def refresh_warehouse_from_files(
 
 def load_rejects(spark: SparkSession, source: str, zones: str | None = None) -> DataFrame:
     """Name each cleaned listing that would not become a fact, once per reason, without loading."""
-    screened = screening.screen(scrape.cleaned_scrape(spark, source, zones))
-    return screening.violations(screened).select("listing_id", "name", "location", "rule")
+    screened = screening.screen(cleaned_scrape(spark, source, zones))
+    return screening.violations(screened).select(listing_id(screened), "name", "location", "rule")
 
 
 def build_dimensions(spark: SparkSession, source: str, zones: str | None = None) -> DataFrame:
@@ -130,7 +124,7 @@ def resolve_listing_keys(
 ) -> DataFrame:
     """Look up each cleaned listing's four keys in a warehouse, by default the one in `source`."""
     star = Star.read(spark, warehouse or source)
-    return members.resolve_keys(scrape.cleaned_scrape(spark, source), star)
+    return members.resolve_keys(cleaned_scrape(spark, source), star)
 
 
 def upsert_dimensions(
@@ -152,10 +146,10 @@ def neighbourhood_change_since_load(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
     """Compare a scrape with the warehouse that it would replace, neighbourhood by neighbourhood."""
-    incoming = screening.incoming_facts(scrape.cleaned_scrape(spark, source))
+    incoming = screening.incoming_facts(cleaned_scrape(spark, source))
     return market.neighbourhood_change(Star.read(spark, warehouse or source), incoming)
 
 
 def _incoming_members(spark: SparkSession, source: str, zones: str | None = None) -> DataFrame:
-    screened = screening.screen(scrape.cleaned_scrape(spark, source, zones))
+    screened = screening.screen(cleaned_scrape(spark, source, zones))
     return members.incoming_members(screening.accepted(screened))

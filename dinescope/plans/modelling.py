@@ -12,7 +12,7 @@ from dinescope.models import clusters as clustering
 from dinescope.models import features, ratings, segments
 from dinescope.models.clusters import DISPLAY_NAMES, NeighbourhoodClusters, SavedClusters
 from dinescope.models.features import FeatureSpace
-from dinescope.plans.scrape import cleaned_scrape
+from dinescope.plans.folders import cleaned_scrape
 from dinescope.sources.scratch import new_folder
 from dinescope.sources.tables import write_table, write_tables
 from dinescope.warehouse.screening import incoming_facts

@@ -102,7 +102,7 @@ def run_warehouse_sql(
 
 def top_decile_vs_city(spark: SparkSession, source: str) -> DataFrame:
     """Test whether the most-voted tenth of listings is rated above or below the city's mean."""
-    return findings.top_decile_vs_city(Star.read(spark, source))
+    return findings.most_voted_vs_city(Star.read(spark, source), percent=90)
 
 
 def vote_band_ratings(spark: SparkSession, source: str) -> DataFrame:

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from dinescope.listings import audits, cleaning, cuisines, matching, profiling
+from dinescope.plans.folders import cleaned_scrape
 from dinescope.schema import CLEANED_LISTINGS, RAW_LISTINGS
 from dinescope.session import in_parallel
 from dinescope.sources import deliveries
@@ -19,11 +20,6 @@ from dinescope.sources.scratch import new_folder, staged
 from dinescope.sources.tables import write_table, write_tables
 
 
-def cleaned_scrape(spark: SparkSession, source: str, zones: str | None = None) -> DataFrame:
-    """The cleaned listings of a scrape, with nothing stored."""
-    return cleaning.clean(read_listings(spark, source), read_zones(spark, zones or source))
-
-
 def ingest_listing_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Read the newest version of each delivered CSV file into the typed table `raw_listings`.
 

@@ -72,20 +72,16 @@ def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
         raise SchemaError(f"{what} lack the columns {', '.join(missing)}")
 
 
-def from_text(text: Column, data_type: DataType) -> Column:
-    """Convert a CSV field to a type; what doesn't fit becomes null."""
-    if data_type == TEXT:
-        return text
-    if data_type == BOOLEAN:
-        return text.try_cast(BOOLEAN)
-    if data_type == DOUBLE:
-        return parse_number(text)
-    return parse_integer(text, data_type)
-
-
 def _read_text_columns(spark: SparkSession, path: str) -> DataFrame:
-    # Without `enforceSchema`, a file whose header differs fails instead of shifting its columns.
-    return spark.read.csv(path, multiLine=True, enforceSchema=False, **_DIALECT)
+    return spark.read.csv(
+        path,
+        multiLine=True,
+        # A file whose header differs must fail instead of having its columns shifted.
+        enforceSchema=False,
+        # The default is the NUL character, which would then vanish from the text.
+        charToEscapeQuoteEscaping='"',
+        **_DIALECT,
+    )
 
 
 def _typed(texts: DataFrame, table: Table) -> DataFrame:
@@ -93,7 +89,18 @@ def _typed(texts: DataFrame, table: Table) -> DataFrame:
     types = {field.name: field.type for field in table.fields}
     return texts.select(
         [
-            from_text(null_if_missing(F.col(quoted(name))), types.get(name, TEXT)).alias(name)
+            _from_text(null_if_missing(F.col(quoted(name))), types.get(name, TEXT)).alias(name)
             for name in texts.columns
         ]
     )
+
+
+def _from_text(text: Column, data_type: DataType) -> Column:
+    if data_type == TEXT:
+        return text
+    if data_type == BOOLEAN:
+        return text.try_cast(BOOLEAN)
+    if data_type == DOUBLE:
+        return parse_number(text)
+    # Tools without a nullable integer type write 7 as 7.0.
+    return parse_integer(F.regexp_replace(text, r"\.0*\z", ""), data_type)

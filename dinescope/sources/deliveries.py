@@ -5,15 +5,24 @@ say which file to reject. Here each file is split with regular expressions in th
 it, and is accepted or rejected as a whole.
 """
 
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinescope.errors import MissingInputError
+from dinescope.functions.parsing import parse_integer
 from dinescope.functions.text import null_if_missing
 from dinescope.operators.joins import lookup_join
 from dinescope.operators.ordering import top_per_group
-from dinescope.schema import CSV_HEADINGS, DELIVERIES, RAW_LISTINGS, REQUIRED_RAW_COLUMNS
-from dinescope.sources.csv_files import from_text
+from dinescope.schema import (
+    CSV_HEADINGS,
+    DELIVERIES,
+    RAW_LISTINGS,
+    REQUIRED_RAW_COLUMNS,
+    TEXT,
+    Field,
+)
 from dinescope.sources.files import exists, require_input
 from dinescope.sources.tables import read_table, table_path
 
@@ -69,13 +78,12 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
         .where(~readable | F.col("fields").isNotNull())
         .select(*file_columns, "places", F.transform(values, null_if_missing).alias("texts"))
     )
-    return records.select(
-        *file_columns,
-        *(
-            from_text(F.expr(f"get(texts, places[{index}])"), field.type).alias(field.name)
-            for index, field in enumerate(RAW_LISTINGS.fields)
-        ),
-    )
+
+    def typed(index: int, field: Field) -> Column:
+        text = F.expr(f"get(texts, places[{index}])")
+        return (text if field.type == TEXT else parse_integer(text, field.type)).alias(field.name)
+
+    return records.select(*file_columns, *starmap(typed, enumerate(RAW_LISTINGS.fields)))
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinescope.analytics.reports import best_rated
+from dinescope.analytics.totals import RATING_TENTHS
 from dinescope.functions.parsing import on_rating_scale
 from dinescope.listings.changes import STATE_COLUMNS, clean_updates, is_removal, latest_updates
 from dinescope.listings.cleaning import distinct_listings, parse, with_zone
@@ -59,9 +60,10 @@ def stream_top_neighbourhoods(
 
 def _ranking(listings: DataFrame, zones: DataFrame) -> DataFrame:
     rated = listings.where(F.col("location").isNotNull() & on_rating_scale(F.col("rate")))
-    by_location = rated.groupBy("location").agg(
+    by_location = rated.withColumnRenamed("rate", "rating").groupBy("location")
+    totals = by_location.agg(
         F.count("*").alias("rated_listings"),
-        F.sum(F.col("rate").cast("decimal(8,1)")).alias("rating_sum"),
+        F.expr(RATING_TENTHS).alias("rating_tenths"),
         F.sum("votes").alias("total_votes"),
     )
-    return best_rated(with_zone(by_location, zones).withColumnRenamed("location", "neighbourhood"))
+    return best_rated(with_zone(totals, zones).withColumnRenamed("location", "neighbourhood"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dinescope.schema import Table
 from dinescope.sources.files import require_input
 from dinescope.sources.keyed_table import REMOVED, KeyedTable
+from dinescope.sources.scratch import staged
 from dinescope.sources.tables import table_path
 
 # A backlog is worked off in batches of this size, so that a failure loses only one of them.
@@ -59,17 +60,13 @@ def run_stream(
     After a stop Spark repeats the last batch under the same number, so `store` must be idempotent.
     """
 
-    def store_cached(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            # This commits the batch's state even if `store` finds its work already done.
-            batch.count()
-            store(batch, number)
-        finally:
-            batch.unpersist()
+    def store_staged(batch: DataFrame, number: int) -> None:
+        # Staging runs the stateful part exactly once, however many tables `store` writes.
+        with staged(batch) as rows:
+            store(rows, number)
 
     writer = (
-        stream.writeStream.foreachBatch(store_cached)
+        stream.writeStream.foreachBatch(store_staged)
         .outputMode(mode)
         .option("checkpointLocation", f"{output}/_progress/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dinescope.listings.changes import clean_updates, is_removal
+from dinescope.plans.folders import warehouse_output
 from dinescope.schema import FACT, RESTAURANT, UPDATES
-from dinescope.sources.files import require_separate
 from dinescope.sources.scrape import read_zones
-from dinescope.sources.scratch import new_folder
 from dinescope.streaming.feeds import first_arrivals, read_feed, run_stream
 from dinescope.warehouse.loading import incremental_load
+from dinescope.warehouse.screening import screen
 from dinescope.warehouse.star import Star
 from dinescope.warehouse.storage import create_star
 
@@ -20,14 +20,13 @@ def stream_load_star(
 
     The output folder is a warehouse that every report can read. A fact's id is its `update_id`.
     """
-    output = output or new_folder(spark, "streamed-star")
-    require_separate(spark, source, output)
-    zones = read_zones(spark, source)
+    output = warehouse_output(spark, source, output)
+    observations = read_feed(spark, source, UPDATES).where(~is_removal())
+    cleaned = clean_updates(first_arrivals(observations, "update_id"), read_zones(spark, source))
     create_star(spark, output)
 
     def store(batch: DataFrame, number: int) -> None:
-        incremental_load(clean_updates(batch, zones), output, f"feed-{number}", "update_id")
+        incremental_load(batch, output, f"feed-{number}", "update_id")
 
-    observations = read_feed(spark, source, UPDATES).where(~is_removal())
-    run_stream(first_arrivals(observations, "update_id"), store, output, FACT.name, every=every)
+    run_stream(screen(cleaned), store, output, FACT.name, every=every)
     return Star.read(spark, output).wide(RESTAURANT.key).withColumnRenamed(FACT.key, "update_id")

@@ -65,25 +65,25 @@ def append_load(cleaned: DataFrame, folder: str, batch: str, strict: bool = Fals
         _append_facts(rows, _unique_ids(above=highest[FACT.name]), dimensions, folder, batch)
 
 
-def incremental_load(cleaned: DataFrame, folder: str, batch: str, id_column: str) -> None:
-    """Add the listings to a warehouse, reusing its members and adding only the unknown ones.
+def incremental_load(screened: DataFrame, folder: str, batch: str, id_column: str) -> None:
+    """Add screened listings to a warehouse, reusing its members and adding only the unknown ones.
 
-    Each fact takes its id from `id_column`. `batch` works as in `append_load`.
+    Each fact takes its id from `id_column`. `batch` works as in `append_load`. The listings are
+    read three times, so they should be stored.
     """
-    spark = cleaned.sparkSession
+    spark = screened.sparkSession
     earlier = Star.read(spark, folder, without_batch=batch)
-    with staged(screen(cleaned)) as screened:
-        rows = accepted(screened, id_column)
-        unknown = members.unknown_members(members.incoming_members(rows), earlier)
-        new_members, _ = in_parallel(
-            spark,
-            [
-                lambda: members.with_member_ids(unknown, members.highest_ids(earlier)),
-                partial(append_batch, violations(screened), folder, QUARANTINE, batch),
-            ],
-        )
-        _append_members(new_members, folder, batch)
-        _append_facts(rows, F.col(id_column), Star.read(spark, folder), folder, batch)
+    rows = accepted(screened, id_column)
+    unknown = members.unknown_members(members.incoming_members(rows), earlier)
+    new_members, _ = in_parallel(
+        spark,
+        [
+            lambda: members.with_member_ids(unknown, members.highest_ids(earlier)),
+            partial(append_batch, violations(screened), folder, QUARANTINE, batch),
+        ],
+    )
+    _append_members(new_members, folder, batch)
+    _append_facts(rows, F.col(id_column), Star.read(spark, folder), folder, batch)
 
 
 def _require_no_rejects(screened: DataFrame) -> None:

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinescope.functions.text import null_if_missing
-from dinescope.operators.joins import lookup_join, union_all
+from dinescope.listings.cleaning import listing_id
+from dinescope.operators.joins import fits_broadcast, lookup_join, union_all
 from dinescope.operators.ordering import with_row_number
 from dinescope.schema import DIMENSIONS, LOCATION, Dimension, Table
+from dinescope.sources.scratch import materialize
 from dinescope.warehouse.screening import SOURCE_COLUMNS
 from dinescope.warehouse.star import Star
 
@@ -87,17 +89,21 @@ def with_keys(listings: DataFrame, star: Star) -> DataFrame:
 
     Where a text is stored under several ids the newest wins, so no row is multiplied.
     """
+    keyed = listings
     for dimension in DIMENSIONS:
         newest = F.max(dimension.key).alias(dimension.key)
         keys = star[dimension].groupBy(dimension.label).agg(newest)
-        listings = lookup_join(listings, keys, dimension.label, "left")
-    return listings
+        keyed = lookup_join(keyed, keys, dimension.label, "left", spread_like=listings)
+    return keyed
 
 
 def resolve_keys(cleaned: DataFrame, star: Star) -> DataFrame:
     """The keys that cleaned listings have in an existing warehouse."""
     texts = (null_if_missing(F.col(SOURCE_COLUMNS[d.label])).alias(d.label) for d in DIMENSIONS)
-    listings = cleaned.select(F.struct("listing_id", "name", "zone").alias("listing"), *texts)
+    listing = F.struct(listing_id(cleaned), "name", "zone")
+    listings = cleaned.select(listing.alias("listing"), *texts)
+    if not all(fits_broadcast(star[dimension]) for dimension in DIMENSIONS):
+        listings = materialize(listings)
     return with_keys(listings, star).select("listing.*", *(d.key for d in DIMENSIONS))
 
 

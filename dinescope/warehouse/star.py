@@ -43,10 +43,15 @@ class Star:
         return self.facts.where(F.col("rating").isNotNull())
 
     def label(self, rows: DataFrame, *dimensions: Dimension, how: str = "inner") -> DataFrame:
-        """Add the texts that the rows' keys lead to. An inner join drops rows without a member."""
+        """Add to facts the texts that their keys lead to. An inner join drops the unmatched."""
         for dimension in dimensions:
-            members = self[dimension].select(dimension.key, *dimension.texts)
-            rows = lookup_join(rows, members, dimension.key, how)
+            rows = lookup_join(rows, self._members(dimension), dimension.key, how, self.facts)
+        return rows
+
+    def label_totals(self, rows: DataFrame, *dimensions: Dimension, how: str = "inner") -> DataFrame:
+        """Like `label`, for rows that are already grouped by their keys and so have no hot ones."""
+        for dimension in dimensions:
+            rows = rows.join(self._members(dimension), dimension.key, how)
         return rows
 
     def wide(self, *extra: str) -> DataFrame:
@@ -59,3 +64,6 @@ class Star:
         """Offer the five tables to `spark.sql` under their names."""
         for table in STAR_TABLES:
             self[table].createOrReplaceTempView(table.name)
+
+    def _members(self, dimension: Dimension) -> DataFrame:
+        return self[dimension].select(dimension.key, *dimension.texts)
