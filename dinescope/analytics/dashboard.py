@@ -94,7 +94,7 @@ def online_order_kpis(star: Star) -> DataFrame:
 
 
 def cost_box_stats(star: Star) -> DataFrame:
-    """The box plot: quartiles, whiskers and outliers of cost per zone, and for unlocated listings."""
+    """The box plot: quartiles, whiskers and outliers of cost per zone, null for the unlocated."""
     costs = star.facts.select(LOCATION.key, F.col("avg_cost_for_two").alias("cost"))
     counts = histogram(star.label(costs, LOCATION, how="left"), "cost", ["zone"])
     boxes = percentiles(counts, "cost", {"q1": 25, "median": 50, "q3": 75}, ["zone"])

@@ -12,7 +12,7 @@ from dinescope.analytics.totals import (
     totals_by_member,
 )
 from dinescope.functions.numbers import exact, whole_quotient
-from dinescope.operators.joins import lookup_join
+from dinescope.operators.joins import fits_broadcast, lookup_join
 from dinescope.operators.ordering import top_per_group
 from dinescope.schema import CUISINE, LOCATION, RESTAURANT, RESTAURANT_TYPE
 from dinescope.sources.scratch import materialize
@@ -50,12 +50,26 @@ def zone_leaders(star: Star, min_rated: int = 10) -> DataFrame:
 
 
 def top_listings_per_neighbourhood(star: Star, limit: int = 5) -> DataFrame:
-    """The best-rated listings of each neighbourhood; more votes break a tie."""
+    """The best-rated named listings of each neighbourhood; more votes break a tie."""
     rating = F.col("rating").cast("double").alias("rating")
     facts = star.rated_facts.select("id", RESTAURANT.key, LOCATION.key, rating, "votes")
-    best_first = [F.desc("rating"), F.desc_nulls_last("votes"), "id"]
-    best = top_per_group(star.label(facts, RESTAURANT, LOCATION), LOCATION.texts, best_first, limit)
-    return best.select(*LOCATION.texts, "position", "id", "name", "rating", "votes")
+    contenders = star.label(facts, LOCATION)
+
+    def best(listings: DataFrame, count: int) -> DataFrame:
+        best_first = [F.desc("rating"), F.desc_nulls_last("votes"), "id"]
+        return top_per_group(listings, LOCATION.texts, best_first, count)
+
+    if not fits_broadcast(star[RESTAURANT]):
+        # Naming every fact would shuffle them all. A shortlist shows which rating is enough to win
+        # a place; a neighbourhood whose shortlist has too few names keeps all its contenders.
+        shortlist = best(contenders, 4 * limit).join(star[RESTAURANT], RESTAURANT.key, "left_semi")
+        last_places = best(shortlist, limit).where(F.col("position") == limit)
+        bars = materialize(last_places.select(*LOCATION.texts, F.col("rating").alias("bar")))
+        contenders = lookup_join(contenders, bars, LOCATION.texts, "left")
+        contenders = contenders.where("bar IS NULL OR rating >= bar")
+
+    winners = best(star.label(contenders, RESTAURANT), limit)
+    return winners.select(*LOCATION.texts, "position", "id", "name", "rating", "votes")
 
 
 def chain_performance(star: Star) -> DataFrame:
@@ -134,7 +148,7 @@ def neighbourhood_cuisine_gaps(star: Star) -> DataFrame:
 
 
 def neighbourhood_summary(star: Star) -> DataFrame:
-    """What the warehouse holds for each neighbourhood: listings, variety, votes, rating and cost."""
+    """What the warehouse holds for each neighbourhood: size, variety, votes, rating and cost."""
     variety = {"restaurants": RESTAURANT, "cuisines": CUISINE, "types": RESTAURANT_TYPE}
     return (
         star.label(star.facts, LOCATION)

@@ -98,7 +98,7 @@ def popular_but_poorly_rated(star: Star, percent: int = 90) -> DataFrame:
 
 
 def facts_beyond(star: Star, votes_above: float | None, rating_below: float | None) -> DataFrame:
-    """The facts with more votes than one bound and a lower rating than another, with their texts."""
+    """The named facts with more votes than one bound and a lower rating than another."""
     # A whole-number bound is the same test on whole votes, and one that Parquet can skip files by.
     whole_votes = None if votes_above is None else math.floor(votes_above)
     rating = F.col("rating").cast("double")
@@ -128,7 +128,8 @@ def zone_market_gap(star: Star) -> DataFrame:
     """Each zone's rating and cost against the city's, which also covers unlocated listings."""
     facts = star.rated_facts.where(F.col("avg_cost_for_two").isNotNull())
     by_location = totals(facts, LOCATION.key)
-    city = by_location.agg(*summed_totals()).select(F.struct("listings", "rating_tenths", "cost_sum"))
+    compared = F.struct("listings", "rating_tenths", "cost_sum")
+    city = by_location.agg(*summed_totals()).select(compared)
     zones = (
         star.label_totals(by_location, LOCATION, how="left")
         .groupBy("zone")

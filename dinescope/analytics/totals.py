@@ -52,7 +52,7 @@ def totals_by_member(
 
 
 def mean_rating(rating_tenths: Column, rated_listings: Column) -> Column:
-    """The unrounded mean, as one division of whole numbers so that equal means are equal doubles."""
+    """The unrounded mean, as one division of whole numbers so that equal means compare equal."""
     return F.try_divide(rating_tenths, rated_listings * 10)
 
 

@@ -60,8 +60,11 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             reading = {"nargs": "+"}
         elif typing.get_origin(kind) is Mapping:
             reading = {"type": _read_properties, "metavar": "FILE"}
-        flag = "--" + parameter.name.replace("_", "-")
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
+        flag, default = parameter.name.replace("_", "-"), parameter.default
+        command.add_argument(f"--{flag}", default=default, help="default: %(default)s", **reading)
+        if isinstance(parameter.annotation, UnionType) and default is not None:
+            unset = {"dest": parameter.name, "action": "store_const", "const": None}
+            command.add_argument(f"--any-{flag}", help=f"leave --{flag} unset", **unset)
 
 
 def _read_properties(path: str) -> dict[str, str]:

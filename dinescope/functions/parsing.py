@@ -27,7 +27,7 @@ def parse_integer(text: Column, integer_type: DataType) -> Column:
 
 
 def parse_rating(text: Column | str) -> Column:
-    """Read `4.1/5`, `4.1 /5` or `4.1`. There is no range check: loading and reports apply theirs."""
+    """Read `4.1/5`, `4.1 /5` or `4.1`. Range checks are left to loading and reports."""
     return parse_number(F.replace(text, F.lit("/5")))
 
 
@@ -53,5 +53,5 @@ def primary_cuisine(cuisines: Column | str) -> Column:
 
 def cuisine_set(cuisines: Column | str) -> Column:
     """The different cuisines of a comma-separated list, sorted, without blanks and markers."""
-    entries = F.transform(F.split(cuisines, ","), lambda entry: strip(entry))
+    entries = F.transform(F.split(cuisines, ","), strip)
     return F.sort_array(F.array_distinct(F.filter(entries, lambda entry: ~is_missing(entry))))

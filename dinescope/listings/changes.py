@@ -54,7 +54,8 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     order = ["scraped_at", "update_id"]
     rest = [name for name in updates.columns if name not in ("listing_id", *order)]
     latest = F.max(F.struct(*order, *rest)).alias("latest")
-    return usable_updates(updates).groupBy("listing_id").agg(latest).select("listing_id", "latest.*")
+    by_listing = usable_updates(updates).groupBy("listing_id")
+    return by_listing.agg(latest).select("listing_id", "latest.*")
 
 
 def as_unmerged(cleaned: DataFrame) -> DataFrame:

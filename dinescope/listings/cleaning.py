@@ -62,7 +62,7 @@ def enrich(parsed: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def clean(raw: DataFrame, zones: DataFrame) -> DataFrame:
-    """The whole cleaning, with one shuffle. Unknown columns pass through and count as differences."""
+    """The whole cleaning, with one shuffle. Unknown columns pass through and tell rows apart."""
     return enrich(distinct_listings(raw), zones)
 
 

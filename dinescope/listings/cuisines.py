@@ -56,7 +56,8 @@ def cuisine_pairs(raw: DataFrame) -> DataFrame:
         .agg(listings)
     )
     for side in "ab":
-        pairs = lookup_join(pairs, singles.toDF(f"cuisine_{side}", f"listings_{side}"), f"cuisine_{side}")
+        cuisine = f"cuisine_{side}"
+        pairs = lookup_join(pairs, singles.toDF(cuisine, f"listings_{side}"), cuisine)
 
     with_a_cuisine = menus.where(F.size("menu") > 0).agg(listings).scalar()
     lift = F.col("listings") / F.col("listings_a") * with_a_cuisine / F.col("listings_b")

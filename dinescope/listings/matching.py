@@ -7,7 +7,7 @@ from dinescope.functions.text import fingerprint, fold_name, loose_spelling
 from dinescope.operators.components import connected_components
 from dinescope.operators.joins import lookup_join
 from dinescope.operators.spelling import close_spellings
-from dinescope.sources.scratch import materialize, staged
+from dinescope.sources.scratch import checkpoint, materialize, staged
 
 # Listings are the same outlet if they agree in all the columns of one of these sets.
 OUTLET_EVIDENCE = (("name", "phone"), ("name", "address", "location"))
@@ -16,7 +16,7 @@ OUTLET_EVIDENCE = (("name", "phone"), ("name", "address", "location"))
 def suggest_zones(raw: DataFrame, zones: DataFrame, max_edits: int = 2) -> DataFrame:
     """For each location that the lookup lacks, the known one spelt most like it, and its zone."""
     counts = raw.dropna(subset="location").groupBy("location").agg(F.count("*").alias("listings"))
-    unmapped = counts.join(zones, "location", "left_anti")
+    unmapped = checkpoint(counts.join(zones, "location", "left_anti"))
     known = zones.select(
         F.col("location").alias("suggested_location"),
         F.col("zone").alias("suggested_zone"),

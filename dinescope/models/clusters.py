@@ -34,7 +34,8 @@ _MEANS_TABLE = "cluster_means"
 def elbow_curve(space: FeatureSpace, cluster_counts: Sequence[int] = range(2, 11)) -> DataFrame:
     """The lowest inertia found for each k. Where it stops falling steeply, k is a good choice."""
     points = space.moments.count
-    fits = fit_kmeans(space.rows, space.moments.scaler(), [k for k in cluster_counts if k <= points])
+    possible = [k for k in cluster_counts if k <= points]
+    fits = fit_kmeans(space.rows, space.moments.scaler(), possible)
     curve = [(k, points, clustering.inertia) for k, clustering in fits.items()]
     return small_table(space.rows.sparkSession, curve, "k int, points bigint, inertia double")
 
@@ -101,7 +102,7 @@ class NeighbourhoodClusters:
         )
 
     def silhouettes(self) -> DataFrame:
-        """How much nearer each neighbourhood is to its own cluster than to the next, from -1 to 1."""
+        """How much nearer each neighbourhood is to its own cluster than to the next: -1 to 1."""
         return silhouettes(self._members(), KEYS, self.clustering.sizes)
 
     def fitting_names(self) -> DataFrame:
@@ -111,14 +112,16 @@ class NeighbourhoodClusters:
             (number, name, int(sizes[number]), fit)
             for number, (name, fit) in enumerate(match_profiles(self.clustering.means))
         ]
-        return small_table(self._spark, named, "cluster int, name string, members bigint, fit double")
+        schema = "cluster int, name string, members bigint, fit double"
+        return small_table(self._spark, named, schema)
 
     def plot_points(self) -> DataFrame:
-        """All that the cluster plot draws: place, cluster, its name and whether to label the point."""
+        """What the cluster plot draws: each point's place, named cluster and label flag."""
         names = [name for name, _ in match_profiles(self.clustering.means)]
         labelled = F.col("avg_votes") > vote_threshold(self.space.rows)
+        place = self.space.plot_coordinates()
         return self._members().select(
-            *KEYS, *self.space.plot_coordinates(), "cluster", _name(names), labelled.alias("labelled")
+            *KEYS, *place, "cluster", _name(names), labelled.alias("labelled")
         )
 
     def save(self, folder: str) -> None:

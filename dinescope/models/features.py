@@ -32,7 +32,7 @@ OUTLIER_PERCENT = 85
 
 
 def neighbourhood_features(star: Star, min_listings: int = MIN_LISTINGS) -> DataFrame:
-    """The features of each neighbourhood, from its rated listings. The two shares run from 0 to 1."""
+    """The features of each neighbourhood, from its rated listings. Shares run from 0 to 1."""
     by_cuisine = star.label_totals(totals(star.rated_facts, LOCATION.key, CUISINE.key), LOCATION)
     return _features(by_cuisine, CUISINE.key, min_listings)
 

@@ -44,8 +44,9 @@ def rating_drivers(star: Star) -> DataFrame:
     """Least-squares coefficients of rating on the terms; null if the data can't tell them apart."""
     moments = Moments.of(measured_listings(star), [*LISTING_TERMS, "rating"])
     fit = moments.regress_last()
+    r_squared = fit.r_squared if fit.unique else None
     terms = [
-        (term, value, moments.count, fit.r_squared) if fit.unique else (term, None, moments.count, None)
+        (term, value if fit.unique else None, moments.count, r_squared)
         for term, value in {"intercept": fit.intercept, **fit.slopes}.items()
     ]
     schema = "term string, coefficient double, listings bigint, r_squared double"

@@ -54,8 +54,9 @@ def lookup_join(
         rows, lookup = (_with_ways(side, keys, hot) for side in (rows, lookup))
     else:
         return rows.join(lookup, keys, how)
-    # The partition number parts equal rows. Unlike a random salt, it is the same on a retry.
-    rows = rows.withColumn("_salt", F.expr("pmod(hash(*, spark_partition_id()), _ways)"))
+    # Unlike a random salt the partition number is the same on a retry, and unlike a hash of the
+    # row it also parts equal rows.
+    rows = rows.withColumn("_salt", F.expr("spark_partition_id() % _ways"))
     lookup = lookup.withColumn("_salt", F.expr("explode(sequence(0, _ways - 1))"))
     return rows.drop("_ways").join(lookup.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
 

@@ -44,7 +44,7 @@ class Clustering:
         sizes, means = totals[:, 0], totals[:, 2:] / totals[:, :1]
         inertia = totals[:, 1].sum() - sizes @ ((means - centres) ** 2).sum(axis=1)
         order = np.lexsort((*means.round(9).T, -sizes))
-        return cls(centres[order], means[order], sizes[order], max(float(inertia), 0.0))
+        return cls(centres[order], means[order], sizes[order], round(abs(float(inertia)), 18))
 
 
 NO_CLUSTERS = Clustering(np.empty((0, 0)), np.empty((0, 0)), np.empty(0), 0.0)
@@ -67,10 +67,11 @@ def fit_kmeans(
         raise ValueError("k-means needs at least one start and one cluster")
     features = scaler.features
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *features), 11) + 1) / 2.0**53
+    priority = (F.col("weight") / draw).alias("priority")
     points = checkpoint(
         rows.groupBy(*features)
         .agg(F.count("*").cast("double").alias("weight"))
-        .select(scaler.vector().alias("vector"), "weight", (F.col("weight") / draw).alias("priority"))
+        .select(scaler.vector().alias("vector"), "weight", priority)
     )
 
     moving = _seed(points, cluster_counts, starts, seed, sample_size)
@@ -98,7 +99,7 @@ def fit_kmeans(
 
 
 def with_cluster(points: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFrame:
-    """Add each `vector`'s `cluster`, by the nearest centre, and its `distance` to that one's mean."""
+    """Add each `vector`'s `cluster`, by the nearest centre, and the `distance` to its mean."""
     if not len(centres):
         return points.limit(0).withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     gaps = _squared_distances(centres)

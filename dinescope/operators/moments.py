@@ -23,9 +23,10 @@ class Scaler:
     deviations: tuple[float, ...]
 
     def columns(self) -> list[Column]:
+        scales = zip(self.features, self.means, self.deviations, strict=True)
         return [
             (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-            for name, mean, deviation in zip(self.features, self.means, self.deviations, strict=True)
+            for name, mean, deviation in scales
         ]
 
     def vector(self) -> Column:

@@ -46,7 +46,7 @@ def nearest_neighbours(
 
 
 def _close_sites(sites: DataFrame, k: int, cell_size: int) -> DataFrame:
-    """For each distinct `vector`: itself, its k nearest `other` ones and all that tie with those."""
+    """For each distinct `vector`: itself, its k nearest `other` ones and any ties with them."""
     count = sites.count()
     cells = min(math.ceil(count / max(cell_size, math.sqrt(count))), MAX_PIVOTS)
     chosen = sites.orderBy(F.xxhash64("vector")).limit(cells).collect()
@@ -71,8 +71,8 @@ def _close_sites(sites: DataFrame, k: int, cell_size: int) -> DataFrame:
             to_pivots = squared_distances(matrix[rows], pivots)
             # A cell lies behind the plane that bisects its pivot and the home pivot.
             point, cell = np.nonzero(to_pivots - to_pivots[:, [home]] <= 2 * pivot_gaps * radii)
-            probe = {"probe": to_lists(matrix[rows][point]), "radius": radii[point, 0], "visit": cell}
-            probes.append(pa.table(probe))
+            visitors = to_lists(matrix[rows][point])
+            probes.append(pa.table({"probe": visitors, "radius": radii[point, 0], "visit": cell}))
         return pa.concat_tables(probes)
 
     def search(probes: pa.Table, members: pa.Table) -> pa.Table:

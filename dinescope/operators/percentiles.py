@@ -57,7 +57,7 @@ def percentile(value: str, percent: int) -> Column:
 
 
 def exceeds_percentile(percent: int) -> Column:
-    """On the result of `with_standing`: true if the row's value lies strictly above a percentile."""
+    """On the result of `with_standing`: true if the value lies strictly above a percentile."""
     return F.col("below") * 100 > (F.col("population") - 1) * percent
 
 

@@ -41,7 +41,8 @@ def _with_pieces(
     rows: DataFrame, text: str, probes: list[tuple[int, int, int]], pieces: int
 ) -> DataFrame:
     """One row per probe: the piece that a text `growth` shorter would have, moved by `shift`."""
-    probe_rows = F.expr(f"inline(array({', '.join(map(str, probes))})) AS (_index, _growth, _shift)")
+    triples = ", ".join(map(str, probes))
+    probe_rows = F.expr(f"inline(array({triples})) AS (_index, _growth, _shift)")
     index, length = F.col("_index"), F.length(text) - F.col("_growth")
 
     def border(number: Column) -> Column:

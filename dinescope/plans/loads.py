@@ -82,11 +82,12 @@ def refresh_warehouse_from_files(
     tables, so a run that stopped is simply started again. `stage_counts` records their rows.
     """
     output = warehouse_output(spark, source, output)
+    lake = lake or f"{output}/lake"
     raw = scrape.ingest_listing_files(spark, source, output)
     cleaned, _ = in_parallel(
         spark,
         [
-            partial(scrape.clean_listings, spark, output, lake or f"{output}/lake", zones or source),
+            partial(scrape.clean_listings, spark, output, lake, zones or source),
             lambda: write_table(scrape.profile_raw_listings(spark, output), output, "raw_profile"),
         ],
     )

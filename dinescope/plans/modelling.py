@@ -69,6 +69,11 @@ def cluster_neighbourhoods(
     return write_tables(tables, output or new_folder(spark, "clusters"))["cluster_assignments"]
 
 
+def cluster_sizes(spark: SparkSession, source: str, clusters: int = 4) -> DataFrame:
+    """Count the members of each cluster without storing anything, to try out a number of them."""
+    return _fit(spark, source, clusters).sizes()
+
+
 def cluster_profiles(
     spark: SparkSession, source: str, clusters: int = 4, names: Sequence[str] = DISPLAY_NAMES
 ) -> DataFrame:

@@ -125,6 +125,11 @@ def zone_leaders(spark: SparkSession, source: str) -> DataFrame:
     return market.zone_leaders(Star.read(spark, source))
 
 
+def neighbourhood_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Show what the warehouse holds for each neighbourhood: size, variety, rating and cost."""
+    return market.neighbourhood_summary(Star.read(spark, source))
+
+
 def top_listings_per_neighbourhood(spark: SparkSession, source: str, limit: int = 5) -> DataFrame:
     """List the best-rated listings of every neighbourhood."""
     return market.top_listings_per_neighbourhood(Star.read(spark, source), limit)

@@ -28,7 +28,7 @@ def ingest_listing_files(spark: SparkSession, source: str, output: str | None =
     """
     output = output or new_folder(spark, "ingest")
     require_separate(spark, source, output)
-    latest = deliveries.latest_deliveries(deliveries.read_deliveries(spark, source))
+    latest = deliveries.read_deliveries(spark, source, only_latest=True)
     with staged(deliveries.parse_deliveries(latest)) as parsed:
         tables = {
             RAW_LISTINGS.name: deliveries.accepted_records(parsed),
@@ -62,9 +62,8 @@ def clean_listings(
         "zone_distribution": cleaning.zone_distribution(cleaned),
         "cleaned_nulls": profiling.null_report(cleaned),
     }
-    in_parallel(
-        spark, [partial(publish_cleaned_csv, cleaned, output), partial(write_tables, reports, output)]
-    )
+    export = partial(publish_cleaned_csv, cleaned, output)
+    in_parallel(spark, [export, partial(write_tables, reports, output)])
     return cleaned
 
 
@@ -98,7 +97,7 @@ def unparsed_values(spark: SparkSession, source: str) -> DataFrame:
 
 
 def duplicate_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Count the duplicates in a scrape, those that cleaning removes and the look-alikes it keeps."""
+    """Count a scrape's duplicates, those that cleaning removes and the look-alikes it keeps."""
     return audits.duplicate_audit(read_listings(spark, source))
 
 

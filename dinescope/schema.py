@@ -207,6 +207,9 @@ FACT = Table(
     (_key("id"), *(Field(d.key, BIGINT, points_to=d.name) for d in DIMENSIONS), *MEASURES),
 )
 
+# The columns by which facts are looked up: indexed in a database, sorted by in files.
+SEARCHED_COLUMNS = ("location_id", "cuisine_id", "rest_type_id", "rating", "votes")
+
 STAR_TABLES = (*DIMENSIONS, FACT)
 
 DASHBOARD_LISTINGS = Table(

@@ -37,7 +37,7 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Submit independent Spark actions together, so that small ones don't leave the cluster idle."""
+    """Submit independent Spark actions together, so small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=8) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

@@ -37,10 +37,10 @@ def with_column_names(raw: DataFrame) -> DataFrame:
     return raw.withColumnsRenamed({heading: name for name, heading in CSV_HEADINGS.items()})
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace a directory of CSV files with the rows, keeping all white space and line breaks."""
+def write_csv(rows: DataFrame, folder: str, name: str) -> None:
+    """Replace the CSV table `<folder>/<name>.csv`, keeping all white space and line breaks."""
     rows.write.csv(
-        path,
+        csv_path(folder, name),
         mode="overwrite",
         quoteAll=True,
         lineSep="\n",
@@ -50,18 +50,18 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
-def cleaned_csv_path(folder: str) -> str:
-    return f"{folder.rstrip('/')}/{CLEANED_LISTINGS.name}.csv"
+def csv_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.csv"
 
 
 def publish_cleaned_csv(cleaned: DataFrame, folder: str) -> None:
     """Write cleaned listings as CSV into a folder, which may be on an object store."""
-    write_csv(cleaned, cleaned_csv_path(folder))
+    write_csv(cleaned, folder, CLEANED_LISTINGS.name)
 
 
 def read_cleaned_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read published listings with their types. Empty text and markers come back as null."""
-    path = cleaned_csv_path(folder)
+    path = csv_path(folder, CLEANED_LISTINGS.name)
     require_input(spark, path, "cleaned listings")
     return _typed(_read_text_columns(spark, path), CLEANED_LISTINGS)
 

@@ -7,8 +7,9 @@ it, and is accepted or rejected as a whole.
 
 from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from dinescope.errors import MissingInputError
 from dinescope.functions.parsing import parse_integer
@@ -24,10 +25,12 @@ from dinescope.schema import (
     Field,
 )
 from dinescope.sources.files import exists, require_input
-from dinescope.sources.tables import read_table, table_path
+from dinescope.sources.tables import read_table, small_table, table_path
 
 READABLE = "ok"
 
+_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
 # All repetitions are possessive, so matching is linear in the text and needs no stack.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -39,27 +42,42 @@ _UNCLOSED_FIELD = rf'\A"{_INSIDE_QUOTES}\z'
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder's delivery log or, if it has none, its `.csv` files as one delivery each."""
-    if exists(spark, table_path(folder, DELIVERIES.name)):
-        return read_table(spark, folder, DELIVERIES)
-    require_input(spark, folder, "delivered files")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-    if not files.inputFiles():
+def has_delivery_log(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, table_path(folder, DELIVERIES.name))
+
+
+def read_deliveries(spark: SparkSession, folder: str, only_latest: bool = False) -> DataFrame:
+    """Read a folder's delivery log or, if it has none, its `.csv` files as one delivery each.
+
+    With `only_latest`, a file that was logged or sent more than once counts by its newest delivery.
+    """
+    if has_delivery_log(spark, folder):
+        log = read_table(spark, folder, DELIVERIES)
+        return top_per_group(log, ["file_name"], [F.desc("file_id")], 1) if only_latest else log
+
+    files = load_csv_files(spark, spark.read, folder)
+    paths = small_table(spark, [(path,) for path in files.inputFiles()], "path string")
+    if paths.isEmpty():
         raise MissingInputError(f"{folder} holds neither table {DELIVERIES.name} nor CSV files")
+    # Spark lists a file of zero bytes but gives no row for it.
+    listed = paths.select(_identity(F.substring_index("path", "/", -1)))
+    blank = listed.join(files, "file_name", "left_anti")
+    return files.unionByName(blank, allowMissingColumns=True)
+
+
+def load_csv_files(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
+) -> DataFrame:
+    """Load a folder's `.csv` files, of up to 2 GB each, in the shape of the delivery log."""
+    require_input(spark, folder, "delivered files")
+    files = reader.load(folder, "binaryFile", _BINARY_FILE_COLUMNS, pathGlobFilter="*.csv")
     return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        *_identity(F.col("_metadata.file_name")),
         F.col("modificationTime").alias("delivered_at"),
         F.col("content").cast("string"),
     )
 
 
-def latest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The newest delivery of each file name, once."""
-    return top_per_group(deliveries, ["file_name"], [F.desc("file_id")], 1).drop("position")
-
-
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     """One typed row per record of each readable file, and one empty row per rejected file.
 
@@ -69,7 +87,7 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     headings = [CSV_HEADINGS.get(name, name) for name in RAW_LISTINGS.columns]
     places = F.transform(F.lit(headings), lambda name: F.array_position("header", name) - 1)
     readable = F.col("status") == READABLE
-    values = F.transform("fields", lambda field: _unquote(field))
+    values = F.transform("fields", _unquote)
     file_columns = ["file_id", "file_name", "status"]
     records = (
         _inspect(deliveries)
@@ -115,6 +133,11 @@ def audit_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _identity(name_in_uri: Column) -> list[Column]:
+    name = F.url_decode(F.replace(name_in_uri, F.lit("+"), F.lit("%2B")))
+    return [F.xxhash64(name).alias("file_id"), name.alias("file_name")]
+
+
 def _inspect(deliveries: DataFrame) -> DataFrame:
     """Split each file into its `header` and its `records` of raw fields, and give its `status`."""
     content = F.coalesce("content", F.lit(""))
@@ -137,7 +160,7 @@ def _inspect(deliveries: DataFrame) -> DataFrame:
     return (
         # A generator keeps later filters from being pushed down with their own copy of the split.
         deliveries.select("file_id", "file_name", F.explode(F.array(lines)).alias("lines"))
-        .withColumn("header", F.transform(F.get("lines", 0), lambda field: _unquote(field)))
+        .withColumn("header", F.transform(F.get("lines", 0), _unquote))
         .select(
             "file_id",
             "file_name",

@@ -55,7 +55,7 @@ class KeyedTable:
         return self._overlay(rows, top_per_group(logged, self._key, [F.desc("_version")], 1))
 
     def apply(self, changes: DataFrame, version: int) -> None:
-        """Replace all rows of each changed key by its one new row, or by none if it is `removed`."""
+        """Replace all rows of each changed key by its new row, or by none if that is `removed`."""
         in_force = self._versions_in_force()
         if version <= in_force[0][0]:
             return

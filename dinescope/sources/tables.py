@@ -54,7 +54,9 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return _for_each(tables, lambda name, rows: write_table(rows, folder, name))
 
 
-def append_batches(tables: Mapping[str, DataFrame], folder: str, batch: str) -> dict[str, DataFrame]:
+def append_batches(
+    tables: Mapping[str, DataFrame], folder: str, batch: str
+) -> dict[str, DataFrame]:
     """Append one batch to each of several tables at the same time and return them as stored."""
     return _for_each(tables, lambda name, rows: append_batch(rows, folder, name, batch))
 

@@ -1,9 +1,8 @@
 """Jobs that keep tables current as deliveries and updates arrive.
 
-Each takes `(spark, source, output, every)`. It processes all that has arrived in the source folder
-and returns the stored result; with `every`, such as "5 minutes", it keeps running instead. Given
-the same output folder again, a job resumes where it stopped. No job uses a watermark, so nothing
-is ever dropped for being late.
+A job processes all that has arrived in its `source` folder and returns the stored result. With
+`every`, such as "5 minutes", it keeps running instead. Given the same `output` folder again, it
+resumes where it stopped. No job uses a watermark, so nothing is ever dropped for being late.
 """
 
 from dinescope.streaming.cleaning import stream_clean_files, stream_clean_updates

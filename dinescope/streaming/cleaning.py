@@ -6,33 +6,44 @@ from pyspark.sql import functions as F
 from dinescope.functions.text import fingerprint
 from dinescope.listings import changes
 from dinescope.listings.cleaning import UNUSED_COLUMNS, enrich, parse
-from dinescope.schema import CLEANED_LISTINGS, DELIVERIES, UPDATES
-from dinescope.sources.deliveries import READABLE, accepted_records, parse_deliveries, rejected_files
+from dinescope.schema import CLEANED_LISTINGS, UPDATES
+from dinescope.sources.deliveries import (
+    READABLE,
+    accepted_records,
+    parse_deliveries,
+    rejected_files,
+)
 from dinescope.sources.scrape import read_zones
 from dinescope.sources.scratch import new_folder
 from dinescope.sources.tables import append_batches, read_appended
-from dinescope.streaming.feeds import first_arrivals, read_feed, run_stream
+from dinescope.streaming.feeds import first_arrivals, read_delivery_feed, read_feed, run_stream
 
 
 def stream_clean_files(
-    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    zones: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Clean delivered CSV files as they arrive, storing each distinct listing once.
 
-    Appends to `cleaned_listings`; unreadable files go to `rejected_files`.
+    `source` holds a delivery log or the files themselves. The job appends to `cleaned_listings`;
+    unreadable files go to `rejected_files`.
     """
     output = output or new_folder(spark, "clean-files")
-    zones = read_zones(spark, source)
-    records = parse(parse_deliveries(read_feed(spark, source, DELIVERIES)))
+    lookup = read_zones(spark, zones or source)
+    records = parse(parse_deliveries(read_delivery_feed(spark, source)))
 
     # Records and rejections share one stream. Its state holds only their fingerprints.
     listing = accepted_records(records).drop("file_name").columns
     is_record = F.col("status") == READABLE
     identity = F.when(is_record, fingerprint(listing)).otherwise(fingerprint(["file_id"]))
-    fresh = first_arrivals(records.withColumn("identity", identity).drop(*UNUSED_COLUMNS), "identity")
+    narrow = records.withColumn("identity", identity).drop(*UNUSED_COLUMNS)
+    fresh = first_arrivals(narrow, "identity")
 
     def cleaned(rows: DataFrame) -> DataFrame:
-        return enrich(accepted_records(rows), zones).select(CLEANED_LISTINGS.columns)
+        return enrich(accepted_records(rows), lookup).select(CLEANED_LISTINGS.columns)
 
     def store(batch: DataFrame, number: int) -> None:
         tables = {CLEANED_LISTINGS.name: cleaned(batch), "rejected_files": rejected_files(batch)}
@@ -43,18 +54,22 @@ def stream_clean_files(
 
 
 def stream_clean_updates(
-    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    zones: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Validate and clean the change feed, storing each message exactly once.
 
     Appends to `cleaned_updates`; messages without a listing or a time go to `rejected_updates`.
     """
     output = output or new_folder(spark, "clean-updates")
-    zones = read_zones(spark, source)
+    lookup = read_zones(spark, zones or source)
     fresh = first_arrivals(read_feed(spark, source, UPDATES), "update_id")
 
     def cleaned(updates: DataFrame) -> DataFrame:
-        return changes.clean_updates(changes.usable_updates(updates), zones).select(
+        return changes.clean_updates(changes.usable_updates(updates), lookup).select(
             "update_id",
             "listing_id",
             "scraped_at",

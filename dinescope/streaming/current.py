@@ -19,29 +19,37 @@ _RANKED_COLUMNS = ["listing_id", "location", "rate", "votes"]
 
 
 def stream_current_listings(
-    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    zones: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep table `current_listings` at the latest observation of each listing that still exists.
 
     The stream's state remembers removals too, so an older message can't bring a listing back.
     """
     output = output or new_folder(spark, "current-listings")
-    updates = clean_updates(read_feed(spark, source, UPDATES), read_zones(spark, source))
+    updates = clean_updates(read_feed(spark, source, UPDATES), read_zones(spark, zones or source))
     columns = ["listing_id", "update_id", "scraped_at", *STATE_COLUMNS, "removed"]
     latest = latest_updates(updates.select(columns)).select(columns)
     return keep_current(latest, output, "current_listings", ["listing_id"], every)
 
 
 def stream_top_neighbourhoods(
-    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    zones: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep table `top_neighbourhoods` current as a scrape's listings are rerated, move or close."""
     output = output or new_folder(spark, "top-neighbourhoods")
-    zones = read_zones(spark, source)
+    lookup = read_zones(spark, zones or source)
     listings = KeyedTable(spark, output, "ranked_listings", ["listing_id"])
 
     def publish_ranking() -> None:
-        write_table(_ranking(listings.read(), zones), output, "top_neighbourhoods")
+        write_table(_ranking(listings.read(), lookup), output, "top_neighbourhoods")
 
     def store(changes: DataFrame, number: int) -> None:
         listings.apply(changes, version=number + 1)

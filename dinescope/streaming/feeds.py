@@ -6,8 +6,10 @@ from contextlib import contextmanager
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from dinescope.schema import Table
+from dinescope.schema import DELIVERIES, Table
+from dinescope.sources.deliveries import has_delivery_log, load_csv_files
 from dinescope.sources.files import require_input
 from dinescope.sources.keyed_table import REMOVED, KeyedTable
 from dinescope.sources.scratch import staged
@@ -16,7 +18,7 @@ from dinescope.sources.tables import table_path
 # A backlog is worked off in batches of this size, so that a failure loses only one of them.
 MAX_BATCH_BYTES = 64 * 2**30
 
-# State without a watermark outgrows the heap, so it is kept on disk unless the session says otherwise.
+# State without a watermark outgrows the heap, so by default it is kept on disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,8 +31,14 @@ def read_feed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read a table as a stream of the Parquet files that are added to it."""
     path = table_path(folder, table.name)
     require_input(spark, path, f"table {table.name}")
-    reader = spark.readStream.schema(table.schema)
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES).parquet(path)
+    return _reader(spark).schema(table.schema).parquet(path, recursiveFileLookup=True)
+
+
+def read_delivery_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream a folder's delivery log or, if it has none, the `.csv` files that arrive in it."""
+    if has_delivery_log(spark, folder):
+        return read_feed(spark, folder, DELIVERIES)
+    return load_csv_files(spark, _reader(spark), folder)
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
@@ -93,6 +101,10 @@ def keep_current(
     return table.read()
 
 
+def _reader(spark: SparkSession) -> DataStreamReader:
+    return spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     unset = [name for name in settings if spark.conf.get(name, None) is None]

@@ -14,15 +14,19 @@ from dinescope.warehouse.storage import create_star
 
 
 def stream_load_star(
-    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    zones: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Load each observation as one fact, adding dimension members when they first appear.
 
     The output folder is a warehouse that every report can read. A fact's id is its `update_id`.
     """
     output = warehouse_output(spark, source, output)
-    observations = read_feed(spark, source, UPDATES).where(~is_removal())
-    cleaned = clean_updates(first_arrivals(observations, "update_id"), read_zones(spark, source))
+    fresh = first_arrivals(read_feed(spark, source, UPDATES).where(~is_removal()), "update_id")
+    cleaned = clean_updates(fresh, read_zones(spark, zones or source))
     create_star(spark, output)
 
     def store(batch: DataFrame, number: int) -> None:

@@ -15,12 +15,16 @@ from dinescope.streaming.feeds import first_arrivals, keep_current, read_feed
 
 
 def stream_zone_daily_stats(
-    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    zones: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep table `zone_daily_stats`: observations and mean rating per zone and UTC day."""
     output = output or new_folder(spark, "zone-daily-stats")
-    updates = read_feed(spark, source, UPDATES).where(F.col("scraped_at").isNotNull() & ~is_removal())
-    observations = with_zone(parse(updates), read_zones(spark, source)).select(
+    updates = read_feed(spark, source, UPDATES).where(~is_removal()).dropna(subset="scraped_at")
+    observations = with_zone(parse(updates), read_zones(spark, zones or source)).select(
         "update_id",
         utc_day("scraped_at").alias("day"),
         "zone",
@@ -43,16 +47,20 @@ def stream_zone_daily_stats(
 
 
 def stream_unmapped_locations(
-    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    zones: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
-    """Keep table `unmapped_feed_locations`: what the zone lookup lacks, how often and since when."""
+    """Keep table `unmapped_feed_locations`: what the lookup lacks, how often and since when."""
     output = output or new_folder(spark, "unmapped-locations")
     located = (
         read_feed(spark, source, UPDATES)
         .where(F.col("location").isNotNull() & ~is_removal())
         .select("update_id", "location", "received_at")
     )
-    unmapped = lookup_join(located, read_zones(spark, source), "location", "left_anti")
+    unmapped = lookup_join(located, read_zones(spark, zones or source), "location", "left_anti")
     sightings = (
         first_arrivals(unmapped, "update_id")
         .groupBy("location")

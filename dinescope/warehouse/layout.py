@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinescope.schema import DASHBOARD_LISTINGS, FACT
+from dinescope.schema import DASHBOARD_LISTINGS, FACT, SEARCHED_COLUMNS
 from dinescope.sources.files import require_input
 from dinescope.sources.tables import table_path, write_table
 
-CLUSTERING_COLUMNS = ("location_id", "cuisine_id", "rest_type_id", "rating", "votes")
-
 _ZONE_FOLDER = "zone_folder"
 
 
@@ -21,8 +19,8 @@ def write_clustered(
 
     Skipping works best on the first column of `by`. Without `files`, Spark sizes them itself.
     """
-    if not by or not set(by) <= set(CLUSTERING_COLUMNS):
-        raise ValueError(f"choose one or more of {', '.join(CLUSTERING_COLUMNS)}")
+    if not by or not set(by) <= set(SEARCHED_COLUMNS):
+        raise ValueError(f"choose one or more of {', '.join(SEARCHED_COLUMNS)}")
     # With the id as the last key, a value that fills many files is cut into even ones.
     order = [*by, FACT.key]
     facts = facts.to(FACT.schema)
@@ -52,5 +50,5 @@ def read_dashboard_listings(spark: SparkSession, folder: str, zone: str | None =
 
 
 def _zone_folder(zone: Column) -> Column:
-    """A directory name for a zone. The zone stays in the files: a path can't tell empty from null."""
+    """A zone's directory name. The zone stays in the files: paths can't tell empty from null."""
     return F.when(zone.rlike(r"\A[\w -]{1,50}\z"), zone).otherwise(F.hex(F.xxhash64(zone)))

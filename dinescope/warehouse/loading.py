@@ -10,7 +10,15 @@ from dinescope.schema import DIMENSIONS, FACT, STAR_TABLES
 from dinescope.session import in_parallel
 from dinescope.sources.scratch import staged
 from dinescope.sources.tables import append_batch, write_table
-from dinescope.warehouse import members
+from dinescope.warehouse.members import (
+    dimension_rows,
+    highest_ids,
+    incoming_members,
+    named_by,
+    unknown_members,
+    with_keys,
+    with_member_ids,
+)
 from dinescope.warehouse.screening import accepted, located, rejected, screen, violations
 from dinescope.warehouse.star import Star
 from dinescope.warehouse.storage import append_star, reset_star
@@ -32,7 +40,7 @@ def replace_load(cleaned: DataFrame, folder: str, strict: bool = False) -> Star:
         new_members, _, _ = in_parallel(
             spark,
             [
-                partial(members.with_member_ids, members.incoming_members(rows)),
+                partial(with_member_ids, incoming_members(rows)),
                 partial(reset_star, spark, folder),
                 partial(write_table, violations(screened), folder, QUARANTINE),
             ],
@@ -49,7 +57,7 @@ def append_load(cleaned: DataFrame, folder: str, batch: str, strict: bool = Fals
     does nothing. Loads into one warehouse must not overlap in time.
     """
     spark = cleaned.sparkSession
-    highest = members.highest_ids(Star.read(spark, folder, without_batch=batch), STAR_TABLES)
+    highest = highest_ids(Star.read(spark, folder, without_batch=batch), STAR_TABLES)
     with staged(screen(cleaned)) as screened:
         if strict:
             _require_no_rejects(screened)
@@ -57,7 +65,7 @@ def append_load(cleaned: DataFrame, folder: str, batch: str, strict: bool = Fals
         new_members, _ = in_parallel(
             spark,
             [
-                partial(members.with_member_ids, members.incoming_members(rows), highest),
+                partial(with_member_ids, incoming_members(rows), highest),
                 partial(append_batch, violations(screened), folder, QUARANTINE, batch),
             ],
         )
@@ -74,16 +82,17 @@ def incremental_load(screened: DataFrame, folder: str, batch: str, id_column: st
     spark = screened.sparkSession
     earlier = Star.read(spark, folder, without_batch=batch)
     rows = accepted(screened, id_column)
-    unknown = members.unknown_members(members.incoming_members(rows), earlier)
+    unknown = unknown_members(incoming_members(rows), named_by(rows, earlier))
     new_members, _ = in_parallel(
         spark,
         [
-            lambda: members.with_member_ids(unknown, members.highest_ids(earlier)),
+            lambda: with_member_ids(unknown, highest_ids(earlier)),
             partial(append_batch, violations(screened), folder, QUARANTINE, batch),
         ],
     )
     _append_members(new_members, folder, batch)
-    _append_facts(rows, F.col(id_column), Star.read(spark, folder), folder, batch)
+    dimensions = named_by(rows, Star.read(spark, folder))
+    _append_facts(rows, F.col(id_column), dimensions, folder, batch)
 
 
 def _require_no_rejects(screened: DataFrame) -> None:
@@ -94,13 +103,13 @@ def _require_no_rejects(screened: DataFrame) -> None:
 
 
 def _append_members(numbered: DataFrame, folder: str, batch: str) -> Star:
-    dimensions = Star(partial(members.dimension_rows, numbered))
+    dimensions = Star(partial(dimension_rows, numbered))
     return append_star(dimensions, folder, batch, DIMENSIONS)
 
 
 def _append_facts(rows: DataFrame, ids: Column, dimensions: Star, folder: str, batch: str) -> None:
     """Store the facts. Their keys come from members already stored, so none can dangle."""
-    facts = members.with_keys(located(rows), dimensions).withColumn(FACT.key, ids)
+    facts = with_keys(located(rows), dimensions).withColumn(FACT.key, ids)
     append_batch(facts.to(FACT.schema), folder, FACT.name, batch)
 
 

@@ -55,15 +55,21 @@ def key_usage(star: Star) -> DataFrame:
     )
 
 
+def named_by(listings: DataFrame, star: Star) -> Star:
+    """Only the members that the listings name, so that a small batch never shuffles a dimension."""
+    return Star(lambda d: star[d].join(listings.select(d.label).distinct(), d.label, "left_semi"))
+
+
 def unknown_members(members: DataFrame, star: Star) -> DataFrame:
     """The members whose text isn't in the warehouse yet."""
     return members.join(stored_members(star).select(_IDENTITY).distinct(), _IDENTITY, "left_anti")
 
 
 def highest_ids(star: Star, tables: tuple[Table, ...] = DIMENSIONS) -> dict[str, int]:
-    """The id above which each table's new rows start; never negative, so that these are positive."""
+    """The id above which each table's new rows start; at least 0, so that theirs are positive."""
     highest = union_all(
-        star[t].selectExpr(f"'{t.name}' AS name", f"greatest(max({t.key}), 0) AS id") for t in tables
+        star[t].selectExpr(f"'{t.name}' AS name", f"greatest(max({t.key}), 0) AS id")
+        for t in tables
     )
     return dict(highest.collect())
 

@@ -48,7 +48,9 @@ class Star:
             rows = lookup_join(rows, self._members(dimension), dimension.key, how, self.facts)
         return rows
 
-    def label_totals(self, rows: DataFrame, *dimensions: Dimension, how: str = "inner") -> DataFrame:
+    def label_totals(
+        self, rows: DataFrame, *dimensions: Dimension, how: str = "inner"
+    ) -> DataFrame:
         """Like `label`, for rows that are already grouped by their keys and so have no hot ones."""
         for dimension in dimensions:
             rows = rows.join(self._members(dimension), dimension.key, how)

@@ -89,7 +89,8 @@ def read_verified(spark: SparkSession, folder: str) -> Star:
 def row_counts(star: Star) -> DataFrame:
     """The `row_count` of each table."""
     return union_all(
-        star[t].selectExpr(f"'{t.name}' AS table_name", "count(*) AS row_count") for t in STAR_TABLES
+        star[t].selectExpr(f"'{t.name}' AS table_name", "count(*) AS row_count")
+        for t in STAR_TABLES
     )
 
 

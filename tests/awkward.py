@@ -1,4 +1,4 @@
-"""Small tables drawn from pools of difficult values. All of it is made up, and damaged on purpose."""
+"""Small tables drawn from pools of difficult values, all made up and damaged on purpose."""
 
 import csv
 import io
@@ -115,7 +115,8 @@ def _deliveries(random: Random) -> list[dict]:
         writer.writerow(schema.CSV_HEADINGS.get(name, name) for name in columns)
         for row in random.choices(pool, k=random.choice([0, 3, 12, 30])):
             fields = [row.get(name) for name in columns]
-            writer.writerow(random.choices([fields, fields[:9], [], [*fields, 1]], [90, 6, 3, 1])[0])
+            whole_short_blank_long = [fields, fields[:9], [], [*fields, 1]]
+            writer.writerows(random.choices(whole_short_blank_long, [90, 6, 3, 1]))
         whole = text.getvalue()
         damaged = ["\N{ZERO WIDTH NO-BREAK SPACE}\n" + whole, whole[:-25], whole + '"cut', "", None]
         content = random.choice([whole] * 7 + damaged)
@@ -129,11 +130,12 @@ def _updates(random: Random) -> list[dict]:
     for update_id in range(1, 701):
         hours = random.randrange(-24, 24 * 6)
         busy = random.random() < 0.5
+        ids = [1, 1, 1, *range(2, 12)] if busy else [*range(600), None]
         updates.append(
             random.choice(states[:2] if busy else states)
             | {
                 "update_id": update_id,
-                "listing_id": random.choice([1, 1, 1, *range(2, 12)] if busy else [*range(600), None]),
+                "listing_id": random.choice(ids),
                 "scraped_at": random.choice([at(hours)] * 20 + [None]),
                 "received_at": at(hours + random.choice([0.1, 24, 24.000001, 200])),
                 "removed": random.choice([False] * 6 + [None, True]),

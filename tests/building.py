@@ -16,6 +16,7 @@ HEADER = (
     "name,online_order,book_table,rate,votes,location,rest_type,cuisines,"
     "approx_cost(for two people)"
 )
+RECORD = "Fig Tree,Yes,No,4.1/5,10,Harbour,Cafe,Thai,800"
 
 
 def at(hours: float) -> datetime:
@@ -68,7 +69,8 @@ def fact(rating: float | None = 4.0, **values) -> dict:
 
 
 def to_arrow(table: Table, rows: list[dict | tuple]) -> pa.Table:
-    records = [r if isinstance(r, dict) else dict(zip(table.columns, r, strict=False)) for r in rows]
+    names = table.columns
+    records = [r if isinstance(r, dict) else dict(zip(names, r, strict=False)) for r in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(table.schema))
 
 
@@ -86,7 +88,7 @@ def write_folder(folder: Path, tables: dict[Table, list], part: int = 0) -> str:
 
 
 def warehouse(facts: list[dict]) -> dict[Table, list]:
-    """The facts, numbered, with members 1 to 99. Odd locations lie in the North, even in the South."""
+    """The facts, numbered, with members 1 to 99. Odd locations are North, even ones South."""
     ids = range(1, 100)
     return {
         FACT: [{"id": number} | row for number, row in enumerate(facts, start=1)],

@@ -12,11 +12,10 @@ from dinescope.sources import deliveries
 from dinescope.sources.csv_files import publish_cleaned_csv, read_cleaned_csv, read_raw_csv
 from dinescope.sources.scrape import read_listings, read_zones
 from dinescope.sources.tables import read_table
-from tests.building import HEADER, delivery, frame
+from tests.building import HEADER, RECORD, delivery, frame
 from tests.comparing import assert_same_rows, tuples
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-RECORD = "Fig Tree,Yes,No,4.1/5,10,Harbour,Cafe,Thai,800"
 
 
 def split_by_hand(text: str) -> list[list[str]] | None:
@@ -99,6 +98,7 @@ def test_a_folder_of_files_is_ingested_once_and_bad_ones_are_set_aside(spark, tm
     (inbox / "c+d.csv").write_text(reversed_file)
     (inbox / "cut.csv").write_text(f'{HEADER}\n"Fig')
     (inbox / "blank.csv").write_text("\n")
+    (inbox / "no bytes.csv").write_text("")
 
     ingest_listing_files(spark, str(inbox), output)
     ingested = ingest_listing_files(spark, str(inbox), output)
@@ -108,7 +108,8 @@ def test_a_folder_of_files_is_ingested_once_and_bad_ones_are_set_aside(spark, tm
         [(name, "Fig Tree", 10, "800", None) for name in ("a b.csv", "c+d.csv")],
     )
     rejected = read_table(spark, output, "rejected_files").select("file_name", "reason")
-    assert_same_rows(rejected, [("cut.csv", "open_quote"), ("blank.csv", "empty")])
+    reasons = {"cut.csv": "open_quote", "blank.csv": "empty", "no bytes.csv": "empty"}
+    assert_same_rows(rejected, reasons.items())
 
 
 def test_published_text_survives_the_trip(spark, output):

@@ -6,8 +6,7 @@ import pytest
 
 from dinescope.listings.profiling import DESCRIPTIVE_COLUMNS
 from dinescope.plans import reports, scrape
-from dinescope.schema import RAW_LISTINGS
-from tests.comparing import assert_same_rows, run_sql, specified
+from tests.comparing import assert_same_rows, specified
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -22,23 +21,21 @@ def is_near_percentile(value: int, values: list[int], percent: int) -> bool:
     return first <= last and first - slack <= target <= last + slack
 
 
+def assert_last_column_is_close(estimates, exact):
+    found = {row[:-1]: row[-1] for row in estimates.collect()}
+    assert found == {row[:-1]: pytest.approx(row[-1], rel=0.05, abs=2) for row in exact.fetchall()}
+
+
 def test_distinct_values_of_columns_and_rows(spark, source):
-    exact = {
-        name: run_sql(source, f"SELECT count({of}), count(DISTINCT {of}) FROM raw_listings r")
-        for name, of in [*zip(RAW_LISTINGS.columns, RAW_LISTINGS.columns, strict=True), ("*", "r")]
-    }
-    estimates = scrape.approx_column_cardinality(spark, source).collect()
-    assert [row.column_name for row in estimates] == list(exact)
-    for name, non_null, distinct in estimates:
-        [(true_non_null, true_distinct)] = exact[name].fetchall()
-        assert (non_null, distinct) == (true_non_null, pytest.approx(true_distinct, 0.05, 2))
+    estimates = scrape.approx_column_cardinality(spark, source)
+    assert_last_column_is_close(estimates, specified(source, "exact_column_cardinality"))
 
 
 def test_frequent_values(spark, source):
     estimates = scrape.approx_frequent_values(spark, source).collect()
+    exact = specified(source, "exact_value_counts").fetchall()
     for name in DESCRIPTIVE_COLUMNS:
-        sql = f"SELECT {name}, count(*) FROM raw_listings WHERE {name} IS NOT NULL GROUP BY 1"
-        counts = dict(run_sql(source, sql).fetchall())
+        counts = {value: count for column, value, count in exact if column == name}
         total = sum(counts.values())
         found = {row.value: row for row in estimates if row.column_name == name}
         assert found.keys() >= {value for value, count in counts.items() if count >= 0.005 * total}
@@ -70,19 +67,5 @@ def test_listings_are_exact_for_the_estimated_threshold(spark, source):
 
 
 def test_restaurants_by_area(spark, source):
-    exact = run_sql(
-        source,
-        """
-        SELECT
-            CASE grouping(zone, neighbourhood)
-                WHEN 0 THEN 'neighbourhood' WHEN 1 THEN 'zone' ELSE 'city'
-            END,
-            zone, neighbourhood, count(*), count(DISTINCT name)
-        FROM fact_restaurant_performance
-        JOIN dim_location USING (location_id)
-        JOIN dim_restaurant USING (restaurant_id)
-        GROUP BY ROLLUP (zone, neighbourhood)
-        """,
-    )
-    estimates = {row[:4]: row[4] for row in reports.approx_restaurants_by_area(spark, source).collect()}
-    assert estimates == {row[:4]: pytest.approx(row[4], 0.05, 2) for row in exact.fetchall()}
+    estimates = reports.approx_restaurants_by_area(spark, source)
+    assert_last_column_is_close(estimates, specified(source, "exact_restaurants_by_area"))

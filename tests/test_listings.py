@@ -29,7 +29,7 @@ def test_optional_columns_may_be_absent_and_extra_ones_count(spark):
     assert tuples(audits.duplicate_audit(raw)) == [(4, 2, 1, 1, 0, 0)]
 
     extended = raw.withColumn("page.url", F.explode(F.lit(["a", "b"])))
-    assert sorted(row["page.url"] for row in cleaning.clean(extended, zones).collect()) == ["a", "b"]
+    assert_same_rows(cleaning.clean(extended, zones).select("`page.url`"), [("a",), ("b",)])
 
 
 def test_the_cleaning_job_replaces_its_tables_and_reports(spark, tmp_path, output):

@@ -24,20 +24,7 @@ from dinescope.sources.tables import read_table
 from dinescope.warehouse.star import Star
 from tests import brute_force
 from tests.building import fact, star_of
-from tests.comparing import assert_same_rows, run_sql, specified, tuples
-
-SOUND_FACTS = """
-SELECT
-    id,
-    (online_order_flag IS TRUE)::double,
-    (book_table_flag IS TRUE)::double,
-    ln(1.0 + votes),
-    ln(1.0 + avg_cost_for_two),
-    rating::double
-FROM fact_restaurant_performance
-WHERE rating BETWEEN 0 AND 5 AND votes >= 0 AND avg_cost_for_two >= 0
-ORDER BY id
-"""
+from tests.comparing import assert_same_rows, specified, tuples
 
 
 @dataclass
@@ -64,7 +51,7 @@ def clustered(spark, sample, tmp_path_factory) -> Clustered:
 
 
 def assert_good_partition(points: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
-    """Check the marks of a k-means result and return each point's distance to its cluster's mean."""
+    """Check the marks of a k-means result and return the distances to the own means."""
     assert set(labels) == set(range(k))
     gaps = brute_force.distances(points, brute_force.cluster_means(points, labels))
     own = gaps[np.arange(len(points)), labels]
@@ -79,6 +66,7 @@ def test_neighbourhood_clusters_are_a_good_partition(spark, sample, clustered):
     assert_same_rows(clustered.keyed(*clustered.features.T), complete.fetchall())
     sizes = [(c, n, len(clustered.labels)) for c, n in Counter(clustered.labels).items()]
     assert_same_rows(read_table(spark, clustered.folder, "cluster_sizes"), sizes)
+    assert_same_rows(modelling.cluster_sizes(spark, sample), sizes)
 
 
 def test_elbow_curve_is_as_low_as_an_independent_one(spark, sample, clustered):
@@ -132,10 +120,11 @@ def test_principal_components_and_the_plot_equal_a_decomposition(spark, sample,
     assert_same_rows(modelling.pca_projection(spark, sample), clustered.keyed(*places))
     assert_same_rows(modelling.pca_explained_variance(spark, sample), enumerate(shares[:2], 1))
 
-    names = dict(tuples(modelling.name_clusters_by_profile(spark, sample).select("cluster", "name")))
+    names = {r.cluster: r.name for r in modelling.name_clusters_by_profile(spark, sample).collect()}
     outliers = {row[:2] for row in specified(sample, "high_vote_outliers").fetchall()}
     labelled = [key in outliers for key in clustered.keyed()]
-    expected = clustered.keyed(*places, clustered.labels, map(names.get, clustered.labels), labelled)
+    numbers = clustered.labels
+    expected = clustered.keyed(*places, numbers, map(names.get, numbers), labelled)
     assert_same_rows(modelling.cluster_plot_points(spark, sample), expected)
     assert sorted(names.values()) == sorted(DISPLAY_NAMES)
     assert names[clustered.means[:, FEATURES.index("avg_cost")].argmax()] == "Premium Dining Hubs"
@@ -177,7 +166,7 @@ def test_neighbourhoods_on_one_line_need_one_component_and_three_clusters(spark)
 @pytest.mark.parametrize("tables_fixture", ["sample", "awkward"])
 def test_listing_segments_and_rating_coefficients(spark, request, tables_fixture):
     source = request.getfixturevalue(tables_fixture)
-    facts = run_sql(source, SOUND_FACTS).df()
+    facts = specified(source, "measured_listings").df()
     matrix = facts.drop(columns="id").to_numpy(float)
 
     segments = modelling.segment_listings(spark, source).orderBy("id").toPandas()

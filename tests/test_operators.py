@@ -135,15 +135,16 @@ def test_moments_keep_a_small_variance_around_a_large_mean(spark):
 def test_kmeans_recovers_planted_groups_from_a_tiny_sample_on_any_partitioning(spark):
     random = np.random.default_rng(9)
     planted = np.repeat(range(4), [1200, 900, 600, 300])
-    x, y = (np.array([[0, 0], [0, 20], [20, 0], [20, 20]])[planted] + random.normal(size=(3000, 2))).T
+    corners = np.array([[0, 0], [0, 20], [20, 0], [20, 20]])
+    x, y = (corners[planted] + random.normal(size=(3000, 2))).T
     rows = table(spark, x=x, y=y, planted=planted)
     scaler = Moments.of(rows, ["x", "y"]).scaler()
 
     fit, refit = (fit_kmeans(rows.repartition(n), scaler, [4], sample_size=40)[4] for n in (1, 5))
 
     placed = with_cluster(rows.withColumn("vector", scaler.vector()), fit.centres, fit.means)
-    wrong, inertia = placed.selectExpr("count_if(cluster != planted)", "sum(pow(distance, 2))").first()
-    assert (wrong, inertia) == (0, pytest.approx(fit.inertia))
+    assert placed.where("cluster != planted").isEmpty()
+    assert placed.selectExpr("sum(pow(distance, 2))").first()[0] == pytest.approx(fit.inertia)
     assert refit.means == pytest.approx(fit.means)
 
 

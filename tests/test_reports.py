@@ -1,11 +1,15 @@
-"""The corners of the reports and the dashboard, with answers worked out by hand, and their order."""
+"""Corner cases of the reports and the dashboard, worked out by hand, and the order of rows."""
 
 import pytest
 
-from dinescope.analytics import dashboard, findings, reports
+from dinescope.analytics import dashboard, findings, market, reports
 from dinescope.analytics.dashboard import Filters
 from dinescope.catalog import JOBS
-from dinescope.plans.reports import WELL_RATED_CUISINES_SQL, publish_report_tables, run_warehouse_sql
+from dinescope.plans.reports import (
+    WELL_RATED_CUISINES_SQL,
+    publish_report_tables,
+    run_warehouse_sql,
+)
 from dinescope.sources.tables import read_table
 from tests.building import fact, star_of
 from tests.comparing import assert_matches, assert_same_rows, run_sql, specified, tuples
@@ -26,7 +30,7 @@ def test_cuisines_rank_on_the_unrounded_mean_and_types_on_the_rounded(spark):
         ("Cuisine 02", 100, None, 3.7, 1, 1),
         ("Cuisine 01", 100, 1000, 3.7, 2, 2),
     ]
-    assert [row.rating_rank for row in reports.restaurant_type_performance(star).collect()] == [1, 1]
+    assert tuples(reports.restaurant_type_performance(star).select("rating_rank")) == [(1,), (1,)]
 
 
 def test_an_unknown_flag_is_a_group_of_its_own_under_the_offline_label(spark):
@@ -57,6 +61,13 @@ def test_zones_get_a_signal_only_if_cost_and_rating_both_differ(spark):
     assert signals(500) == [(-0.5, "Balanced"), (0.5, "Balanced")]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_nameless_listings_do_not_crowd_the_best_named_ones_out(spark):
+    facts = [fact(5.0, restaurant_id=500)] * 40 + [fact(n / 10) for n in range(1, 9)]
+    best = market.top_listings_per_neighbourhood(star_of(spark, facts), limit=3)
+    assert_same_rows(best.select("position", "rating"), [(1, 0.8), (2, 0.7), (3, 0.6)])
+
+
 def test_a_constant_measure_has_no_correlation(spark):
     star = star_of(spark, [fact(n / 10, votes=n) for n in range(1, 40)])
     rows = findings.measure_correlations(star).dropna()
@@ -114,5 +125,5 @@ def test_published_reports_replace_earlier_ones(spark, sample, awkward, output):
 
 def test_analysts_can_ask_in_sql(spark, sample):
     assert_matches(run_warehouse_sql(spark, sample), run_sql(sample, WELL_RATED_CUISINES_SQL))
-    own = "SELECT count(*) AS n FROM dim_restaurant UNION ALL SELECT count(*) FROM dim_restaurant_type"
+    own = "SELECT name FROM dim_restaurant UNION ALL SELECT type_name FROM dim_restaurant_type"
     assert_matches(run_warehouse_sql(spark, sample, own), run_sql(sample, own))

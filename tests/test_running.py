@@ -60,14 +60,14 @@ def test_staging_uses_the_shared_folder_and_removes_only_its_own_files(spark):
     assert not own.exists()
 
 
-def test_a_report_reads_only_its_columns_and_pushes_its_filter_down(spark, settings, sample, capsys):
+def test_a_report_prunes_columns_and_pushes_its_filter_down(spark, settings, sample, capsys):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(spark, "top_neighbourhoods", sample, capsys)
     assert "ReadSchema: struct<location_id:bigint,rating:decimal(3,1),votes:int>" in plan
     assert "PushedFilters: [IsNotNull(rating)" in plan
 
 
-def test_cleaning_has_one_shuffle_which_carries_no_reviews(spark, settings, sample, capsys):
+def test_cleaning_has_one_shuffle_which_carries_no_reviews(spark, sample, capsys):
     plan = final_plan(spark, "load_rejects", sample, capsys).partition("Initial Plan")[0]
     [shuffle] = re.findall(r"Exchange hashpartitioning.*", plan)
     assert "reviews_list" not in shuffle

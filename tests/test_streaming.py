@@ -15,8 +15,8 @@ from dinescope.sources.tables import read_table, small_table
 from dinescope.streaming import stream_clean_files, stream_clean_updates, stream_load_star
 from dinescope.warehouse.members import stored_members
 from dinescope.warehouse.star import Star
-from tests.building import write_folder
-from tests.comparing import assert_matches, assert_same_rows, run_sql, specified, tuples
+from tests.building import HEADER, RECORD, write_folder
+from tests.comparing import assert_matches, assert_same_rows, specified, tuples
 from tests.stopping import stop_while_writing
 
 
@@ -85,9 +85,23 @@ def test_what_a_stream_cannot_use_is_set_aside_once(spark, awkward, output):
     assert_same_rows(read_table(spark, output, "rejected_files"), expected)
 
     stream_clean_updates(spark, awkward, output)
-    unusable = "listing_updates WHERE listing_id IS NULL OR scraped_at IS NULL"
     rejected = read_table(spark, output, "rejected_updates").select("update_id")
-    assert_matches(rejected, run_sql(awkward, f"SELECT DISTINCT update_id FROM {unusable}"))
+    assert_matches(rejected, specified(awkward, "unusable_updates"))
+
+
+def test_files_dropped_into_a_folder_are_cleaned_as_they_come(spark, awkward, tmp_path, output):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def names() -> list[str]:
+        cleaned = stream_clean_files(spark, str(inbox), output, zones=awkward)
+        return sorted(row.name for row in cleaned.collect())
+
+    assert names() == []
+    (inbox / "monday.csv").write_text(f"{HEADER}\n{RECORD}")
+    assert names() == ["Fig Tree"]
+    (inbox / "tuesday.csv").write_text(f"{HEADER}\n{RECORD}\nOld {RECORD}")
+    assert names() == ["Fig Tree", "Old Fig Tree"]
 
 
 def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, output):
