@@ -24,10 +24,9 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
 
 def rounded_ratio(total: Column | str, count: Column | str, places: int) -> Column:
     """`total / count` rounded once, halves away from zero; null if the count is 0."""
-    total, count = exact(total), F.nullifzero(exact(count))
-    unit = 10**places
-    half = F.when(total < 0, -count).otherwise(count)
-    return whole_quotient(total * (2 * unit) + half, count * 2) / unit
+    # Cutting off after one more digit keeps all that decides the rounding.
+    unit = 10 ** (places + 1)
+    return F.round(whole_quotient(exact(total) * unit, F.nullifzero(count)), -1) / unit
 
 
 def rounded_ratio_to_even(total: Column | str, count: Column | str, places: int) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dinescope.functions.text import fingerprint
 from dinescope.listings.cleaning import PARSERS, UNUSED_COLUMNS, listing_id, parse
 from dinescope.listings.profiling import value_counts
+from dinescope.operators.projection import with_columns_once
 
 
 def unparsed_values(raw: DataFrame) -> DataFrame:
@@ -17,14 +18,9 @@ def unparsed_values(raw: DataFrame) -> DataFrame:
             for name, parser in PARSERS.items()
         )
     )
-    return (
-        value_counts(raw, list(PARSERS))
-        .dropna(subset="value")
-        # Tying the verdict to the count keeps it after the grouping: one parse per distinct value.
-        .withColumn("listings", F.when(fails, F.col("listings")))
-        .dropna(subset="listings")
-        .withColumnRenamed("value", "raw_value")
-    )
+    counts = value_counts(raw, list(PARSERS)).dropna(subset="value")
+    judged = with_columns_once(counts, {"fails": fails})
+    return judged.where("fails").select("column_name", value.alias("raw_value"), "listings")
 
 
 def duplicate_audit(raw: DataFrame) -> DataFrame:

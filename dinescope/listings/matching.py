@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dinescope.functions.text import fingerprint, fold_name, loose_spelling
 from dinescope.operators.components import connected_components
 from dinescope.operators.joins import lookup_join
+from dinescope.operators.projection import with_columns_once
 from dinescope.operators.spelling import close_spellings
 from dinescope.sources.scratch import checkpoint, materialize, staged
 
@@ -40,10 +41,11 @@ def name_variants(raw: DataFrame) -> DataFrame:
     spellings = raw.dropna(subset="name").groupBy("name").agg(F.count("*").alias("listings"))
     most_common = F.min(F.struct(-F.col("listings"), "name"))["name"]
     return (
-        spellings.withColumn("folded_name", fold_name("name"))
+        with_columns_once(spellings, {"folded_name": fold_name("name")})
+        .where("folded_name != ''")
         .groupBy("folded_name")
         .agg(
-            F.count_if(F.col("folded_name") != "").alias("spellings"),
+            F.count("*").alias("spellings"),
             F.sum("listings").alias("listings"),
             most_common.alias("preferred_name"),
         )

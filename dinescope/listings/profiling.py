@@ -12,6 +12,9 @@ from dinescope.functions.text import fingerprint, quoted
 from dinescope.operators.ordering import top_per_group
 from dinescope.sources.scratch import checkpoint
 
+_COUNTED = ["rate", "approx_cost", "rest_type", "location", "primary_cuisine"]
+_SECTIONS = ["shape", "types", "nulls", *_COUNTED, "duplicates"]
+
 # How many of its most frequent values the profile shows for a section. Others show all.
 SHOWN_VALUES = {"rate": 20, "approx_cost": 15, "primary_cuisine": 20}
 
@@ -20,7 +23,11 @@ DESCRIPTIVE_COLUMNS = ("name", "location", "rest_type", "cuisines")
 
 def profile(raw: DataFrame) -> DataFrame:
     """The whole profile as one table of `section`, `item`, `n`, `pct` and `column_type`."""
-    return _structure(raw).unionByName(_frequencies(raw), allowMissingColumns=True)
+    lines = _structure(raw).unionByName(_frequencies(raw), allowMissingColumns=True)
+    section = F.array_position(F.lit(_SECTIONS), lines.section)
+    # Locations are listed alphabetically, which puts their misspellings side by side.
+    frequency = F.when(lines.section != "location", lines.n)
+    return lines.orderBy(section, frequency.desc(), F.asc_nulls_last("item"))
 
 
 def _structure(raw: DataFrame) -> DataFrame:
@@ -54,9 +61,8 @@ def _structure(raw: DataFrame) -> DataFrame:
 
 def _frequencies(raw: DataFrame) -> DataFrame:
     """Value counts of the five columns that decide how to clean, from one shuffle."""
-    columns = ["rate", "approx_cost", "rest_type", "location", "primary_cuisine"]
     counts = checkpoint(
-        value_counts(raw.withColumn("primary_cuisine", primary_cuisine("cuisines")), columns)
+        value_counts(raw.withColumn("primary_cuisine", primary_cuisine("cuisines")), _COUNTED)
         .toDF("section", "item", "n")
         .where("item IS NOT NULL OR section NOT IN ('location', 'primary_cuisine')")
     )

@@ -15,7 +15,7 @@ from dinescope.operators.moments import Scaler
 from dinescope.operators.ordering import top_per_group
 from dinescope.operators.silhouettes import silhouettes
 from dinescope.sources.files import is_committed
-from dinescope.sources.tables import read_table, small_table, table_path, write_tables
+from dinescope.sources.tables import read_table, small_table, table_path
 
 # The display names of the four clusters, and the profile that each name describes: the features
 # that are high (1), somewhat high (0.5) or low (-1) for it. The others are about average.
@@ -124,8 +124,8 @@ class NeighbourhoodClusters:
             *KEYS, *place, "cluster", _name(names), labelled.alias("labelled")
         )
 
-    def save(self, folder: str) -> None:
-        """Store the scaling and the cluster means, which is all that `SavedClusters` needs."""
+    def model_tables(self) -> dict[str, DataFrame]:
+        """The scaling and the cluster means: the tables that `SavedClusters` reads."""
         scaler = self.space.moments.scaler()
         scaling = small_table(
             self._spark,
@@ -137,7 +137,7 @@ class NeighbourhoodClusters:
             [(number, *mean) for number, mean in enumerate(self.clustering.means.tolist())],
             ", ".join(["cluster int", *(f"z_{name} double" for name in FEATURES)]),
         )
-        write_tables({_SCALING_TABLE: scaling, _MEANS_TABLE: means}, folder)
+        return {_SCALING_TABLE: scaling, _MEANS_TABLE: means}
 
     @property
     def _spark(self) -> SparkSession:

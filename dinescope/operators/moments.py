@@ -80,7 +80,7 @@ class Moments:
 
     @property
     def deviations(self) -> np.ndarray:
-        return np.sqrt(self.covariance.diagonal())
+        return np.sqrt(self.covariance.diagonal().clip(min=0))
 
     @property
     def correlation(self) -> np.ndarray:

@@ -14,7 +14,9 @@ from dinescope.sources.scratch import new_folder
 from dinescope.sources.tables import read_table, write_table
 
 
-def merge_listing_updates(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def merge_listing_updates(
+    spark: SparkSession, source: str, output: str | None = None, zones: str | None = None
+) -> DataFrame:
     """Apply the whole change feed to table `listings`: replace, insert and delete by listing id.
 
     The first run fills the table with the cleaned scrape. Later runs with the same output store
@@ -27,11 +29,11 @@ def merge_listing_updates(spark: SparkSession, source: str, output: str | None =
     in_parallel(
         spark,
         [
-            partial(listings.create, changes.as_unmerged(cleaned_scrape(spark, source))),
+            partial(listings.create, changes.as_unmerged(cleaned_scrape(spark, source, zones))),
             partial(write_table, rejected, output, "rejected_updates"),
         ],
     )
-    pending = changes.pending_changes(listings.read(), updates, read_zones(spark, source))
+    pending = changes.pending_changes(listings.read(), updates, read_zones(spark, zones or source))
     listings.apply(pending, listings.version + 1)
     return listings.read().drop("scraped_at")
 

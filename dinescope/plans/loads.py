@@ -1,6 +1,7 @@
 """Jobs that create a warehouse and load scrapes into it.
 
-`source` is a folder of tables and is never changed. `output` is the warehouse to write.
+`source` and `zones` are as for the jobs on a scrape, and are never changed. `output` is the folder
+of the warehouse to write.
 """
 
 from functools import partial
@@ -15,6 +16,7 @@ from dinescope.plans.folders import cleaned_scrape, warehouse_output
 from dinescope.schema import DIMENSIONS, STAR_TABLES
 from dinescope.session import in_parallel
 from dinescope.sources.csv_files import read_cleaned_csv
+from dinescope.sources.scrape import scrape_version
 from dinescope.sources.scratch import staged
 from dinescope.sources.tables import read_table, write_table, write_tables
 from dinescope.warehouse import constraints, loading, members, screening, storage
@@ -55,17 +57,24 @@ def load_star_schema(
 
 
 def append_star_load(
-    spark: SparkSession, source: str, output: str | None = None, batch: str = "scrape"
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    zones: str | None = None,
+    batch: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Append a scrape to the warehouse in `output`, under new ids, and count the rows.
 
-    Tables that `output` lacks start as copies of those in `source`. Give each load its own `batch`
-    name: repeating a name only finishes that load, so a restart appends nothing twice.
+    Tables that `output` lacks start as copies of those in `source`. `batch` names the load, by
+    default after the scrape's files. Repeating a name only finishes that load, so a restart
+    appends nothing twice.
     """
     output = warehouse_output(spark, source, output)
-    cleaned = cleaned_scrape(spark, source)
+    cleaned = cleaned_scrape(spark, source, zones)
+    batch = batch or f"scrape-{scrape_version(spark, source)}"
     storage.seed_star(spark, Star.read(spark, source), output)
-    loading.append_load(cleaned, output, batch)
+    loading.append_load(cleaned, output, batch, strict)
     return storage.batch_growth(spark, output, batch)
 
 
@@ -121,15 +130,19 @@ def build_dimensions(spark: SparkSession, source: str, zones: str | None = None)
 
 
 def resolve_listing_keys(
-    spark: SparkSession, source: str, warehouse: str | None = None
+    spark: SparkSession, source: str, zones: str | None = None, warehouse: str | None = None
 ) -> DataFrame:
     """Look up each cleaned listing's four keys in a warehouse, by default the one in `source`."""
     star = Star.read(spark, warehouse or source)
-    return members.resolve_keys(cleaned_scrape(spark, source), star)
+    return members.resolve_keys(cleaned_scrape(spark, source, zones), star)
 
 
 def upsert_dimensions(
-    spark: SparkSession, source: str, output: str | None = None, warehouse: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    zones: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Merge a scrape's members into copies of a warehouse's dimensions, keeping every id.
 
@@ -138,19 +151,19 @@ def upsert_dimensions(
     """
     output = warehouse_output(spark, warehouse or source, output)
     before = Star.read(spark, warehouse or source)
-    with staged(_incoming_members(spark, source)) as incoming:
+    with staged(_incoming_members(spark, source, zones)) as incoming:
         after = storage.write_star(members.merge_members(before, incoming), output, DIMENSIONS)
     return members.member_changes(before, after)
 
 
 def neighbourhood_change_since_load(
-    spark: SparkSession, source: str, warehouse: str | None = None
+    spark: SparkSession, source: str, zones: str | None = None, warehouse: str | None = None
 ) -> DataFrame:
     """Compare a scrape with the warehouse that it would replace, neighbourhood by neighbourhood."""
-    incoming = screening.incoming_facts(cleaned_scrape(spark, source))
+    incoming = screening.incoming_facts(cleaned_scrape(spark, source, zones))
     return market.neighbourhood_change(Star.read(spark, warehouse or source), incoming)
 
 
-def _incoming_members(spark: SparkSession, source: str, zones: str | None = None) -> DataFrame:
+def _incoming_members(spark: SparkSession, source: str, zones: str | None) -> DataFrame:
     screened = screening.screen(cleaned_scrape(spark, source, zones))
     return members.incoming_members(screening.accepted(screened))

@@ -63,9 +63,16 @@ def elbow_curve(spark: SparkSession, source: str, max_clusters: int = 10) -> Dat
 def cluster_neighbourhoods(
     spark: SparkSession, source: str, output: str | None = None, clusters: int = 4
 ) -> DataFrame:
-    """Group neighbourhoods by dining pattern, storing `cluster_assignments` and `cluster_sizes`."""
+    """Group the neighbourhoods by dining pattern.
+
+    Stores `cluster_assignments`, `cluster_sizes` and the model, for `assign_saved_clusters`.
+    """
     fitted = _fit(spark, source, clusters)
-    tables = {"cluster_assignments": fitted.assignments(), "cluster_sizes": fitted.sizes()}
+    tables = {
+        "cluster_assignments": fitted.assignments(),
+        "cluster_sizes": fitted.sizes(),
+        **fitted.model_tables(),
+    }
     return write_tables(tables, output or new_folder(spark, "clusters"))["cluster_assignments"]
 
 
@@ -108,15 +115,17 @@ def cluster_plot_points(spark: SparkSession, source: str, clusters: int = 4) ->
     return _fit(spark, source, clusters).plot_points()
 
 
-def assign_saved_clusters(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
+def assign_saved_clusters(
+    spark: SparkSession, source: str, model: str | None = None, zones: str | None = None
+) -> DataFrame:
     """Place the neighbourhoods of the scrape in `source` in the clusters saved in folder `model`.
 
     If no model is saved there yet, one is first fitted to the warehouse in `source`.
     """
     model = model or new_folder(spark, "cluster-model")
     if not SavedClusters.exists(spark, model):
-        _fit(spark, source).save(model)
-    incoming = features.incoming_features(incoming_facts(cleaned_scrape(spark, source)))
+        write_tables(_fit(spark, source).model_tables(), model)
+    incoming = features.incoming_features(incoming_facts(cleaned_scrape(spark, source, zones)))
     return SavedClusters.load(spark, model).assign(incoming)
 
 

@@ -1,8 +1,9 @@
 """Delivered CSV files, one per row, each with its own header and possibly damaged.
 
-Spark's CSV source applies one header to all files and quietly repairs broken quoting, so it can't
-say which file to reject. Here each file is split with regular expressions in the task that holds
-it, and is accepted or rejected as a whole.
+Spark's CSV source applies one header to all files, quietly repairs broken quoting and can't split a
+file with quoted line breaks. Here one pass of a regular expression judges a file as a whole and
+cuts it into pieces of complete records. The pieces are then shuffled, so that the costly work on
+fields is spread over the cluster even if one file holds most of the records.
 """
 
 from itertools import starmap
@@ -15,7 +16,7 @@ from dinescope.errors import MissingInputError
 from dinescope.functions.parsing import parse_integer
 from dinescope.functions.text import null_if_missing
 from dinescope.operators.joins import lookup_join
-from dinescope.operators.ordering import top_per_group
+from dinescope.operators.projection import with_columns_once
 from dinescope.schema import (
     CSV_HEADINGS,
     DELIVERIES,
@@ -25,20 +26,24 @@ from dinescope.schema import (
     Field,
 )
 from dinescope.sources.files import exists, require_input
+from dinescope.sources.scratch import materialize
 from dinescope.sources.tables import read_table, small_table, table_path
 
 READABLE = "ok"
 
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
+_RECORDS_PER_PIECE = 200
+
 # All repetitions are possessive, so matching is linear in the text and needs no stack.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
-# The closing quote can only be absent at the end of a file that was cut off.
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_UNQUOTED}'
+_FIELD = rf'(?>"{_INSIDE_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+# Empty lines, then a record; `%s` says how often a further field may follow its first.
+_LINE = rf"(?:\r?\n)*+{_FIELD}(?:,{_FIELD})%s(?:\r?\n|\z)"
+_PIECE = rf"\G(?!\z)(?:{_LINE % '{0,%d}+'}){{1,{_RECORDS_PER_PIECE}}}+"
+_ALL_QUOTES_CLOSED = rf"\A(?:{_LINE % '*+'})*+\z"
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"(.*+)'
-_UNCLOSED_FIELD = rf'\A"{_INSIDE_QUOTES}\z'
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -49,11 +54,11 @@ def has_delivery_log(spark: SparkSession, folder: str) -> bool:
 def read_deliveries(spark: SparkSession, folder: str, only_latest: bool = False) -> DataFrame:
     """Read a folder's delivery log or, if it has none, its `.csv` files as one delivery each.
 
-    With `only_latest`, a file that was logged or sent more than once counts by its newest delivery.
+    With `only_latest`, a file that was sent more than once counts by its newest delivery.
     """
     if has_delivery_log(spark, folder):
         log = read_table(spark, folder, DELIVERIES)
-        return top_per_group(log, ["file_name"], [F.desc("file_id")], 1) if only_latest else log
+        return lookup_join(log, _superseded(log), "file_id", "left_anti") if only_latest else log
 
     files = load_csv_files(spark, spark.read, folder)
     paths = small_table(spark, [(path,) for path in files.inputFiles()], "path string")
@@ -82,18 +87,18 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     """One typed row per record of each readable file, and one empty row per rejected file.
 
     Rows carry `file_id`, `file_name` and `status`. `accepted_records` and `rejected_files` part the
-    two kinds, so that one pass over the text serves both. Works on streams as well.
+    two kinds, so that one pass over the text serves both. A delivery that was logged twice counts
+    once, except in a stream.
     """
     headings = [CSV_HEADINGS.get(name, name) for name in RAW_LISTINGS.columns]
     places = F.transform(F.lit(headings), lambda name: F.array_position("header", name) - 1)
-    readable = F.col("status") == READABLE
     values = F.transform("fields", _unquote)
     file_columns = ["file_id", "file_name", "status"]
     records = (
-        _inspect(deliveries)
+        _pieces(deliveries)
         .withColumn("places", places.cast("array<int>"))
-        .withColumn("fields", F.explode_outer(F.when(readable, F.col("records"))))
-        .where(~readable | F.col("fields").isNotNull())
+        .withColumn("fields", F.explode_outer("records"))
+        .where((F.col("status") != READABLE) | F.col("fields").isNotNull())
         .select(*file_columns, "places", F.transform(values, null_if_missing).alias("texts"))
     )
 
@@ -115,62 +120,80 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
 
 def audit_deliveries(deliveries: DataFrame) -> DataFrame:
     """For each delivery: whether it was resent, whether it can be read and what it holds."""
-    readable = F.col("status") == READABLE
     short = F.filter("records", lambda record: F.size(record) < F.size("header"))
-    once = top_per_group(deliveries, ["file_id"], ["file_name"], 1)
-    verdicts = _inspect(once).select(
-        "file_id",
-        "status",
-        F.when(readable, F.size("records")).cast("bigint").alias("records"),
-        F.when(readable, F.size(short)).cast("bigint").alias("short_records"),
+    verdicts = (
+        _pieces(deliveries)
+        .groupBy("file_id", "file_name", "status")
+        .agg(
+            F.sum(F.array_size("records")).alias("records"),
+            F.sum(F.array_size(short)).alias("short_records"),
+        )
     )
-    names = deliveries.select("file_id", "file_name").distinct()
-    newest = deliveries.groupBy("file_name").agg(F.max("file_id").alias("newest"))
+    resent = _superseded(deliveries).withColumn("superseded", F.lit(True))
     return (
-        lookup_join(names, newest, "file_name")
-        .selectExpr("file_id", "file_name", "file_id < newest AS superseded")
-        .join(verdicts, "file_id")
+        verdicts.join(resent, "file_id", "left")
+        .fillna({"superseded": False})
+        .select("file_id", "file_name", "superseded", "status", "records", "short_records")
     )
 
 
+def _superseded(deliveries: DataFrame) -> DataFrame:
+    """The ids of the deliveries whose file was sent again; stored, so their number is known."""
+    newest = deliveries.groupBy("file_name").agg(F.max("file_id").alias("file_id"))
+    return materialize(deliveries.select("file_id").distinct().join(newest, "file_id", "left_anti"))
+
+
 def _identity(name_in_uri: Column) -> list[Column]:
     name = F.url_decode(F.replace(name_in_uri, F.lit("+"), F.lit("%2B")))
     return [F.xxhash64(name).alias("file_id"), name.alias("file_name")]
 
 
-def _inspect(deliveries: DataFrame) -> DataFrame:
-    """Split each file into its `header` and its `records` of raw fields, and give its `status`."""
-    content = F.coalesce("content", F.lit(""))
-    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(
-        content
-    )
-    lines = F.transform(
-        F.regexp_extract_all(text, F.lit(_RECORD), 0),
-        lambda line: F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1),
+def _pieces(deliveries: DataFrame) -> DataFrame:
+    """The `records` of each piece of each readable file; a rejected file has one row with null."""
+    cut = _judge(deliveries).select(
+        "file_id",
+        "file_name",
+        "status",
+        "header",
+        F.posexplode_outer(F.when(F.col("status") == READABLE, F.col("pieces"))).alias("n", "text"),
     )
+    tasks = int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = cut.repartition(tasks) if cut.isStreaming else cut.distinct()
+    lines = F.regexp_extract_all("text", F.lit(_RECORD), 0)
+    below_header = F.filter(lines, lambda _, place: F.col("n") + place > 0)
+    return with_columns_once(spread, {"records": F.transform(below_header, _fields)})
+
+
+def _judge(deliveries: DataFrame) -> DataFrame:
+    """Add each file's `header`, its `status` and the `pieces` of its text up to the first fault."""
+    content = F.coalesce("content", F.lit(""))
+    marked = content.startswith(_BYTE_ORDER_MARK)
+    text = F.when(marked, F.substr(content, F.lit(2))).otherwise(content)
+    header = F.transform(_fields(F.regexp_extract("content", _RECORD, 0)), _unquote)
+    pieces = F.regexp_extract_all("content", F.format_string(_PIECE, F.size("header") - 1), 0)
+
+    covered = F.aggregate("pieces", F.lit(0), lambda size, piece: size + F.octet_length(piece))
+    faulty = covered < F.octet_length("content")
     required = F.lit([CSV_HEADINGS.get(name, name) for name in REQUIRED_RAW_COLUMNS])
-    last_field = F.element_at(F.element_at("lines", -1), -1)
     status = (
-        F.when(F.size("lines") == 0, "empty")
-        .when(last_field.rlike(_UNCLOSED_FIELD), "open_quote")
+        F.when(F.col("content").rlike(r"\A(?:\r?\n)*+\z"), "empty")
+        .when(faulty & ~F.col("content").rlike(_ALL_QUOTES_CLOSED), "open_quote")
         .when(F.size(F.array_except(required, "header")) > 0, "missing_column")
-        .when(F.exists("lines", lambda line: F.size(line) > F.size("header")), "long_record")
+        .when(faulty, "long_record")
         .otherwise(READABLE)
     )
     return (
-        # A generator keeps later filters from being pushed down with their own copy of the split.
-        deliveries.select("file_id", "file_name", F.explode(F.array(lines)).alias("lines"))
-        .withColumn("header", F.transform(F.get("lines", 0), _unquote))
-        .select(
-            "file_id",
-            "file_name",
-            "header",
-            F.slice("lines", 2, F.size("lines")).alias("records"),
-            status.alias("status"),
-        )
+        deliveries.withColumn("content", text)
+        .withColumn("header", header)
+        .withColumn("pieces", pieces)
+        .withColumn("status", status)
     )
 
 
+def _fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+
+
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(field, _QUOTED_FIELD, 2)

@@ -1,4 +1,4 @@
-"""A Parquet table whose rows are replaced and deleted by key."""
+"""A table whose rows are replaced and deleted by key, as Parquet in `<name>.versions`."""
 
 import re
 
@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from dinescope.operators.joins import lookup_join
 from dinescope.operators.ordering import top_per_group
-from dinescope.sources.files import is_committed, list_names
-from dinescope.sources.tables import small_table, table_path
+from dinescope.sources.files import is_committed, list_names, require_input
+from dinescope.sources.tables import small_table
 
 REMOVED = "removed"
 
@@ -29,7 +29,7 @@ class KeyedTable:
         self, spark: SparkSession, folder: str, name: str, key: list[str], snapshot_every: int = 20
     ):
         self._spark = spark
-        self._path = table_path(folder, name)
+        self._path = f"{folder.rstrip('/')}/{name}.versions"
         self._key = key
         self._snapshot_every = snapshot_every
 
@@ -47,6 +47,8 @@ class KeyedTable:
         self.create(small_table(self._spark, [], schema))
 
     def read(self) -> DataFrame:
+        """The rows as of the latest committed version."""
+        require_input(self._spark, self._path, "keyed table")
         *changes, snapshot = [path for _, path in self._versions_in_force()]
         rows = self._spark.read.parquet(snapshot)
         if not changes:

@@ -7,7 +7,7 @@ from dinescope.errors import ConstraintError
 from dinescope.schema import RAW_LISTINGS, REQUIRED_RAW_COLUMNS, ZONES
 from dinescope.sources.csv_files import read_raw_csv, require_columns, with_column_names
 from dinescope.sources.files import require_input
-from dinescope.sources.tables import read_table
+from dinescope.sources.tables import read_table, table_path
 
 
 def read_listings(spark: SparkSession, location: str) -> DataFrame:
@@ -16,19 +16,23 @@ def read_listings(spark: SparkSession, location: str) -> DataFrame:
     Columns beyond the required ones are kept, except `file_name`: ingestion adds it to say where a
     record came from, and it would keep equal records of different files from merging.
     """
-    location = location.rstrip("/")
-    if location.endswith(".csv"):
-        listings = read_raw_csv(spark, location)
-    elif location.endswith(".parquet"):
-        require_input(spark, location, "raw listings")
-        listings = spark.read.parquet(location)
+    path = _listings_path(spark, location)
+    if path.endswith(".csv"):
+        listings = read_raw_csv(spark, path)
     else:
-        listings = read_table(spark, location, RAW_LISTINGS.name)
+        listings = spark.read.parquet(path, recursiveFileLookup=True)
     listings = with_column_names(listings).drop("file_name")
     require_columns(listings, REQUIRED_RAW_COLUMNS, f"the raw listings in {location}")
     return listings
 
 
+def scrape_version(spark: SparkSession, location: str) -> str:
+    """A short name for a scrape that changes with the paths, sizes or times of its files."""
+    path = _listings_path(spark, location)
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
 def read_zones(spark: SparkSession, location: str) -> DataFrame:
     """Read the zone of each location from a `.csv` or `.parquet` path, or a folder of tables."""
     location = location.rstrip("/")
@@ -42,3 +46,11 @@ def read_zones(spark: SparkSession, location: str) -> DataFrame:
     if repeated:
         raise ConstraintError(f"{location} lists {repeated.location!r} more than once")
     return zones.select(*ZONES.columns)
+
+
+def _listings_path(spark: SparkSession, location: str) -> str:
+    path = location.rstrip("/")
+    if not path.endswith((".csv", ".parquet")):
+        path = table_path(path, RAW_LISTINGS.name)
+    require_input(spark, path, "raw listings")
+    return path

@@ -40,20 +40,23 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the rows once into Parquet, which gives later steps their size and column pruning."""
-    return _store(frame, new_folder(frame.sparkSession, "step"))
+    return _store(frame, new_folder(frame.sparkSession, "step"), frame.sparkSession)
 
 
 @contextmanager
-def staged(frame: DataFrame) -> Iterator[DataFrame]:
-    """Materialize the rows for the length of a block, then remove the folder made for them."""
+def staged(frame: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Materialize the rows for the length of a block, then remove the folder made for them.
+
+    They are read back in the session `reader`, by default their own.
+    """
     folder = new_folder(frame.sparkSession, "stage")
     try:
-        yield _store(frame, folder)
+        yield _store(frame, folder, reader or frame.sparkSession)
     finally:
         file_system, handle = hadoop_path(frame.sparkSession, folder)
         file_system.delete(handle, True)
 
 
-def _store(frame: DataFrame, folder: str) -> DataFrame:
+def _store(frame: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
     frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return reader.read.schema(frame.schema).parquet(folder)

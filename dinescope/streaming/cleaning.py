@@ -28,8 +28,8 @@ def stream_clean_files(
 ) -> DataFrame:
     """Clean delivered CSV files as they arrive, storing each distinct listing once.
 
-    `source` holds a delivery log or the files themselves. The job appends to `cleaned_listings`;
-    unreadable files go to `rejected_files`.
+    `source` holds a delivery log, or the files themselves, each under a new name. The job appends
+    to `cleaned_listings`; unreadable files go to `rejected_files`.
     """
     output = output or new_folder(spark, "clean-files")
     lookup = read_zones(spark, zones or source)

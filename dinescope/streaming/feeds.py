@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from dinescope.schema import DELIVERIES, Table
+from dinescope.session import runs_in_one_process
 from dinescope.sources.deliveries import has_delivery_log, load_csv_files
 from dinescope.sources.files import require_input
 from dinescope.sources.keyed_table import REMOVED, KeyedTable
@@ -67,10 +68,12 @@ def run_stream(
 
     After a stop Spark repeats the last batch under the same number, so `store` must be idempotent.
     """
+    spark = stream.sparkSession
 
     def store_staged(batch: DataFrame, number: int) -> None:
-        # Staging runs the stateful part exactly once, however many tables `store` writes.
-        with staged(batch) as rows:
+        # Staging runs the stateful part exactly once, however many tables `store` writes. It also
+        # brings the rows out of the stream's own session, in which adaptive execution is off.
+        with staged(batch, spark) as rows:
             store(rows, number)
 
     writer = (
@@ -79,7 +82,7 @@ def run_stream(
         .option("checkpointLocation", f"{output}/_progress/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with _default_settings(stream.sparkSession, _STATE_SETTINGS):
+    with _state_defaults(spark):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -102,11 +105,17 @@ def keep_current(
 
 
 def _reader(spark: SparkSession) -> DataStreamReader:
-    return spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    # By default Spark ignores a new file that is dated a week before the latest one.
+    return spark.readStream.options(maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge="36500d")
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in, while a query starts, the state settings that the session leaves open."""
+    settings = dict(_STATE_SETTINGS)
+    if runs_in_one_process(spark):
+        # Each partition has a state store of its own, and 200 of them are too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

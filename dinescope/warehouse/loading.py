@@ -1,5 +1,7 @@
 """Loading cleaned listings into a stored warehouse."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +27,8 @@ from dinescope.warehouse.storage import append_star, reset_star
 
 QUARANTINE = "rejected_listings"
 
+_FIRST_BATCH = "initial"
+
 
 def replace_load(cleaned: DataFrame, folder: str, strict: bool = False) -> Star:
     """Empty the warehouse and load the listings. Rerunning it, also after a stop, is safe.
@@ -33,20 +37,18 @@ def replace_load(cleaned: DataFrame, folder: str, strict: bool = False) -> Star:
     while the earlier warehouse is still untouched.
     """
     spark = cleaned.sparkSession
-    with staged(screen(cleaned)) as screened:
-        if strict:
-            _require_no_rejects(screened)
-        rows = accepted(screened)
-        new_members, _, _ = in_parallel(
-            spark,
-            [
-                partial(with_member_ids, incoming_members(rows)),
-                partial(reset_star, spark, folder),
-                partial(write_table, violations(screened), folder, QUARANTINE),
-            ],
-        )
-        dimensions = _append_members(new_members, folder, "initial")
-        _append_facts(rows, _unique_ids(above=0), dimensions, folder, "initial")
+    with _screened(cleaned, strict) as screened:
+        rows, faulty = accepted(screened), violations(screened)
+
+        def replace_quarantine() -> None:
+            write_table(faulty.limit(0), folder, QUARANTINE)
+            append_batch(faulty, folder, QUARANTINE, _FIRST_BATCH)
+
+        number = partial(with_member_ids, incoming_members(rows))
+        reset = partial(reset_star, spark, folder)
+        new_members, _, _ = in_parallel(spark, [number, reset, replace_quarantine])
+        dimensions = _append_members(new_members, folder, _FIRST_BATCH)
+        _append_facts(rows, _unique_ids(above=0), dimensions, folder, _FIRST_BATCH)
     return Star.read(spark, folder)
 
 
@@ -58,17 +60,11 @@ def append_load(cleaned: DataFrame, folder: str, batch: str, strict: bool = Fals
     """
     spark = cleaned.sparkSession
     highest = highest_ids(Star.read(spark, folder, without_batch=batch), STAR_TABLES)
-    with staged(screen(cleaned)) as screened:
-        if strict:
-            _require_no_rejects(screened)
+    with _screened(cleaned, strict) as screened:
         rows = accepted(screened)
-        new_members, _ = in_parallel(
-            spark,
-            [
-                partial(with_member_ids, incoming_members(rows), highest),
-                partial(append_batch, violations(screened), folder, QUARANTINE, batch),
-            ],
-        )
+        number = partial(with_member_ids, incoming_members(rows), highest)
+        quarantine = partial(append_batch, violations(screened), folder, QUARANTINE, batch)
+        new_members, _ = in_parallel(spark, [number, quarantine])
         dimensions = _append_members(new_members, folder, batch)
         _append_facts(rows, _unique_ids(above=highest[FACT.name]), dimensions, folder, batch)
 
@@ -77,24 +73,29 @@ def incremental_load(screened: DataFrame, folder: str, batch: str, id_column: st
     """Add screened listings to a warehouse, reusing its members and adding only the unknown ones.
 
     Each fact takes its id from `id_column`. `batch` works as in `append_load`. The listings are
-    read three times, so they should be stored.
+    read several times, so they should be stored.
     """
     spark = screened.sparkSession
     earlier = Star.read(spark, folder, without_batch=batch)
     rows = accepted(screened, id_column)
     unknown = unknown_members(incoming_members(rows), named_by(rows, earlier))
-    new_members, _ = in_parallel(
-        spark,
-        [
-            lambda: with_member_ids(unknown, highest_ids(earlier)),
-            partial(append_batch, violations(screened), folder, QUARANTINE, batch),
-        ],
-    )
+    number = partial(with_member_ids, unknown, highest_ids(earlier))
+    quarantine = partial(append_batch, violations(screened), folder, QUARANTINE, batch)
+    new_members, _ = in_parallel(spark, [number, quarantine])
     _append_members(new_members, folder, batch)
     dimensions = named_by(rows, Star.read(spark, folder))
     _append_facts(rows, F.col(id_column), dimensions, folder, batch)
 
 
+@contextmanager
+def _screened(cleaned: DataFrame, strict: bool) -> Iterator[DataFrame]:
+    """Clean and screen the listings once for all the tables that they fill."""
+    with staged(screen(cleaned)) as screened:
+        if strict:
+            _require_no_rejects(screened)
+        yield screened
+
+
 def _require_no_rejects(screened: DataFrame) -> None:
     counts = violations(rejected(screened)).groupBy("rule").count().orderBy("rule").collect()
     if counts:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinescope.functions.text import null_if_missing
+from dinescope.operators.projection import with_columns_once
 from dinescope.schema import CUISINE, INT, LOCATION, RATING, RESTAURANT, RESTAURANT_TYPE
 
 # The cleaned column that fills each text of the warehouse.
@@ -31,13 +32,9 @@ _UNLOCATED = "location_missing"
 
 def screen(cleaned: DataFrame) -> DataFrame:
     """Null the missing texts, round the measures and list each row's `broken_rules`."""
-    prepared = cleaned.withColumns(
-        {
-            **{source: null_if_missing(F.col(source)) for source in SOURCE_COLUMNS.values()},
-            "rate": F.round("rate", 1),
-            "approx_cost_for_two": F.round("approx_cost_for_two"),
-        }
-    )
+    texts = {source: null_if_missing(F.col(source)) for source in SOURCE_COLUMNS.values()}
+    measures = {"rate": F.round("rate", 1), "approx_cost_for_two": F.round("approx_cost_for_two")}
+    prepared = with_columns_once(cleaned, texts | measures)
     broken = (F.when(is_broken, rule) for rule, is_broken in _rules().items())
     return prepared.withColumn("broken_rules", F.concat_ws(",", *broken))
 

@@ -90,6 +90,19 @@ def test_a_field_with_many_quotes_does_not_overflow_the_stack(spark):
     assert parsed.first().name == 'a"\n' * 300_000
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_file_is_parsed_in_many_tasks_and_rejected_for_its_last_line(spark):
+    names = [f"Place\n{number}" for number in range(9000)]
+    content = "\n" * 500 + HEADER + "".join(f'\r\n"{name}",Yes\n' for name in names)
+    files = [delivery(1, content), delivery(2, content + f"{RECORD},"), delivery(3, content + '"')]
+    parsed = deliveries.parse_deliveries(frame(spark, DELIVERIES, files))
+    rows = parsed.selectExpr("status", "name", "spark_partition_id() AS task").collect()
+
+    expected = [("ok", name) for name in names] + [("long_record", None), ("open_quote", None)]
+    assert_same_rows([row[:2] for row in rows], expected)
+    assert len({row.task for row in rows}) == 4
+
+
 def test_a_folder_of_files_is_ingested_once_and_bad_ones_are_set_aside(spark, tmp_path, output):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -1,5 +1,6 @@
 """Streams end in the same state whatever the order, the batches and the stops on the way."""
 
+import os
 import shutil
 from pathlib import Path
 from random import Random
@@ -89,7 +90,7 @@ def test_what_a_stream_cannot_use_is_set_aside_once(spark, awkward, output):
     assert_matches(rejected, specified(awkward, "unusable_updates"))
 
 
-def test_files_dropped_into_a_folder_are_cleaned_as_they_come(spark, awkward, tmp_path, output):
+def test_files_dropped_into_a_folder_are_cleaned_however_old(spark, awkward, tmp_path, output):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
@@ -101,6 +102,7 @@ def test_files_dropped_into_a_folder_are_cleaned_as_they_come(spark, awkward, tm
     (inbox / "monday.csv").write_text(f"{HEADER}\n{RECORD}")
     assert names() == ["Fig Tree"]
     (inbox / "tuesday.csv").write_text(f"{HEADER}\n{RECORD}\nOld {RECORD}")
+    os.utime(inbox / "tuesday.csv", (1_000_000, 1_000_000))
     assert names() == ["Fig Tree", "Old Fig Tree"]
 
 
@@ -116,4 +118,4 @@ def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, output):
             expected[key] = None if removed else value
         present = [row for row in expected.items() if row[1] is not None]
         assert_same_rows(table.read(), [*present, (None, -1)])
-    assert (Path(output) / "numbers.parquet" / "snapshot-6").exists()
+    assert (Path(output) / "numbers.versions" / "snapshot-6").exists()

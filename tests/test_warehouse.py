@@ -12,6 +12,7 @@ from dinescope.plans import loads, upkeep
 from dinescope.plans.dashboard import dashboard_dataset
 from dinescope.plans.scrape import publish_cleaned_listings
 from dinescope.schema import DIMENSIONS, FACT, LOCATION, RAW_LISTINGS, RESTAURANT, ZONES
+from dinescope.sources.csv_files import read_cleaned_csv
 from dinescope.sources.database import Database
 from dinescope.sources.tables import read_table, write_table
 from dinescope.warehouse import export, layout
@@ -109,6 +110,28 @@ def test_appending_to_an_own_warehouse_copies_nothing_in(spark, scrape, output):
     assert (counts[FACT.name], counts[RESTAURANT.name]) == ((1, 1, 2, 2), (2, 2, 4, 4))
 
 
+def test_a_changed_scrape_is_appended_and_an_unchanged_one_is_not(spark, scrape, output):
+    def facts_after_append() -> int:
+        loads.append_star_load(spark, scrape, output)
+        return read_table(spark, output, FACT).count()
+
+    assert (facts_after_append(), facts_after_append()) == (3, 3)
+    write_folder(Path(scrape), {RAW_LISTINGS: [listing(name="Pear Tree")]})
+    assert facts_after_append() == 4
+
+
+def test_a_refresh_that_stopped_is_started_again(spark, awkward, output):
+    with stop_while_writing(f"{RESTAURANT.name}.parquet/batch="), pytest.raises(Stopped):
+        loads.refresh_warehouse_from_files(spark, awkward, output)
+    summary = loads.refresh_warehouse_from_files(spark, awkward, output)
+
+    assert_matches(summary, specified(awkward, "refresh_warehouse_from_files"))
+    counts = dict(tuples(read_table(spark, output, "stage_counts").drop("stage")))
+    assert counts["raw_listings"] == len(specified(awkward, "ingest_listing_files").fetchall())
+    assert counts["cleaned_listings"] == read_cleaned_csv(spark, f"{output}/lake").count()
+    assert counts[FACT.name] == sum(row.listings for row in summary.collect()) > 0
+
+
 def test_each_dimension_is_numbered_from_one(spark, awkward):
     members = loads.build_dimensions(spark, awkward)
     assert_matches(members.drop("member_id"), specified(awkward, "incoming_members"))
