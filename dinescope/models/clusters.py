@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import permutations
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,14 +42,17 @@ def elbow_curve(space: FeatureSpace, cluster_counts: Sequence[int] = range(2, 11
 
 @dataclass(frozen=True)
 class NeighbourhoodClusters:
-    """A fitted k-means partition of a feature space. Cluster 0 is the largest."""
+    """A fitted k-means partition of a feature space."""
 
     space: FeatureSpace
     clustering: Clustering
 
     @classmethod
     def fit(cls, space: FeatureSpace, clusters: int = 4) -> "NeighbourhoodClusters":
-        return cls(space, fit_kmeans(space.rows, space.moments.scaler(), [clusters])[clusters])
+        """Fit the clusters and number them in the order of the display names that suit them."""
+        fitted = fit_kmeans(space.rows, space.moments.scaler(), [clusters])[clusters]
+        places = [(*DISPLAY_NAMES, None).index(name) for name, _ in match_profiles(fitted.means)]
+        return cls(space, fitted.renumbered(np.argsort(places, kind="stable")))
 
     def assignments(self) -> DataFrame:
         """Each neighbourhood with its unscaled features and its `cluster`."""
@@ -185,17 +188,23 @@ def match_profiles(means: np.ndarray) -> list[tuple[str | None, float | None]]:
     wanted = np.array([[profile.get(f, 0) for f in FEATURES] for profile in PROFILES.values()])
     lengths = np.outer(np.linalg.norm(means, axis=1), np.linalg.norm(wanted, axis=1))
     fits = means @ wanted.T / np.maximum(lengths, 1e-9)
-    clusters, names = range(len(means)), range(len(wanted))
     if len(means) <= len(wanted):
-        matchings = (dict(enumerate(chosen)) for chosen in permutations(names, len(means)))
+        best = dict(enumerate(_best_columns(fits)))
     else:
-        matchings = (dict(zip(c, names, strict=True)) for c in permutations(clusters, len(wanted)))
-    best = max(matchings, key=lambda matching: sum(fits[pair] for pair in matching.items()))
+        best = {cluster: name for name, cluster in enumerate(_best_columns(fits.T))}
     return [
         (DISPLAY_NAMES[best[c]], float(fits[c, best[c]])) if c in best else (None, None)
-        for c in clusters
+        for c in range(len(means))
     ]
 
 
+def _best_columns(scores: np.ndarray) -> tuple[int, ...]:
+    """A different column for each of a few rows, such that their scores add up to the most."""
+    rows = range(len(scores))
+    favourites = np.argsort(-scores, axis=1, kind="stable")[:, : len(rows)]
+    choices = (choice for choice in product(*favourites) if len(set(choice)) == len(rows))
+    return max(choices, key=lambda choice: scores[rows, choice].sum())
+
+
 def _name(names: Sequence[str | None]) -> Column:
     return F.get(F.lit(list(names)).cast("array<string>"), "cluster").alias("name")

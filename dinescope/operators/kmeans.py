@@ -31,7 +31,7 @@ Start = tuple[int, int]
 class Clustering:
     """A partition: each point belongs to the nearest of `centres`.
 
-    `means`, `sizes` and `inertia` are exact for that partition. Clusters are numbered by size.
+    `means`, `sizes` and `inertia` are exact for that partition.
     """
 
     centres: np.ndarray
@@ -43,8 +43,12 @@ class Clustering:
     def from_totals(cls, centres: np.ndarray, totals: np.ndarray) -> "Clustering":
         sizes, means = totals[:, 0], totals[:, 2:] / totals[:, :1]
         inertia = totals[:, 1].sum() - sizes @ ((means - centres) ** 2).sum(axis=1)
-        order = np.lexsort((*means.round(9).T, -sizes))
-        return cls(centres[order], means[order], sizes[order], round(abs(float(inertia)), 18))
+        by_size = np.lexsort((*means.round(9).T, -sizes))
+        return cls(centres, means, sizes, round(abs(float(inertia)), 18)).renumbered(by_size)
+
+    def renumbered(self, order: Sequence[int]) -> "Clustering":
+        """The same partition, with the clusters taken in the given order."""
+        return Clustering(self.centres[order], self.means[order], self.sizes[order], self.inertia)
 
 
 NO_CLUSTERS = Clustering(np.empty((0, 0)), np.empty((0, 0)), np.empty(0), 0.0)
@@ -60,8 +64,8 @@ def fit_kmeans(
 ) -> dict[int, Clustering]:
     """For each k, the partition of the scaled rows with the lowest inertia among the starts.
 
-    No cluster is empty, so there are fewer than k if there are fewer distinct points. The result
-    depends neither on the order of the rows nor on their partitioning.
+    Clusters come largest first. None is empty, so there are fewer than k if there are fewer
+    distinct points. The result depends neither on the order of the rows nor on their partitioning.
     """
     if starts < 1 or min(cluster_counts, default=1) < 1:
         raise ValueError("k-means needs at least one start and one cluster")

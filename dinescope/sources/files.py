@@ -1,18 +1,18 @@
-"""Questions about paths, on any file system that the session can reach."""
+"""Paths on any file system that the session can reach."""
 
 from pyspark.sql import SparkSession
 
 from dinescope.errors import MissingInputError, SetupError
 
 
-def hadoop_path(spark: SparkSession, path: str):
+def _hadoop_path(spark: SparkSession, path: str):
     """Return the Hadoop file system of a path and the path's handle on it."""
     handle = spark._jvm.org.apache.hadoop.fs.Path(path)
     return handle.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), handle
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, handle = hadoop_path(spark, path)
+    file_system, handle = _hadoop_path(spark, path)
     return file_system.exists(handle)
 
 
@@ -24,18 +24,24 @@ def require_input(spark: SparkSession, path: str, what: str) -> None:
 
 def require_separate(spark: SparkSession, source: str, output: str) -> None:
     """Refuse an output folder in which a job would replace the tables that it reads."""
-    resolved = [fs.makeQualified(p) for fs, p in (hadoop_path(spark, f) for f in (source, output))]
+    resolved = [fs.makeQualified(p) for fs, p in (_hadoop_path(spark, f) for f in (source, output))]
     if resolved[0].equals(resolved[1]):
         raise SetupError(f"the output folder must differ from the input folder {source}")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if it doesn't exist."""
-    file_system, handle = hadoop_path(spark, folder)
+    file_system, handle = _hadoop_path(spark, folder)
     entries = file_system.listStatus(handle) if file_system.exists(handle) else []
     return [entry.getPath().getName() for entry in entries]
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself made earlier in this run."""
+    file_system, handle = _hadoop_path(spark, folder)
+    file_system.delete(handle, True)
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Tell whether a Spark write into the folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

@@ -8,7 +8,13 @@ from pyspark.sql.types import StructType
 
 from dinescope.operators.joins import lookup_join
 from dinescope.operators.ordering import top_per_group
-from dinescope.sources.files import is_committed, list_names, require_input
+from dinescope.sources.files import (
+    exists,
+    is_committed,
+    list_names,
+    remove_own_folder,
+    require_input,
+)
 from dinescope.sources.tables import small_table
 
 REMOVED = "removed"
@@ -22,7 +28,10 @@ class KeyedTable:
     Every version goes into a directory of its own and counts only once Spark has committed it. A
     job that stops halfway therefore leaves the previous version in force, and a version that is
     applied twice is stored once. Most versions hold only the changed rows, so their cost follows
-    the changes and not the table. Directories older than the latest snapshot are no longer read.
+    the changes and not the table.
+
+    Versions before the latest snapshot are no longer read. Those that this object made itself are
+    removed one snapshot later, which leaves readers time to finish.
     """
 
     def __init__(
@@ -32,6 +41,7 @@ class KeyedTable:
         self._path = f"{folder.rstrip('/')}/{name}.versions"
         self._key = key
         self._snapshot_every = snapshot_every
+        self._made: dict[int, str] = {}
 
     @property
     def version(self) -> int | None:
@@ -65,6 +75,9 @@ class KeyedTable:
             changes = changes.withColumn(REMOVED, F.lit(False))
         if len(in_force) >= self._snapshot_every:
             self._write(self._overlay(self.read(), changes), "snapshot", version)
+            previous_snapshot = in_force[-1][0]
+            for outdated in [number for number in self._made if number < previous_snapshot]:
+                remove_own_folder(self._spark, self._made.pop(outdated))
         else:
             self._write(changes.withColumn("_version", F.lit(version)), "changes", version)
 
@@ -85,4 +98,7 @@ class KeyedTable:
         return in_force
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self._path}/{kind}-{version}")
+        path = f"{self._path}/{kind}-{version}"
+        if not exists(self._spark, path):
+            self._made[version] = path
+        rows.write.mode("overwrite").parquet(path)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dinescope.errors import SetupError
 from dinescope.session import runs_in_one_process
-from dinescope.sources.files import hadoop_path
+from dinescope.sources.files import remove_own_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -53,8 +53,7 @@ def staged(frame: DataFrame, reader: SparkSession | None = None) -> Iterator[Dat
     try:
         yield _store(frame, folder, reader or frame.sparkSession)
     finally:
-        file_system, handle = hadoop_path(frame.sparkSession, folder)
-        file_system.delete(handle, True)
+        remove_own_folder(frame.sparkSession, folder)
 
 
 def _store(frame: DataFrame, folder: str, reader: SparkSession) -> DataFrame:

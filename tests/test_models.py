@@ -126,7 +126,7 @@ def test_principal_components_and_the_plot_equal_a_decomposition(spark, sample,
     numbers = clustered.labels
     expected = clustered.keyed(*places, numbers, map(names.get, numbers), labelled)
     assert_same_rows(modelling.cluster_plot_points(spark, sample), expected)
-    assert sorted(names.values()) == sorted(DISPLAY_NAMES)
+    assert names == dict(enumerate(DISPLAY_NAMES))
     assert names[clustered.means[:, FEATURES.index("avg_cost")].argmax()] == "Premium Dining Hubs"
 
 

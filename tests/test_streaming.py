@@ -106,10 +106,10 @@ def test_files_dropped_into_a_folder_are_cleaned_however_old(spark, awkward, tmp
     assert names() == ["Fig Tree", "Old Fig Tree"]
 
 
-def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, output):
+def test_a_keyed_table_follows_a_dictionary_and_removes_only_its_own_old_versions(spark, output):
     random, expected = Random(2), {0: -1}
-    table = KeyedTable(spark, output, "numbers", ["key"], snapshot_every=3)
-    table.create(small_table(spark, [(0, -1), (None, -1)], "key int, value int"))
+    creator, table = (KeyedTable(spark, output, "numbers", ["key"], 3) for _ in range(2))
+    creator.create(small_table(spark, [(0, -1), (None, -1)], "key int, value int"))
     for version in range(1, 8):
         changes = [(key, version, random.random() < 0.4) for key in random.sample(range(6), 3)]
         for _ in range(2):
@@ -118,4 +118,6 @@ def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, output):
             expected[key] = None if removed else value
         present = [row for row in expected.items() if row[1] is not None]
         assert_same_rows(table.read(), [*present, (None, -1)])
-    assert (Path(output) / "numbers.versions" / "snapshot-6").exists()
+
+    kept = [path.name for path in (Path(output) / "numbers.versions").iterdir()]
+    assert sorted(int(name[-1]) for name in kept) == [0, 3, 4, 5, 6, 7]
