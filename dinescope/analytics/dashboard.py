@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinescope.analytics.totals import (
     avg_cost,
     avg_rating,
-    mean_rating,
+    online_and_offline,
     summed_totals,
     totals,
     totals_by_member,
@@ -67,21 +67,7 @@ def cuisine_scatter(star: Star) -> DataFrame:
 
 def online_order_kpis(star: Star) -> DataFrame:
     """The headline figures: votes and rating of rated listings with and without online ordering."""
-    online = F.coalesce("online_order_flag", F.lit(False))
-
-    def side(is_member: Column) -> Column:
-        def total(name: str) -> Column:
-            return F.sum(F.when(is_member, F.col(name)))
-
-        return F.struct(
-            F.zeroifnull(total("listings")).alias("listings"),
-            F.try_divide(total("total_votes"), total("voted_listings")).alias("avg_votes"),
-            mean_rating(total("rating_tenths"), total("listings")).alias("avg_rating"),
-        )
-
-    sides = totals(star.rated_facts, "online_order_flag").agg(
-        side(online).alias("online"), side(~online).alias("offline")
-    )
+    sides = totals(star.rated_facts, "online_order_flag").agg(*online_and_offline())
     return sides.selectExpr(
         *(
             f"{name}.{figure} AS {name}_{figure}"

@@ -5,10 +5,11 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinescope.analytics.totals import avg_rating, mean_rating, totals
+from dinescope.analytics.totals import avg_rating, mean_rating, online_and_offline, totals
 from dinescope.operators.percentiles import exceeds_percentile, percentile, with_standing
 from dinescope.schema import BOOLEAN, LOCATION, MEASURES, RESTAURANT_TYPE
 from dinescope.sources.scratch import checkpoint
+from dinescope.sources.tables import small_table
 from dinescope.warehouse.star import Star
 
 
@@ -80,18 +81,12 @@ def measure_correlations(star: Star) -> DataFrame:
         .groupBy("pair")
         .agg(F.count("*").alias("listings"), F.when(both_vary, pearson).alias("correlation"))
     )
-    names = ", ".join(f"{index}, '{a}', '{b}'" for index, (a, b) in enumerate(pairs))
-    by_pair = F.expr("map_from_entries(collect_list((pair, (listings, correlation))))")
-    return (
-        measured.agg(by_pair.alias("by_pair"))
-        .selectExpr("by_pair", f"stack({len(pairs)}, {names}) AS (pair, measure_a, measure_b)")
-        .selectExpr(
-            "measure_a",
-            "measure_b",
-            "zeroifnull(by_pair[pair].listings) AS listings",
-            "by_pair[pair].correlation AS correlation",
-        )
+    names = small_table(
+        measured.sparkSession,
+        [(index, *pair) for index, pair in enumerate(pairs)],
+        "pair int, measure_a string, measure_b string",
     )
+    return names.join(measured, "pair", "left").drop("pair").fillna({"listings": 0})
 
 
 def online_uplift_like_for_like(star: Star) -> DataFrame:
@@ -102,28 +97,16 @@ def online_uplift_like_for_like(star: Star) -> DataFrame:
     """
     facts = star.rated_facts.where(F.col("votes").isNotNull())
     by_keys = totals(facts, LOCATION.key, RESTAURANT_TYPE.key, "online_order_flag")
-    online = F.coalesce("online_order_flag", F.lit(False))
-
-    def side(is_member: Column) -> Column:
-        listings, ratings, votes = (
-            F.sum(F.when(is_member, F.col(name)))
-            for name in ("listings", "rating_tenths", "total_votes")
-        )
-        return F.struct(
-            listings.alias("listings"),
-            mean_rating(ratings, listings).alias("rating"),
-            (votes / listings).alias("votes"),
-        )
 
     def weighted_gap(measure: str) -> Column:
-        gap = F.col(f"online.{measure}") - F.col(f"offline.{measure}")
+        gap = F.col(f"online.avg_{measure}") - F.col(f"offline.avg_{measure}")
         weight = F.col("online.listings")
         return (F.sum(gap * weight) / F.sum(weight)).alias(f"{measure}_diff")
 
     return (
         star.label_totals(by_keys, LOCATION, RESTAURANT_TYPE)
         .groupBy(*LOCATION.texts, "type_name")
-        .agg(side(online).alias("online"), side(~online).alias("offline"))
+        .agg(*online_and_offline())
         .where("online.listings > 0 AND offline.listings > 0")
         .groupBy("zone")
         .agg(

@@ -56,6 +56,26 @@ def mean_rating(rating_tenths: Column, rated_listings: Column) -> Column:
     return F.try_divide(rating_tenths, rated_listings * 10)
 
 
+def online_and_offline() -> list[Column]:
+    """Aggregates of totals by flag: two structs of `listings`, `avg_votes` and `avg_rating`.
+
+    An unknown flag counts as offline. The means are unrounded, and null without values.
+    """
+
+    def figures(on_this_side: Column) -> Column:
+        def total(name: str) -> Column:
+            return F.sum(F.when(on_this_side, F.col(name)))
+
+        return F.struct(
+            F.zeroifnull(total("listings")).alias("listings"),
+            F.try_divide(total("total_votes"), total("voted_listings")).alias("avg_votes"),
+            mean_rating(total("rating_tenths"), total("rated_listings")).alias("avg_rating"),
+        )
+
+    online = F.coalesce("online_order_flag", F.lit(False))
+    return [figures(online).alias("online"), figures(~online).alias("offline")]
+
+
 def avg_rating(name: str = "avg_rating") -> Column:
     return rounded_ratio("rating_tenths", F.col("rated_listings") * 10, 2).alias(name)
 

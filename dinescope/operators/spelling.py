@@ -1,13 +1,21 @@
 """A join on edit distance that never compares every text with every other.
 
-It follows Pass-Join (Li, Deng, Wang and Feng, VLDB 2011): cut a text into one more piece than
-edits are allowed, and one piece must reappear untouched, nearly in place, in any text that close.
+Cut a text into a few pieces. Two edits can touch only two of them, so a text that close repeats all
+the other pieces, nearly in place (Arasu, Ganti and Kaushik, VLDB 2006). Texts are therefore joined
+on what is left after dropping pieces in every possible way. As that is most of the text, a common
+ending such as "Road" doesn't make a hot key, and the number of keys doesn't grow with the length.
 """
 
+from collections.abc import Sequence
+from itertools import combinations, product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinescope.operators.joins import lookup_join
+from dinescope.sources.scratch import materialize
+
+_KEPT_PIECES = 4
 
 
 def close_spellings(
@@ -15,44 +23,38 @@ def close_spellings(
 ) -> DataFrame:
     """Join rows to the lookup rows within `max_edits` of their text, adding the `distance`.
 
-    A pair appears once for each piece that it shares, so aggregate or deduplicate the result.
+    A pair appears once for each key that it shares, so aggregate or deduplicate the result.
     """
-    pieces = range(max_edits + 1)
-    steps = range(-max_edits, max_edits + 1)
-    # Some untouched piece has at most as many edits before and after it as there are pieces.
-    probes = [
-        (piece, growth, shift)
-        for piece in pieces
-        for growth in steps
-        for shift in steps
-        if abs(shift) <= piece and abs(growth - shift) <= max_edits - piece
-    ]
-    in_place = [(piece, 0, 0) for piece in pieces]
-    candidates = lookup_join(
-        _with_pieces(rows, text, probes, len(pieces)),
-        _with_pieces(lookup, lookup_text, in_place, len(pieces)),
-        "_piece",
-    )
+    # Stored, because Spark would size it for a broadcast as if it had one row per lookup row.
+    index = materialize(_with_remainders(lookup, lookup_text, max_edits, growths=(0,)))
+    probes = _with_remainders(rows, text, max_edits, growths=(-1, 0, 1))
+    candidates = lookup_join(probes, index, "_remainder")
     distance = F.levenshtein(text, lookup_text, max_edits)
-    return candidates.drop("_piece").withColumn("distance", distance).where("distance >= 0")
+    return candidates.drop("_remainder").withColumn("distance", distance).where("distance >= 0")
 
 
-def _with_pieces(
-    rows: DataFrame, text: str, probes: list[tuple[int, int, int]], pieces: int
-) -> DataFrame:
-    """One row per probe: the piece that a text `growth` shorter would have, moved by `shift`."""
-    triples = ", ".join(map(str, probes))
-    probe_rows = F.expr(f"inline(array({triples})) AS (_index, _growth, _shift)")
-    index, length = F.col("_index"), F.length(text) - F.col("_growth")
-
-    def border(number: Column) -> Column:
-        return F.floor(number * length / pieces).cast("int")
-
-    start = border(index) + F.col("_shift")
-    piece = F.substr(F.col(text), start + 1, border(index + 1) - border(index))
-    key = F.struct(length.alias("length"), index.alias("index"), piece.alias("text"))
+def _with_remainders(rows: DataFrame, text: str, edits: int, growths: Sequence[int]) -> DataFrame:
+    """A row for each choice of dropped pieces and of how an edit changed each one's length."""
+    pieces = edits + _KEPT_PIECES
+    choices = ", ".join(
+        f"array({', '.join(map(str, (*dropped, pieces, *grown, 0)))})"
+        for dropped in combinations(range(pieces), edits)
+        for grown in product(growths, repeat=edits)
+    )
+    # The last entry of each half stands for the end of the text.
+    dropped = [F.col("_choice")[n] for n in range(edits + 1)]
+    grown = [F.col("_choice")[edits + 1 + n] for n in range(edits + 1)]
+    original_length = F.length(text) - sum(grown)
+
+    def border(piece: Column) -> Column:
+        return F.floor(piece * F.col("_length") / pieces).cast("int")
+
+    kept, start, shift = [], F.lit(0), F.lit(0)
+    for piece, growth in zip(dropped, grown, strict=True):
+        kept.append(F.substr(F.col(text), start + shift + 1, border(piece) - start))
+        start, shift = border(piece + 1), shift + growth
     return (
-        rows.select("*", probe_rows)
-        .where((length >= 0) & (start >= 0))
-        .select(*rows.columns, key.alias("_piece"))
+        rows.withColumn("_choice", F.expr(f"explode(array({choices}))"))
+        .withColumn("_length", original_length)
+        .select(*rows.columns, F.xxhash64("_length", *dropped, *kept).alias("_remainder"))
     )

@@ -64,7 +64,9 @@ class KeyedTable:
         if not changes:
             return rows
         logged = self._spark.read.parquet(*changes)
-        return self._overlay(rows, top_per_group(logged, self._key, [F.desc("_version")], 1))
+        if len(changes) > 1:
+            logged = top_per_group(logged, self._key, [F.desc("_version")], 1)
+        return self._overlay(rows, logged)
 
     def apply(self, changes: DataFrame, version: int) -> None:
         """Replace all rows of each changed key by its new row, or by none if that is `removed`."""

@@ -83,7 +83,10 @@ def write_folder(folder: Path, tables: dict[Table, list], part: int = 0) -> str:
     for table, rows in tables.items():
         directory = folder / f"{table.name}.parquet"
         directory.mkdir(parents=True, exist_ok=True)
-        pq.write_table(to_arrow(table, rows), directory / f"part-{part}.parquet")
+        # A running stream must never see half a file.
+        unfinished = directory / "_unfinished"
+        pq.write_table(to_arrow(table, rows), unfinished)
+        unfinished.replace(directory / f"part-{part}.parquet")
     return str(folder)
 
 

@@ -4,9 +4,13 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from dinescope.listings.profiling import DESCRIPTIVE_COLUMNS
+from dinescope.listings.profiling import (
+    DESCRIPTIVE_COLUMNS,
+    estimate_cardinality,
+    estimate_frequent_values,
+)
 from dinescope.plans import reports, scrape
-from tests.comparing import assert_same_rows, specified
+from tests.comparing import assert_same_rows, specified, tuples
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -69,3 +73,14 @@ def test_listings_are_exact_for_the_estimated_threshold(spark, source):
 def test_restaurants_by_area(spark, source):
     estimates = reports.approx_restaurants_by_area(spark, source)
     assert_last_column_is_close(estimates, specified(source, "exact_restaurants_by_area"))
+
+
+def test_sketches_hold_their_errors_once_they_overflow(spark):
+    # One value has exactly 0.5% of the rows, one 0.39%, and all the others are different.
+    value = "CASE WHEN id % 200 = 0 THEN '' WHEN id % 256 = 1 THEN 'rare' ELSE string(id) END"
+    raw = spark.range(640_000).selectExpr(*(f"{value} AS {name}" for name in DESCRIPTIVE_COLUMNS))
+
+    frequent = estimate_frequent_values(raw).select("value", "approx_count")
+    assert tuples(frequent) == [("", pytest.approx(3200, abs=640))] * 4
+    distinct = estimate_cardinality(raw).select("approx_distinct")
+    assert tuples(distinct) == [(pytest.approx(640_000 - 3200 - 2500 + 2, rel=0.05),)] * 5

@@ -81,10 +81,16 @@ def test_percentiles_interpolate_like_numpy_across_buckets(spark):
     assert_same_rows(percentiles(counts, "x", percents, ["part"]), expected)
 
 
-@pytest.mark.parametrize("max_edits", [1, 2, 3])
+@pytest.mark.parametrize("max_edits", [0, 1, 2, 3])
 def test_close_spellings_miss_no_pair(spark, max_edits):
     random = Random(4)
-    texts = {"".join(random.choices("ab\N{STEAMING BOWL}", k=n % 9)) for n in range(250)}
+    texts = {"".join(random.choices("ab\N{STEAMING BOWL}", k=n % 9)) for n in range(200)}
+    for _ in range(100):
+        letters = list("harbour road")
+        for _ in range(random.randrange(3)):
+            place = random.randrange(len(letters) + 1)
+            letters[place : place + random.randrange(2)] = random.choice(["", "r", "x"])
+        texts.add("".join(letters))
     found = close_spellings(
         table(spark, a=sorted(texts)), "a", table(spark, b=sorted(texts)), "b", max_edits
     )

@@ -2,6 +2,8 @@
 
 import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
@@ -13,7 +15,12 @@ from dinescope.catalog import JOBS
 from dinescope.schema import DELIVERIES, FACT, RAW_LISTINGS, RESTAURANT, UPDATES, ZONES
 from dinescope.sources.keyed_table import KeyedTable
 from dinescope.sources.tables import read_table, small_table
-from dinescope.streaming import stream_clean_files, stream_clean_updates, stream_load_star
+from dinescope.streaming import (
+    stream_clean_files,
+    stream_clean_updates,
+    stream_load_star,
+    stream_zone_daily_stats,
+)
 from dinescope.warehouse.members import stored_members
 from dinescope.warehouse.star import Star
 from tests.building import HEADER, RECORD, write_folder
@@ -106,6 +113,27 @@ def test_files_dropped_into_a_folder_are_cleaned_however_old(spark, awkward, tmp
     assert names() == ["Fig Tree", "Old Fig Tree"]
 
 
+def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, awkward, feed, output):
+    def wait_for_batch(number: int) -> None:
+        commit = Path(output, "_progress", "zone_daily_stats", "commits", str(number))
+        deadline = time.monotonic() + 120
+        while not commit.exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    feed.deliver(0)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_zone_daily_stats, spark, feed.folder, output, every="1 second")
+        try:
+            wait_for_batch(0)
+            feed.deliver(1)
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_matches(running.result(), specified(awkward, "stream_zone_daily_stats"))
+
+
 def test_a_keyed_table_follows_a_dictionary_and_removes_only_its_own_old_versions(spark, output):
     random, expected = Random(2), {0: -1}
     creator, table = (KeyedTable(spark, output, "numbers", ["key"], 3) for _ in range(2))
