@@ -17,5 +17,5 @@ class ConstraintError(DinescopeError):
     """Rows break the warehouse's rules and the caller asked for that to be fatal."""
 
 
-class SetupError(DinescopeError):
+class SetupError(DinescopeError, ValueError):
     """The job's arguments or the session's settings are unsafe or incomplete."""

@@ -66,6 +66,16 @@ def clean(raw: DataFrame, zones: DataFrame) -> DataFrame:
     return enrich(distinct_listings(raw), zones)
 
 
+def cleaned_locations(raw: DataFrame, zones: DataFrame) -> DataFrame:
+    """Only the location and zone of each cleaned listing, with no other text in the shuffle."""
+    return with_zone(distinct_listings(raw, ["location"]), zones)
+
+
+def in_default_zone(listings: DataFrame, zones: DataFrame) -> DataFrame:
+    """The listings that will get the default zone; it can be applied before cleaning."""
+    return lookup_join(listings, zones.where(zones.zone != DEFAULT_ZONE), "location", "left_anti")
+
+
 def zone_distribution(cleaned: DataFrame) -> DataFrame:
     """The number of listings in each zone, largest first."""
     counts = cleaned.groupBy("zone").agg(F.count("*").alias("listings"))

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinescope.errors import SetupError
 from dinescope.operators.geometry import cluster_totals, starting_centres, to_lists, to_matrix
 from dinescope.operators.moments import Scaler
 from dinescope.sources.scratch import checkpoint
@@ -68,7 +69,7 @@ def fit_kmeans(
     distinct points. The result depends neither on the order of the rows nor on their partitioning.
     """
     if starts < 1 or min(cluster_counts, default=1) < 1:
-        raise ValueError("k-means needs at least one start and one cluster")
+        raise SetupError("k-means needs at least one start and one cluster")
     features = scaler.features
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *features), 11) + 1) / 2.0**53
     priority = (F.col("weight") / draw).alias("priority")

@@ -9,14 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from dinescope.analytics import market
-from dinescope.listings.cleaning import listing_id
+from dinescope.listings.cleaning import enrich, listing_id, parse
 from dinescope.operators.joins import union_all
 from dinescope.plans import scrape
 from dinescope.plans.folders import cleaned_scrape, warehouse_output
 from dinescope.schema import DIMENSIONS, STAR_TABLES
 from dinescope.session import in_parallel
 from dinescope.sources.csv_files import read_cleaned_csv
-from dinescope.sources.scrape import scrape_version
+from dinescope.sources.scrape import read_listings, read_zones, scrape_version
 from dinescope.sources.scratch import staged
 from dinescope.sources.tables import read_table, write_table, write_tables
 from dinescope.warehouse import constraints, loading, members, screening, storage
@@ -120,8 +120,9 @@ def refresh_warehouse_from_files(
 
 def load_rejects(spark: SparkSession, source: str, zones: str | None = None) -> DataFrame:
     """Name each cleaned listing that would not become a fact, once per reason, without loading."""
-    screened = screening.screen(cleaned_scrape(spark, source, zones))
-    return screening.violations(screened).select(listing_id(screened), "name", "location", "rule")
+    raw = read_listings(spark, source)
+    faulty = screening.scrape_violations(raw, read_zones(spark, zones or source))
+    return faulty.select(listing_id(raw), "name", "location", "rule")
 
 
 def build_dimensions(spark: SparkSession, source: str, zones: str | None = None) -> DataFrame:
@@ -165,5 +166,6 @@ def neighbourhood_change_since_load(
 
 
 def _incoming_members(spark: SparkSession, source: str, zones: str | None) -> DataFrame:
-    screened = screening.screen(cleaned_scrape(spark, source, zones))
-    return members.incoming_members(screening.accepted(screened))
+    # Duplicates name the same members, so they needn't be dropped and reviews needn't be read.
+    listings = enrich(parse(read_listings(spark, source)), read_zones(spark, zones or source))
+    return members.incoming_members(screening.accepted(screening.screen(listings)))

@@ -83,12 +83,15 @@ def cleaned_null_report(spark: SparkSession, source: str, zones: str | None = No
 
 def unmapped_locations(spark: SparkSession, source: str, zones: str | None = None) -> DataFrame:
     """List the locations that the zone lookup should learn, most frequent first."""
-    return cleaning.unmapped_locations(_cleaned_locations(spark, source, zones))
+    lookup = read_zones(spark, zones or source)
+    unmapped = cleaning.in_default_zone(read_listings(spark, source), lookup)
+    return cleaning.unmapped_locations(cleaning.cleaned_locations(unmapped, lookup))
 
 
 def zone_distribution(spark: SparkSession, source: str, zones: str | None = None) -> DataFrame:
     """Count the cleaned listings of each zone."""
-    return cleaning.zone_distribution(_cleaned_locations(spark, source, zones))
+    raw, lookup = read_listings(spark, source), read_zones(spark, zones or source)
+    return cleaning.zone_distribution(cleaning.cleaned_locations(raw, lookup))
 
 
 def unparsed_values(spark: SparkSession, source: str) -> DataFrame:
@@ -137,9 +140,3 @@ def all_cuisines_popularity(spark: SparkSession, source: str) -> DataFrame:
 def cuisine_pairs(spark: SparkSession, source: str) -> DataFrame:
     """Show which cuisines are offered together, and how much more often than by chance."""
     return cuisines.cuisine_pairs(read_listings(spark, source))
-
-
-def _cleaned_locations(spark: SparkSession, source: str, zones: str | None) -> DataFrame:
-    """Location and zone of each cleaned listing, with no other column in the shuffle."""
-    locations = cleaning.distinct_listings(read_listings(spark, source), ["location"])
-    return cleaning.with_zone(locations, read_zones(spark, zones or source))

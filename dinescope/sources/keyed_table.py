@@ -41,7 +41,7 @@ class KeyedTable:
         self._path = f"{folder.rstrip('/')}/{name}.versions"
         self._key = key
         self._snapshot_every = snapshot_every
-        self._made: dict[int, str] = {}
+        self._made: dict[str, int] = {}
 
     @property
     def version(self) -> int | None:
@@ -66,41 +66,45 @@ class KeyedTable:
         logged = self._spark.read.parquet(*changes)
         if len(changes) > 1:
             logged = top_per_group(logged, self._key, [F.desc("_version")], 1)
-        return self._overlay(rows, logged)
+        untouched = lookup_join(rows, logged.select(self._key), self._key, "left_anti")
+        return logged.where(~F.col(REMOVED)).select(rows.columns).unionByName(untouched)
 
-    def apply(self, changes: DataFrame, version: int) -> None:
-        """Replace all rows of each changed key by its new row, or by none if that is `removed`."""
+    def apply(self, changes: DataFrame, version: int) -> bool:
+        """Replace all rows of each changed key by its new row, or by none if that is `removed`.
+
+        Returns False, without computing the changes, if the version was applied before.
+        """
         in_force = self._versions_in_force()
-        if version <= in_force[0][0]:
-            return
+        (latest, _), (latest_snapshot, _) = in_force[0], in_force[-1]
+        if version <= latest:
+            return False
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
+        self._write(changes.withColumn("_version", F.lit(version)), "changes", version)
         if len(in_force) >= self._snapshot_every:
-            self._write(self._overlay(self.read(), changes), "snapshot", version)
-            previous_snapshot = in_force[-1][0]
-            for outdated in [number for number in self._made if number < previous_snapshot]:
-                remove_own_folder(self._spark, self._made.pop(outdated))
-        else:
-            self._write(changes.withColumn("_version", F.lit(version)), "changes", version)
-
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = lookup_join(rows, changes.select(self._key), self._key, "left_anti")
-        return changes.where(~F.col(REMOVED)).select(rows.columns).unionByName(untouched)
+            self._write(self.read(), "snapshot", version)
+            self._remove_own_versions(before=latest_snapshot)
+        return True
 
     def _versions_in_force(self) -> list[tuple[int, str]]:
         """Number and path of the committed versions, from the newest back to the last snapshot."""
-        found = (_VERSION_FOLDER.fullmatch(name) for name in list_names(self._spark, self._path))
+        names = map(_VERSION_FOLDER.fullmatch, list_names(self._spark, self._path))
         in_force = []
-        for match in sorted(filter(None, found), key=lambda m: int(m[2]), reverse=True):
-            path = f"{self._path}/{match[0]}"
+        for number, kind in sorted(((int(n[2]), n[1]) for n in names if n), reverse=True):
+            path = f"{self._path}/{kind}-{number}"
             if is_committed(self._spark, path):
-                in_force.append((int(match[2]), path))
-                if match[1] == "snapshot":
+                in_force.append((number, path))
+                if kind == "snapshot":
                     break
         return in_force
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         path = f"{self._path}/{kind}-{version}"
         if not exists(self._spark, path):
-            self._made[version] = path
+            self._made[path] = version
         rows.write.mode("overwrite").parquet(path)
+
+    def _remove_own_versions(self, before: int) -> None:
+        for path in [path for path, version in self._made.items() if version < before]:
+            remove_own_folder(self._spark, path)
+            del self._made[path]

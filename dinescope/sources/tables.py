@@ -4,6 +4,7 @@ A job only ever writes the tables it owns, so anything else in an output folder
 """
 
 import logging
+import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dinescope.errors import SetupError
 from dinescope.schema import Table
 from dinescope.session import in_parallel
 from dinescope.sources.files import exists, is_committed, require_input
@@ -67,8 +69,8 @@ def append_batch(rows: DataFrame, folder: str, name: str, batch: str) -> DataFra
     Each batch has its own directory. A finished one is kept, and one that was cut short is
     written anew, which is what lets a load or a stream restart without doubling rows.
     """
-    if not batch.replace("-", "").replace("_", "").isalnum() or not batch.isascii():
-        raise ValueError(f"a batch name may hold letters, digits, '-' and '_', not {batch!r}")
+    if not re.fullmatch(r"[A-Za-z0-9_-]+", batch):
+        raise SetupError(f"a batch name may hold letters, digits, '-' and '_', not {batch!r}")
     path = f"{table_path(folder, name)}/batch={batch}"
     if is_committed(rows.sparkSession, path):
         log.info("%s is already stored", path)

@@ -16,7 +16,7 @@ from dinescope.sources.deliveries import (
 from dinescope.sources.scrape import read_zones
 from dinescope.sources.scratch import new_folder
 from dinescope.sources.tables import append_batches, read_appended
-from dinescope.streaming.feeds import first_arrivals, read_delivery_feed, read_feed, run_stream
+from dinescope.streaming.feeds import first_arrivals, read_delivery_feed, read_feed, store_batches
 
 
 def stream_clean_files(
@@ -49,7 +49,7 @@ def stream_clean_files(
         tables = {CLEANED_LISTINGS.name: cleaned(batch), "rejected_files": rejected_files(batch)}
         append_batches(tables, output, str(number))
 
-    run_stream(fresh, store, output, CLEANED_LISTINGS.name, every=every)
+    store_batches(fresh, store, output, CLEANED_LISTINGS.name, every)
     return read_appended(spark, output, CLEANED_LISTINGS.name, CLEANED_LISTINGS.schema)
 
 
@@ -83,5 +83,5 @@ def stream_clean_updates(
         tables = {"cleaned_updates": cleaned(batch), "rejected_updates": rejected}
         append_batches(tables, output, str(number))
 
-    run_stream(fresh, store, output, "cleaned_updates", every=every)
+    store_batches(fresh, store, output, "cleaned_updates", every)
     return read_appended(spark, output, "cleaned_updates", cleaned(fresh).schema)

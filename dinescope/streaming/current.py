@@ -13,8 +13,9 @@ from dinescope.sources.keyed_table import KeyedTable
 from dinescope.sources.scrape import read_listings, read_zones
 from dinescope.sources.scratch import new_folder
 from dinescope.sources.tables import read_table, write_table
-from dinescope.streaming.feeds import keep_current, read_feed, run_stream
+from dinescope.streaming.feeds import apply_changes, keep_current, read_feed
 
+_RANKING = "top_neighbourhoods"
 _RANKED_COLUMNS = ["listing_id", "location", "rate", "votes"]
 
 
@@ -49,11 +50,7 @@ def stream_top_neighbourhoods(
     listings = KeyedTable(spark, output, "ranked_listings", ["listing_id"])
 
     def publish_ranking() -> None:
-        write_table(_ranking(listings.read(), lookup), output, "top_neighbourhoods")
-
-    def store(changes: DataFrame, number: int) -> None:
-        listings.apply(changes, version=number + 1)
-        publish_ranking()
+        write_table(_ranking(listings.read(), lookup), output, _RANKING)
 
     listings.create(distinct_listings(read_listings(spark, source), _RANKED_COLUMNS))
     if listings.version == 0:
@@ -61,8 +58,8 @@ def stream_top_neighbourhoods(
     updates = parse(read_feed(spark, source, UPDATES)).select(
         *_RANKED_COLUMNS, "update_id", "scraped_at", is_removal().alias("removed")
     )
-    run_stream(latest_updates(updates), store, output, "top_neighbourhoods", "update", every)
-    ranking = read_table(spark, output, "top_neighbourhoods")
+    apply_changes(latest_updates(updates), listings, output, _RANKING, every, publish_ranking)
+    ranking = read_table(spark, output, _RANKING)
     return ranking.orderBy(F.desc("avg_rating"), "neighbourhood")
 
 

@@ -16,6 +16,8 @@ from dinescope.sources.keyed_table import REMOVED, KeyedTable
 from dinescope.sources.scratch import staged
 from dinescope.sources.tables import table_path
 
+BatchStore = Callable[[DataFrame, int], None]
+
 # A backlog is worked off in batches of this size, so that a failure loses only one of them.
 MAX_BATCH_BYTES = 64 * 2**30
 
@@ -56,52 +58,72 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
-def run_stream(
-    stream: DataFrame,
-    store: Callable[[DataFrame, int], None],
-    output: str,
-    name: str,
-    mode: str = "append",
-    every: str | None = None,
+def store_batches(
+    stream: DataFrame, store: BatchStore, output: str, name: str, every: str | None = None
 ) -> None:
-    """Hand each micro-batch and its number to `store`, until the feed is drained or for good.
+    """Hand the new rows of each micro-batch, and its number, to `store`.
 
     After a stop Spark repeats the last batch under the same number, so `store` must be idempotent.
     """
-    spark = stream.sparkSession
 
     def store_staged(batch: DataFrame, number: int) -> None:
         # Staging runs the stateful part exactly once, however many tables `store` writes. It also
         # brings the rows out of the stream's own session, in which adaptive execution is off.
-        with staged(batch, spark) as rows:
+        with staged(batch, stream.sparkSession) as rows:
             store(rows, number)
 
-    writer = (
-        stream.writeStream.foreachBatch(store_staged)
-        .outputMode(mode)
-        .option("checkpointLocation", f"{output}/_progress/{name}")
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-    )
-    with _state_defaults(spark):
-        query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    _run(stream, store_staged, "append", progress_folder(output, name), every)
+
+
+def apply_changes(
+    aggregate: DataFrame,
+    table: KeyedTable,
+    output: str,
+    name: str,
+    every: str | None = None,
+    after_batch: Callable[[], None] | None = None,
+) -> None:
+    """Apply to a keyed table the rows of a streaming aggregation that each micro-batch changes."""
+
+    def store(changes: DataFrame, number: int) -> None:
+        if not table.apply(changes, version=number + 1):
+            # A repeated batch must still be computed, or Spark couldn't commit its state.
+            changes.count()
+        if after_batch:
+            after_batch()
+
+    _run(aggregate, store, "update", progress_folder(output, name), every)
 
 
 def keep_current(
     aggregate: DataFrame, output: str, name: str, key: list[str], every: str | None = None
 ) -> DataFrame:
-    """Mirror a streaming aggregation in a stored table, writing only the rows that changed."""
+    """Mirror a streaming aggregation in a keyed table, and return that table."""
     table = KeyedTable(aggregate.sparkSession, output, name, key)
     table.create_empty(aggregate.drop(REMOVED).schema)
+    apply_changes(aggregate, table, output, name, every)
+    return table.read()
 
-    def store(changes: DataFrame, number: int) -> None:
-        table.apply(changes, version=number + 1)
 
-    run_stream(aggregate, store, output, name, "update", every)
-    return table.read()
+def progress_folder(output: str, name: str) -> str:
+    """Where a stream keeps its offsets and its state."""
+    return f"{output}/_progress/{name}"
+
+
+def _run(stream: DataFrame, store: BatchStore, mode: str, progress: str, every: str | None) -> None:
+    """Run a query until its feed is drained or, with an interval, until it is stopped."""
+    writer = (
+        stream.writeStream.foreachBatch(store)
+        .outputMode(mode)
+        .option("checkpointLocation", progress)
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+    )
+    with _state_defaults(stream.sparkSession):
+        query = writer.start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def _reader(spark: SparkSession) -> DataStreamReader:

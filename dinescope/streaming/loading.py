@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dinescope.errors import SetupError
 from dinescope.listings.changes import clean_updates, is_removal
 from dinescope.plans.folders import warehouse_output
 from dinescope.schema import FACT, RESTAURANT, UPDATES
+from dinescope.sources.files import exists
 from dinescope.sources.scrape import read_zones
-from dinescope.streaming.feeds import first_arrivals, read_feed, run_stream
+from dinescope.streaming.feeds import first_arrivals, progress_folder, read_feed, store_batches
 from dinescope.warehouse.loading import incremental_load
 from dinescope.warehouse.screening import screen
 from dinescope.warehouse.star import Star
@@ -28,9 +30,12 @@ def stream_load_star(
     fresh = first_arrivals(read_feed(spark, source, UPDATES).where(~is_removal()), "update_id")
     cleaned = clean_updates(fresh, read_zones(spark, zones or source))
     create_star(spark, output)
+    resuming = exists(spark, progress_folder(output, FACT.name))
+    if not resuming and not Star.read(spark, output).facts.isEmpty():
+        raise SetupError(f"{output} holds facts of another load, whose ids the stream could repeat")
 
     def store(batch: DataFrame, number: int) -> None:
         incremental_load(batch, output, f"feed-{number}", "update_id")
 
-    run_stream(screen(cleaned), store, output, FACT.name, every=every)
+    store_batches(screen(cleaned), store, output, FACT.name, every)
     return Star.read(spark, output).wide(RESTAURANT.key).withColumnRenamed(FACT.key, "update_id")

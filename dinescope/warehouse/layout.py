@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dinescope.errors import SetupError
 from dinescope.schema import DASHBOARD_LISTINGS, FACT, SEARCHED_COLUMNS
 from dinescope.sources.files import require_input
 from dinescope.sources.tables import table_path, write_table
@@ -20,7 +21,7 @@ def write_clustered(
     Skipping works best on the first column of `by`. Without `files`, Spark sizes them itself.
     """
     if not by or not set(by) <= set(SEARCHED_COLUMNS):
-        raise ValueError(f"choose one or more of {', '.join(SEARCHED_COLUMNS)}")
+        raise SetupError(f"choose one or more of {', '.join(SEARCHED_COLUMNS)}")
     # With the id as the last key, a value that fills many files is cut into even ones.
     order = [*by, FACT.key]
     facts = facts.to(FACT.schema)

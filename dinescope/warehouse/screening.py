@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinescope.functions.text import null_if_missing
+from dinescope.listings.cleaning import clean, enrich, parse
 from dinescope.operators.projection import with_columns_once
 from dinescope.schema import CUISINE, INT, LOCATION, RATING, RESTAURANT, RESTAURANT_TYPE
 
@@ -74,6 +75,16 @@ def violations(screened: DataFrame) -> DataFrame:
     return faulty.withColumn("rule", F.explode(F.split("broken_rules", ","))).drop("broken_rules")
 
 
+def scrape_violations(raw: DataFrame, zones: DataFrame) -> DataFrame:
+    """The `violations` of a scrape's cleaned listings.
+
+    Equal rows break the same rules, so only the few faulty ones are searched for duplicates.
+    """
+    every_row = screen(enrich(parse(raw.withColumn("_raw", F.struct("*"))), zones))
+    faulty = every_row.where(F.col("broken_rules") != "").select("_raw.*")
+    return violations(screen(clean(faulty, zones)))
+
+
 def _is_accepted() -> Column:
     return F.col("broken_rules").isin("", _UNLOCATED)
 

@@ -161,6 +161,15 @@ def test_one_csv_scrape_is_cleaned_with_a_csv_lookup(spark, tmp_path, output):
     assert (cleaned.zone, cleaned["listed_in(city)"]) == ("South", 'a "b",\nc')
 
 
+def test_files_saved_by_a_spreadsheet_are_understood(spark, tmp_path):
+    scrape, zones = tmp_path / "scrape.csv", tmp_path / "zones.csv"
+    scrape.write_bytes(f'{BYTE_ORDER_MARK}"name"{HEADER[4:]}\r\n{RECORD}\r\n'.encode())
+    zones.write_bytes(f"{BYTE_ORDER_MARK}location,zone\r\nHarbour,South\r\n".encode())
+    listings = read_listings(spark, str(scrape))
+    assert tuples(listings.select("name", "approx_cost")) == [("Fig Tree", "800")]
+    assert tuples(read_zones(spark, str(zones))) == [("Harbour", "South")]
+
+
 def test_a_lookup_that_names_a_location_twice_is_refused(spark, tmp_path):
     (tmp_path / "zones.csv").write_text("location,zone\nHarbour,East\nHarbour,South\n")
     with pytest.raises(ConstraintError, match="Harbour"):

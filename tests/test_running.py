@@ -10,6 +10,7 @@ import pytest
 from dinescope.catalog import JOBS
 from dinescope.cli import main
 from dinescope.errors import SetupError
+from dinescope.plans.folders import cleaned_scrape
 from dinescope.sources.database import Database
 from dinescope.sources.scratch import shared_folder, staged
 from dinescope.sources.tables import read_table
@@ -68,8 +69,8 @@ def test_a_report_prunes_columns_and_pushes_its_filter_down(spark, settings, sam
 
 
 def test_cleaning_has_one_shuffle_which_carries_no_reviews(spark, sample, capsys):
-    plan = final_plan(spark, "load_rejects", sample, capsys).partition("Initial Plan")[0]
-    [shuffle] = re.findall(r"Exchange hashpartitioning.*", plan)
+    cleaned_scrape(spark, sample).explain()
+    [shuffle] = re.findall(r"Exchange hashpartitioning.*", capsys.readouterr().out)
     assert "reviews_list" not in shuffle
 
 

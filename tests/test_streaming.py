@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dinescope.catalog import JOBS
+from dinescope.errors import SetupError
 from dinescope.schema import DELIVERIES, FACT, RAW_LISTINGS, RESTAURANT, UPDATES, ZONES
 from dinescope.sources.keyed_table import KeyedTable
 from dinescope.sources.tables import read_table, small_table
@@ -23,7 +24,7 @@ from dinescope.streaming import (
 )
 from dinescope.warehouse.members import stored_members
 from dinescope.warehouse.star import Star
-from tests.building import HEADER, RECORD, write_folder
+from tests.building import HEADER, RECORD, fact, write_folder
 from tests.comparing import assert_matches, assert_same_rows, specified, tuples
 from tests.stopping import stop_while_writing
 
@@ -86,6 +87,12 @@ def test_a_streamed_star_keeps_its_ids_and_doubles_nothing(spark, awkward, feed,
     assert len({(row.dimension, row.member_id) for row in members}) == len(members)
 
 
+def test_a_stream_does_not_load_into_the_facts_of_another_load(spark, awkward, output):
+    write_folder(Path(output), {FACT: [fact(id=1)]})
+    with pytest.raises(SetupError, match="another load"):
+        stream_load_star(spark, awkward, output)
+
+
 def test_what_a_stream_cannot_use_is_set_aside_once(spark, awkward, output):
     stream_clean_files(spark, awkward, output)
     unreadable = specified(awkward, "file_delivery_audit").filter("status != 'ok'")
@@ -148,4 +155,4 @@ def test_a_keyed_table_follows_a_dictionary_and_removes_only_its_own_old_version
         assert_same_rows(table.read(), [*present, (None, -1)])
 
     kept = [path.name for path in (Path(output) / "numbers.versions").iterdir()]
-    assert sorted(int(name[-1]) for name in kept) == [0, 3, 4, 5, 6, 7]
+    assert sorted(kept) == [*(f"changes-{n}" for n in "34567"), *(f"snapshot-{n}" for n in "036")]
