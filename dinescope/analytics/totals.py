@@ -77,12 +77,15 @@ def online_and_offline() -> list[Column]:
 
 
 def avg_rating(name: str = "avg_rating") -> Column:
+    """The mean rating of totals, to 2 places."""
     return rounded_ratio("rating_tenths", F.col("rated_listings") * 10, 2).alias(name)
 
 
 def avg_votes(name: str = "avg_votes") -> Column:
+    """The mean of the known votes of totals, to a whole number."""
     return rounded_ratio("total_votes", "voted_listings", 0).alias(name)
 
 
 def avg_cost(name: str = "avg_cost") -> Column:
+    """The mean of the known costs of totals, to a whole number."""
     return rounded_ratio("cost_sum", "priced_listings", 0).alias(name)

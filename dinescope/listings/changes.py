@@ -22,6 +22,7 @@ STATE_COLUMNS = (
 
 
 def is_removal() -> Column:
+    """True for an update that found its listing gone; a null flag means that it was there."""
     return F.coalesce("removed", F.lit(False))
 
 

@@ -159,6 +159,7 @@ class SavedClusters:
 
     @staticmethod
     def exists(spark: SparkSession, folder: str) -> bool:
+        """Tell whether a whole model is stored in the folder."""
         tables = (_SCALING_TABLE, _MEANS_TABLE)
         return all(is_committed(spark, table_path(folder, name)) for name in tables)
 

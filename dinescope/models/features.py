@@ -91,6 +91,7 @@ class FeatureSpace:
         ]
 
     def projection(self) -> DataFrame:
+        """Each neighbourhood with its `plot_coordinates`."""
         return self.points().select(*KEYS, *self.plot_coordinates())
 
     def explained_variance(self) -> DataFrame:

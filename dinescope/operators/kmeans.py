@@ -42,6 +42,7 @@ class Clustering:
 
     @classmethod
     def from_totals(cls, centres: np.ndarray, totals: np.ndarray) -> "Clustering":
+        """Build it from the `cluster_totals` of all points, with the largest cluster first."""
         sizes, means = totals[:, 0], totals[:, 2:] / totals[:, :1]
         inertia = totals[:, 1].sum() - sizes @ ((means - centres) ** 2).sum(axis=1)
         by_size = np.lexsort((*means.round(9).T, -sizes))

@@ -23,6 +23,7 @@ class Scaler:
     deviations: tuple[float, ...]
 
     def columns(self) -> list[Column]:
+        """The scaled features, in their order."""
         scales = zip(self.features, self.means, self.deviations, strict=True)
         return [
             (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
@@ -30,6 +31,7 @@ class Scaler:
         ]
 
     def vector(self) -> Column:
+        """The scaled features as one array."""
         return F.array(*self.columns())
 
 
@@ -43,6 +45,7 @@ class LinearFit:
     unique: bool
 
     def prediction(self) -> Column:
+        """The fitted value, for rows that have a column for each slope."""
         terms = (F.col(name) * slope for name, slope in self.slopes.items())
         return sum(terms, F.lit(self.intercept))
 

@@ -17,9 +17,8 @@ from dinescope.schema import DIMENSIONS, STAR_TABLES
 from dinescope.session import in_parallel
 from dinescope.sources.csv_files import read_cleaned_csv
 from dinescope.sources.scrape import read_listings, read_zones, scrape_version
-from dinescope.sources.scratch import staged
-from dinescope.sources.tables import read_table, write_table, write_tables
-from dinescope.warehouse import constraints, loading, members, screening, storage
+from dinescope.sources.tables import has_batch, read_table, write_table, write_tables
+from dinescope.warehouse import constraints, loading, members, screening, storage, upserting
 from dinescope.warehouse.star import Star
 
 
@@ -143,18 +142,19 @@ def upsert_dimensions(
     source: str,
     output: str | None = None,
     zones: str | None = None,
-    warehouse: str | None = None,
+    batch: str | None = None,
 ) -> DataFrame:
-    """Merge a scrape's members into copies of a warehouse's dimensions, keeping every id.
+    """Merge a scrape's members into the dimensions in `output`, keeping every id.
 
-    The copies in `output` are written whole from `warehouse`, by default the one in `source`, so a
-    restart can't insert a member twice.
+    Unknown texts are inserted, and known locations take their new zones. Dimensions that `output`
+    lacks start as copies of those in `source`. `batch` works as in `append_star_load`.
     """
-    output = warehouse_output(spark, warehouse or source, output)
-    before = Star.read(spark, warehouse or source)
-    with staged(_incoming_members(spark, source, zones)) as incoming:
-        after = storage.write_star(members.merge_members(before, incoming), output, DIMENSIONS)
-    return members.member_changes(before, after)
+    output = warehouse_output(spark, source, output)
+    batch = batch or f"merge-{scrape_version(spark, source)}"
+    if not has_batch(spark, output, upserting.MERGE_LOG, batch):
+        storage.seed_star(spark, Star.read(spark, source), output, DIMENSIONS)
+        upserting.plan_merge(_incoming_members(spark, source, zones), output, batch)
+    return upserting.apply_merge(spark, output, batch)
 
 
 def neighbourhood_change_since_load(

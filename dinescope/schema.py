@@ -47,10 +47,12 @@ class Table:
 
     @property
     def key(self) -> str:
+        """The name of the primary key."""
         return next(field.name for field in self.fields if field.primary_key)
 
     @property
     def schema(self) -> T.StructType:
+        """The Spark schema, with each column's rules as its metadata."""
         return T.StructType([T.StructField(f.name, f.type, True, f.rules) for f in self.fields])
 
 

@@ -67,6 +67,7 @@ def read_cleaned_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
+    """Fail with the names of the columns that the rows lack."""
     missing = [name for name in columns if name not in rows.columns]
     if missing:
         raise SchemaError(f"{what} lack the columns {', '.join(missing)}")

@@ -110,10 +110,12 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
+    """The raw listings among parsed deliveries, each with its `file_name`."""
     return parsed.where(F.col("status") == READABLE).drop("file_id", "status")
 
 
 def rejected_files(parsed: DataFrame) -> DataFrame:
+    """The unreadable files among parsed deliveries, each with the `reason`."""
     rejected = parsed.where(F.col("status") != READABLE)
     return rejected.select("file_id", "file_name", F.col("status").alias("reason"))
 

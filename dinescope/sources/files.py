@@ -16,6 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(handle)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, handle = _hadoop_path(spark, path)
+    return file_system.exists(handle) and file_system.getFileStatus(handle).isFile()
+
+
 def require_input(spark: SparkSession, path: str, what: str) -> None:
     """Fail with a message that says what is missing and where it was expected."""
     if not exists(spark, path):

@@ -71,13 +71,18 @@ def append_batch(rows: DataFrame, folder: str, name: str, batch: str) -> DataFra
     """
     if not re.fullmatch(r"[A-Za-z0-9_-]+", batch):
         raise SetupError(f"a batch name may hold letters, digits, '-' and '_', not {batch!r}")
-    path = f"{table_path(folder, name)}/batch={batch}"
+    path = _batch_path(folder, name, batch)
     if is_committed(rows.sparkSession, path):
         log.info("%s is already stored", path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
     return _write(rows, path)
 
 
+def has_batch(spark: SparkSession, folder: str, name: str, batch: str) -> bool:
+    """Tell whether a batch was appended to a table in full."""
+    return is_committed(spark, _batch_path(folder, name, batch))
+
+
 def read_appended(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
     """Read a table that batches are appended to; it has no rows before the first one."""
     path = table_path(folder, name)
@@ -93,6 +98,10 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType |
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def _batch_path(folder: str, name: str, batch: str) -> str:
+    return f"{table_path(folder, name)}/batch={batch}"
+
+
 def _for_each(
     tables: Mapping[str, DataFrame], store: Callable[[str, DataFrame], DataFrame]
 ) -> dict[str, DataFrame]:

@@ -113,34 +113,5 @@ def resolve_keys(cleaned: DataFrame, star: Star) -> DataFrame:
     return with_keys(listings, star).select("listing.*", *(d.key for d in DIMENSIONS))
 
 
-def merge_members(star: Star, members: DataFrame) -> Star:
-    """The dimensions with unknown members added and known locations moved to their new zones."""
-    added = with_member_ids(unknown_members(members, star), above=highest_ids(star))
-    zones = members.where(F.col("dimension") == LOCATION.name).selectExpr(
-        "member AS neighbourhood", "zone AS new_zone"
-    )
-    locations = lookup_join(star[LOCATION], zones, "neighbourhood", "left")
-    kept = {d: star[d] for d in DIMENSIONS}
-    kept[LOCATION] = locations.withColumn("zone", F.coalesce("new_zone", "zone"))
-    return Star.of({d: kept[d].to(d.schema).union(dimension_rows(added, d)) for d in DIMENSIONS})
-
-
-def member_changes(before: Star, after: Star) -> DataFrame:
-    """Every member after a merge, with the id it had before and what the merge did to it."""
-    old = stored_members(before).selectExpr(
-        "dimension", "member_id", "member_id AS old_id", "zone AS old_zone"
-    )
-    action = (
-        F.when(F.col("old_id").isNull(), "inserted")
-        .when(F.col("zone") != F.col("old_zone"), "updated")
-        .otherwise("kept")
-    )
-    return (
-        stored_members(after)
-        .join(old, ["dimension", "member_id"], "left")
-        .select(*_IDENTITY, "old_id", "zone", action.alias("action"), "member_id")
-    )
-
-
 def _zone(dimension: Dimension) -> str:
     return "zone" if dimension == LOCATION else "CAST(NULL AS string)"

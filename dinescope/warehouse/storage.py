@@ -9,7 +9,7 @@ from dinescope.errors import SchemaError
 from dinescope.operators.joins import union_all
 from dinescope.schema import DIMENSIONS, FACT, STAR_TABLES, Table
 from dinescope.session import in_parallel
-from dinescope.sources.files import exists, list_names
+from dinescope.sources.files import exists, is_file, list_names
 from dinescope.sources.tables import (
     append_batches,
     in_batch,
@@ -41,13 +41,18 @@ def create_star(spark: SparkSession, folder: str) -> None:
         write_star(_empty_star(spark), folder, absent)
 
 
-def seed_star(spark: SparkSession, origin: Star, folder: str) -> None:
+def seed_star(
+    spark: SparkSession, origin: Star, folder: str, tables: tuple[Table, ...] = STAR_TABLES
+) -> None:
     """Copy those tables of another warehouse that the folder lacks, or whose copy was cut short."""
 
     def needs_copy(table: Table) -> bool:
-        return set(list_names(spark, table_path(folder, table.name))) <= {f"batch={_COPY_BATCH}"}
+        path = table_path(folder, table.name)
+        if is_file(spark, path):
+            raise SetupError(f"{path} is a single file, to which nothing can be appended")
+        return set(list_names(spark, path)) <= {f"batch={_COPY_BATCH}"}
 
-    lacking = tuple(filter(needs_copy, STAR_TABLES))
+    lacking = tuple(filter(needs_copy, tables))
     if lacking:
         append_star(origin, folder, _COPY_BATCH, lacking)
 

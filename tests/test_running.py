@@ -1,15 +1,19 @@
 """How jobs run: the command line, the shared folder and the shape of their plans."""
 
 import re
+import subprocess
+import sys
 from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import cloudpickle
 
 from dinescope.catalog import JOBS
 from dinescope.cli import main
 from dinescope.errors import SetupError
+from dinescope.operators.geometry import row_slices
 from dinescope.plans.folders import cleaned_scrape
 from dinescope.sources.database import Database
 from dinescope.sources.scratch import shared_folder, staged
@@ -61,6 +65,13 @@ def test_staging_uses_the_shared_folder_and_removes_only_its_own_files(spark):
     assert not own.exists()
 
 
+def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
+    script = "import pickle, sys; print(len(pickle.load(sys.stdin.buffer)(8_000, 1_000)))"
+    command = [sys.executable, "-I", "-c", script]
+    sent = cloudpickle.dumps(row_slices)
+    assert subprocess.check_output(command, input=sent, cwd=tmp_path).strip() == b"2"
+
+
 def test_a_report_prunes_columns_and_pushes_its_filter_down(spark, settings, sample, capsys):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(spark, "top_neighbourhoods", sample, capsys)

@@ -110,6 +110,12 @@ def test_appending_to_an_own_warehouse_copies_nothing_in(spark, scrape, output):
     assert (counts[FACT.name], counts[RESTAURANT.name]) == ((1, 1, 2, 2), (2, 2, 4, 4))
 
 
+def test_a_table_that_is_one_file_is_not_appended_to(spark, scrape, tmp_path):
+    (tmp_path / f"{FACT.name}.parquet").touch()
+    with pytest.raises(SetupError, match="single file"):
+        loads.append_star_load(spark, scrape, str(tmp_path))
+
+
 def test_a_changed_scrape_is_appended_and_an_unchanged_one_is_not(spark, scrape, output):
     def facts_after_append() -> int:
         loads.append_star_load(spark, scrape, output)
@@ -141,9 +147,15 @@ def test_each_dimension_is_numbered_from_one(spark, awkward):
         assert ids == list(range(1, len(ids) + 1))
 
 
-def test_an_upsert_keeps_ids_and_a_second_one_changes_nothing(spark, sample, tmp_path, output):
-    old = tuples(stored_members(Star.read(spark, sample)))
-    zones = {(d, text): zone for d, text, zone in specified(sample, "incoming_members").fetchall()}
+@pytest.mark.parametrize(
+    ("tables_fixture", "stops_in"), [("sample", "member_merges"), ("awkward", RESTAURANT.name)]
+)
+def test_an_upsert_keeps_ids_through_a_stop_and_a_second_one_changes_nothing(
+    spark, request, output, tables_fixture, stops_in
+):
+    source = request.getfixturevalue(tables_fixture)
+    old = tuples(stored_members(Star.read(spark, source)))
+    zones = {(d, text): zone for d, text, zone in specified(source, "incoming_members").fetchall()}
     expected = [
         (d, text, key, new_zone, "kept" if new_zone == zone else "updated")
         for d, text, zone, key in old
@@ -152,14 +164,16 @@ def test_an_upsert_keeps_ids_and_a_second_one_changes_nothing(spark, sample, tmp
     unknown = zones.keys() - {row[:2] for row in old}
     expected += [(*member, None, zones[member], "inserted") for member in unknown]
 
-    merged = loads.upsert_dimensions(spark, sample, output)
+    with stop_while_writing(f"{stops_in}.parquet/batch=merge"), pytest.raises(Stopped):
+        loads.upsert_dimensions(spark, source, output)
+    merged = loads.upsert_dimensions(spark, source, output)
     assert_same_rows(merged.drop("member_id"), expected)
     rows = merged.collect()
     highest = {d.name: max(row[3] for row in old if row[0] == d.name) for d in DIMENSIONS}
     assert all(r.member_id == r.old_id or r.member_id > highest[r.dimension] for r in rows)
     assert len({(row.dimension, row.member_id) for row in rows}) == len(rows)
 
-    again = loads.upsert_dimensions(spark, sample, str(tmp_path / "again"), warehouse=output)
+    again = loads.upsert_dimensions(spark, source, output, batch="again")
     unchanged = [(r.dimension, r.member, r.member_id, r.zone, "kept", r.member_id) for r in rows]
     assert_same_rows(again, unchanged)
 
