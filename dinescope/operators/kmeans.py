@@ -71,13 +71,11 @@ def fit_kmeans(
     """
     if starts < 1 or min(cluster_counts, default=1) < 1:
         raise SetupError("k-means needs at least one start and one cluster")
-    features = scaler.features
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *features), 11) + 1) / 2.0**53
-    priority = (F.col("weight") / draw).alias("priority")
+    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *scaler.features), 11) + 1) / 2.0**53
     points = checkpoint(
-        rows.groupBy(*features)
+        rows.groupBy(*scaler.features)
         .agg(F.count("*").cast("double").alias("weight"))
-        .select(scaler.vector().alias("vector"), "weight", priority)
+        .select(scaler.vector().alias("vector"), "weight", draw.alias("draw"))
     )
 
     moving = _seed(points, cluster_counts, starts, seed, sample_size)
@@ -125,13 +123,18 @@ def _squared_distances(centres: np.ndarray) -> Column:
 def _seed(
     points: DataFrame, cluster_counts: Sequence[int], starts: int, seed: int, sample_size: int
 ) -> dict[Start, np.ndarray]:
-    """Starting centres from a priority sample (Duffield, Lund and Thorup, JACM 2007)."""
+    """Starting centres from a priority sample (Duffield, Lund and Thorup, JACM 2007).
+
+    Points far from the mean are favoured, and weigh less in return, so that a small remote cluster
+    isn't missed (Bachem, Lucic and Krause, KDD 2018).
+    """
 
     def settle(key: tuple[pa.Scalar, ...], sample: pa.Table) -> pa.Table:
         number, sample = key[0].as_py(), sample.sort_by("priority")
         matrix, weights = to_matrix(sample["vector"]), sample["weight"].to_numpy()
         if len(sample) == sample_size:
-            weights = np.maximum(weights, sample["priority"][0].as_py())
+            lowest_priority = sample["priority"][0].as_py()
+            weights = np.maximum(weights, lowest_priority / sample["favour"].to_numpy())
         found = [
             starting_centres(matrix, weights, k, np.random.default_rng([seed, k, number])).tolist()
             for k in cluster_counts
@@ -140,8 +143,11 @@ def _seed(
 
     if not cluster_counts:
         return {}
+    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     seeded = (
-        points.orderBy(F.desc("priority"))
+        points.withColumn("favour", 1 + squared_length / F.size("vector"))
+        .withColumn("priority", F.expr("weight * favour / draw"))
+        .orderBy(F.desc("priority"))
         .limit(sample_size)
         .withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
         .repartition(starts, "number")

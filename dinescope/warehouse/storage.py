@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinescope.errors import SchemaError
+from dinescope.errors import SchemaError, SetupError
 from dinescope.operators.joins import union_all
 from dinescope.schema import DIMENSIONS, FACT, STAR_TABLES, Table
 from dinescope.session import in_parallel

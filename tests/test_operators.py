@@ -154,6 +154,12 @@ def test_kmeans_recovers_planted_groups_from_a_tiny_sample_on_any_partitioning(s
     assert refit.means == pytest.approx(fit.means)
 
 
+def test_kmeans_finds_a_remote_cluster_that_an_even_sample_would_miss(spark):
+    rows = spark.range(30_000).selectExpr("randn(1) AS x", "double(id < 3) AS rare")
+    fit = fit_kmeans(rows, Moments.of(rows, ["x", "rare"]).scaler(), [3], sample_size=100)[3]
+    assert fit.sizes[-1] == 3
+
+
 def test_kmeans_gives_each_distinct_point_a_cluster_if_there_are_few(spark):
     rows = table(spark, x=[1.0, 1.0, 1.0, 5.0, 5.0, 9.0])
     fit = fit_kmeans(rows, Moments.of(rows, ["x"]).scaler(), [4])[4]
