@@ -3,7 +3,7 @@
 MLlib fits one start of one k at a time, so ten starts for nine values of k would read the data
 thousands of times. Here each start is first settled on a bounded sample, in a task of its own
 (Bradley and Fayyad, ICML 1998). Lloyd's iterations then run over all the points, and every pass
-advances all the starts that are still moving.
+advances all the starts that are still in the race.
 """
 
 from collections.abc import Iterator, Sequence
@@ -23,6 +23,8 @@ SAMPLE_SIZE = 8192
 MAX_PASSES = 300
 # A start has converged when its centres, in scaled units, move by less than this squared distance.
 TOLERANCE = 1e-4
+# A start is given up if, at its present pace, it needs more passes than this to catch the leader.
+PATIENCE = 20
 
 # A start is identified by its k and its number.
 Start = tuple[int, int]
@@ -80,6 +82,11 @@ def fit_kmeans(
 
     moving = _seed(points, cluster_counts, starts, seed, sample_size)
     reached: dict[Start, Clustering] = {}
+
+    def best(k: int) -> Clustering:
+        states = [reached[k, number] for number in range(starts) if (k, number) in reached]
+        return min(states, key=lambda state: state.inertia, default=NO_CLUSTERS)
+
     for _ in range(MAX_PASSES):
         if not moving:
             break
@@ -90,15 +97,10 @@ def fit_kmeans(
         }
         reached |= advanced
         moving = {
-            start: state.means
-            for start, state in advanced.items()
-            if ((state.means - state.centres) ** 2).sum() > TOLERANCE
+            (k, number): state.means
+            for (k, number), state in advanced.items()
+            if _deserves_another_pass(state, leader=best(k))
         }
-
-    def best(k: int) -> Clustering:
-        states = [reached[k, number] for number in range(starts) if (k, number) in reached]
-        return min(states, key=lambda state: state.inertia, default=NO_CLUSTERS)
-
     return {k: best(k) for k in cluster_counts}
 
 
@@ -112,6 +114,12 @@ def with_cluster(points: DataFrame, centres: np.ndarray, means: np.ndarray) -> D
     return points.withColumn("cluster", cluster).withColumn("distance", distance)
 
 
+def _deserves_another_pass(state: Clustering, leader: Clustering) -> bool:
+    moves = ((state.means - state.centres) ** 2).sum(axis=1)
+    pace = state.sizes @ moves
+    return moves.sum() > TOLERANCE and state.inertia - PATIENCE * pace <= leader.inertia
+
+
 def _squared_distances(centres: np.ndarray) -> Column:
     sums = (
         " + ".join(f"pow(vector[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre))
