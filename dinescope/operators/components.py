@@ -1,10 +1,10 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinescope.operators.joins import lookup_join
-from dinescope.sources.scratch import materialize
+from dinescope.sources.scratch import materialize, scratch_space
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -12,28 +12,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In every sweep each node merges into the neighbour with the lowest hash. The graph shrinks by a
     constant factor whatever its shape, so even one long chain takes a logarithmic number of sweeps.
-    Each sweep is stored, which keeps plans short and limits what a lost executor costs.
+    The first sweep goes by the nodes' own order, which settles at once the usual stars around the
+    lowest node. Each sweep is stored, which keeps plans short and limits what a lost executor
+    costs; only the result is left behind.
     """
-    merges = []
-    edges = materialize(edges.select("a", "b"))
-    while not merges or not edges.isEmpty():
-        merge = materialize(_choose_leaders(edges, sweep=len(merges)))
-        merges.append(merge)
-        edges = materialize(_contract(edges, merge))
-
-    components = merges.pop()
-    while merges:
-        later = components.toDF("component", "merged_into")
-        components = lookup_join(merges.pop(), later, "component", "left").select(
-            "node", F.coalesce("merged_into", "component").alias("component")
-        )
-        components = materialize(components)
-    return components
+    with scratch_space(edges.sparkSession) as keep:
+        merges = []
+        edges = materialize(edges.select("a", "b"))
+        while not merges or not edges.isEmpty():
+            merge = materialize(_choose_leaders(edges, sweep=len(merges)))
+            merges.append(merge)
+            edges = materialize(_contract(edges, merge))
+
+        components = merges.pop()
+        while merges:
+            later = components.toDF("component", "merged_into")
+            components = lookup_join(merges.pop(), later, "component", "left").select(
+                "node", F.coalesce("merged_into", "component").alias("component")
+            )
+            if merges:
+                components = materialize(components)
+        return keep(components)
 
 
 def _choose_leaders(edges: DataFrame, sweep: int) -> DataFrame:
-    def ticket(node: str):
-        return F.xxhash64(F.lit(sweep), node)
+    def ticket(node: str) -> Column:
+        return F.xxhash64(F.lit(sweep), node) if sweep else F.col(node)
 
     return (
         edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")

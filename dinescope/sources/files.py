@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(handle)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI, which means the same on every machine."""
+    file_system, handle = _hadoop_path(spark, path)
+    return file_system.makeQualified(handle).toUri().toASCIIString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, handle = _hadoop_path(spark, path)
     return file_system.exists(handle) and file_system.getFileStatus(handle).isFile()
@@ -47,6 +53,14 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
     file_system.delete(handle, True)
 
 
+def publish_folder(spark: SparkSession, draft: str, target: str) -> None:
+    """Give a finished folder, which the caller made in this run, a name that nothing has yet."""
+    file_system, handle = _hadoop_path(spark, target)
+    file_system.mkdirs(handle.getParent())
+    if file_system.exists(handle) or not file_system.rename(_hadoop_path(spark, draft)[1], handle):
+        raise SetupError(f"could not publish {target}; is another job writing there?")
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Tell whether a Spark write into the folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

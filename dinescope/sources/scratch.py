@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,9 @@ from dinescope.sources.files import remove_own_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder of the innermost open `scratch_space`.
+_space: ContextVar[str | None] = ContextVar("space", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors see. Only local mode may fall back on a temporary one."""
@@ -38,9 +42,28 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute the rows once into Parquet, which gives later steps their size and column pruning."""
-    return _store(frame, new_folder(frame.sparkSession, "step"), frame.sparkSession)
+def materialize(frame: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute the rows once into Parquet, which gives later steps their size and column pruning.
+
+    Inside a `scratch_space` the files last until its end.
+    """
+    spark = frame.sparkSession
+    return _store(frame, _step_folder(spark, _space.get()), spark, options)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove at the end of the block whatever was materialized during it.
+
+    The block gets a function that materializes a result so that it outlasts the block.
+    """
+    outer, folder = _space.get(), new_folder(spark, "scratch")
+    entered = _space.set(folder)
+    try:
+        yield lambda result: _store(result, _step_folder(spark, outer), spark)
+    finally:
+        _space.reset(entered)
+        remove_own_folder(spark, folder)
 
 
 @contextmanager
@@ -56,6 +79,12 @@ def staged(frame: DataFrame, reader: SparkSession | None = None) -> Iterator[Dat
         remove_own_folder(frame.sparkSession, folder)
 
 
-def _store(frame: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
-    frame.write.parquet(folder)
+def _step_folder(spark: SparkSession, space: str | None) -> str:
+    return f"{space}/{uuid.uuid4().hex}" if space else new_folder(spark, "step")
+
+
+def _store(
+    frame: DataFrame, folder: str, reader: SparkSession, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    frame.write.options(**(options or {})).parquet(folder)
     return reader.read.schema(frame.schema).parquet(folder)
