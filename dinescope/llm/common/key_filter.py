@@ -1,4 +1,4 @@
-"""A Bloom filter of fixed size, to keep rows that a join would drop out of its shuffle."""
+"""Bit tables of fixed size that Spark fills, and a Bloom filter built on one."""
 
 from collections.abc import Callable
 
@@ -10,23 +10,26 @@ from pyspark.sql import functions as F
 _BIT_FIELDS = (58, 52, 46)
 
 
+def bit_table(rows: DataFrame, word: Column, bits: Column, words: int) -> np.ndarray:
+    """An array of 64-bit words, in which every row has set its `bits` in its `word`."""
+    filled = rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")).toArrow()
+    table = np.zeros(words, np.int64)
+    table[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return table
+
+
 def key_filter(
     rows: DataFrame, key: Column, words: int = 1 << 20
 ) -> Callable[[np.ndarray], np.ndarray]:
     """A test, for use in tasks, that is true for all 64-bit hashes in `key` and for few others.
 
-    It is broadcast as 8 x `words` bytes however many keys there are. With very many it lets more
-    strangers through, which costs time but changes no result, as the exact join still follows.
+    It keeps rows that a join would drop out of that join's shuffle, and is broadcast as 8 x `words`
+    bytes however many keys there are. With very many it lets more strangers through, which costs
+    time but changes no result.
     """
     pattern = " | ".join(f"shiftleft(1L, int(shiftright(key, {low}) & 63))" for low in _BIT_FIELDS)
-    filled = (
-        rows.select(key.alias("key"))
-        .groupBy(F.pmod("key", F.lit(words)).alias("word"))
-        .agg(F.bit_or(F.expr(pattern)).alias("bits"))
-        .toArrow()
-    )
-    table = np.zeros(words, np.int64)
-    table[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    keys = rows.select(key.alias("key"))
+    table = bit_table(keys, F.pmod("key", F.lit(words)), F.expr(pattern), words)
     shared = rows.sparkSession.sparkContext.broadcast(table)
 
     def might_contain(keys: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dinescope.errors import SetupError
 from dinescope.llm.common.steps import store, with_prefix_sum
 from dinescope.llm.common.texts import WORD
+from dinescope.llm.common.verdicts import keyed, row_key
 from dinescope.operators.joins import lookup_join
 from dinescope.sources.scratch import scratch_space
 from dinescope.sources.tables import small_table
@@ -58,7 +59,7 @@ def mix_sources(
     offset, and the document is taken once for each whole number that its stretch crosses. The sums
     run in order of size, so a source misses its target by less than its longest document.
 
-    Returns per input row `doc_id`, `source`, `size` (words), `source_size`, `target`,
+    Returns per input row `doc_id`, `source`, `size` (words), `row_key`, `source_size`, `target`,
     `expected_copies`, `copies` and `taken` (words, repeats counted). The same seed gives the same
     result under any partitioning. A null text has size 0, null is a source like any other, a source
     without words gets target 0, and repeated rows are sampled one by one. Other columns are
@@ -68,7 +69,7 @@ def mix_sources(
         raise SetupError("total_share must not be negative and max_copies must be at least 1")
     with scratch_space(docs.sparkSession) as keep:
         size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-        sized = store(docs.select("doc_id", "source", size.alias("size")))
+        sized = store(docs.select("doc_id", "source", size.alias("size"), row_key(docs)))
         sources = store(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
         targets = _with_targets(store(weighting(sources)), total_share, max_copies)
 
@@ -83,10 +84,11 @@ def mix_sources(
         return keep(drawn.withColumn("taken", F.col("copies") * F.col("size")))
 
 
-def emit_copies(mix: DataFrame) -> DataFrame:
-    """One row for each time that the mix takes a document, numbered by `copy` from 0."""
-    taken = mix.where("copies > 0")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+def emit_copies(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """The documents, with all their columns, each as often as their mix takes it."""
+    wanted = mix.groupBy("row_key").agg(F.sum("copies").alias("copies")).where("copies > 0")
+    taken = keyed(docs).dropDuplicates(["row_key"]).join(wanted, "row_key")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def _require_valid(weights: Sequence[float]) -> None:

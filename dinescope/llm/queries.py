@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from dinescope.llm import mixing, packing, token_files
 from dinescope.llm.common.texts import id_remainder, tokenizer_file
 from dinescope.llm.deleted_interpolation import score_corpus
+from dinescope.llm.language_id import LanguageFilters
+from dinescope.llm.near_duplicates import find_near_duplicates
 from dinescope.llm.nearest_neighbours import build_index, search_index
+from dinescope.llm.quality_classifier import judge_by_perplexity
 from dinescope.llm.quality_rules import judge_by_rules
 from dinescope.sources.scratch import new_folder, scratch_space
 from dinescope.sources.tables import read_table
@@ -32,9 +35,29 @@ def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judge_by_rules(read_table(spark, sf_dir, "documents")).drop("row_key")
 
 
+def perplexity_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of trusted text, and whether that keeps it."""
+    docs = read_table(spark, sf_dir, "documents")
+    return judge_by_perplexity(docs, trusted_documents(spark, sf_dir)).drop("row_key")
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group, at a similarity of 85% on shingles of three words."""
+    docs = read_table(spark, sf_dir, "documents")
+    return find_near_duplicates(docs, shingle_words=3, percent=85).drop("row_key", "group")
+
+
+def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, by filters learned from three quarters of the corpus."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), id_remainder(4).eqNullSafe(2)
+    predicted = LanguageFilters.train(docs.where(~held_out)).identify(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin")
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each document enters the training mix."""
-    return training_mix(read_table(spark, sf_dir, "documents"))
+    mix = training_mix(read_table(spark, sf_dir, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -49,10 +72,16 @@ def stored_token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _with_checksum(token_files.read_documents(spark, folder))
 
 
+def trusted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The `doc_id` of each document that is labelled good, and nowhere poor or toxic."""
+    verdict = F.expr("min(quality) = 1 AND coalesce(max(toxic), 0) = 0").alias("trusted")
+    labelled = read_table(spark, sf_dir, "labels").groupBy("doc_id").agg(verdict)
+    return labelled.where("trusted").select("doc_id")
+
+
 def training_mix(docs: DataFrame) -> DataFrame:
     """A mix of 150% of the words, with sources weighing 3, 1, 2 in turn and at most two copies."""
-    mix = mixing.mix_sources(docs, mixing.repeating_weights([3, 1, 2]), 1.5, max_copies=2)
-    return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+    return mixing.mix_sources(docs, mixing.repeating_weights([3, 1, 2]), 1.5, max_copies=2)
 
 
 def training_sequences(docs: DataFrame) -> DataFrame:
