@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from dinescope.functions.numbers import rounded_ratio_to_even
 from dinescope.models.features import FEATURES, KEYS, FeatureSpace, complete, vote_threshold
-from dinescope.operators.kmeans import Clustering, fit_kmeans, with_cluster
-from dinescope.operators.moments import Scaler
+from dinescope.operators.kmeans import SEED, STARTS, fit_kmeans, with_cluster
+from dinescope.operators.moments import Moments, Scaler
 from dinescope.operators.ordering import top_per_group
 from dinescope.operators.silhouettes import silhouettes
 from dinescope.sources.files import is_committed
@@ -27,41 +27,62 @@ PROFILES = {
 }
 DISPLAY_NAMES = tuple(PROFILES)
 
+ASSIGNMENTS_TABLE = "cluster_assignments"
 _SCALING_TABLE = "cluster_scaling"
 _MEANS_TABLE = "cluster_means"
 
 
-def elbow_curve(space: FeatureSpace, cluster_counts: Sequence[int] = range(2, 11)) -> DataFrame:
+def elbow_curve(
+    space: FeatureSpace,
+    cluster_counts: Sequence[int] = range(2, 11),
+    starts: int = STARTS,
+    seed: int = SEED,
+) -> DataFrame:
     """The lowest inertia found for each k. Where it stops falling steeply, k is a good choice."""
     points = space.moments.count
     possible = [k for k in cluster_counts if k <= points]
-    fits = fit_kmeans(space.rows, space.moments.scaler(), possible)
+    fits = fit_kmeans(space.rows, space.moments.scaler(), possible, starts, seed)
     curve = [(k, points, clustering.inertia) for k, clustering in fits.items()]
     return small_table(space.rows.sparkSession, curve, "k int, points bigint, inertia double")
 
 
 @dataclass(frozen=True)
 class NeighbourhoodClusters:
-    """A fitted k-means partition of a feature space."""
+    """A k-means partition of a feature space; `members` are its points, each with its `cluster`."""
 
     space: FeatureSpace
-    clustering: Clustering
+    members: DataFrame
+    means: np.ndarray
+    counts: np.ndarray
 
     @classmethod
-    def fit(cls, space: FeatureSpace, clusters: int = 4) -> "NeighbourhoodClusters":
+    def fit(
+        cls, space: FeatureSpace, clusters: int = 4, starts: int = STARTS, seed: int = SEED
+    ) -> "NeighbourhoodClusters":
         """Fit the clusters and number them in the order of the display names that suit them."""
-        fitted = fit_kmeans(space.rows, space.moments.scaler(), [clusters])[clusters]
+        fitted = fit_kmeans(space.rows, space.moments.scaler(), [clusters], starts, seed)[clusters]
         places = [(*DISPLAY_NAMES, None).index(name) for name, _ in match_profiles(fitted.means)]
-        return cls(space, fitted.renumbered(np.argsort(places, kind="stable")))
+        fitted = fitted.renumbered(np.argsort(places, kind="stable"))
+        members = with_cluster(space.points(), fitted.centres, fitted.means)
+        return cls(space, members, fitted.means, fitted.sizes)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "NeighbourhoodClusters":
+        """The partition whose `assignments` are stored in a folder. No fact is read."""
+        rows = read_table(spark, folder, ASSIGNMENTS_TABLE)
+        space = FeatureSpace(rows, Moments.of(rows, FEATURES))
+        mean = F.array(*(F.avg(F.col("vector")[axis]) for axis in range(len(FEATURES))))
+        found = sorted(space.points().groupBy("cluster").agg(mean, F.count("*")).collect())
+        return cls(space, space.points(), *(np.array([row[n] for row in found]) for n in (1, 2)))
 
     def assignments(self) -> DataFrame:
         """Each neighbourhood with its unscaled features and its `cluster`."""
-        return self._members().select(*KEYS, *FEATURES, "cluster")
+        return self.members.select(*KEYS, *FEATURES, "cluster")
 
     def sizes(self) -> DataFrame:
         """The `members` of each cluster and the number of all `points`."""
         points = self.space.moments.count
-        sizes = [(number, int(size), points) for number, size in enumerate(self.clustering.sizes)]
+        sizes = [(number, int(size), points) for number, size in enumerate(self.counts)]
         return small_table(self._spark, sizes, "cluster int, members bigint, points bigint")
 
     def profiles(self, names: Sequence[str] = DISPLAY_NAMES) -> DataFrame:
@@ -70,8 +91,7 @@ class NeighbourhoodClusters:
         hundredths = (F.sum(F.rint(F.col(f) * 100).cast("bigint")).alias(f) for f in FEATURES)
         means = (rounded_ratio_to_even(f, F.col("members") * 100, 2).alias(f) for f in FEATURES)
         return (
-            self._members()
-            .groupBy("cluster")
+            self.members.groupBy("cluster")
             .agg(F.count("*").alias("members"), *hundredths)
             .select("cluster", _name(names), "members", *means)
             .orderBy("cluster")
@@ -79,7 +99,7 @@ class NeighbourhoodClusters:
 
     def top_members(self, limit: int = 5) -> DataFrame:
         """One line per cluster that names its most-voted neighbourhoods."""
-        top = top_per_group(self._members(), ["cluster"], [F.desc("avg_votes"), *KEYS], limit)
+        top = top_per_group(self.members, ["cluster"], [F.desc("avg_votes"), *KEYS], limit)
         in_order = F.sort_array(F.collect_list(F.struct("position", "neighbourhood")))
         return top.groupBy("cluster").agg(
             F.max("position").alias("listed"),
@@ -88,11 +108,10 @@ class NeighbourhoodClusters:
 
     def zone_crosstab(self) -> DataFrame:
         """How each zone's neighbourhoods divide among the clusters, empty cells included."""
-        numbers = range(len(self.clustering.sizes))
+        numbers = range(len(self.counts))
         cells = F.array(*(F.count_if(F.col("cluster") == number) for number in numbers))
         return (
-            self._members()
-            .groupBy("zone")
+            self.members.groupBy("zone")
             .agg(F.count("*").alias("zone_size"), cells.cast("array<bigint>").alias("cells"))
             .select("zone", "zone_size", F.posexplode("cells").alias("cluster", "neighbourhoods"))
             .selectExpr(
@@ -106,24 +125,24 @@ class NeighbourhoodClusters:
 
     def silhouettes(self) -> DataFrame:
         """How much nearer each neighbourhood is to its own cluster than to the next: -1 to 1."""
-        return silhouettes(self._members(), KEYS, self.clustering.sizes)
+        return silhouettes(self.members, KEYS, self.counts)
 
     def fitting_names(self) -> DataFrame:
         """Each cluster's display name by its profile, and the `fit` of that name, from -1 to 1."""
-        sizes = self.clustering.sizes
+        sizes = self.counts
         named = [
             (number, name, int(sizes[number]), fit)
-            for number, (name, fit) in enumerate(match_profiles(self.clustering.means))
+            for number, (name, fit) in enumerate(match_profiles(self.means))
         ]
         schema = "cluster int, name string, members bigint, fit double"
         return small_table(self._spark, named, schema)
 
     def plot_points(self) -> DataFrame:
         """What the cluster plot draws: each point's place, named cluster and label flag."""
-        names = [name for name, _ in match_profiles(self.clustering.means)]
+        names = [name for name, _ in match_profiles(self.means)]
         labelled = F.col("avg_votes") > vote_threshold(self.space.rows)
         place = self.space.plot_coordinates()
-        return self._members().select(
+        return self.members.select(
             *KEYS, *place, "cluster", _name(names), labelled.alias("labelled")
         )
 
@@ -137,7 +156,7 @@ class NeighbourhoodClusters:
         )
         means = small_table(
             self._spark,
-            [(number, *mean) for number, mean in enumerate(self.clustering.means.tolist())],
+            [(number, *mean) for number, mean in enumerate(self.means.tolist())],
             ", ".join(["cluster int", *(f"z_{name} double" for name in FEATURES)]),
         )
         return {_SCALING_TABLE: scaling, _MEANS_TABLE: means}
@@ -146,9 +165,6 @@ class NeighbourhoodClusters:
     def _spark(self) -> SparkSession:
         return self.space.rows.sparkSession
 
-    def _members(self) -> DataFrame:
-        return with_cluster(self.space.points(), self.clustering.centres, self.clustering.means)
-
 
 @dataclass(frozen=True)
 class SavedClusters:

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame
 
 from dinescope.models.ratings import LISTING_TERMS, measured_listings
-from dinescope.operators.kmeans import fit_kmeans, with_cluster
+from dinescope.operators.kmeans import SEED, STARTS, fit_kmeans, with_cluster
 from dinescope.operators.moments import Moments
 from dinescope.warehouse.star import Star
 
 
-def segment_listings(star: Star, segments: int = 4) -> DataFrame:
+def segment_listings(
+    star: Star, segments: int = 4, starts: int = STARTS, seed: int = SEED
+) -> DataFrame:
     """Cluster listings by rating, votes, cost and services; `distance` is to the segment's mean."""
     listings = measured_listings(star)
     scaler = Moments.of(listings, ["rating", *LISTING_TERMS]).scaler()
-    clustering = fit_kmeans(listings, scaler, [segments])[segments]
+    clustering = fit_kmeans(listings, scaler, [segments], starts, seed)[segments]
     points = listings.withColumn("vector", scaler.vector())
     placed = with_cluster(points, clustering.centres, clustering.means)
     return placed.selectExpr("id", "cluster AS segment", "distance")

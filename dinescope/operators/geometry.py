@@ -9,7 +9,6 @@ from pyspark import cloudpickle
 # Send these functions along with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MAX_ITERATIONS = 300
 _MAX_DISTANCES_AT_ONCE = 4_000_000
 
 
@@ -46,27 +45,3 @@ def cluster_totals(points: np.ndarray, weights: np.ndarray, centres: np.ndarray)
     nearest = distances.argmin(axis=1)
     figures = [np.ones(len(points)), distances[np.arange(len(points)), nearest], *points.T]
     return np.column_stack([np.bincount(nearest, weights * f, len(centres)) for f in figures])
-
-
-def starting_centres(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Pick up to k of the distinct points by greedy k-means++ and settle them on these points."""
-    chosen = [random.choice(len(points), p=weights / weights.sum())]
-    cost = weights * squared_distances(points, points[chosen])[:, 0]
-    while len(chosen) < k and cost.any():
-        candidates = random.choice(len(points), size=2 + int(np.log(k)), p=cost / cost.sum())
-        costs = np.minimum(cost, weights * squared_distances(points[candidates], points))
-        best = costs.sum(axis=1).argmin()
-        chosen.append(candidates[best])
-        cost = costs[best]
-
-    centres = proposal = points[chosen]
-    for _ in range(_MAX_ITERATIONS):
-        totals = cluster_totals(points, weights, proposal)
-        if not totals[:, 0].all():
-            break
-        centres, proposal = proposal, totals[:, 2:] / totals[:, :1]
-        if np.array_equal(centres, proposal):
-            break
-    return centres

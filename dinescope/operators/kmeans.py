@@ -1,13 +1,13 @@
 """K-means with many starts and many values of k in the same passes over the data.
 
 MLlib fits one start of one k at a time, so ten starts for nine values of k would read the data
-thousands of times. Here each start is first settled on a bounded sample, in a task of its own
-(Bradley and Fayyad, ICML 1998). Lloyd's iterations then run over all the points, and every pass
-advances all the starts that are still in the race.
+thousands of times. Here every pass, for seeding as for Lloyd's iterations, reads all the points
+once and serves all the starts that have not converged yet.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,32 +15,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinescope.errors import SetupError
-from dinescope.operators.geometry import cluster_totals, starting_centres, to_lists, to_matrix
+from dinescope.operators.geometry import to_lists
+from dinescope.operators.lloyd import Batch, Draw, Run, run_starts
 from dinescope.operators.moments import Scaler
-from dinescope.sources.scratch import checkpoint
+from dinescope.operators.ordering import top_per_group
+from dinescope.sources.scratch import checkpoint, scratch_space
 
-SAMPLE_SIZE = 8192
-MAX_PASSES = 300
-# A start has converged when its centres, in scaled units, move by less than this squared distance.
-TOLERANCE = 1e-4
-# A start is given up if, at its present pace, it needs more passes than this to catch the leader.
-PATIENCE = 20
+log = logging.getLogger(__name__)
 
-# A start is identified by its k and its number.
-Start = tuple[int, int]
+STARTS = 10
+SEED = 42
+MAX_PASSES = 300
 
 
 @dataclass(frozen=True)
 class Clustering:
     """A partition: each point belongs to the nearest of `centres`.
 
-    `means`, `sizes` and `inertia` are exact for that partition.
+    `means`, `sizes` and `inertia` are exact for that partition. `unconverged` counts the starts
+    behind it that ran out of passes.
     """
 
     centres: np.ndarray
     means: np.ndarray
     sizes: np.ndarray
     inertia: float
+    unconverged: int = 0
 
     @classmethod
     def from_totals(cls, centres: np.ndarray, totals: np.ndarray) -> "Clustering":
@@ -52,7 +52,8 @@ class Clustering:
 
     def renumbered(self, order: Sequence[int]) -> "Clustering":
         """The same partition, with the clusters taken in the given order."""
-        return Clustering(self.centres[order], self.means[order], self.sizes[order], self.inertia)
+        centres, means, sizes = self.centres[order], self.means[order], self.sizes[order]
+        return replace(self, centres=centres, means=means, sizes=sizes)
 
 
 NO_CLUSTERS = Clustering(np.empty((0, 0)), np.empty((0, 0)), np.empty(0), 0.0)
@@ -62,46 +63,29 @@ def fit_kmeans(
     rows: DataFrame,
     scaler: Scaler,
     cluster_counts: Sequence[int],
-    starts: int = 10,
-    seed: int = 42,
-    sample_size: int = SAMPLE_SIZE,
+    starts: int = STARTS,
+    seed: int = SEED,
+    max_passes: int = MAX_PASSES,
 ) -> dict[int, Clustering]:
     """For each k, the partition of the scaled rows with the lowest inertia among the starts.
 
     Clusters come largest first. None is empty, so there are fewer than k if there are fewer
     distinct points. The result depends neither on the order of the rows nor on their partitioning.
+    Starts that have not converged after `max_passes` are counted in the result and logged.
     """
-    if starts < 1 or min(cluster_counts, default=1) < 1:
-        raise SetupError("k-means needs at least one start and one cluster")
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *scaler.features), 11) + 1) / 2.0**53
-    points = checkpoint(
-        rows.groupBy(*scaler.features)
-        .agg(F.count("*").cast("double").alias("weight"))
-        .select(scaler.vector().alias("vector"), "weight", draw.alias("draw"))
-    )
-
-    moving = _seed(points, cluster_counts, starts, seed, sample_size)
-    reached: dict[Start, Clustering] = {}
-
-    def best(k: int) -> Clustering:
-        states = [reached[k, number] for number in range(starts) if (k, number) in reached]
-        return min(states, key=lambda state: state.inertia, default=NO_CLUSTERS)
-
-    for _ in range(MAX_PASSES):
-        if not moving:
-            break
-        advanced = {
-            start: Clustering.from_totals(moving[start], totals)
-            for start, totals in _assign(points, moving).items()
-            if totals[:, 0].all()
-        }
-        reached |= advanced
-        moving = {
-            (k, number): state.means
-            for (k, number), state in advanced.items()
-            if _deserves_another_pass(state, leader=best(k))
-        }
-    return {k: best(k) for k in cluster_counts}
+    if min(starts, max_passes, *cluster_counts) < 1 or seed < 0:
+        raise SetupError("k-means needs at least one start, pass and cluster, and a seed from 0")
+    with scratch_space(rows.sparkSession):
+        points = checkpoint(
+            rows.groupBy(*scaler.features)
+            .agg(F.count("*").cast("double").alias("weight"))
+            .select(scaler.vector().alias("vector"), "weight", F.xxhash64(*scaler.features).alias("key"))
+        )
+        count, runs = points.count(), []
+        if count and cluster_counts:
+            run = _run_task_per_start if _is_one_batch(points, count) else _run_job_per_pass
+            runs = run(points, list(cluster_counts), starts, seed, max_passes)
+    return {k: _best([run for run in runs if run.k == k]) for k in cluster_counts}
 
 
 def with_cluster(points: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFrame:
@@ -114,12 +98,6 @@ def with_cluster(points: DataFrame, centres: np.ndarray, means: np.ndarray) -> D
     return points.withColumn("cluster", cluster).withColumn("distance", distance)
 
 
-def _deserves_another_pass(state: Clustering, leader: Clustering) -> bool:
-    moves = ((state.means - state.centres) ** 2).sum(axis=1)
-    pace = state.sizes @ moves
-    return moves.sum() > TOLERANCE and state.inertia - PATIENCE * pace <= leader.inertia
-
-
 def _squared_distances(centres: np.ndarray) -> Column:
     sums = (
         " + ".join(f"pow(vector[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre))
@@ -128,62 +106,78 @@ def _squared_distances(centres: np.ndarray) -> Column:
     return F.expr(f"array({', '.join(sums)})")
 
 
-def _seed(
-    points: DataFrame, cluster_counts: Sequence[int], starts: int, seed: int, sample_size: int
-) -> dict[Start, np.ndarray]:
-    """Starting centres from a priority sample (Duffield, Lund and Thorup, JACM 2007).
+def _best(runs: list[Run]) -> Clustering:
+    unconverged = sum(not run.converged for run in runs)
+    if unconverged:
+        log.warning("%d of %d starts for k = %d did not converge", unconverged, len(runs), runs[0].k)
+    in_order = sorted(runs, key=lambda run: run.start)
+    found = (Clustering.from_totals(run.centres, run.totals) for run in in_order)
+    best = min(found, key=lambda clustering: clustering.inertia, default=NO_CLUSTERS)
+    return replace(best, unconverged=unconverged)
 
-    Points far from the mean are favoured, and weigh less in return, so that a small remote cluster
-    isn't missed (Bachem, Lucic and Krause, KDD 2018).
-    """
 
-    def settle(key: tuple[pa.Scalar, ...], sample: pa.Table) -> pa.Table:
-        number, sample = key[0].as_py(), sample.sort_by("priority")
-        matrix, weights = to_matrix(sample["vector"]), sample["weight"].to_numpy()
-        if len(sample) == sample_size:
-            lowest_priority = sample["priority"][0].as_py()
-            weights = np.maximum(weights, lowest_priority / sample["favour"].to_numpy())
-        found = [
-            starting_centres(matrix, weights, k, np.random.default_rng([seed, k, number])).tolist()
-            for k in cluster_counts
-        ]
-        return pa.table({"k": cluster_counts, "number": [number] * len(found), "centres": found})
-
-    if not cluster_counts:
-        return {}
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    seeded = (
-        points.withColumn("favour", 1 + squared_length / F.size("vector"))
-        .withColumn("priority", F.expr("weight * favour / draw"))
-        .orderBy(F.desc("priority"))
-        .limit(sample_size)
-        .withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
-        .repartition(starts, "number")
-        .groupBy("number")
-        .applyInArrow(settle, "k bigint, number bigint, centres array<array<double>>")
-    )
-    return {(k, number): np.array(centres) for k, number, centres in seeded.collect()}
-
-
-def _assign(points: DataFrame, moving: dict[Start, np.ndarray]) -> dict[Start, np.ndarray]:
-    """One pass over all points: the totals of every cluster of every start."""
-    all_centres = list(moving.values())
-
-    def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = None
-        for batch in batches:
-            matrix, weights = to_matrix(batch["vector"]), batch["weight"].to_numpy()
-            found = np.vstack([cluster_totals(matrix, weights, centres) for centres in all_centres])
-            totals = found if totals is None else totals + found
-        if totals is not None:
-            yield pa.record_batch({"slot": np.arange(len(totals)), "totals": to_lists(totals)})
-
-    sums = ", ".join(f"sum(totals[{index}])" for index in range(all_centres[0].shape[1] + 2))
-    merged = (
-        points.mapInArrow(task_totals, "slot bigint, totals array<double>")
-        .groupBy("slot")
-        .agg(F.expr(f"array({sums})"))
+def _is_one_batch(points: DataFrame, count: int) -> bool:
+    return count <= int(points.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+
+
+def _run_job_per_pass(
+    points: DataFrame, cluster_counts: list[int], starts: int, seed: int, max_passes: int
+) -> list[Run]:
+    return run_starts(_Passes(points), cluster_counts, range(starts), seed, max_passes)
+
+
+def _run_task_per_start(
+    points: DataFrame, cluster_counts: list[int], starts: int, seed: int, max_passes: int
+) -> list[Run]:
+    """The same passes with the same result, for points so few that a job per pass would be idle."""
+
+    def run(key: tuple[pa.Scalar], batch: pa.Table) -> pa.Table:
+        runs = run_starts(Batch.of(batch), cluster_counts, [key[0].as_py()], seed, max_passes)
+        plain = (r._replace(centres=r.centres.tolist(), totals=r.totals.tolist()) for r in runs)
+        return pa.Table.from_pylist([r._asdict() for r in plain])
+
+    matrices = "centres array<array<double>>, totals array<array<double>>"
+    ended = (
+        points.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
+        .repartitionById(starts, "start")
+        .groupBy("start")
+        .applyInArrow(run, f"k bigint, start bigint, converged boolean, {matrices}")
     )
-    stacked = np.array([totals for _, totals in sorted(merged.collect())])
-    borders = np.cumsum([len(centres) for centres in all_centres])[:-1]
-    return dict(zip(moving, np.split(stacked, borders), strict=True))
+    return [Run(*row[:3], np.array(row.centres), np.array(row.totals)) for row in ended.collect()]
+
+
+@dataclass(frozen=True)
+class _Passes:
+    """Passes over a table of points. Each returns a few rows per start, whatever the table's size."""
+
+    points: DataFrame
+
+    def totals(self, centre_sets: Sequence[np.ndarray]) -> list[np.ndarray]:
+        def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = sum(np.vstack(Batch.of(batch).totals(centre_sets)) for batch in batches)
+            if np.ndim(totals):
+                yield pa.record_batch({"slot": np.arange(len(totals)), "totals": to_lists(totals)})
+
+        sums = ", ".join(f"sum(totals[{index}])" for index in range(centre_sets[0].shape[1] + 2))
+        merged = (
+            self.points.mapInArrow(task_totals, "slot bigint, totals array<double>")
+            .groupBy("slot")
+            .agg(F.expr(f"array({sums})"))
+        )
+        stacked = np.array([totals for _, totals in sorted(merged.collect())])
+        return np.split(stacked, np.cumsum([len(centres) for centres in centre_sets])[:-1])
+
+    def draw(self, requests: Sequence[Draw]) -> list[np.ndarray]:
+        def task_draws(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                drawn = Batch.of(batch).draw(requests)
+                request = np.repeat(np.arange(len(drawn)), [len(rows) for rows in drawn])
+                yield pa.record_batch({"request": request, "drawn": to_lists(np.vstack(drawn))})
+
+        offered = self.points.mapInArrow(task_draws, "request bigint, drawn array<double>")
+        most = max(request.count for request in requests)
+        lowest = sorted(top_per_group(offered, ["request"], ["drawn"], most).collect())
+        return [
+            np.array([row.drawn for row in lowest if row.request == number][: request.count])
+            for number, request in enumerate(requests)
+        ]

@@ -1,6 +1,8 @@
 """Clustering and rating models on the warehouse in folder `source`.
 
 Fitting is deterministic, so all jobs that use the neighbourhood clusters agree on their numbers.
+The best of `starts` k-means runs is kept. The reports on the clusters also take as `source` the
+output of `cluster_neighbourhoods`, and then describe that stored fit without reading any fact.
 """
 
 from collections.abc import Sequence
@@ -10,11 +12,19 @@ from pyspark.sql import functions as F
 
 from dinescope.models import clusters as clustering
 from dinescope.models import features, ratings, segments
-from dinescope.models.clusters import DISPLAY_NAMES, NeighbourhoodClusters, SavedClusters
+from dinescope.models.clusters import (
+    ASSIGNMENTS_TABLE,
+    DISPLAY_NAMES,
+    NeighbourhoodClusters,
+    SavedClusters,
+)
 from dinescope.models.features import FeatureSpace
+from dinescope.operators.kmeans import SEED, STARTS
 from dinescope.plans.folders import cleaned_scrape
-from dinescope.sources.scratch import new_folder
-from dinescope.sources.tables import write_table, write_tables
+from dinescope.schema import FACT
+from dinescope.sources.files import exists
+from dinescope.sources.scratch import leaves_no_scratch, new_folder
+from dinescope.sources.tables import table_path, write_table, write_tables
 from dinescope.warehouse.screening import incoming_facts
 from dinescope.warehouse.star import Star
 
@@ -55,64 +65,96 @@ def similar_neighbourhoods(spark: SparkSession, source: str, limit: int = 5) ->
     return _space(spark, source).most_similar(limit)
 
 
-def elbow_curve(spark: SparkSession, source: str, max_clusters: int = 10) -> DataFrame:
+def elbow_curve(
+    spark: SparkSession,
+    source: str,
+    max_clusters: int = 10,
+    starts: int = STARTS,
+    seed: int = SEED,
+) -> DataFrame:
     """Cluster the neighbourhoods for every k from 2 up, so that a person can choose one."""
-    return clustering.elbow_curve(_space(spark, source), range(2, max_clusters + 1))
+    return clustering.elbow_curve(_space(spark, source), range(2, max_clusters + 1), starts, seed)
 
 
+@leaves_no_scratch
 def cluster_neighbourhoods(
-    spark: SparkSession, source: str, output: str | None = None, clusters: int = 4
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    clusters: int = 4,
+    starts: int = STARTS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Group the neighbourhoods by dining pattern.
 
     Stores `cluster_assignments`, `cluster_sizes` and the model, for `assign_saved_clusters`.
     """
-    fitted = _fit(spark, source, clusters)
+    fitted = NeighbourhoodClusters.fit(_space(spark, source), clusters, starts, seed)
     tables = {
-        "cluster_assignments": fitted.assignments(),
+        ASSIGNMENTS_TABLE: fitted.assignments(),
         "cluster_sizes": fitted.sizes(),
         **fitted.model_tables(),
     }
-    return write_tables(tables, output or new_folder(spark, "clusters"))["cluster_assignments"]
+    return write_tables(tables, output or new_folder(spark, "clusters"))[ASSIGNMENTS_TABLE]
 
 
-def cluster_sizes(spark: SparkSession, source: str, clusters: int = 4) -> DataFrame:
+def cluster_sizes(
+    spark: SparkSession, source: str, clusters: int = 4, starts: int = STARTS, seed: int = SEED
+) -> DataFrame:
     """Count the members of each cluster without storing anything, to try out a number of them."""
-    return _fit(spark, source, clusters).sizes()
+    return _clusters(spark, source, clusters, starts, seed).sizes()
 
 
 def cluster_profiles(
-    spark: SparkSession, source: str, clusters: int = 4, names: Sequence[str] = DISPLAY_NAMES
+    spark: SparkSession,
+    source: str,
+    clusters: int = 4,
+    names: Sequence[str] = DISPLAY_NAMES,
+    starts: int = STARTS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Show each cluster's size and mean features, labelled with `names` in order of number."""
-    return _fit(spark, source, clusters).profiles(names)
+    return _clusters(spark, source, clusters, starts, seed).profiles(names)
 
 
-def name_clusters_by_profile(spark: SparkSession, source: str, clusters: int = 4) -> DataFrame:
+def name_clusters_by_profile(
+    spark: SparkSession, source: str, clusters: int = 4, starts: int = STARTS, seed: int = SEED
+) -> DataFrame:
     """Give each cluster the display name whose described profile it fits, whatever its number."""
-    return _fit(spark, source, clusters).fitting_names()
+    return _clusters(spark, source, clusters, starts, seed).fitting_names()
 
 
 def cluster_top_members(
-    spark: SparkSession, source: str, clusters: int = 4, limit: int = 5
+    spark: SparkSession,
+    source: str,
+    clusters: int = 4,
+    limit: int = 5,
+    starts: int = STARTS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Name the most-voted neighbourhoods of each cluster, in one line per cluster."""
-    return _fit(spark, source, clusters).top_members(limit)
+    return _clusters(spark, source, clusters, starts, seed).top_members(limit)
 
 
-def cluster_zone_crosstab(spark: SparkSession, source: str, clusters: int = 4) -> DataFrame:
+def cluster_zone_crosstab(
+    spark: SparkSession, source: str, clusters: int = 4, starts: int = STARTS, seed: int = SEED
+) -> DataFrame:
     """Count neighbourhoods by cluster and zone, to see whether dining patterns follow geography."""
-    return _fit(spark, source, clusters).zone_crosstab()
+    return _clusters(spark, source, clusters, starts, seed).zone_crosstab()
 
 
-def cluster_silhouettes(spark: SparkSession, source: str, clusters: int = 4) -> DataFrame:
+def cluster_silhouettes(
+    spark: SparkSession, source: str, clusters: int = 4, starts: int = STARTS, seed: int = SEED
+) -> DataFrame:
     """Measure how well each neighbourhood fits its own cluster."""
-    return _fit(spark, source, clusters).silhouettes()
+    return _clusters(spark, source, clusters, starts, seed).silhouettes()
 
 
-def cluster_plot_points(spark: SparkSession, source: str, clusters: int = 4) -> DataFrame:
+def cluster_plot_points(
+    spark: SparkSession, source: str, clusters: int = 4, starts: int = STARTS, seed: int = SEED
+) -> DataFrame:
     """Give the cluster plot its data: each neighbourhood's place, named cluster and label flag."""
-    return _fit(spark, source, clusters).plot_points()
+    return _clusters(spark, source, clusters, starts, seed).plot_points()
 
 
 def assign_saved_clusters(
@@ -124,12 +166,14 @@ def assign_saved_clusters(
     """
     model = model or new_folder(spark, "cluster-model")
     if not SavedClusters.exists(spark, model):
-        write_tables(_fit(spark, source).model_tables(), model)
+        write_tables(NeighbourhoodClusters.fit(_space(spark, source)).model_tables(), model)
     incoming = features.incoming_features(incoming_facts(cleaned_scrape(spark, source, zones)))
     return SavedClusters.load(spark, model).assign(incoming)
 
 
-def segment_listings(spark: SparkSession, source: str, clusters: int = 4) -> DataFrame:
+def segment_listings(
+    spark: SparkSession, source: str, clusters: int = 4, starts: int = STARTS, seed: int = SEED
+) -> DataFrame:
     """Divide the listings into market segments by rating, votes, cost and services."""
     return segments.segment_listings(Star.read(spark, source), clusters)
 
@@ -139,6 +183,7 @@ def rating_drivers(spark: SparkSession, source: str) -> DataFrame:
     return ratings.rating_drivers(Star.read(spark, source))
 
 
+@leaves_no_scratch
 def predict_missing_ratings(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
@@ -157,5 +202,10 @@ def _space(spark: SparkSession, source: str) -> FeatureSpace:
     return FeatureSpace.of(features.neighbourhood_features(Star.read(spark, source)))
 
 
-def _fit(spark: SparkSession, source: str, clusters: int = 4) -> NeighbourhoodClusters:
-    return NeighbourhoodClusters.fit(_space(spark, source), clusters)
+def _clusters(
+    spark: SparkSession, source: str, clusters: int, starts: int, seed: int
+) -> NeighbourhoodClusters:
+    """The fit that a folder without facts has stored, and otherwise a new one."""
+    if exists(spark, table_path(source, FACT.name)):
+        return NeighbourhoodClusters.fit(_space(spark, source), clusters, starts, seed)
+    return NeighbourhoodClusters.load(spark, source)

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +15,8 @@ from dinescope.sources.files import remove_own_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The folder of the innermost open `scratch_space`.
-_space: ContextVar[str | None] = ContextVar("space", default=None)
+# The folders that the innermost open `scratch_space` will remove.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,31 +40,43 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute the rows once and fix them, partition by partition and in their order."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    fixed = frame.checkpoint()
+    if (made := _made.get()) is not None:
+        made.append(fixed._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return fixed
 
 
 def materialize(frame: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Compute the rows once into Parquet, which gives later steps their size and column pruning.
-
-    Inside a `scratch_space` the files last until its end.
-    """
+    """Compute the rows once into Parquet, which gives later steps their size and column pruning."""
     spark = frame.sparkSession
-    return _store(frame, _step_folder(spark, _space.get()), spark, options)
+    return _store(frame, _step_folder(spark, _made.get()), spark, options)
 
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Remove at the end of the block whatever was materialized during it.
+    """Remove at the end of the block whatever was materialized or checkpointed during it.
 
     The block gets a function that materializes a result so that it outlasts the block.
     """
-    outer, folder = _space.get(), new_folder(spark, "scratch")
-    entered = _space.set(folder)
+    outer, made = _made.get(), []
+    entered = _made.set(made)
     try:
         yield lambda result: _store(result, _step_folder(spark, outer), spark)
     finally:
-        _space.reset(entered)
-        remove_own_folder(spark, folder)
+        _made.reset(entered)
+        for folder in made:
+            remove_own_folder(spark, folder)
+
+
+def leaves_no_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run in a scratch space a job whose result reads only its inputs and what it has stored."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with scratch_space(spark):
+            return job(spark, *arguments, **options)
+
+    return run
 
 
 @contextmanager
@@ -79,8 +92,11 @@ def staged(frame: DataFrame, reader: SparkSession | None = None) -> Iterator[Dat
         remove_own_folder(frame.sparkSession, folder)
 
 
-def _step_folder(spark: SparkSession, space: str | None) -> str:
-    return f"{space}/{uuid.uuid4().hex}" if space else new_folder(spark, "step")
+def _step_folder(spark: SparkSession, made: list[str] | None) -> str:
+    folder = new_folder(spark, "step")
+    if made is not None:
+        made.append(folder)
+    return folder
 
 
 def _store(

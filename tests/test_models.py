@@ -90,6 +90,22 @@ def test_profiles_describe_the_same_partition_under_other_plans(spark, sample, c
     assert tuples(modelling.cluster_profiles(spark, sample)) == expected
 
 
+@pytest.mark.parametrize(
+    "report",
+    [
+        modelling.cluster_sizes,
+        modelling.cluster_profiles,
+        modelling.name_clusters_by_profile,
+        modelling.cluster_top_members,
+        modelling.cluster_zone_crosstab,
+        modelling.cluster_silhouettes,
+        modelling.cluster_plot_points,
+    ],
+)
+def test_a_report_reads_a_stored_fit_without_the_facts(spark, sample, clustered, report):
+    assert_same_rows(report(spark, clustered.folder), report(spark, sample))
+
+
 def test_top_members(spark, sample, clustered):
     ranked = clustered.members.sort_values(["avg_votes", *KEYS], ascending=[False, True, True])
     lines = [(c, 5, " | ".join(group.neighbourhood[:5])) for c, group in ranked.groupby("cluster")]

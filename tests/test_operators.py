@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from dinescope.operators import lloyd
 from dinescope.operators.components import connected_components
 from dinescope.operators.joins import lookup_join
 from dinescope.operators.kmeans import fit_kmeans, with_cluster
@@ -138,7 +139,7 @@ def test_moments_keep_a_small_variance_around_a_large_mean(spark):
     assert moments.covariance.tolist() == [[pytest.approx(2 / 3), 0], [0, 0]]
 
 
-def test_kmeans_recovers_planted_groups_from_a_tiny_sample_on_any_partitioning(spark):
+def test_kmeans_recovers_planted_groups_on_any_partitioning(spark):
     random = np.random.default_rng(9)
     planted = np.repeat(range(4), [1200, 900, 600, 300])
     corners = np.array([[0, 0], [0, 20], [20, 0], [20, 20]])
@@ -146,7 +147,7 @@ def test_kmeans_recovers_planted_groups_from_a_tiny_sample_on_any_partitioning(s
     rows = table(spark, x=x, y=y, planted=planted)
     scaler = Moments.of(rows, ["x", "y"]).scaler()
 
-    fit, refit = (fit_kmeans(rows.repartition(n), scaler, [4], sample_size=40)[4] for n in (1, 5))
+    fit, refit = (fit_kmeans(rows.repartition(n), scaler, [4])[4] for n in (1, 5))
 
     placed = with_cluster(rows.withColumn("vector", scaler.vector()), fit.centres, fit.means)
     assert placed.where("cluster != planted").isEmpty()
@@ -156,10 +157,37 @@ def test_kmeans_recovers_planted_groups_from_a_tiny_sample_on_any_partitioning(s
 
 def test_kmeans_finds_a_remote_cluster_that_an_even_sample_would_miss(spark):
     rows = spark.range(30_000).selectExpr("randn(1) AS x", "double(id < 3) AS rare")
-    fit = fit_kmeans(rows, Moments.of(rows, ["x", "rare"]).scaler(), [3], sample_size=100)[3]
+    fit = fit_kmeans(rows, Moments.of(rows, ["x", "rare"]).scaler(), [3])[3]
     assert fit.sizes[-1] == 3
 
 
+def test_every_start_converges_on_all_points_under_either_plan(spark, settings):
+    rows = spark.range(9000).selectExpr("randn(1) + id % 3 * 4 AS x", "randn(2) + id % 3 * 2 AS y")
+    scaler = Moments.of(rows, ["x", "y"]).scaler()
+    in_tasks = fit_kmeans(rows, scaler, [3], starts=4, seed=7)[3]
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"})
+    in_jobs = fit_kmeans(rows, scaler, [3], starts=4, seed=7)[3]
+
+    assert in_tasks.unconverged == in_jobs.unconverged == 0
+    assert in_jobs.sizes.sum() == 9000
+    assert in_jobs.centres == pytest.approx(in_tasks.centres)
+
+
+def test_starts_that_run_out_of_passes_are_reported(spark, caplog):
+    rows = spark.range(500).selectExpr("randn(1) AS x")
+    fit = fit_kmeans(rows, Moments.of(rows, ["x"]).scaler(), [5], starts=3, max_passes=1)[5]
+    assert fit.unconverged == 3
+    assert "3 of 3 starts" in caplog.text
+
+
+def test_an_emptied_cluster_is_seeded_again(monkeypatch):
+    monkeypatch.setattr(lloyd, "_seed", lambda *_: {(2, 0): np.array([[5.0], [999.0]])})
+    keys = np.random.default_rng(0).integers(2**63, size=4).astype(np.uint64)
+    points = lloyd.Batch(np.array([[0.0], [1.0], [10.0], [11.0]]), np.ones(4), keys)
+    [run] = lloyd.run_starts(points, [2], [0], seed=0, max_passes=10)
+    assert run.converged and sorted(run.centres.ravel()) == [0.5, 10.5]
+
+
 def test_kmeans_gives_each_distinct_point_a_cluster_if_there_are_few(spark):
     rows = table(spark, x=[1.0, 1.0, 1.0, 5.0, 5.0, 9.0])
     fit = fit_kmeans(rows, Moments.of(rows, ["x"]).scaler(), [4])[4]
