@@ -71,17 +71,19 @@ def as_unmerged(cleaned: DataFrame) -> DataFrame:
 
 
 def pending_changes(stored: DataFrame, updates: DataFrame, zones: DataFrame) -> DataFrame:
-    """The latest updates that are newer than the stored rows, with their `action`.
+    """The latest updates that are newer than the stored rows and removals, with their `action`.
 
     Updates that were merged before drop out, which is what makes a second merge change nothing.
     """
     observation = F.struct("scraped_at", "update_id")
-    known = stored.groupBy("listing_id").agg(F.max(observation).alias("known"))
-    action = F.when(F.col("known").isNull(), "inserted").otherwise("updated")
+    known = stored.groupBy("listing_id").agg(
+        F.max(observation).alias("known"), F.bool_or(~F.col("removed")).alias("present")
+    )
+    action = F.when(F.col("present"), "updated").otherwise("inserted")
     return (
         clean_updates(latest_updates(updates), zones)
         .join(known, "listing_id", "left")
         .where(F.col("known").isNull() | (observation > F.col("known")))
         .withColumn("action", action)
-        .select(*stored.columns, "removed")
+        .select(stored.columns)
     )

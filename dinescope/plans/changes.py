@@ -10,21 +10,23 @@ from dinescope.schema import UPDATES
 from dinescope.session import in_parallel
 from dinescope.sources.keyed_table import KeyedTable
 from dinescope.sources.scrape import read_zones
-from dinescope.sources.scratch import new_folder
+from dinescope.sources.scratch import leaves_no_scratch, new_folder
 from dinescope.sources.tables import read_table, write_table
 
 
+@leaves_no_scratch
 def merge_listing_updates(
     spark: SparkSession, source: str, output: str | None = None, zones: str | None = None
 ) -> DataFrame:
-    """Apply the whole change feed to table `listings`: replace, insert and delete by listing id.
+    """Apply the change feed to table `listings`: replace, insert and delete by listing id.
 
     The first run fills the table with the cleaned scrape. Later runs with the same output store
-    only what has changed since. Updates without a listing or a time go to `rejected_updates`.
+    only what has changed since, and need only the new part of the feed: removals are remembered.
+    Updates without a listing or a time go to `rejected_updates`.
     """
     output = output or new_folder(spark, "merge")
     updates = read_table(spark, source, UPDATES)
-    listings = KeyedTable(spark, output, "listings", ["listing_id"])
+    listings = KeyedTable(spark, output, "listings", ["listing_id"], keep_removals=True)
     rejected = changes.rejected_updates(updates).distinct()
     in_parallel(
         spark,
@@ -33,11 +35,13 @@ def merge_listing_updates(
             partial(write_table, rejected, output, "rejected_updates"),
         ],
     )
-    pending = changes.pending_changes(listings.read(), updates, read_zones(spark, zones or source))
+    lookup = read_zones(spark, zones or source)
+    pending = changes.pending_changes(listings.read_with_removals(), updates, lookup)
     listings.apply(pending, listings.version + 1)
     return listings.read().drop("scraped_at")
 
 
+@leaves_no_scratch
 def listing_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store each listing's rating, cost, online ordering and location over time, as versions."""
     versions = history.listing_versions(read_table(spark, source, UPDATES))

@@ -1,11 +1,18 @@
 """Reading and writing steps that several jobs share."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from dinescope.listings.cleaning import clean
+from dinescope.listings.cleaning import clean, unmapped_locations, zone_distribution
+from dinescope.listings.profiling import null_report
+from dinescope.schema import CLEANED_LISTINGS
+from dinescope.session import in_parallel
+from dinescope.sources.csv_files import publish_cleaned_csv
 from dinescope.sources.files import require_separate
 from dinescope.sources.scrape import read_listings, read_zones
 from dinescope.sources.scratch import new_folder
+from dinescope.sources.tables import finish_replacement, write_table, write_tables
 
 
 def cleaned_scrape(spark: SparkSession, source: str, zones: str | None = None) -> DataFrame:
@@ -13,8 +20,22 @@ def cleaned_scrape(spark: SparkSession, source: str, zones: str | None = None) -
     return clean(read_listings(spark, source), read_zones(spark, zones or source))
 
 
+def store_cleaned(cleaned: DataFrame, output: str) -> DataFrame:
+    """Store cleaned listings as Parquet and as CSV, with three reports for checking them."""
+    cleaned = write_table(cleaned, output, CLEANED_LISTINGS.name)
+    reports = {
+        "unmapped_locations": unmapped_locations(cleaned),
+        "zone_distribution": zone_distribution(cleaned),
+        "cleaned_nulls": null_report(cleaned),
+    }
+    export = partial(publish_cleaned_csv, cleaned, output)
+    in_parallel(cleaned.sparkSession, [export, partial(write_tables, reports, output)])
+    return cleaned
+
+
 def warehouse_output(spark: SparkSession, source: str, output: str | None) -> str:
     """The folder for a job that writes warehouse tables, which must not be its source."""
     output = output or new_folder(spark, "warehouse")
     require_separate(spark, source, output)
+    finish_replacement(spark, output)
     return output

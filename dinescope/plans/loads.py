@@ -4,20 +4,23 @@
 of the warehouse to write.
 """
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dinescope.analytics import market
-from dinescope.listings.cleaning import enrich, listing_id, parse
+from dinescope.listings.cleaning import clean, enrich, listing_id, parse
+from dinescope.listings.profiling import profile
 from dinescope.operators.joins import union_all
 from dinescope.plans import scrape
-from dinescope.plans.folders import cleaned_scrape, warehouse_output
+from dinescope.plans.folders import cleaned_scrape, store_cleaned, warehouse_output
 from dinescope.schema import DIMENSIONS, STAR_TABLES
 from dinescope.session import in_parallel
 from dinescope.sources.csv_files import read_cleaned_csv
-from dinescope.sources.scrape import read_listings, read_zones, scrape_version
-from dinescope.sources.tables import has_batch, read_table, write_table, write_tables
+from dinescope.sources.scrape import read_listings, read_zones
+from dinescope.sources.scratch import leaves_no_scratch
+from dinescope.sources.tables import read_table, write_table, write_tables
 from dinescope.warehouse import constraints, loading, members, screening, storage, upserting
 from dinescope.warehouse.star import Star
 
@@ -34,6 +37,7 @@ def reset_star_schema(spark: SparkSession, source: str, output: str | None = Non
     return storage.describe_star(spark, target)
 
 
+@leaves_no_scratch
 def load_star_schema(
     spark: SparkSession,
     source: str,
@@ -42,11 +46,12 @@ def load_star_schema(
     cleaned: bool = False,
     strict: bool = False,
 ) -> DataFrame:
-    """Load a scrape into an emptied warehouse and return the stored facts with their texts.
+    """Replace the warehouse by a load of a scrape and return the stored facts with their texts.
 
     With `cleaned`, `source` is a folder to which cleaned listings were published. Listings that
     break a rule go to `rejected_listings`, or fail the load if it is `strict`. The rows loaded
-    into each table are stored as `load_counts`.
+    into each table are stored as `load_counts`. The earlier load stays readable until this one is
+    complete, and is then kept under `_replaced`.
     """
     output = warehouse_output(spark, source, output)
     read = read_cleaned_csv if cleaned else partial(cleaned_scrape, zones=zones)
@@ -55,6 +60,7 @@ def load_star_schema(
     return star.wide()
 
 
+@leaves_no_scratch
 def append_star_load(
     spark: SparkSession,
     source: str,
@@ -66,17 +72,17 @@ def append_star_load(
     """Append a scrape to the warehouse in `output`, under new ids, and count the rows.
 
     Tables that `output` lacks start as copies of those in `source`. `batch` names the load, by
-    default after the scrape's files. Repeating a name only finishes that load, so a restart
-    appends nothing twice.
+    default after its listings. Repeating a name only finishes that load, so a restart appends
+    nothing twice, and no other load is accepted until it is finished.
     """
     output = warehouse_output(spark, source, output)
     cleaned = cleaned_scrape(spark, source, zones)
-    batch = batch or f"scrape-{scrape_version(spark, source)}"
     storage.seed_star(spark, Star.read(spark, source), output)
-    loading.append_load(cleaned, output, batch, strict)
+    batch = loading.append_load(cleaned, output, batch, strict)
     return storage.batch_growth(spark, output, batch)
 
 
+@leaves_no_scratch
 def refresh_warehouse_from_files(
     spark: SparkSession,
     source: str,
@@ -92,11 +98,13 @@ def refresh_warehouse_from_files(
     output = warehouse_output(spark, source, output)
     lake = lake or f"{output}/lake"
     raw = scrape.ingest_listing_files(spark, source, output)
+    # Without their file's name, equal records of different files merge.
+    records = raw.drop("file_name")
     cleaned, _ = in_parallel(
         spark,
         [
-            partial(scrape.clean_listings, spark, output, lake, zones or source),
-            lambda: write_table(scrape.profile_raw_listings(spark, output), output, "raw_profile"),
+            lambda: store_cleaned(clean(records, read_zones(spark, zones or source)), lake),
+            lambda: write_table(profile(records), output, "raw_profile"),
         ],
     )
     star = loading.replace_load(cleaned, output)
@@ -137,6 +145,7 @@ def resolve_listing_keys(
     return members.resolve_keys(cleaned_scrape(spark, source, zones), star)
 
 
+@leaves_no_scratch
 def upsert_dimensions(
     spark: SparkSession,
     source: str,
@@ -147,14 +156,18 @@ def upsert_dimensions(
     """Merge a scrape's members into the dimensions in `output`, keeping every id.
 
     Unknown texts are inserted, and known locations take their new zones. Dimensions that `output`
-    lacks start as copies of those in `source`. `batch` works as in `append_star_load`.
+    lacks start as copies of those in `source`. A merge that was cut short is finished first. Every
+    run then compares anew, unless it repeats the `batch` name of an earlier one.
     """
     output = warehouse_output(spark, source, output)
-    batch = batch or f"merge-{scrape_version(spark, source)}"
-    if not has_batch(spark, output, upserting.MERGE_LOG, batch):
+    planned = upserting.planned_merges(spark, output)
+    resumed = [name for name in planned if upserting.apply_merge(spark, output, name)]
+    batch = batch or f"merge-{uuid.uuid4().hex}"
+    if batch not in planned:
         storage.seed_star(spark, Star.read(spark, source), output, DIMENSIONS)
         upserting.plan_merge(_incoming_members(spark, source, zones), output, batch)
-    return upserting.apply_merge(spark, output, batch)
+        upserting.apply_merge(spark, output, batch)
+    return upserting.merge_report(spark, output, [*resumed, batch])
 
 
 def neighbourhood_change_since_load(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dinescope.analytics import estimates, findings, market, reports
 from dinescope.operators.joins import union_all
 from dinescope.session import in_parallel
-from dinescope.sources.scratch import new_folder
+from dinescope.sources.scratch import leaves_no_scratch, new_folder
 from dinescope.sources.tables import write_table
 from dinescope.warehouse.star import Star
 from dinescope.warehouse.storage import read_verified
@@ -78,6 +78,7 @@ def zone_market_gap(spark: SparkSession, source: str) -> DataFrame:
     return reports.zone_market_gap(Star.read(spark, source))
 
 
+@leaves_no_scratch
 def publish_report_tables(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the seven standing reports as tables, all from one state of the warehouse."""
     output = output or new_folder(spark, "reports")

@@ -4,42 +4,36 @@
 `.parquet` scrape, and then need `zones`, the path of the zone lookup, if they assign zones.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from dinescope.listings import audits, cleaning, cuisines, matching, profiling
-from dinescope.plans.folders import cleaned_scrape
-from dinescope.schema import CLEANED_LISTINGS, RAW_LISTINGS
-from dinescope.session import in_parallel
+from dinescope.plans.folders import cleaned_scrape, store_cleaned
+from dinescope.schema import RAW_LISTINGS
 from dinescope.sources import deliveries
 from dinescope.sources.csv_files import publish_cleaned_csv, read_cleaned_csv
 from dinescope.sources.files import require_separate
 from dinescope.sources.scrape import read_listings, read_zones
-from dinescope.sources.scratch import new_folder, staged
-from dinescope.sources.tables import write_table, write_tables
+from dinescope.sources.scratch import leaves_no_scratch, new_folder
+from dinescope.sources.tables import write_tables
 
 
+@leaves_no_scratch
 def ingest_listing_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Read the newest version of each delivered CSV file into the typed table `raw_listings`.
 
-    `source` holds a delivery log or the files themselves. Unreadable files are listed in
-    `rejected_files` with the reason. A rerun replaces both tables.
+    `source` holds a delivery log or, at any depth, the files themselves. Unreadable files are
+    listed in `rejected_files` with the reason. A rerun replaces both tables.
     """
     output = output or new_folder(spark, "ingest")
     require_separate(spark, source, output)
-    latest = deliveries.read_deliveries(spark, source, only_latest=True)
-    with staged(deliveries.parse_deliveries(latest)) as parsed:
-        tables = {
-            RAW_LISTINGS.name: deliveries.accepted_records(parsed),
-            "rejected_files": deliveries.rejected_files(parsed),
-        }
-        return write_tables(tables, output)[RAW_LISTINGS.name]
+    records, rejected = deliveries.read_latest(spark, source)
+    tables = {RAW_LISTINGS.name: records, "rejected_files": rejected}
+    return write_tables(tables, output)[RAW_LISTINGS.name]
 
 
 def file_delivery_audit(spark: SparkSession, source: str) -> DataFrame:
     """Say for every delivered file whether it can be read, why not, and how many records it has."""
-    return deliveries.audit_deliveries(deliveries.read_deliveries(spark, source))
+    return deliveries.audit_folder(spark, source)
 
 
 def profile_raw_listings(spark: SparkSession, source: str) -> DataFrame:
@@ -47,6 +41,7 @@ def profile_raw_listings(spark: SparkSession, source: str) -> DataFrame:
     return profiling.profile(read_listings(spark, source))
 
 
+@leaves_no_scratch
 def clean_listings(
     spark: SparkSession, source: str, output: str | None = None, zones: str | None = None
 ) -> DataFrame:
@@ -55,18 +50,10 @@ def clean_listings(
     Three reports for checking the result are stored beside it: `unmapped_locations`,
     `zone_distribution` and `cleaned_nulls`.
     """
-    output = output or new_folder(spark, "clean")
-    cleaned = write_table(cleaned_scrape(spark, source, zones), output, CLEANED_LISTINGS.name)
-    reports = {
-        "unmapped_locations": cleaning.unmapped_locations(cleaned),
-        "zone_distribution": cleaning.zone_distribution(cleaned),
-        "cleaned_nulls": profiling.null_report(cleaned),
-    }
-    export = partial(publish_cleaned_csv, cleaned, output)
-    in_parallel(spark, [export, partial(write_tables, reports, output)])
-    return cleaned
+    return store_cleaned(cleaned_scrape(spark, source, zones), output or new_folder(spark, "clean"))
 
 
+@leaves_no_scratch
 def publish_cleaned_listings(
     spark: SparkSession, source: str, output: str | None = None, zones: str | None = None
 ) -> DataFrame:

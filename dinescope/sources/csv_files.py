@@ -18,6 +18,7 @@ from dinescope.schema import (
     TEXT,
     Table,
 )
+from dinescope.sources import csv_chunks, csv_syntax
 from dinescope.sources.files import require_input
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
@@ -26,10 +27,22 @@ _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a scrape from a CSV file of any size, or from a directory of files with one header.
 
-    For files that differ in their headers or may be damaged, see `dinescope.sources.deliveries`.
+    A file that is not UTF-8, ends inside quotes or has a record longer than its header is an error.
+    To set such files aside, or for differing headers, see `dinescope.sources.deliveries`.
     """
     require_input(spark, path, "raw listings")
-    return _typed(with_column_names(_read_text_columns(spark, path)), RAW_LISTINGS)
+    files, pieces = csv_chunks.read_pieces(spark, path)
+    damaged = files.where(~F.col("status").isin(csv_syntax.READABLE, "empty")).first()
+    if damaged:
+        raise SchemaError(f"{damaged.file_name} in {path} can't be read: {damaged.status}")
+    headers = [row.header for row in files.select("header").dropna().distinct().take(2)]
+    if len(headers) != 1 or len(set(headers[0])) < len(headers[0]):
+        raise SchemaError(f"{path} needs one header, the same in all files, with no name twice")
+
+    records = csv_syntax.with_records(pieces).select(F.explode("records").alias("fields"))
+    values = records.select(F.transform("fields", csv_syntax.unquote).alias("values"))
+    columns = (F.get("values", n).alias(name or f"_c{n}") for n, name in enumerate(headers[0]))
+    return _typed(with_column_names(values.select(*columns)), RAW_LISTINGS)
 
 
 def with_column_names(raw: DataFrame) -> DataFrame:
@@ -77,6 +90,7 @@ def _read_text_columns(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(
         path,
         multiLine=True,
+        mode="FAILFAST",
         # A file whose header differs must fail instead of having its columns shifted.
         enforceSchema=False,
         # The default is the NUL character, which would then vanish from the text.

@@ -1,14 +1,17 @@
-"""Delivered CSV files, one per row, each with its own header and possibly damaged.
+"""Delivered CSV files, each with its own header and possibly damaged.
 
 Spark's CSV source applies one header to all files, quietly repairs broken quoting and can't split a
-file with quoted line breaks. Here one pass of a regular expression judges a file as a whole and
-cuts it into pieces of complete records. The pieces are then shuffled, so that the costly work on
-fields is spread over the cluster even if one file holds most of the records.
+file with quoted line breaks. Here a file is judged as a whole and cut into pieces of complete
+records, so that the costly work on fields is spread over the cluster even if one file holds most of
+the records. Deliveries are the rows of a log table, or else the files below a folder.
+
+Pieces are rows of `file_id`, `file_name`, `status`, `header`, `begins_with_header` and `text`. A
+rejected file has one piece, without text.
 """
 
 from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -25,25 +28,15 @@ from dinescope.schema import (
     TEXT,
     Field,
 )
-from dinescope.sources.files import exists, require_input
+from dinescope.sources import csv_chunks, csv_syntax
+from dinescope.sources.csv_syntax import READABLE
+from dinescope.sources.files import exists, name_below, require_input
 from dinescope.sources.scratch import materialize
-from dinescope.sources.tables import read_table, small_table, table_path
-
-READABLE = "ok"
+from dinescope.sources.tables import read_table, table_path
 
+_REQUIRED_HEADINGS = [CSV_HEADINGS.get(name, name) for name in REQUIRED_RAW_COLUMNS]
+_FILE = ["file_id", "file_name", "status"]
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-
-_RECORDS_PER_PIECE = 200
-
-# All repetitions are possessive, so matching is linear in the text and needs no stack.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?>"{_INSIDE_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-# Empty lines, then a record; `%s` says how often a further field may follow its first.
-_LINE = rf"(?:\r?\n)*+{_FIELD}(?:,{_FIELD})%s(?:\r?\n|\z)"
-_PIECE = rf"\G(?!\z)(?:{_LINE % '{0,%d}+'}){{1,{_RECORDS_PER_PIECE}}}+"
-_ALL_QUOTES_CLOSED = rf"\A(?:{_LINE % '*+'})*+\z"
-_QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"(.*+)'
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -51,62 +44,45 @@ def has_delivery_log(spark: SparkSession, folder: str) -> bool:
     return exists(spark, table_path(folder, DELIVERIES.name))
 
 
-def read_deliveries(spark: SparkSession, folder: str, only_latest: bool = False) -> DataFrame:
-    """Read a folder's delivery log or, if it has none, its `.csv` files as one delivery each.
-
-    With `only_latest`, a file that was sent more than once counts by its newest delivery.
-    """
+def read_latest(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The `accepted_records` and `rejected_files` of a folder; a resent file counts by its newest."""
     if has_delivery_log(spark, folder):
-        log = read_table(spark, folder, DELIVERIES)
-        return lookup_join(log, _superseded(log), "file_id", "left_anti") if only_latest else log
+        latest = _newest_deliveries(read_table(spark, folder, DELIVERIES))
+        return accepted_records(parse_deliveries(latest)), rejected_files(_judge(latest))
+    files, pieces = _read_files(spark, folder)
+    return accepted_records(_parse(pieces)), rejected_files(files)
 
-    files = load_csv_files(spark, spark.read, folder)
-    paths = small_table(spark, [(path,) for path in files.inputFiles()], "path string")
-    if paths.isEmpty():
-        raise MissingInputError(f"{folder} holds neither table {DELIVERIES.name} nor CSV files")
-    # Spark lists a file of zero bytes but gives no row for it.
-    listed = paths.select(_identity(F.substring_index("path", "/", -1)))
-    blank = listed.join(files, "file_name", "left_anti")
-    return files.unionByName(blank, allowMissingColumns=True)
 
+def audit_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """`audit_deliveries` for a folder's log or, if it has none, for all files below it."""
+    if has_delivery_log(spark, folder):
+        return audit_deliveries(read_table(spark, folder, DELIVERIES))
+    files, pieces = _read_files(spark, folder)
+    return _audit(pieces, files)
 
-def load_csv_files(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
-) -> DataFrame:
-    """Load a folder's `.csv` files, of up to 2 GB each, in the shape of the delivery log."""
+
+def stream_files(spark: SparkSession, reader: DataStreamReader, folder: str) -> DataFrame:
+    """The files that arrive below a folder, in the shape of the log. One over 2 GB is an error."""
     require_input(spark, folder, "delivered files")
-    files = reader.load(folder, "binaryFile", _BINARY_FILE_COLUMNS, pathGlobFilter="*.csv")
+    files = reader.load(folder, "binaryFile", _BINARY_FILE_COLUMNS, recursiveFileLookup=True)
+    name = name_below(spark, folder, F.col("_metadata.file_path"))
     return files.select(
-        *_identity(F.col("_metadata.file_name")),
+        F.xxhash64(name).alias("file_id"),
+        name.alias("file_name"),
         F.col("modificationTime").alias("delivered_at"),
         F.col("content").cast("string"),
     )
 
 
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One typed row per record of each readable file, and one empty row per rejected file.
+    """One typed row per record of each readable logged file, and one empty row per rejected file.
 
     Rows carry `file_id`, `file_name` and `status`. `accepted_records` and `rejected_files` part the
-    two kinds, so that one pass over the text serves both. A delivery that was logged twice counts
-    once, except in a stream.
+    two kinds.
     """
-    headings = [CSV_HEADINGS.get(name, name) for name in RAW_LISTINGS.columns]
-    places = F.transform(F.lit(headings), lambda name: F.array_position("header", name) - 1)
-    values = F.transform("fields", _unquote)
-    file_columns = ["file_id", "file_name", "status"]
-    records = (
-        _pieces(deliveries)
-        .withColumn("places", places.cast("array<int>"))
-        .withColumn("fields", F.explode_outer("records"))
-        .where((F.col("status") != READABLE) | F.col("fields").isNotNull())
-        .select(*file_columns, "places", F.transform(values, null_if_missing).alias("texts"))
-    )
-
-    def typed(index: int, field: Field) -> Column:
-        text = F.expr(f"get(texts, places[{index}])")
-        return (text if field.type == TEXT else parse_integer(text, field.type)).alias(field.name)
-
-    return records.select(*file_columns, *starmap(typed, enumerate(RAW_LISTINGS.fields)))
+    tasks = int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = _cut(deliveries)
+    return _parse(pieces.repartition(tasks) if pieces.isStreaming else pieces.hint("rebalance"))
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
@@ -121,49 +97,31 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
 
 
 def audit_deliveries(deliveries: DataFrame) -> DataFrame:
-    """For each delivery: whether it was resent, whether it can be read and what it holds."""
-    short = F.filter("records", lambda record: F.size(record) < F.size("header"))
-    verdicts = (
-        _pieces(deliveries)
-        .groupBy("file_id", "file_name", "status")
-        .agg(
-            F.sum(F.array_size("records")).alias("records"),
-            F.sum(F.array_size(short)).alias("short_records"),
-        )
-    )
-    resent = _superseded(deliveries).withColumn("superseded", F.lit(True))
-    return (
-        verdicts.join(resent, "file_id", "left")
-        .fillna({"superseded": False})
-        .select("file_id", "file_name", "superseded", "status", "records", "short_records")
-    )
+    """For each delivery: whether it was resent, whether it can be read and what it holds.
 
-
-def _superseded(deliveries: DataFrame) -> DataFrame:
-    """The ids of the deliveries whose file was sent again; stored, so their number is known."""
-    newest = deliveries.groupBy("file_name").agg(F.max("file_id").alias("file_id"))
-    return materialize(deliveries.select("file_id").distinct().join(newest, "file_id", "left_anti"))
+    Records are counted where their file is read, so no text is shuffled.
+    """
+    return _audit(_cut(deliveries), deliveries)
 
 
-def _identity(name_in_uri: Column) -> list[Column]:
-    name = F.url_decode(F.replace(name_in_uri, F.lit("+"), F.lit("%2B")))
-    return [F.xxhash64(name).alias("file_id"), name.alias("file_name")]
+def _newest_deliveries(log: DataFrame) -> DataFrame:
+    """One row per file name. The others are found by id and position, without reading a text."""
+    position = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    entries = log.withColumn("entry", F.struct("file_id", *position))
+    newest = entries.groupBy("file_name").agg(F.max("entry").alias("entry"))
+    outdated = materialize(entries.select("entry").join(newest, "entry", "left_anti"))
+    return lookup_join(entries, outdated, "entry", "left_anti").drop("entry")
 
 
-def _pieces(deliveries: DataFrame) -> DataFrame:
-    """The `records` of each piece of each readable file; a rejected file has one row with null."""
-    cut = _judge(deliveries).select(
-        "file_id",
-        "file_name",
-        "status",
-        "header",
-        F.posexplode_outer(F.when(F.col("status") == READABLE, F.col("pieces"))).alias("n", "text"),
-    )
-    tasks = int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = cut.repartition(tasks) if cut.isStreaming else cut.distinct()
-    lines = F.regexp_extract_all("text", F.lit(_RECORD), 0)
-    below_header = F.filter(lines, lambda _, place: F.col("n") + place > 0)
-    return with_columns_once(spread, {"records": F.transform(below_header, _fields)})
+def _read_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The verdicts on all files below a folder, and their pieces."""
+    require_input(spark, folder, "delivered files")
+    files, pieces = csv_chunks.read_pieces(spark, folder, _REQUIRED_HEADINGS)
+    if files.isEmpty():
+        raise MissingInputError(f"{folder} holds neither table {DELIVERIES.name} nor CSV files")
+    rejected = files.where(F.col("status") != READABLE)
+    pieces = pieces.withColumn("status", F.lit(READABLE)).unionByName(rejected, True)
+    return tuple(rows.withColumn("file_id", F.xxhash64("file_name")) for rows in (files, pieces))
 
 
 def _judge(deliveries: DataFrame) -> DataFrame:
@@ -171,32 +129,63 @@ def _judge(deliveries: DataFrame) -> DataFrame:
     content = F.coalesce("content", F.lit(""))
     marked = content.startswith(_BYTE_ORDER_MARK)
     text = F.when(marked, F.substr(content, F.lit(2))).otherwise(content)
-    header = F.transform(_fields(F.regexp_extract("content", _RECORD, 0)), _unquote)
-    pieces = F.regexp_extract_all("content", F.format_string(_PIECE, F.size("header") - 1), 0)
 
     covered = F.aggregate("pieces", F.lit(0), lambda size, piece: size + F.octet_length(piece))
     faulty = covered < F.octet_length("content")
-    required = F.lit([CSV_HEADINGS.get(name, name) for name in REQUIRED_RAW_COLUMNS])
-    status = (
-        F.when(F.col("content").rlike(r"\A(?:\r?\n)*+\z"), "empty")
-        .when(faulty & ~F.col("content").rlike(_ALL_QUOTES_CLOSED), "open_quote")
-        .when(F.size(F.array_except(required, "header")) > 0, "missing_column")
-        .when(faulty, "long_record")
-        .otherwise(READABLE)
+    status = csv_syntax.file_status(
+        not_utf8=~F.is_valid_utf8("content"),
+        empty=F.col("content").rlike(csv_syntax.ONLY_EMPTY_LINES),
+        open_quote=faulty & ~F.col("content").rlike(csv_syntax.ALL_QUOTES_CLOSED),
+        lacking=F.array_except(F.lit(_REQUIRED_HEADINGS), "header"),
+        long_record=faulty,
     )
-    return (
+    measured = (
         deliveries.withColumn("content", text)
-        .withColumn("header", header)
-        .withColumn("pieces", pieces)
-        .withColumn("status", status)
+        .withColumn("header", csv_syntax.first_record("content"))
+        .withColumn("pieces", csv_syntax.pieces("content", F.size("header")))
+    )
+    return with_columns_once(measured, {"status": status})
+
+
+def _cut(deliveries: DataFrame) -> DataFrame:
+    """The pieces of logged files, each with its `place` in the file."""
+    readable = F.when(F.col("status") == READABLE, F.col("pieces"))
+    numbered = F.posexplode_outer(readable).alias("place", "text")
+    pieces = _judge(deliveries).select(*_FILE, "header", numbered)
+    return pieces.withColumn("begins_with_header", F.col("place") == 0)
+
+
+def _parse(pieces: DataFrame) -> DataFrame:
+    headings = [CSV_HEADINGS.get(name, name) for name in RAW_LISTINGS.columns]
+    places = F.transform(F.lit(headings), lambda name: F.array_position("header", name) - 1)
+    values = F.transform("fields", csv_syntax.unquote)
+    records = (
+        csv_syntax.with_records(pieces)
+        .withColumn("places", places.cast("array<int>"))
+        .withColumn("fields", F.explode_outer("records"))
+        .where((F.col("status") != READABLE) | F.col("fields").isNotNull())
+        .select(*_FILE, "places", F.transform(values, null_if_missing).alias("texts"))
     )
 
+    def typed(index: int, field: Field) -> Column:
+        text = F.expr(f"get(texts, places[{index}])")
+        return (text if field.type == TEXT else parse_integer(text, field.type)).alias(field.name)
 
-def _fields(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    return records.select(*_FILE, *starmap(typed, enumerate(RAW_LISTINGS.fields)))
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+def _audit(pieces: DataFrame, files: DataFrame) -> DataFrame:
+    """A delivery that was logged twice gives each of its counts twice; `distinct` undoes that."""
+    short = F.filter("records", lambda record: F.size(record) < F.size("header"))
+    counts = {"records": F.array_size("records"), "short_records": F.array_size(short)}
+    verdicts = (
+        csv_syntax.with_records(pieces)
+        .select(*_FILE, "place", *(count.alias(name) for name, count in counts.items()))
+        .distinct()
+        .groupBy(*_FILE)
+        .agg(*(F.sum(name).alias(name) for name in counts))
+    )
+    newest = files.groupBy("file_name").agg(F.max("file_id").alias("newest"))
+    return lookup_join(verdicts, newest, "file_name", spread_like=files).select(
+        "file_id", "file_name", F.expr("file_id < newest").alias("superseded"), "status", *counts
+    )

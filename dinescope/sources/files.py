@@ -1,6 +1,9 @@
 """Paths on any file system that the session can reach."""
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dinescope.errors import MissingInputError, SetupError
 
@@ -47,6 +50,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder.rstrip("/"))
+    file_system, handle = _hadoop_path(spark, f"{literal}/{pattern}")
+    return [entry.getPath().toString() for entry in file_system.globStatus(handle) or []]
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The URI of every file behind a scan as `value`, also of those too empty to give a row."""
+    spark = scan.sparkSession
+    uris = Column(spark._jvm.org.apache.spark.sql.functions.lit(scan._jdf.inputFiles()))
+    return spark.range(1).select(F.explode(uris).alias("value"))
+
+
+def name_below(spark: SparkSession, path: str, uri: Column) -> Column:
+    """A file's path from the folder `path` on, or its bare name if `path` is that file."""
+    file_system, handle = _hadoop_path(spark, path)
+    depth = file_system.makeQualified(handle).depth() - is_file(spark, path)
+    name = F.regexp_replace(uri, rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}/", "")
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the caller itself made earlier in this run."""
     file_system, handle = _hadoop_path(spark, folder)
@@ -54,7 +79,7 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
 
 
 def publish_folder(spark: SparkSession, draft: str, target: str) -> None:
-    """Give a finished folder, which the caller made in this run, a name that nothing has yet."""
+    """Rename a finished folder to a name that nothing has yet. Nothing is overwritten."""
     file_system, handle = _hadoop_path(spark, target)
     file_system.mkdirs(handle.getParent())
     if file_system.exists(handle) or not file_system.rename(_hadoop_path(spark, draft)[1], handle):

@@ -31,16 +31,24 @@ class KeyedTable:
     the changes and not the table.
 
     Versions before the latest snapshot are no longer read. Those that this object made itself are
-    removed one snapshot later, which leaves readers time to finish.
+    removed one snapshot later, which leaves readers time to finish. With `keep_removals` the last
+    change of a removed key outlives snapshots, for a caller who must recognise an outdated change.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, name: str, key: list[str], snapshot_every: int = 20
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        key: list[str],
+        snapshot_every: int = 20,
+        keep_removals: bool = False,
     ):
         self._spark = spark
         self._path = f"{folder.rstrip('/')}/{name}.versions"
         self._key = key
         self._snapshot_every = snapshot_every
+        self._keep_removals = keep_removals
         self._made: dict[str, int] = {}
 
     @property
@@ -58,16 +66,22 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as of the latest committed version."""
+        return self.read_with_removals().where(~F.col(REMOVED)).drop(REMOVED)
+
+    def read_with_removals(self) -> DataFrame:
+        """Those rows and the removals that are still on record, told apart by `removed`."""
         require_input(self._spark, self._path, "keyed table")
         *changes, snapshot = [path for _, path in self._versions_in_force()]
         rows = self._spark.read.parquet(snapshot)
+        if REMOVED not in rows.columns:
+            rows = rows.withColumn(REMOVED, F.lit(False))
         if not changes:
             return rows
         logged = self._spark.read.parquet(*changes)
         if len(changes) > 1:
             logged = top_per_group(logged, self._key, [F.desc("_version")], 1)
         untouched = lookup_join(rows, logged.select(self._key), self._key, "left_anti")
-        return logged.where(~F.col(REMOVED)).select(rows.columns).unionByName(untouched)
+        return logged.select(rows.columns).unionByName(untouched)
 
     def apply(self, changes: DataFrame, version: int) -> bool:
         """Replace all rows of each changed key by its new row, or by none if that is `removed`.
@@ -82,7 +96,8 @@ class KeyedTable:
             changes = changes.withColumn(REMOVED, F.lit(False))
         self._write(changes.withColumn("_version", F.lit(version)), "changes", version)
         if len(in_force) >= self._snapshot_every:
-            self._write(self.read(), "snapshot", version)
+            rows = self.read_with_removals() if self._keep_removals else self.read()
+            self._write(rows, "snapshot", version)
             self._remove_own_versions(before=latest_snapshot)
         return True
 

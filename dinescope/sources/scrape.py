@@ -13,26 +13,18 @@ from dinescope.sources.tables import read_table, table_path
 def read_listings(spark: SparkSession, location: str) -> DataFrame:
     """Read raw listings from a `.csv` or `.parquet` path, or from a folder of tables.
 
-    Columns beyond the required ones are kept, except `file_name`: ingestion adds it to say where a
-    record came from, and it would keep equal records of different files from merging.
+    Columns beyond the required ones are kept.
     """
     path = _listings_path(spark, location)
     if path.endswith(".csv"):
         listings = read_raw_csv(spark, path)
     else:
         listings = spark.read.parquet(path, recursiveFileLookup=True)
-    listings = with_column_names(listings).drop("file_name")
+    listings = with_column_names(listings)
     require_columns(listings, REQUIRED_RAW_COLUMNS, f"the raw listings in {location}")
     return listings
 
 
-def scrape_version(spark: SparkSession, location: str) -> str:
-    """A short name for a scrape that changes with the paths, sizes or times of its files."""
-    path = _listings_path(spark, location)
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
-
-
 def read_zones(spark: SparkSession, location: str) -> DataFrame:
     """Read the zone of each location from a `.csv` or `.parquet` path, or a folder of tables."""
     location = location.rstrip("/")

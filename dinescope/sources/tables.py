@@ -5,7 +5,9 @@ A job only ever writes the tables it owns, so anything else in an output folder
 
 import logging
 import re
-from collections.abc import Callable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 import pyarrow as pa
@@ -17,10 +19,20 @@ from pyspark.sql.types import StructType
 from dinescope.errors import SetupError
 from dinescope.schema import Table
 from dinescope.session import in_parallel
-from dinescope.sources.files import exists, is_committed, require_input
+from dinescope.sources.files import (
+    exists,
+    is_committed,
+    list_names,
+    matching_paths,
+    publish_folder,
+    remove_own_folder,
+    require_input,
+)
 
 log = logging.getLogger(__name__)
 
+_NUMBERED_BATCHES = re.compile(r"batch=feed-(\d+)(?:-to-(\d+))?")
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -34,10 +46,8 @@ def read_table(
     A `Table` is read with its declared schema and a plain name with the schema of its files.
     """
     name = table if isinstance(table, str) else table.name
-    path = table_path(folder, name)
-    require_input(spark, path, f"table {name}")
     reader = spark.read if isinstance(table, str) else spark.read.schema(table.schema)
-    rows = reader.option("recursiveFileLookup", True).parquet(path)
+    rows = reader.parquet(*_paths_in_force(spark, folder, name), recursiveFileLookup=True)
     return rows if without_batch is None else rows.where(~in_batch(name, without_batch))
 
 
@@ -85,10 +95,57 @@ def has_batch(spark: SparkSession, folder: str, name: str, batch: str) -> bool:
 
 def read_appended(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
     """Read a table that batches are appended to; it has no rows before the first one."""
-    path = table_path(folder, name)
-    if not exists(spark, path):
+    if not exists(spark, table_path(folder, name)):
         return small_table(spark, [], schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    paths = _paths_in_force(spark, folder, name)
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
+def batch_names(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The batches that were begun in a table, finished or not."""
+    paths = matching_paths(spark, table_path(folder, name), "batch=*")
+    return [path.rpartition("batch=")[2] for path in paths]
+
+
+def merge_batches(
+    spark: SparkSession, folder: str, name: str, batches: Sequence[str], merged: str
+) -> None:
+    """Replace numbered batches, which the caller appended in this run, by one for their range.
+
+    Readers pass over batches that such a range covers, so a stop in between doubles no row.
+    """
+    parts = [_batch_path(folder, name, batch) for batch in batches]
+    with _draft(spark, folder) as draft:
+        spark.read.parquet(*parts, recursiveFileLookup=True).hint("rebalance").write.parquet(draft)
+        publish_folder(spark, draft, _batch_path(folder, name, merged))
+    for part in parts:
+        remove_own_folder(spark, part)
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give a block an empty folder, whose tables then replace their namesakes in `folder` at once.
+
+    One rename makes the switch; until then readers see the earlier tables. Those are not deleted
+    but kept under `_replaced`.
+    """
+    incoming = f"{folder.rstrip('/')}/_incoming-{uuid.uuid4().hex}"
+    finish_replacement(spark, folder)
+    with _draft(spark, folder) as draft:
+        yield draft
+        publish_folder(spark, draft, incoming)
+    finish_replacement(spark, folder)
+    remove_own_folder(spark, incoming)
+
+
+def finish_replacement(spark: SparkSession, folder: str) -> None:
+    """Move to their usual places the tables that a switch has put in force."""
+    archive = f"{folder}/_replaced/{uuid.uuid4().hex}"
+    for path in matching_paths(spark, folder, "_incoming-*/*.parquet"):
+        table = path.rpartition("/")[2]
+        if exists(spark, f"{folder}/{table}"):
+            publish_folder(spark, f"{folder}/{table}", f"{archive}/{table}")
+        publish_folder(spark, path, f"{folder}/{table}")
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
@@ -98,6 +155,34 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType |
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+@contextmanager
+def _draft(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new folder that readers skip, removed at the end unless it was published."""
+    draft = f"{folder.rstrip('/')}/_draft-{uuid.uuid4().hex}"
+    try:
+        yield draft
+    finally:
+        remove_own_folder(spark, draft)
+
+
+def _paths_in_force(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """Where a table's rows lie, also after a stop in the middle of a switch or of a merge."""
+    path, table = table_path(folder, name), f"{name}.parquet"
+    unusual = matching_paths(spark, folder, f"{{_incoming-*/{table},{table}/batch=feed-*-to-*}}")
+    if switched := [found for found in unusual if found.endswith(table)]:
+        return switched
+    require_input(spark, path, f"table {name}")
+    entries = list_names(spark, path) if unusual else []
+    matches = filter(None, map(_NUMBERED_BATCHES.fullmatch, entries))
+    covered, reached = set(), -1
+    for _, minus_last, entry in sorted((int(m[1]), -int(m[2] or m[1]), m[0]) for m in matches):
+        if -minus_last <= reached:
+            covered.add(entry)
+        reached = max(reached, -minus_last)
+    in_force = [f"{path}/{e}" for e in entries if e not in covered and e[0] not in "_."]
+    return in_force if covered else [path]
+
+
 def _batch_path(folder: str, name: str, batch: str) -> str:
     return f"{table_path(folder, name)}/batch={batch}"
 

@@ -6,9 +6,10 @@ resumes where it stopped. No job uses a watermark, so nothing is ever dropped fo
 """
 
 from dinescope.streaming.cleaning import stream_clean_files, stream_clean_updates
-from dinescope.streaming.current import stream_current_listings, stream_top_neighbourhoods
+from dinescope.streaming.current import stream_current_listings
 from dinescope.streaming.loading import stream_load_star
 from dinescope.streaming.monitors import stream_unmapped_locations, stream_zone_daily_stats
+from dinescope.streaming.ranking import stream_top_neighbourhoods
 
 __all__ = [
     "stream_clean_files",

@@ -7,12 +7,8 @@ from dinescope.functions.text import fingerprint
 from dinescope.listings import changes
 from dinescope.listings.cleaning import UNUSED_COLUMNS, enrich, parse
 from dinescope.schema import CLEANED_LISTINGS, UPDATES
-from dinescope.sources.deliveries import (
-    READABLE,
-    accepted_records,
-    parse_deliveries,
-    rejected_files,
-)
+from dinescope.sources.csv_syntax import READABLE
+from dinescope.sources.deliveries import accepted_records, parse_deliveries, rejected_files
 from dinescope.sources.scrape import read_zones
 from dinescope.sources.scratch import new_folder
 from dinescope.sources.tables import append_batches, read_appended

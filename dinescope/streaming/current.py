@@ -1,22 +1,12 @@
-"""The latest state of every listing, and a ranking that follows it."""
+"""The latest state of every listing."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dinescope.analytics.reports import best_rated
-from dinescope.analytics.totals import RATING_TENTHS
-from dinescope.functions.parsing import on_rating_scale
-from dinescope.listings.changes import STATE_COLUMNS, clean_updates, is_removal, latest_updates
-from dinescope.listings.cleaning import distinct_listings, parse, with_zone
+from dinescope.listings.changes import STATE_COLUMNS, clean_updates, latest_updates
 from dinescope.schema import UPDATES
-from dinescope.sources.keyed_table import KeyedTable
-from dinescope.sources.scrape import read_listings, read_zones
+from dinescope.sources.scrape import read_zones
 from dinescope.sources.scratch import new_folder
-from dinescope.sources.tables import read_table, write_table
-from dinescope.streaming.feeds import apply_changes, keep_current, read_feed
-
-_RANKING = "top_neighbourhoods"
-_RANKED_COLUMNS = ["listing_id", "location", "rate", "votes"]
+from dinescope.streaming.feeds import keep_current, read_feed
 
 
 def stream_current_listings(
@@ -35,40 +25,3 @@ def stream_current_listings(
     columns = ["listing_id", "update_id", "scraped_at", *STATE_COLUMNS, "removed"]
     latest = latest_updates(updates.select(columns)).select(columns)
     return keep_current(latest, output, "current_listings", ["listing_id"], every)
-
-
-def stream_top_neighbourhoods(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    zones: str | None = None,
-    every: str | None = None,
-) -> DataFrame:
-    """Keep table `top_neighbourhoods` current as a scrape's listings are rerated, move or close."""
-    output = output or new_folder(spark, "top-neighbourhoods")
-    lookup = read_zones(spark, zones or source)
-    listings = KeyedTable(spark, output, "ranked_listings", ["listing_id"])
-
-    def publish_ranking() -> None:
-        write_table(_ranking(listings.read(), lookup), output, _RANKING)
-
-    listings.create(distinct_listings(read_listings(spark, source), _RANKED_COLUMNS))
-    if listings.version == 0:
-        publish_ranking()
-    updates = parse(read_feed(spark, source, UPDATES)).select(
-        *_RANKED_COLUMNS, "update_id", "scraped_at", is_removal().alias("removed")
-    )
-    apply_changes(latest_updates(updates), listings, output, _RANKING, every, publish_ranking)
-    ranking = read_table(spark, output, _RANKING)
-    return ranking.orderBy(F.desc("avg_rating"), "neighbourhood")
-
-
-def _ranking(listings: DataFrame, zones: DataFrame) -> DataFrame:
-    rated = listings.where(F.col("location").isNotNull() & on_rating_scale(F.col("rate")))
-    by_location = rated.withColumnRenamed("rate", "rating").groupBy("location")
-    totals = by_location.agg(
-        F.count("*").alias("rated_listings"),
-        F.expr(RATING_TENTHS).alias("rating_tenths"),
-        F.sum("votes").alias("total_votes"),
-    )
-    return best_rated(with_zone(totals, zones).withColumnRenamed("location", "neighbourhood"))

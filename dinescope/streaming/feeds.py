@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from dinescope.schema import DELIVERIES, Table
 from dinescope.session import runs_in_one_process
-from dinescope.sources.deliveries import has_delivery_log, load_csv_files
+from dinescope.sources.deliveries import has_delivery_log, stream_files
 from dinescope.sources.files import require_input
 from dinescope.sources.keyed_table import REMOVED, KeyedTable
 from dinescope.sources.scratch import staged
@@ -41,7 +41,7 @@ def read_delivery_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Stream a folder's delivery log or, if it has none, the `.csv` files that arrive in it."""
     if has_delivery_log(spark, folder):
         return read_feed(spark, folder, DELIVERIES)
-    return load_csv_files(spark, _reader(spark), folder)
+    return stream_files(spark, _reader(spark), folder)
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
@@ -75,33 +75,19 @@ def store_batches(
     _run(stream, store_staged, "append", progress_folder(output, name), every)
 
 
-def apply_changes(
-    aggregate: DataFrame,
-    table: KeyedTable,
-    output: str,
-    name: str,
-    every: str | None = None,
-    after_batch: Callable[[], None] | None = None,
-) -> None:
-    """Apply to a keyed table the rows of a streaming aggregation that each micro-batch changes."""
+def keep_current(
+    aggregate: DataFrame, output: str, name: str, key: list[str], every: str | None = None
+) -> DataFrame:
+    """Mirror a streaming aggregation in a keyed table, and return that table."""
+    table = KeyedTable(aggregate.sparkSession, output, name, key)
+    table.create_empty(aggregate.drop(REMOVED).schema)
 
     def store(changes: DataFrame, number: int) -> None:
         if not table.apply(changes, version=number + 1):
             # A repeated batch must still be computed, or Spark couldn't commit its state.
             changes.count()
-        if after_batch:
-            after_batch()
 
     _run(aggregate, store, "update", progress_folder(output, name), every)
-
-
-def keep_current(
-    aggregate: DataFrame, output: str, name: str, key: list[str], every: str | None = None
-) -> DataFrame:
-    """Mirror a streaming aggregation in a keyed table, and return that table."""
-    table = KeyedTable(aggregate.sparkSession, output, name, key)
-    table.create_empty(aggregate.drop(REMOVED).schema)
-    apply_changes(aggregate, table, output, name, every)
     return table.read()
 
 

@@ -9,7 +9,7 @@ from dinescope.schema import FACT, RESTAURANT, UPDATES
 from dinescope.sources.files import exists
 from dinescope.sources.scrape import read_zones
 from dinescope.streaming.feeds import first_arrivals, progress_folder, read_feed, store_batches
-from dinescope.warehouse.loading import incremental_load
+from dinescope.warehouse.feeding import FeedLoader
 from dinescope.warehouse.screening import screen
 from dinescope.warehouse.star import Star
 from dinescope.warehouse.storage import create_star
@@ -34,8 +34,6 @@ def stream_load_star(
     if not resuming and not Star.read(spark, output).facts.isEmpty():
         raise SetupError(f"{output} holds facts of another load, whose ids the stream could repeat")
 
-    def store(batch: DataFrame, number: int) -> None:
-        incremental_load(batch, output, f"feed-{number}", "update_id")
-
-    store_batches(screen(cleaned), store, output, FACT.name, every)
+    loader = FeedLoader(spark, output, "update_id")
+    store_batches(screen(cleaned), loader.load, output, FACT.name, every)
     return Star.read(spark, output).wide(RESTAURANT.key).withColumnRenamed(FACT.key, "update_id")

@@ -4,26 +4,24 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinescope.errors import ConstraintError
+from dinescope.errors import ConstraintError, SetupError
 from dinescope.schema import DIMENSIONS, FACT, STAR_TABLES
 from dinescope.session import in_parallel
 from dinescope.sources.scratch import staged
-from dinescope.sources.tables import append_batch, write_table
+from dinescope.sources.tables import append_batch, batch_names, has_batch, replacing
 from dinescope.warehouse.members import (
     dimension_rows,
     highest_ids,
     incoming_members,
-    named_by,
-    unknown_members,
     with_keys,
     with_member_ids,
 )
 from dinescope.warehouse.screening import accepted, located, rejected, screen, violations
 from dinescope.warehouse.star import Star
-from dinescope.warehouse.storage import append_star, reset_star
+from dinescope.warehouse.storage import append_star
 
 QUARANTINE = "rejected_listings"
 
@@ -31,60 +29,67 @@ _FIRST_BATCH = "initial"
 
 
 def replace_load(cleaned: DataFrame, folder: str, strict: bool = False) -> Star:
-    """Empty the warehouse and load the listings. Rerunning it, also after a stop, is safe.
+    """Replace the warehouse by a load of the listings. Rerunning it, also after a stop, is safe.
 
-    Rows that break a rule go to the quarantine table. With `strict` they fail the load instead,
-    while the earlier warehouse is still untouched.
+    The load is written apart, and reports read the earlier warehouse until it is complete. Rows that
+    break a rule go to the quarantine table, or with `strict` fail the load.
     """
     spark = cleaned.sparkSession
-    with _screened(cleaned, strict) as screened:
-        rows, faulty = accepted(screened), violations(screened)
-
-        def replace_quarantine() -> None:
-            write_table(faulty.limit(0), folder, QUARANTINE)
-            append_batch(faulty, folder, QUARANTINE, _FIRST_BATCH)
-
-        number = partial(with_member_ids, incoming_members(rows))
-        reset = partial(reset_star, spark, folder)
-        new_members, _, _ = in_parallel(spark, [number, reset, replace_quarantine])
-        dimensions = _append_members(new_members, folder, _FIRST_BATCH)
-        _append_facts(rows, _unique_ids(above=0), dimensions, folder, _FIRST_BATCH)
+    with _screened(cleaned, strict) as screened, replacing(spark, folder) as draft:
+        _load(screened, draft, _FIRST_BATCH, highest={})
     return Star.read(spark, folder)
 
 
-def append_load(cleaned: DataFrame, folder: str, batch: str, strict: bool = False) -> None:
+def append_load(
+    cleaned: DataFrame, folder: str, batch: str | None = None, strict: bool = False
+) -> str:
     """Add the listings to a warehouse with members of their own, even where a name is known.
 
-    `batch` names the load. Repeating a name finishes that load if it was cut short and otherwise
-    does nothing. Loads into one warehouse must not overlap in time.
+    Returns the load's name: `batch`, or else a digest of the listings. Repeating a name finishes
+    that load if it was cut short and otherwise does nothing. While one load is unfinished, any other
+    is refused. Loads into one warehouse must not overlap in time.
     """
     spark = cleaned.sparkSession
-    highest = highest_ids(Star.read(spark, folder, without_batch=batch), STAR_TABLES)
     with _screened(cleaned, strict) as screened:
-        rows = accepted(screened)
-        number = partial(with_member_ids, incoming_members(rows), highest)
-        quarantine = partial(append_batch, violations(screened), folder, QUARANTINE, batch)
-        new_members, _ = in_parallel(spark, [number, quarantine])
-        dimensions = _append_members(new_members, folder, batch)
-        _append_facts(rows, _unique_ids(above=highest[FACT.name]), dimensions, folder, batch)
+        batch = batch or f"scrape-{_digest(screened)}"
+        if others := sorted(_unfinished_loads(spark, folder) - {batch}):
+            raise SetupError(f"load {others[0]} into {folder} was cut short; rerun it first")
+        earlier = Star.read(spark, folder, without_batch=batch)
+        _load(screened, folder, batch, highest_ids(earlier, STAR_TABLES))
+    return batch
 
 
-def incremental_load(screened: DataFrame, folder: str, batch: str, id_column: str) -> None:
-    """Add screened listings to a warehouse, reusing its members and adding only the unknown ones.
+def append_members(numbered: DataFrame, folder: str, batch: str) -> Star:
+    """Store numbered members in their dimensions, and return them as stored."""
+    dimensions = Star(partial(dimension_rows, numbered))
+    return append_star(dimensions, folder, batch, DIMENSIONS)
 
-    Each fact takes its id from `id_column`. `batch` works as in `append_load`. The listings are
-    read several times, so they should be stored.
-    """
-    spark = screened.sparkSession
-    earlier = Star.read(spark, folder, without_batch=batch)
-    rows = accepted(screened, id_column)
-    unknown = unknown_members(incoming_members(rows), named_by(rows, earlier))
-    number = partial(with_member_ids, unknown, highest_ids(earlier))
+
+def append_facts(rows: DataFrame, ids: Column, dimensions: Star, folder: str, batch: str) -> None:
+    """Store the facts. Their keys come from members already stored, so none can dangle."""
+    facts = with_keys(located(rows), dimensions).withColumn(FACT.key, ids)
+    append_batch(facts.to(FACT.schema), folder, FACT.name, batch)
+
+
+def _load(screened: DataFrame, folder: str, batch: str, highest: dict[str, int]) -> None:
+    """Store a batch. Its quarantine is written first and its facts last."""
+    rows = accepted(screened)
+    number = partial(with_member_ids, incoming_members(rows), highest)
     quarantine = partial(append_batch, violations(screened), folder, QUARANTINE, batch)
-    new_members, _ = in_parallel(spark, [number, quarantine])
-    _append_members(new_members, folder, batch)
-    dimensions = named_by(rows, Star.read(spark, folder))
-    _append_facts(rows, F.col(id_column), dimensions, folder, batch)
+    new_members, _ = in_parallel(screened.sparkSession, [number, quarantine])
+    dimensions = append_members(new_members, folder, batch)
+    append_facts(rows, _unique_ids(above=highest.get(FACT.name, 0)), dimensions, folder, batch)
+
+
+def _unfinished_loads(spark: SparkSession, folder: str) -> set[str]:
+    begun = batch_names(spark, folder, QUARANTINE)
+    return {batch for batch in begun if not has_batch(spark, folder, FACT.name, batch)}
+
+
+def _digest(rows: DataFrame) -> str:
+    """A short name for the rows, whatever their order and whichever files they came from."""
+    total = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)"))
+    return rows.agg(F.hex(F.xxhash64(total, F.count("*")))).first()[0]
 
 
 @contextmanager
@@ -103,17 +108,6 @@ def _require_no_rejects(screened: DataFrame) -> None:
         raise ConstraintError(f"nothing was loaded, because listings break these rules: {broken}")
 
 
-def _append_members(numbered: DataFrame, folder: str, batch: str) -> Star:
-    dimensions = Star(partial(dimension_rows, numbered))
-    return append_star(dimensions, folder, batch, DIMENSIONS)
-
-
-def _append_facts(rows: DataFrame, ids: Column, dimensions: Star, folder: str, batch: str) -> None:
-    """Store the facts. Their keys come from members already stored, so none can dangle."""
-    facts = with_keys(located(rows), dimensions).withColumn(FACT.key, ids)
-    append_batch(facts.to(FACT.schema), folder, FACT.name, batch)
-
-
 def _unique_ids(above: int) -> Column:
     """Ids that each writing task draws from a range of its own, so they cost no shuffle."""
     return F.monotonically_increasing_id() + (above + 1)

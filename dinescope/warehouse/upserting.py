@@ -1,14 +1,15 @@
 """Merging new members into stored dimensions, without doubling any or changing an id."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinescope.operators.joins import lookup_join
+from dinescope.operators.joins import lookup_join, union_all
 from dinescope.schema import CUISINE, LOCATION, RESTAURANT, RESTAURANT_TYPE
 from dinescope.sources.scratch import staged
-from dinescope.sources.tables import append_batch, has_batch, in_batch, read_table
+from dinescope.sources.tables import append_batch, batch_names, has_batch, in_batch, read_table
 from dinescope.warehouse.members import (
     dimension_rows,
     highest_ids,
@@ -44,20 +45,37 @@ def plan_merge(members: DataFrame, folder: str, batch: str) -> None:
         append_batch(plan, folder, MERGE_LOG, batch)
 
 
-def apply_merge(spark: SparkSession, folder: str, batch: str) -> DataFrame:
-    """Carry out a recorded merge, once, and return every stored member with its `action`.
+def planned_merges(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the merges that are recorded in full."""
+    begun = batch_names(spark, folder, MERGE_LOG)
+    return [batch for batch in begun if has_batch(spark, folder, MERGE_LOG, batch)]
+
+
+def apply_merge(spark: SparkSession, folder: str, batch: str) -> bool:
+    """Carry out a recorded merge unless it is done, and tell whether there was anything left to do.
 
     Only the locations are rewritten; the other dimensions just get their new members appended.
     """
-    plan = read_table(spark, folder, MERGE_LOG).where(in_batch(MERGE_LOG, batch))
     # Restaurants are written last, so their batch marks the whole merge as done.
-    if not has_batch(spark, folder, RESTAURANT.name, batch):
-        planned = Star(partial(dimension_rows, plan))
-        write_star(planned, folder, (LOCATION,))
-        append_star(planned, folder, batch, (CUISINE, RESTAURANT_TYPE))
-        append_star(planned, folder, batch, (RESTAURANT,))
+    if has_batch(spark, folder, RESTAURANT.name, batch):
+        return False
+    plan = read_table(spark, folder, MERGE_LOG).where(in_batch(MERGE_LOG, batch))
+    planned = Star(partial(dimension_rows, plan))
+    write_star(planned, folder, (LOCATION,))
+    append_star(planned, folder, batch, (CUISINE, RESTAURANT_TYPE))
+    append_star(planned, folder, batch, (RESTAURANT,))
+    return True
+
 
-    actions = plan.select("dimension", "member_id", "action")
+def merge_report(spark: SparkSession, folder: str, batches: Sequence[str]) -> DataFrame:
+    """Every stored member with the `action` that the given merges together took on it."""
+    log = read_table(spark, folder, MERGE_LOG)
+    actions = (
+        union_all(log.where(in_batch(MERGE_LOG, batch)) for batch in batches)
+        .where("action != 'kept'")
+        .groupBy("dimension", "member_id")
+        .agg(F.max_by("action", F.col("action") == "inserted").alias("action"))
+    )
     return (
         stored_members(Star.read(spark, folder))
         .join(actions, ["dimension", "member_id"], "left")

@@ -1,14 +1,16 @@
 """Reading and writing CSV. The damaged files in here are made up for the tests."""
 
+import gzip
+import re
 from random import Random
 
 import pytest
 
 from dinescope.errors import ConstraintError, MissingInputError, SchemaError
 from dinescope.functions.text import MISSING_MARKERS
-from dinescope.plans.scrape import clean_listings, ingest_listing_files
+from dinescope.plans.scrape import clean_listings, file_delivery_audit, ingest_listing_files
 from dinescope.schema import CLEANED_LISTINGS, DELIVERIES
-from dinescope.sources import deliveries
+from dinescope.sources import csv_chunks, deliveries
 from dinescope.sources.csv_files import publish_cleaned_csv, read_cleaned_csv, read_raw_csv
 from dinescope.sources.scrape import read_listings, read_zones
 from dinescope.sources.tables import read_table
@@ -125,6 +127,80 @@ def test_a_folder_of_files_is_ingested_once_and_bad_ones_are_set_aside(spark, tm
     assert_same_rows(rejected, reasons.items())
 
 
+DAMAGED = {
+    "not_utf8": "\n".join([HEADER, *["Café"] * 100, f"{RECORD},extra", RECORD]).encode("latin-1"),
+    "open_quote": "\n".join([HEADER, *[RECORD] * 10, f'"{RECORD}', *[RECORD] * 900]).encode(),
+    "long_record": f"{HEADER}\n{RECORD}\nFig, Tree{RECORD[8:]}\n{RECORD}\n".encode(),
+}
+
+
+@pytest.fixture
+def tiny_chunks(settings, monkeypatch):
+    settings({"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "1"})
+    monkeypatch.setattr(csv_chunks, "CHUNK_BYTES", 8)
+
+
+@pytest.mark.parametrize("fault", DAMAGED)
+def test_a_damaged_file_is_never_read_in_part(spark, tmp_path, fault):
+    (tmp_path / "scrape.csv").write_bytes(DAMAGED[fault])
+    with pytest.raises(SchemaError, match=fault):
+        read_raw_csv(spark, str(tmp_path / "scrape.csv"))
+    logged = spark.read.load(str(tmp_path), "binaryFile").selectExpr(
+        "1L AS file_id", "path AS file_name", "string(content) AS content"
+    )
+    assert tuples(deliveries.parse_deliveries(logged).select("status")) == [(fault,)]
+
+
+def test_every_file_below_a_folder_is_read_or_reported(spark, tmp_path):
+    good = f"{HEADER}\n{RECORD}\nshort\n".encode()
+    files = {"a.csv": good, "B.CSV": good, "d.csv.gz": gzip.compress(good), "day 2/a.csv": good}
+    (tmp_path / "day 2").mkdir()
+    for name, content in (files | DAMAGED | {"notes.txt": b"hello"}).items():
+        (tmp_path / name).write_bytes(content)
+    expected = [(name, "ok", 2, 1) for name in files] + [(f, f, None, None) for f in DAMAGED]
+    audit = file_delivery_audit(spark, str(tmp_path)).drop("file_id", "superseded")
+    assert_same_rows(audit, [*expected, ("notes.txt", "missing_column", None, None)])
+
+
+@pytest.mark.usefixtures("tiny_chunks")
+def test_random_files_in_chunks_read_as_they_do_whole(spark, tmp_path):
+    random = Random(4)
+    pieces = ['"', '"', ',"', ",", "\n", "\n", "\n", "\r\n", "\ra", " ", "é", "NA"]
+    bodies = ["".join(random.choices(pieces, k=random.randrange(60))) for _ in range(300)]
+    files = [delivery(n, "\n" * (n % 20) + f"{HEADER}\n{body}") for n, body in enumerate(bodies)]
+    for file in files:
+        (tmp_path / file["file_name"]).write_bytes(file["content"].encode())
+
+    whole = deliveries.parse_deliveries(frame(spark, DELIVERIES, files))
+    records, rejected = deliveries.read_latest(spark, str(tmp_path))
+    assert_same_rows(records, deliveries.accepted_records(whole))
+    assert_same_rows(rejected.drop("file_id"), deliveries.rejected_files(whole).drop("file_id"))
+
+
+@pytest.mark.usefixtures("tiny_chunks")
+def test_one_scrape_with_quoted_line_breaks_is_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_chunks, "CHUNK_BYTES", 2000)
+    names = [f'Place "{number}",\n\nfloor' for number in range(4000)] + ["long\n" * 2000]
+    quoted = (name.replace('"', '""') for name in names)
+    (tmp_path / "scrape.csv").write_text(HEADER + "".join(f'\n"{name}",Yes' for name in quoted))
+    rows = read_raw_csv(spark, str(tmp_path / "scrape.csv"))
+    found, tasks = zip(*rows.selectExpr("name", "spark_partition_id()").collect(), strict=True)
+    assert sorted(found) == sorted(names)
+    assert len(set(tasks)) > 2
+
+
+def test_the_audit_shuffles_no_text(spark, sample):
+    plan = file_delivery_audit(spark, sample)._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"Exchange hashpartitioning.*", plan)
+    assert shuffles and not re.search("text|content", "".join(shuffles))
+
+
+def test_a_column_named_file_name_passes_through(spark, tmp_path, awkward, output):
+    (tmp_path / "scrape.csv").write_text(f"{HEADER},file_name\n{RECORD},a\n{RECORD},b\n")
+    cleaned = clean_listings(spark, str(tmp_path / "scrape.csv"), output, awkward)
+    assert sorted(row.file_name for row in cleaned.collect()) == ["a", "b"]
+
+
 def test_published_text_survives_the_trip(spark, output):
     random = Random(5)
     pieces = [*'",\\\n\r\t #a\x00\x85', "\r\n", BYTE_ORDER_MARK, "\N{STEAMING BOWL}"]

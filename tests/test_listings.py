@@ -111,3 +111,14 @@ def test_merging_again_applies_only_what_is_new(spark, tmp_path, output):
     assert_same_rows(merge(), [(1, 50, "updated"), (3, 30, "updated"), *expected[2:]])
     rejected = read_table(spark, output, "rejected_updates")
     assert tuples(rejected.select("update_id", "reason")) == [(4, "time_missing")]
+
+
+def test_a_removal_is_remembered_when_the_feed_no_longer_holds_it(spark, tmp_path, output):
+    def merge(*updates: dict) -> list[tuple]:
+        given = {RAW_LISTINGS: [listing()], UPDATES: list(updates), ZONES: KNOWN_ZONES}
+        merged = merge_listing_updates(spark, write_folder(tmp_path, given), output)
+        return tuples(merged.select("update_id", "action"))
+
+    assert merge(update(1, 10, removed=True)) == []
+    assert merge(update(2, 5)) == []
+    assert merge(update(3, 11)) == [(3, "inserted")]

@@ -65,6 +65,14 @@ def test_staging_uses_the_shared_folder_and_removes_only_its_own_files(spark):
     assert not own.exists()
 
 
+@pytest.mark.parametrize("job", ["load_star_schema", "listing_history", "cluster_neighbourhoods"])
+def test_a_job_that_stores_its_result_leaves_no_scratch_data(spark, awkward, output, job):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.rglob("part-*"))
+    assert JOBS[job](spark, awkward, output).collect()
+    assert set(shared.rglob("part-*")) <= before
+
+
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
     script = "import pickle, sys; print(len(pickle.load(sys.stdin.buffer)(8_000, 1_000)))"
     command = [sys.executable, "-I", "-c", script]

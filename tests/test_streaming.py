@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from dinescope.catalog import JOBS
 from dinescope.errors import SetupError
+from dinescope.listings.changes import clean_updates
 from dinescope.schema import DELIVERIES, FACT, RAW_LISTINGS, RESTAURANT, UPDATES, ZONES
 from dinescope.sources.keyed_table import KeyedTable
 from dinescope.sources.tables import read_table, small_table
@@ -20,11 +21,15 @@ from dinescope.streaming import (
     stream_clean_files,
     stream_clean_updates,
     stream_load_star,
+    stream_top_neighbourhoods,
     stream_zone_daily_stats,
 )
+from dinescope.warehouse import feeding
 from dinescope.warehouse.members import stored_members
+from dinescope.warehouse.screening import screen
 from dinescope.warehouse.star import Star
-from tests.building import HEADER, RECORD, fact, write_folder
+from dinescope.warehouse.storage import create_star
+from tests.building import HEADER, RECORD, fact, frame, listing, update, write_folder
 from tests.comparing import assert_matches, assert_same_rows, specified, tuples
 from tests.stopping import stop_while_writing
 
@@ -87,6 +92,51 @@ def test_a_streamed_star_keeps_its_ids_and_doubles_nothing(spark, awkward, feed,
     assert len({(row.dimension, row.member_id) for row in members}) == len(members)
 
 
+def test_a_later_batch_moves_the_ranking_without_reading_the_listings(spark, tmp_path, output):
+    scraped = [listing(listing_id=n, rate="4.0/5") for n in range(12)]
+    given = {RAW_LISTINGS: scraped, ZONES: [("Harbour", "South")]}
+    source = write_folder(tmp_path / "source", given | {UPDATES: [update(1, 5, rate="1.0/5")]})
+    first = stream_top_neighbourhoods(spark, source, output)
+    assert tuples(first) == [("Harbour", "South", 3.75, 12, 120)]
+
+    # The damage is made up for the test: any further read of a listing's row would fail.
+    for table in (RAW_LISTINGS.name, "scraped_contributions"):
+        for file in tmp_path.glob(f"*/{table}.parquet/*.parquet"):
+            file.write_bytes(b"unreadable")
+    later = [update(2, 4, rate="5/5"), update(3, 6, listing_id=2, removed=True)]
+    moved = update(4, 6, listing_id=3, location="Hill")
+    write_folder(Path(source), {UPDATES: [*later, moved]}, part=1)
+    second = stream_top_neighbourhoods(spark, source, output)
+    assert tuples(second) == [("Harbour", "South", 3.7, 10, 100)]
+
+
+def test_many_batches_keep_their_ids_in_few_directories(spark, output, monkeypatch):
+    monkeypatch.setattr(feeding, "MERGE_EVERY", 2)
+    create_star(spark, output)
+    loader, zones = feeding.FeedLoader(spark, output, "update_id"), frame(spark, ZONES, [])
+    for number in range(5):
+        rows = [update(2 * number, 1, name="Place 9"), update(2 * number + 1, 1, name=f"Place {9 - number}")]
+        loader.load(screen(clean_updates(frame(spark, UPDATES, rows), zones)), number)
+
+    members = [(number + 1, f"Place {9 - number}") for number in range(5)]
+    table = Path(output, f"{RESTAURANT.name}.parquet")
+    assert {path.name for path in table.glob("batch=*")} == {"batch=feed-0-to-3", "batch=feed-4"}
+    keys = Star.read(spark, output).facts.orderBy("id").select(RESTAURANT.key)
+    assert [key for (key,) in keys.collect()] == [1, 1, 1, 2, 1, 3, 1, 4, 1, 5]
+
+    # What a stop in the middle of a merge leaves behind.
+    shutil.copytree(table / "batch=feed-0-to-3", table / "batch=feed-2-to-3")
+    assert_same_rows(read_table(spark, output, RESTAURANT), members)
+
+
+def test_removals_can_outlive_a_snapshot(spark, output):
+    table = KeyedTable(spark, output, "numbers", ["key"], snapshot_every=1, keep_removals=True)
+    table.create(small_table(spark, [(1,), (2,)], "key int"))
+    table.apply(small_table(spark, [(1, True)], "key int, removed boolean"), 1)
+    assert_same_rows(table.read_with_removals(), [(1, True), (2, False)])
+    assert tuples(table.read()) == [(2,)]
+
+
 def test_a_stream_does_not_load_into_the_facts_of_another_load(spark, awkward, output):
     write_folder(Path(output), {FACT: [fact(id=1)]})
     with pytest.raises(SetupError, match="another load"):

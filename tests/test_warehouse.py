@@ -12,8 +12,10 @@ from dinescope.plans import loads, upkeep
 from dinescope.plans.dashboard import dashboard_dataset
 from dinescope.plans.scrape import publish_cleaned_listings
 from dinescope.schema import DIMENSIONS, FACT, LOCATION, RAW_LISTINGS, RESTAURANT, ZONES
+from dinescope.sources import tables
 from dinescope.sources.csv_files import read_cleaned_csv
 from dinescope.sources.database import Database
+from dinescope.sources.files import publish_folder
 from dinescope.sources.tables import read_table, write_table
 from dinescope.warehouse import export, layout
 from dinescope.warehouse.members import stored_members
@@ -104,6 +106,47 @@ def test_an_append_that_stopped_is_finished_and_not_doubled(spark, scrape, outpu
     assert tuples(added.select("name", RESTAURANT.key, LOCATION.key)) == [("Fig Tree", 100, 100)]
 
 
+def test_a_stopped_append_is_finished_from_a_fresh_download_before_any_other(spark, scrape, output):
+    with stop_while_writing(f"{RESTAURANT.name}.parquet/batch=scrape"), pytest.raises(Stopped):
+        loads.append_star_load(spark, scrape, output)
+    with pytest.raises(SetupError, match="cut short"):
+        loads.append_star_load(spark, scrape, output, batch="another")
+    download = Path(scrape, f"{RAW_LISTINGS.name}.parquet", "part-0.parquet")
+    download.rename(download.with_name("again.parquet")).touch()
+    counts = loads.append_star_load(spark, scrape, output)
+    assert_matches(counts, specified(scrape, "append_star_load"))
+
+
+def test_a_stopped_reload_shows_the_old_or_the_new_warehouse(spark, scrape, output, monkeypatch):
+    def names() -> list[str]:
+        return [row.name for row in Star.read(spark, output).wide().collect()]
+
+    def stop_in_the_switch(session, origin: str, target: str) -> None:
+        if target == f"{output}/{RESTAURANT.name}.parquet":
+            raise Stopped(target)
+        publish_folder(session, origin, target)
+
+    write_folder(Path(output), warehouse([fact(), fact()]))
+    with stop_while_writing(f"{FACT.name}.parquet/batch="), pytest.raises(Stopped):
+        loads.load_star_schema(spark, scrape, output)
+    assert names() == ["Place 01", "Place 01"]
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(tables, "publish_folder", stop_in_the_switch)
+        loads.load_star_schema(spark, scrape, output)
+    assert names() == ["Fig Tree"]
+    tables.finish_replacement(spark, output)
+    assert names() == ["Fig Tree"]
+    assert spark.read.parquet(f"{output}/_replaced/*/{FACT.name}.parquet").count() == 2
+
+
+def test_an_upsert_takes_up_a_corrected_zone(spark, scrape, output):
+    loads.upsert_dimensions(spark, scrape, output)
+    write_folder(Path(scrape), {ZONES: [("Harbour", "West")]})
+    changed = loads.upsert_dimensions(spark, scrape, output).where("action != 'kept'")
+    assert tuples(changed) == [(LOCATION.name, "Harbour", 100, "West", "updated", 100)]
+
+
 def test_appending_to_an_own_warehouse_copies_nothing_in(spark, scrape, output):
     loads.load_star_schema(spark, scrape, output)
     counts = {row[0]: row[1:] for row in loads.append_star_load(spark, scrape, output).collect()}
