@@ -15,14 +15,14 @@ from dinescope.session import build_session
 from dinescope.sources.tables import write_table
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run one job, print the start of its result and return the exit status."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs).parse_args(arguments))
     name, master, save, show = (options.pop(key) for key in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("dinescope").setLevel(logging.INFO)
     try:
-        result = JOBS[name](build_session(master), **options)
+        result = jobs[name](build_session(master), **options)
     except DinescopeError as error:
         print(f"{name}: {error}", file=sys.stderr)
         return 1
@@ -33,10 +33,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dinescope", description="Restaurant listing analytics.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)

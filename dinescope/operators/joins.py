@@ -7,8 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinescope.sources.tables import small_table
-
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 # Hot keys are looked for in this share of the rows, and must turn up this often to be believed.
@@ -77,6 +75,7 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> list[tuple[int, int]]:
 
 
 def _with_ways(frame: DataFrame, keys: list[str], hot: list[tuple[int, int]]) -> DataFrame:
-    ways = F.broadcast(small_table(frame.sparkSession, hot, "_key bigint, _ways int"))
+    values = ", ".join(f"({key}L, {ways})" for key, ways in hot)
+    ways = F.broadcast(frame.sparkSession.sql(f"VALUES {values} AS hot(_key, _ways)"))
     keyed = frame.withColumn("_key", F.xxhash64(*keys)).join(ways, "_key", "left")
     return keyed.drop("_key").withColumn("_ways", F.coalesce("_ways", F.lit(1)))

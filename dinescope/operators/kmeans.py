@@ -76,10 +76,11 @@ def fit_kmeans(
     if min(starts, max_passes, *cluster_counts) < 1 or seed < 0:
         raise SetupError("k-means needs at least one start, pass and cluster, and a seed from 0")
     with scratch_space(rows.sparkSession):
+        key = F.xxhash64(*scaler.features).alias("key")
         points = checkpoint(
             rows.groupBy(*scaler.features)
             .agg(F.count("*").cast("double").alias("weight"))
-            .select(scaler.vector().alias("vector"), "weight", F.xxhash64(*scaler.features).alias("key"))
+            .select(scaler.vector().alias("vector"), "weight", key)
         )
         count, runs = points.count(), []
         if count and cluster_counts:
@@ -109,7 +110,7 @@ def _squared_distances(centres: np.ndarray) -> Column:
 def _best(runs: list[Run]) -> Clustering:
     unconverged = sum(not run.converged for run in runs)
     if unconverged:
-        log.warning("%d of %d starts for k = %d did not converge", unconverged, len(runs), runs[0].k)
+        log.warning("k = %d: %d of %d starts did not converge", runs[0].k, unconverged, len(runs))
     in_order = sorted(runs, key=lambda run: run.start)
     found = (Clustering.from_totals(run.centres, run.totals) for run in in_order)
     best = min(found, key=lambda clustering: clustering.inertia, default=NO_CLUSTERS)
@@ -117,7 +118,8 @@ def _best(runs: list[Run]) -> Clustering:
 
 
 def _is_one_batch(points: DataFrame, count: int) -> bool:
-    return count <= int(points.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    batch_rows = points.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    return count <= int(batch_rows)
 
 
 def _run_job_per_pass(
@@ -148,7 +150,7 @@ def _run_task_per_start(
 
 @dataclass(frozen=True)
 class _Passes:
-    """Passes over a table of points. Each returns a few rows per start, whatever the table's size."""
+    """Passes over a table of points. Each returns a few rows per start, whatever its size."""
 
     points: DataFrame
 

@@ -119,7 +119,7 @@ def _with_drawn(points: Points, requests: dict) -> dict:
 def _seed(
     points: Points, cluster_counts: Sequence[int], starts: Sequence[int], seed: int
 ) -> dict[tuple[int, int], np.ndarray]:
-    """Each start draws candidates from all points, weighs them by the points nearest, and picks k."""
+    """Each start draws candidates from all points, weighs them by all points, and picks k."""
     per_round = max(_MIN_DRAWS_PER_ROUND, 2 * max(cluster_counts))
     candidates = dict.fromkeys(starts, np.empty(0))
     for number, count in enumerate([1, *[per_round] * _SEEDING_ROUNDS]):

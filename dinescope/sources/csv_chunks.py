@@ -98,7 +98,7 @@ def _quote_states(chunks: DataFrame) -> DataFrame:
 
 
 def _whole_records(chunks: DataFrame) -> DataFrame:
-    """Recut chunks into pieces of whole records, each with a `place` that keeps the file's order."""
+    """Recut chunks into pieces of whole records, each with a `place` in the file's order."""
     head = (
         F.when(F.col("enclosed"), F.col("text"))
         .when(F.col("starts_open"), F.regexp_extract("text", csv_syntax.REST_OF_RECORD, 0))
@@ -106,7 +106,8 @@ def _whole_records(chunks: DataFrame) -> DataFrame:
     )
     rest = F.expr("substr(text, length(head) + 1)")
     body = F.when(F.col("ends_open"), F.regexp_extract(rest, csv_syntax.WHOLE_RECORDS, 0))
-    cut = with_columns_once(with_columns_once(chunks, {"head": head}), {"body": body.otherwise(rest)})
+    headed = with_columns_once(chunks, {"head": head})
+    cut = with_columns_once(headed, {"body": body.otherwise(rest)})
 
     # Places are extended by 0 for a chunk's head, 1 for its body and 2 for its tail.
     ends = """stack(2,

@@ -45,7 +45,7 @@ def has_delivery_log(spark: SparkSession, folder: str) -> bool:
 
 
 def read_latest(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The `accepted_records` and `rejected_files` of a folder; a resent file counts by its newest."""
+    """The `accepted_records` and `rejected_files` of the newest version of each file."""
     if has_delivery_log(spark, folder):
         latest = _newest_deliveries(read_table(spark, folder, DELIVERIES))
         return accepted_records(parse_deliveries(latest)), rejected_files(_judge(latest))

@@ -31,8 +31,8 @@ _FIRST_BATCH = "initial"
 def replace_load(cleaned: DataFrame, folder: str, strict: bool = False) -> Star:
     """Replace the warehouse by a load of the listings. Rerunning it, also after a stop, is safe.
 
-    The load is written apart, and reports read the earlier warehouse until it is complete. Rows that
-    break a rule go to the quarantine table, or with `strict` fail the load.
+    The load is written apart, and reports read the earlier warehouse until it is complete. Rows
+    that break a rule go to the quarantine table, or with `strict` fail the load.
     """
     spark = cleaned.sparkSession
     with _screened(cleaned, strict) as screened, replacing(spark, folder) as draft:
@@ -46,8 +46,8 @@ def append_load(
     """Add the listings to a warehouse with members of their own, even where a name is known.
 
     Returns the load's name: `batch`, or else a digest of the listings. Repeating a name finishes
-    that load if it was cut short and otherwise does nothing. While one load is unfinished, any other
-    is refused. Loads into one warehouse must not overlap in time.
+    that load if it was cut short and otherwise does nothing. While one load is unfinished, any
+    other is refused. Loads into one warehouse must not overlap in time.
     """
     spark = cleaned.sparkSession
     with _screened(cleaned, strict) as screened:

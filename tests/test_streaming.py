@@ -115,7 +115,8 @@ def test_many_batches_keep_their_ids_in_few_directories(spark, output, monkeypat
     create_star(spark, output)
     loader, zones = feeding.FeedLoader(spark, output, "update_id"), frame(spark, ZONES, [])
     for number in range(5):
-        rows = [update(2 * number, 1, name="Place 9"), update(2 * number + 1, 1, name=f"Place {9 - number}")]
+        names = enumerate(["Place 9", f"Place {9 - number}"], start=2 * number)
+        rows = [update(update_id, 1, name=name) for update_id, name in names]
         loader.load(screen(clean_updates(frame(spark, UPDATES, rows), zones)), number)
 
     members = [(number + 1, f"Place {9 - number}") for number in range(5)]
