@@ -3,7 +3,8 @@
 All sets start in the root of each tree. A node selects a few positions of the signature, and sends
 each set to one child per position, named after the set's minwise token there. Small nodes compare
 their sketches exhaustively. In a large node that consists mostly of near copies, which branching
-would never part, those leave the tree together. The trees grow side by side, a level at a time.
+would never part, those leave the tree together. The trees grow side by side, a shuffle per level,
+until a node is small enough for one task to finish its subtree.
 
 No pair becomes a row. The result is groups of sets, such that similar sets share a group.
 """
@@ -26,6 +27,7 @@ from dinescope.llm.kernels.minwise import (
     first_reachable,
     largest_distance,
     sketch_distances,
+    subtree_leaves,
     trees_needed,
 )
 from dinescope.llm.kernels.runs import borders
@@ -35,6 +37,9 @@ from dinescope.operators.joins import lookup_join, union_all
 SKETCH_RISK = 1e-6
 # Sets count as near copies of a node's pivot from this fraction of the threshold.
 _NEAR_FRACTION = 0.85
+# A task finishes a node of up to this many times the leaf size, by branching this many more levels.
+_LEAVES_PER_TASK = 16
+_LEVELS_IN_TASK = 4
 
 _MEMBER = ("set_id", "rank", "size")
 _GROUPS = "anchor bigint, set_id binary, rank bigint, size bigint"
@@ -54,32 +59,27 @@ def candidate_groups(
         roots = F.array(*(F.xxhash64(F.lit(seed), F.lit(tree)) for tree in range(grown, needed)))
         levels = list(_grow(sets.withColumn("nodes", roots), similarity, leaf_size))
         found += levels
-        grown, needed = needed, trees_needed(similarity, recall, len(levels))
+        grown, needed = needed, trees_needed(similarity, recall, len(levels) + _LEVELS_IN_TASK)
     return store(union_all(found).distinct())
 
 
 def _grow(frontier: DataFrame, similarity: float, leaf_size: int) -> Iterator[DataFrame]:
     """The groups of each level. The frontier has a row per set, with the `nodes` that it is in."""
-    reach = largest_distance(similarity, SKETCH_RISK)
-    is_near = F.col("distance") <= expected_distance(_NEAR_FRACTION * similarity)
+    radius = expected_distance(_NEAR_FRACTION * similarity)
+    is_near = F.col("distance") <= radius
+    # By the triangle inequality, every partner of a near copy lies within this distance.
+    within_reach = F.col("distance") <= radius + largest_distance(similarity, SKETCH_RISK)
     while True:
         children = _children(frontier, similarity)
-        large = store(_large_nodes(children, leaf_size))
+        large = store(_large_nodes(children, leaf_size * _LEAVES_PER_TASK))
         if large.isEmpty():
-            yield _screen_leaves(children, reach)
+            yield _finish_subtrees(children, similarity, leaf_size)
             return
-        leaves = lookup_join(children, large.select("node"), "node", "left_anti")
+        small = lookup_join(children, large.select("node"), "node", "left_anti")
         members = store(_distances_to_pivots(children, large, frontier))
-        dense = store(
-            members.groupBy("node")
-            .agg(F.min(F.when(is_near, F.col("rank"))).alias("anchor"), F.avg(is_near.cast("int")).alias("near"))
-            .where("near >= 0.5")
-        )
-        members = lookup_join(members, dense, "node", "left")
-        # By the triangle inequality, any partner of a set that leaves lies within this distance.
-        within_reach = F.col("distance") <= expected_distance(_NEAR_FRACTION * similarity) + reach
-        grouped = members.where(F.col("anchor").isNotNull() & within_reach)
-        yield _screen_leaves(leaves, reach).unionByName(grouped.select("anchor", *_MEMBER))
+        members = lookup_join(members, store(_dense_nodes(members, is_near)), "node", "left")
+        grouped = members.where(F.col("anchor").isNotNull() & within_reach).select("anchor", *_MEMBER)
+        yield _finish_subtrees(small, similarity, leaf_size).unionByName(grouped)
 
         staying = members.where(F.col("anchor").isNull() | ~is_near)
         nodes = staying.groupBy("set_id").agg(F.collect_set("node").alias("nodes"))
@@ -99,11 +99,11 @@ def _children(frontier: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def _large_nodes(children: DataFrame, leaf_size: int) -> DataFrame:
-    """The nodes that are no leaves, each with the rank of a random member as its `pivot`."""
+def _large_nodes(children: DataFrame, limit: int) -> DataFrame:
+    """The nodes too large for a task, each with the rank of a random member as its `pivot`."""
     drawn = F.expr("min(rank ^ node) ^ node").alias("pivot")
     nodes = children.groupBy("node").agg(F.count("*").alias("members"), drawn)
-    return nodes.where(F.col("members") > leaf_size).drop("members")
+    return nodes.where(F.col("members") > limit).drop("members")
 
 
 def _distances_to_pivots(children: DataFrame, large: DataFrame, frontier: DataFrame) -> DataFrame:
@@ -112,6 +112,13 @@ def _distances_to_pivots(children: DataFrame, large: DataFrame, frontier: DataFr
     return members.select("node", *_MEMBER, _sketch_distance("sketch", "centre").alias("distance"))
 
 
+def _dense_nodes(members: DataFrame, is_near: Column) -> DataFrame:
+    """The nodes in which near copies of the pivot are the majority, with the lowest of their ranks."""
+    anchor = F.min(F.when(is_near, F.col("rank"))).alias("anchor")
+    nodes = members.groupBy("node").agg(anchor, F.avg(is_near.cast("int")).alias("share"))
+    return nodes.where("share >= 0.5").drop("share")
+
+
 def _sketch_distance(one: str, other: str) -> Column:
     def differing(word: int) -> str:
         planes = range(word, SKETCH_BITS * PLANE_WORDS, PLANE_WORDS)
@@ -120,21 +127,32 @@ def _sketch_distance(one: str, other: str) -> Column:
     return F.expr(" + ".join(f"bit_count({differing(word)})" for word in range(PLANE_WORDS)))
 
 
-def _screen_leaves(leaves: DataFrame, reach: int) -> DataFrame:
-    """Within each leaf, group the sets that are joined by sketches at most `reach` apart."""
+def _finish_subtrees(nodes: DataFrame, similarity: float, leaf_size: int) -> DataFrame:
+    """Branch nodes down to their leaves, and in each leaf group the sets with close sketches."""
+    reach = largest_distance(similarity, SKETCH_RISK)
+
+    def close_sets(node: int, rows: np.ndarray) -> Iterator[np.ndarray]:
+        for leaf in subtree_leaves(rows, similarity, leaf_size, _LEVELS_IN_TASK, node):
+            close = sketch_distances(rows[leaf]) <= reach
+            if np.count_nonzero(close) > len(close):
+                first = first_reachable(close)
+                yield np.array([leaf[first], leaf])[:, np.bincount(first)[first] > 1]
 
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             members = pa.RecordBatch.from_struct_array(batch["members"].flatten())
             rows = members["sketch"].flatten().to_numpy().reshape(-1, SKETCH_BITS * PLANE_WORDS)
-            first = np.arange(len(members))
-            for start, end in pairwise(borders(batch["members"].value_lengths().to_numpy())):
-                close = sketch_distances(rows[start:end]) <= reach
-                if np.count_nonzero(close) > len(close):
-                    first[start:end] = start + first_reachable(close)
-            grouped = members.select(_MEMBER).add_column(0, "anchor", members["rank"].take(first))
-            yield grouped.filter(np.bincount(first)[first] > 1)
+            extents = pairwise(borders(batch["members"].value_lengths().to_numpy()))
+            found = [
+                start + places
+                for node, (start, end) in zip(batch["node"].to_pylist(), extents, strict=True)
+                for places in close_sets(node, rows[start:end])
+            ]
+            if found:
+                anchors, grouped = np.unique(np.hstack(found), axis=1)
+                ranks = members["rank"].take(anchors)
+                yield members.select(_MEMBER).take(grouped).add_column(0, "anchor", ranks)
 
     members = F.sort_array(F.collect_list(F.struct("rank", "set_id", "size", "sketch")))
-    nodes = leaves.repartition("node").groupBy("node").agg(members.alias("members"))
-    return nodes.where("size(members) > 1").select("members").mapInArrow(screen, _GROUPS)
+    gathered = nodes.repartition("node").groupBy("node").agg(members.alias("members"))
+    return gathered.where("size(members) > 1").mapInArrow(finish, _GROUPS)

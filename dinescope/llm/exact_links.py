@@ -26,8 +26,9 @@ def exact_links(groups: DataFrame, sets: DataFrame, percent: int, block_size: in
 
     `groups` comes from `candidate_groups`, and `sets` has the `shingles` of each `set_id` in them.
     """
-    shapes = store(groups.groupBy("anchor").agg(_blocks(F.lit(True), block_size).alias("blocks")))
-    members = lookup_join(groups, shapes, "anchor")
+    blocks = _blocks(F.lit(True), block_size).alias("blocks")
+    large = store(groups.groupBy("anchor").agg(blocks).where("blocks > 1"))
+    members = lookup_join(groups, large, "anchor", "left").fillna({"blocks": 1})
     split = members.where("blocks > 1")
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     pivots = top_per_group(split, ["anchor"], ["rank"], _PIVOTS).drop("position")
@@ -35,9 +36,10 @@ def exact_links(groups: DataFrame, sets: DataFrame, percent: int, block_size: in
         pivots.withColumn("tile", every_block)
     )
     reached = _compare(seats, sets, percent)
-    if not shapes.where("blocks > 1").isEmpty():
-        reached = reached.unionByName(_compare(_second_seats(split, reached, block_size), sets, percent))
-    return reached.where("set_id != leader").selectExpr("set_id AS a", "leader AS b").distinct()
+    if not large.isEmpty():
+        seats = _second_seats(split, lookup_join(reached, large, "anchor"), block_size)
+        reached = reached.unionByName(_compare(seats, sets, percent))
+    return reached.where("set_id != leader").selectExpr("set_id AS a", "leader AS b")
 
 
 def _blocks(counted: Column, block_size: int) -> Column:
@@ -75,6 +77,7 @@ def _compare(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         first = first_reachable(similar_pairs(*from_binary(tile["shingles"], np.uint64), percent))
         return tile.select(["anchor", "set_id"]).append_column("leader", tile["set_id"].take(first))
 
-    seats = store(seats.select("anchor", "tile", "set_id", "rank").distinct())
-    tiles = lookup_join(seats, sets, "set_id").groupBy("anchor", "tile")
+    # A set has at most a seat per block of its groups, so no set's id is a hot key.
+    seated = seats.select("anchor", "tile", "set_id", "rank").join(sets, "set_id")
+    tiles = seated.groupBy("anchor", "tile")
     return store(tiles.applyInArrow(compare, "anchor bigint, set_id binary, leader binary"))

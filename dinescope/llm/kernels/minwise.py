@@ -1,7 +1,7 @@
 """MinHash signatures, their b-bit sketches (Li and König, WWW 2010), and exact set comparison."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -15,6 +15,7 @@ PLANE_WORDS = TOKENS // 64
 
 _MULTIPLIERS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)).astype(np.uint32) | 1
 _SHINGLES_AT_ONCE = 2048
+_SKETCHES_AT_ONCE = 64
 
 
 def signatures(sets: Sequence[np.ndarray]) -> np.ndarray:
@@ -35,11 +36,33 @@ def sketches(tokens: np.ndarray) -> np.ndarray:
 
 def sketch_distances(rows: np.ndarray) -> np.ndarray:
     """For every two sketches, the number of tokens in which they differ."""
-    planes = rows.view(np.uint64).T.reshape(SKETCH_BITS, PLANE_WORDS, -1)
-    differing = np.zeros((PLANE_WORDS, len(rows), len(rows)), np.uint64)
-    for plane in np.ascontiguousarray(planes):
-        differing |= plane[:, :, None] ^ plane[:, None, :]
-    return np.bitwise_count(differing).sum(axis=0, dtype=np.uint8)
+    planes = np.ascontiguousarray(rows.view(np.uint64).T).reshape(SKETCH_BITS, PLANE_WORDS, 1, -1)
+    distances = np.empty((len(rows), len(rows)), np.uint8)
+    for first in range(0, len(rows), _SKETCHES_AT_ONCE):
+        part = slice(first, first + _SKETCHES_AT_ONCE)
+        differing = np.bitwise_or.reduce(planes[..., part].swapaxes(2, 3) ^ planes)
+        np.bitwise_count(differing).sum(axis=0, out=distances[part])
+    return distances
+
+
+def subtree_leaves(
+    rows: np.ndarray, similarity: float, leaf_size: int, levels: int, node: int
+) -> Iterator[np.ndarray]:
+    """Branch a node's sketches on their tokens, and yield the row numbers of each leaf.
+
+    What is still large after `levels` levels is a leaf too.
+    """
+    if len(rows) <= leaf_size or not levels:
+        yield np.arange(len(rows))
+        return
+    random, (fraction, whole) = np.random.default_rng(abs(node)), math.modf(1 / similarity)
+    for position in random.integers(TOKENS, size=int(whole) + (random.random() < fraction)):
+        bits = rows[:, position // 64 :: PLANE_WORDS] >> position % 64 & 1
+        tokens = bits @ (1 << np.arange(SKETCH_BITS))
+        for token in np.flatnonzero(np.bincount(tokens) > 1):
+            members, child = np.flatnonzero(tokens == token), int(random.integers(2**63))
+            for leaf in subtree_leaves(rows[members], similarity, leaf_size, levels - 1, child):
+                yield members[leaf]
 
 
 def expected_distance(similarity: float) -> float:

@@ -55,8 +55,7 @@ def find_near_duplicates(
         sets = store(rows.where("size > 0").dropDuplicates(["set_id"]))
 
         groups = candidate_groups(sets.drop("row_key"), percent / 100, recall, leaf_size, seed)
-        candidates = store(sets.join(groups, "set_id", "left_semi").select("row_key"))
-        shingles = _full_sets(texts, candidates, shingle_words)
+        shingles = _full_sets(texts, sets.join(groups, "set_id", "left_semi"), shingle_words)
         components = connected_components(exact_links(groups, shingles, percent, leaf_size))
         return keep(_label(rows, components.toDF("set_id", "component")))
 
@@ -97,15 +96,17 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataF
 
 
 def _label(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Give each row its group's smallest id. A row without shingles is a group of its own."""
+    """Give each row its group's smallest id. A row without shingles is a group of its own.
+
+    Adaptive execution splits the last join's partition of a very large group.
+    """
     alone = F.when(F.col("size") == 0, F.col("row_key")).alias("alone")
     group = F.struct(F.coalesce("component", "set_id").alias("sets"), alone).alias("group")
-    grouped = store(
-        lookup_join(rows.select("row_key", "set_id", "size"), components, "set_id", "left").select(
-            "row_key.doc_id", F.col("size").alias("n_shingles"), "row_key", group
-        )
+    placed = lookup_join(rows.select("row_key", "set_id", "size"), components, "set_id", "left")
+    grouped = placed.select("row_key.doc_id", F.col("size").alias("n_shingles"), "row_key", group)
+    sizes = grouped.groupBy("group").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("n"))
+    labelled = grouped.join(store(sizes.where("n > 1")), "group", "left").withColumn(
+        "component_id", F.coalesce("smallest", "doc_id")
     )
-    smallest = store(grouped.groupBy("group").agg(F.min("doc_id").alias("component_id")))
     kept = F.expr("doc_id <=> component_id").alias("kept")
-    labelled = lookup_join(grouped, smallest, "group")
     return labelled.select("doc_id", "n_shingles", "component_id", kept, "row_key", "group")

@@ -6,6 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from dinescope.llm import chosen_path
 from dinescope.llm.exact_links import exact_links
 from dinescope.llm.kernels import minwise
 from dinescope.llm.near_duplicates import find_near_duplicates, one_per_group
@@ -75,7 +76,9 @@ def test_copies_chains_and_odd_rows_match_brute_force(spark):
     assert_same_rows(staying.select("doc_id", "text", "lang", "source"), kept)
 
 
-def test_groups_far_larger_than_a_leaf_match_brute_force(spark):
+@pytest.mark.parametrize("leaves_per_task", [1, 16])
+def test_groups_far_larger_than_a_leaf_match_brute_force(spark, monkeypatch, leaves_per_task):
+    monkeypatch.setattr(chosen_path, "_LEAVES_PER_TASK", leaves_per_task)
     random = Random(3)
     template, passage = prose(random, 150), prose(random, 30)
     mass = [edited(template, random.choice([1, 1, 1, 2, 3, 5]), random) for _ in range(150)]
