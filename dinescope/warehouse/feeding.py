@@ -49,6 +49,8 @@ class FeedLoader:
 
         The listings are read several times, so they should be stored.
         """
+        if any(number in loaded for loaded in self._own):
+            return
         self._merge_directories()
         folder, batch = self._folder, _batch_name(range(number, number + 1))
         earlier = Star.read(self._spark, folder, without_batch=batch)
