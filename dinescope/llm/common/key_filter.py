@@ -6,13 +6,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinescope.llm.common.steps import freeing_shuffles
+
 # Each key sets three bits of one 64-bit word, which these 6-bit fields of the key select.
 _BIT_FIELDS = (58, 52, 46)
 
 
 def bit_table(rows: DataFrame, word: Column, bits: Column, words: int) -> np.ndarray:
     """An array of 64-bit words, in which every row has set its `bits` in its `word`."""
-    filled = rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")).toArrow()
+    with freeing_shuffles(rows.sparkSession):
+        filled = rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")).toArrow()
     table = np.zeros(words, np.int64)
     table[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     return table

@@ -1,6 +1,7 @@
 """Stored steps and running totals."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,15 +14,21 @@ _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PARQUET_OPTIONS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each query that a block builds and runs delete its shuffle files as soon as it ends."""
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+
+
 def store(frame: DataFrame) -> DataFrame:
     """Materialize the rows, and free the shuffle files behind them, which nothing reads again."""
-    settings = frame.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with freeing_shuffles(frame.sparkSession):
         return materialize(frame, _PARQUET_OPTIONS)
-    finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

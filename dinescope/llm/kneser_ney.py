@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dinescope.errors import SetupError
 from dinescope.llm.common.key_filter import key_filter
-from dinescope.llm.common.steps import shuffle_partitions, store
+from dinescope.llm.common.steps import freeing_shuffles, shuffle_partitions, store
 from dinescope.llm.common.texts import Columns, map_texts
 from dinescope.llm.kernels.hashing import START, ngram_keys, preceding, token_keys
 from dinescope.llm.kernels.runs import places, sum_runs, text_slices, to_list
@@ -32,6 +32,8 @@ _UNIT = 1_000_000
 _EMPTY_CONTEXT = 0
 # The most frequent n-grams are looked up in a broadcast table with this many slots of 12 bytes.
 _HOT_SLOTS = 1 << 20
+# The shards are joined in this many waves, so that only a part of the shuffle is on disk at a time.
+_WAVES = 2
 
 
 def discounts(counts_of_counts: Sequence[int]) -> tuple[float, ...]:
@@ -64,20 +66,17 @@ class KneserNey:
         with scratch_space(texts.sparkSession) as keep:
             counts = _adjusted_counts(texts, order)
             uniform = 1 / (counts[0].count() + 1)
-            terms, lower = [], None
+            terms, smoothed = [], None
             for grams in counts:
-                if lower is None:
-                    backed = grams.withColumn("lower", F.lit(uniform))
-                else:
-                    backed = store(lookup_join(grams, lower, "suffix").drop("suffix"))
-                smoothed, contexts = _interpolate(backed)
-                lower = smoothed.selectExpr("gram AS suffix", "probability AS lower")
+                smoothed, contexts = _interpolate(grams, smoothed, uniform)
                 terms.append(smoothed.selectExpr("gram", "gain AS factor", "seen"))
-                terms.append(contexts.selectExpr("context AS gram", "backoff AS factor", "0L AS seen"))
+                terms.append(contexts.selectExpr("context gram", "backoff factor", "0L seen"))
             weight = F.round(F.sum(F.log10("factor")) * _UNIT).cast("int").alias("weight")
             folded = union_all(terms).groupBy("gram").agg(weight, F.max("seen").alias("seen"))
-            weights = keep(store(folded))
-        marks = dict(weights.where(F.col("gram").isin(_EMPTY_CONTEXT, int(START))).drop("seen").collect())
+            with freeing_shuffles(texts.sparkSession):
+                weights = keep(folded)
+        is_mark = F.col("gram").isin(_EMPTY_CONTEXT, int(START))
+        marks = dict(weights.where(is_mark).drop("seen").collect())
         per_token = math.log10(uniform) + marks.get(_EMPTY_CONTEXT, 0) / _UNIT
         return cls(order, weights, per_token, marks.get(int(START), 0) / _UNIT)
 
@@ -106,8 +105,8 @@ class KneserNey:
             parted = map_texts(rows, look_up, "n_tokens bigint, _hot bigint, _rest array<bigint>")
             parted = store(parted.withColumn("_row", F.monotonically_increasing_id()))
             grams = parted.select("_row", F.explode("_rest").alias("gram"))
-            joined = lookup_join(grams, self.weights.drop("seen"), "gram")
-            sums = store(joined.groupBy("_row").agg(F.sum("weight").alias("_joined")))
+            waves = union_all(self._join_wave(grams, wave) for wave in range(_WAVES))
+            sums = waves.groupBy("_row").agg(F.sum("weight").alias("_joined"))
 
             weighed = (F.col("_hot") + F.coalesce("_joined", F.lit(0))) / _UNIT
             total = weighed + F.col("n_tokens") * self.per_token + self.per_text
@@ -120,6 +119,11 @@ class KneserNey:
                 )
             )
 
+    def _join_wave(self, grams: DataFrame, wave: int) -> DataFrame:
+        in_wave = F.pmod("gram", F.lit(_WAVES)) == wave
+        joined = lookup_join(grams.where(in_wave), self.weights.where(in_wave), "gram")
+        return store(joined.groupBy("_row").agg(F.sum("weight").alias("weight")))
+
     def _hot_table(self) -> tuple[np.ndarray, np.ndarray]:
         """For each slot, the key and weight of the most frequent repeated n-gram that falls in it."""
         winners = (
@@ -164,10 +168,13 @@ def _adjusted_counts(texts: DataFrame, order: int) -> list[DataFrame]:
     return tables
 
 
-def _interpolate(grams: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Smooth one order, given the `lower` order's probability of each n-gram's suffix.
+def _interpolate(
+    grams: DataFrame, lower: DataFrame | None, uniform: float
+) -> tuple[DataFrame, DataFrame]:
+    """Smooth one order with the smoothed order below it or, for unigrams, the uniform probability.
 
-    Returns each n-gram's `probability` and its `gain` over backing off, and each context's `backoff`.
+    Returns each n-gram's `probability` and `gain` over backing off, and each context's `backoff`.
+    Adaptive execution splits the joins' partitions of very common contexts and suffixes.
     """
     count = F.col("count")
     amounts = discounts(grams.agg(*(F.count_if(count == k) for k in (1, 2, 3, 4))).first())
@@ -177,9 +184,13 @@ def _interpolate(grams: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.sum(count).alias("total"), (F.sum(discount) / F.sum(count)).alias("backoff")
         )
     )
+    if lower is None:
+        grams = grams.withColumn("lower", F.lit(uniform))
+    else:
+        grams = grams.join(lower.selectExpr("gram AS suffix", "probability AS lower"), "suffix")
     backed_off = F.col("backoff") * F.col("lower")
     probability = (count - discount) / F.col("total") + backed_off
-    smoothed = lookup_join(grams, contexts, "context").select(
+    smoothed = grams.join(contexts, "context").select(
         "gram", "seen", probability.alias("probability"), (probability / backed_off).alias("gain")
     )
     return store(smoothed), contexts

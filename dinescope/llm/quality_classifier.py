@@ -52,7 +52,7 @@ def judge_by_perplexity(
 
         scores = KneserNey.train(texts, order).score(rows).join(sample, "text_key", "left")
         flags = {"trusted": False, "trained_on": False}
-        scores = store(lookup_join(scores, trusted, "doc_id", "left").fillna(flags))
+        scores = store(scores.join(trusted, "doc_id", "left").fillna(flags))
         judged = lookup_join(scores, _thresholds(scores, percentile, margin), "language", "left")
         kept = F.expr("n_tokens > 1 AND coalesce(perplexity <= threshold, true)").alias("kept")
         shown = ("doc_id", "language.lang", "n_tokens", "perplexity", "threshold", "trained_on")
@@ -62,8 +62,8 @@ def judge_by_perplexity(
 def _training_sample(rows: DataFrame, trusted: DataFrame, max_bytes: int) -> DataFrame:
     """The `text_key` of at most `max_bytes / _MIN_CHARGE` texts, taken in order of that hash."""
     charge = F.greatest(F.octet_length("text"), F.lit(_MIN_CHARGE)).cast("bigint").alias("charge")
-    half = store(rows.where("text_key < 0 AND text != ''").select("doc_id", "text_key", charge))
-    offered = store(lookup_join(half, trusted, "doc_id").select("text_key", "charge").distinct())
+    half = rows.where("text_key < 0 AND text != ''").select("doc_id", "text_key", charge)
+    offered = store(half.join(trusted, "doc_id").select("text_key", "charge").distinct())
     affordable = offered.where(F.col("charge") <= max_bytes)
     queued = with_prefix_sum(affordable, F.col("charge"), [], ["text_key"], "spent")
     chosen = queued.where(F.col("spent") + F.col("charge") <= max_bytes)
