@@ -8,7 +8,6 @@ from dinescope.llm.common.steps import store, with_prefix_sum
 from dinescope.llm.common.verdicts import row_key
 from dinescope.llm.kneser_ney import KneserNey
 from dinescope.operators.joins import lookup_join
-from dinescope.operators.percentiles import histogram, percentiles
 from dinescope.sources.scratch import scratch_space
 
 # A language needs this many trusted documents outside the training sample to be calibrated on them.
@@ -71,7 +70,7 @@ def _training_sample(rows: DataFrame, trusted: DataFrame, max_bytes: int) -> Dat
 
 
 def _thresholds(scores: DataFrame, percentile: int, margin: float) -> DataFrame:
-    """Per `language`, from a histogram of all its calibrating documents."""
+    """Per `language`, from all its calibrating documents; each task sends only a histogram."""
     unseen = scores.where("n_tokens > 1 AND NOT trained_on")
     enough = (F.count_if("trusted") >= MIN_CALIBRATION_DOCS).alias("enough")
     calibrating = (
@@ -79,7 +78,6 @@ def _thresholds(scores: DataFrame, percentile: int, margin: float) -> DataFrame:
         .where("trusted OR NOT enough")
         .withColumn("surprise", F.ceil(F.log10("perplexity") * _STEPS))
     )
-    counts = histogram(calibrating, "surprise", ["language"])
-    found = percentiles(counts, "surprise", {"median": 50, "high": percentile}, ["language"])
-    limit = F.col("high") + margin * (F.col("high") - F.col("median"))
-    return store(found.select("language", F.pow(10, limit / _STEPS).alias("threshold")))
+    quantiles = F.percentile("surprise", [0.5, percentile / 100])
+    limit = quantiles[1] + margin * (quantiles[1] - quantiles[0])
+    return store(calibrating.groupBy("language").agg(F.pow(10, limit / _STEPS).alias("threshold")))
