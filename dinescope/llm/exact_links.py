@@ -3,9 +3,12 @@
 A group is compared in tiles of bounded size, and a tile returns one link per member, to the first
 member that it reaches. A large group takes two passes. In the first, each block of it is joined by
 a few pivots, which connects a mass of near copies at linear cost. In the second, only the members
-that ended outside that mass meet all others. So every link either is found or is implied by others.
+that ended outside that mass meet all others. Where those are many, the ones that provably have no
+link are set aside first. So every link either is found or is implied by others.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,12 +16,14 @@ from pyspark.sql import functions as F
 
 from dinescope.llm.common.steps import store
 from dinescope.llm.kernels.minwise import first_reachable, similar_pairs
-from dinescope.llm.kernels.runs import from_binary
+from dinescope.llm.kernels.runs import from_binary, to_list
 from dinescope.operators.joins import lookup_join
 from dinescope.operators.ordering import top_per_group
 
 _BLOCK_SHINGLES = 1 << 19
 _PIVOTS = 6
+# With more blocks of outsiders than this, counting shingles costs less than the tiles it saves.
+_FEW_BLOCKS = 8
 
 
 def exact_links(groups: DataFrame, sets: DataFrame, percent: int, block_size: int) -> DataFrame:
@@ -37,40 +42,82 @@ def exact_links(groups: DataFrame, sets: DataFrame, percent: int, block_size: in
     )
     reached = _compare(seats, sets, percent)
     if not large.isEmpty():
-        seats = _second_seats(split, lookup_join(reached, large, "anchor"), block_size)
-        reached = reached.unionByName(_compare(seats, sets, percent))
+        split = store(_with_inside(split, lookup_join(reached, large, "anchor")))
+        shapes = store(_shapes(split, block_size))
+        crowded = shapes.where(F.col("outer") > _FEW_BLOCKS)
+        if not crowded.isEmpty():
+            hopeless = loners(lookup_join(split, crowded, "anchor"), sets, percent)
+            split = store(split.join(hopeless, ["anchor", "set_id"], "left_anti"))
+            shapes = store(_shapes(split, block_size))
+        reached = reached.unionByName(_compare(_second_seats(split, shapes), sets, percent))
     return reached.where("set_id != leader").selectExpr("set_id AS a", "leader AS b")
 
 
+def loners(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The `anchor` and `set_id` of members with too many shingles of their own to have a link.
+
+    If no other member has `own` of a set's shingles, those are missing from every intersection with
+    it, and every union with it holds them and a whole other set.
+    """
+
+    def as_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = to_list(*from_binary(batch["shingles"], np.int64))
+            yield batch.select(["anchor", "set_id"]).append_column("keys", keys)
+
+    owned = (
+        members.select("anchor", "set_id")
+        .join(sets, "set_id")
+        .mapInArrow(as_lists, "anchor bigint, set_id binary, keys array<bigint>")
+        .select("anchor", "set_id", F.explode("keys").alias("key"))
+        .groupBy("anchor", "key")
+        .agg(F.count("*").alias("holders"), F.min("set_id").alias("set_id"))
+        .where("holders = 1")
+        .groupBy("anchor", "set_id")
+        .agg(F.count("*").alias("own"))
+    )
+    smallest = store(members.groupBy("anchor").agg(F.min("size").alias("smallest")))
+    measured = lookup_join(members, smallest, "anchor").join(owned, ["anchor", "set_id"])
+    hopeless = f"100 * (size - own) < {percent} * greatest(size, own + smallest)"
+    return measured.where(hopeless).select("anchor", "set_id")
+
+
 def _blocks(counted: Column, block_size: int) -> Column:
     """Aggregates to the number of blocks that the counted members fill, by number and by size."""
     members, shingles = F.count_if(counted), F.sum(F.when(counted, F.col("size")).otherwise(0))
     return F.least(members, F.ceil(F.greatest(members / block_size, shingles / _BLOCK_SHINGLES)))
 
 
-def _second_seats(members: DataFrame, reached: DataFrame, block_size: int) -> DataFrame:
-    """Tiles in which each block of outsiders meets every block of its group."""
+def _with_inside(members: DataFrame, reached: DataFrame) -> DataFrame:
+    """Tell for each member whether it is `inside` the largest mass that its group has formed."""
     followings = reached.groupBy("anchor", "leader").count()
     largest = followings.groupBy("anchor").agg(F.max(F.struct("count", "leader")).alias("top"))
     mass = lookup_join(reached, store(largest.select("anchor", "top.leader")), ["anchor", "leader"])
     inside = mass.select("anchor", "set_id", F.lit(True).alias("inside")).distinct()
-    members = store(members.join(inside, ["anchor", "set_id"], "left").fillna({"inside": False}))
+    return members.join(inside, ["anchor", "set_id"], "left").fillna({"inside": False})
+
+
+def _shapes(members: DataFrame, block_size: int) -> DataFrame:
+    """For each group that has outsiders, its numbers of `outer` and `inner` blocks."""
+    outer, inner = (_blocks(side, block_size) for side in (~F.col("inside"), F.col("inside")))
+    shapes = members.groupBy("anchor").agg(outer.alias("outer"), inner.alias("inner"))
+    return shapes.where(F.col("outer") > 0)
 
+
+def _second_seats(members: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Tiles in which each block of outsiders meets every block of its group."""
     is_inside, outer, inner = F.col("inside"), F.col("outer"), F.col("inner")
-    shapes = members.groupBy("anchor").agg(
-        _blocks(~is_inside, block_size).alias("outer"), _blocks(is_inside, block_size).alias("inner")
-    )
     own = F.when(is_inside, outer + F.pmod("rank", inner)).otherwise(F.pmod("rank", outer))
     met = F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)
     return (
-        lookup_join(members, store(shapes.where(outer > 0)), "anchor")
+        lookup_join(members, shapes, "anchor")
         .withColumn("met", F.explode(met))
         .withColumn("tile", F.least(own, "met") * (outer + inner) + F.greatest(own, "met"))
     )
 
 
 def _compare(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """For each member of each tile, the `leader`: the member of lowest rank that it reaches there."""
+    """For each member of each tile, the `leader`: the lowest-ranked one that it reaches there."""
 
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("rank")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from dinescope.llm import chosen_path
-from dinescope.llm.exact_links import exact_links
+from dinescope.llm.exact_links import exact_links, loners
 from dinescope.llm.kernels import minwise
 from dinescope.llm.near_duplicates import find_near_duplicates, one_per_group
 from dinescope.sources.tables import small_table
@@ -89,19 +89,19 @@ def test_groups_far_larger_than_a_leaf_match_brute_force(spark, monkeypatch, lea
 
 
 def test_tiles_lose_no_link_of_a_group_without_a_mass(spark, as_if_large):
-    ranks = Random(4).sample(range(60), 60)
-    sets = [set(range(start, start + 100)) for start in range(0, 720, 8) if start % 120 < 80]
-    ids = [bytes([n]) for n in range(60)]
-    members = [(0, set_id, rank, 100) for set_id, rank in zip(ids, ranks, strict=True)]
-    stored = [(set_id, np.uint64(sorted(keys)).tobytes()) for set_id, keys in zip(ids, sets)]
-    links = exact_links(
+    chains = [set(range(start, start + 100)) for start in range(0, 720, 8) if start % 120 < 80]
+    # With 8 shingles of its own a set is 92/108 like the first, and with 9 only 91/109.
+    strays = [{*range(own, 100), *range(1000 * own, 1001 * own)} for own in range(5, 25)]
+    sets, ranks = chains + strays, Random(4).sample(range(80), 80)
+    members = [(0, bytes([n]), rank, 100) for n, rank in enumerate(ranks)]
+    stored = [(bytes([n]), np.uint64(sorted(keys)).tobytes()) for n, keys in enumerate(sets)]
+    tables = (
         small_table(spark, members, "anchor bigint, set_id binary, rank bigint, size bigint"),
         small_table(spark, stored, "set_id binary, shingles binary"),
-        percent=85,
-        block_size=8,
     )
-    found = [(a[0], b[0]) for a, b in tuples(links)]
-    assert groups_of(60, found) == groups_of(60, similar(sets, 85))
+    found = [(a[0], b[0]) for a, b in tuples(exact_links(*tables, percent=85, block_size=8))]
+    assert groups_of(80, found) == groups_of(80, similar(sets, 85))
+    assert sorted(row.set_id[0] for row in loners(*tables, 85).collect()) == list(range(64, 80))
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked():
