@@ -82,27 +82,32 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
 
     `pieces` needs `doc_id`, `piece` and a `length` from 1 to `capacity`; any other length is an
     error. The pieces are dealt to the pools in order of length, so all pools get the same blend
-    whatever the sources are. Only lengths go to the islands. No pool ends with more sequences than
-    best-fit decreasing would use, and the search in a pool rests once it has reached a lower bound.
+    whatever the sources are. Only lengths go to the islands, and the other columns are shuffled
+    once. No pool ends with more sequences than best-fit decreasing would use, and the search in a
+    pool rests once it has reached a lower bound.
 
     Other columns pass through, and earlier ones named `sequence_id` or `offset` are replaced. Ties
     go by `doc_id` and `piece`, repeated rows are all packed, and no rows give no rows.
     """
     with scratch_space(pieces.sparkSession) as keep:
-        rows = store(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row")))
-        length = F.col("row.length")
-        count, fitting = rows.agg(F.count("*"), F.count_if(length.between(1, capacity))).first()
+        wrapped = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
+        identity = {"number": F.monotonically_increasing_id(), "digest": F.xxhash64("row")}
+        rows = store(wrapped.withColumns(identity))
+        sizes = rows.select("number", "row.length", "row.doc_id", "row.piece", "digest")
+        length = F.col("length")
+        count, fitting = sizes.agg(F.count("*"), F.count_if(length.between(1, capacity))).first()
         if fitting < count:
             raise SetupError(f"{count - fitting} pieces have no length from 1 to {capacity}")
         pools = max(1, -(-count // evolution.pool_size))
 
-        order = [length.desc(), "row.doc_id", "row.piece", F.xxhash64("row")]
-        items = store(with_prefix_sum(rows, F.lit(1), [], order, "item"))
+        order = [length.desc(), "doc_id", "piece", "digest"]
+        items = store(with_prefix_sum(sizes, F.lit(1), [], order, "item"))
         pooled = items.groupBy((F.col("item") % pools).alias("pool")).agg(
             F.sort_array(F.collect_list(length.cast("int")), asc=False).alias("lengths")
         )
         placed = _places(_best_packings(pooled, pools, capacity, evolution), pools)
-        return keep(items.join(placed, "item").select("row.*", "sequence_id", "offset"))
+        places_by_number = items.select("item", "number").join(placed, "item")
+        return keep(rows.join(places_by_number, "number").select("row.*", "sequence_id", "offset"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -129,7 +134,8 @@ def _best_packings(pooled: DataFrame, pools: int, capacity: int, evolution: Evol
         F.lit(None).cast("array<int>").alias("bins"),
     )
     for epoch in range(evolution.epochs):
-        packings = _run_epoch(packings.repartition(tasks, "pool", "island"), capacity, evolution, epoch)
+        arrived = packings.repartition(tasks, "pool", "island")
+        packings = _run_epoch(arrived, capacity, evolution, epoch)
     best = F.min(F.struct("n_bins", "evenness", "bins", "lengths")).alias("best")
     return packings.groupBy("pool").agg(best).select("pool", "best.bins", "best.lengths")
 
