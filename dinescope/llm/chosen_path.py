@@ -51,8 +51,9 @@ def candidate_groups(
     """Rows of a group's `anchor` and a member's `set_id`, `rank` and `size`.
 
     `sets` holds those three with `signature` and `sketch`; `rank` is a hash that orders the sets at
-    random. Trees are added until a pair right at the threshold is found at the rate `recall` even on
-    the deepest path. A group is named after its lowest rank, so what several trees find is one group.
+    random. Trees are added until a pair right at the threshold is found at the rate `recall` even
+    on the deepest path. A group is named after its lowest rank, so what several trees find is one
+    group.
     """
     found, grown, needed = [], 0, trees_needed(similarity, recall, depth=8)
     while grown < needed:
@@ -78,8 +79,9 @@ def _grow(frontier: DataFrame, similarity: float, leaf_size: int) -> Iterator[Da
         small = lookup_join(children, large.select("node"), "node", "left_anti")
         members = store(_distances_to_pivots(children, large, frontier))
         members = lookup_join(members, store(_dense_nodes(members, is_near)), "node", "left")
-        grouped = members.where(F.col("anchor").isNotNull() & within_reach).select("anchor", *_MEMBER)
-        yield _finish_subtrees(small, similarity, leaf_size).unionByName(grouped)
+        grouped = members.where(F.col("anchor").isNotNull() & within_reach)
+        finished = _finish_subtrees(small, similarity, leaf_size)
+        yield finished.unionByName(grouped.select("anchor", *_MEMBER))
 
         staying = members.where(F.col("anchor").isNull() | ~is_near)
         nodes = staying.groupBy("set_id").agg(F.collect_set("node").alias("nodes"))
@@ -113,7 +115,7 @@ def _distances_to_pivots(children: DataFrame, large: DataFrame, frontier: DataFr
 
 
 def _dense_nodes(members: DataFrame, is_near: Column) -> DataFrame:
-    """The nodes in which near copies of the pivot are the majority, with the lowest of their ranks."""
+    """The nodes in which near copies of the pivot are the majority, with their lowest rank."""
     anchor = F.min(F.when(is_near, F.col("rank"))).alias("anchor")
     nodes = members.groupBy("node").agg(anchor, F.avg(is_near.cast("int")).alias("share"))
     return nodes.where("share >= 0.5").drop("share")

@@ -53,8 +53,8 @@ class Block:
     @classmethod
     def from_row(cls, row: pa.Table | pa.RecordBatch) -> "Block":
         vocabulary = from_binary(row["vocabulary"], np.uint64)[0]
-        tokens = vocabulary[_numbers(row["word_ids"])]
-        return cls(row["role"][0].as_py(), row["doc_ids"][0].values, _numbers(row["lengths"]), tokens)
+        lengths, tokens = _numbers(row["lengths"]), vocabulary[_numbers(row["word_ids"])]
+        return cls(row["role"][0].as_py(), row["doc_ids"][0].values, lengths, tokens)
 
     @classmethod
     def joined(cls, parts: list["Block"]) -> "Block":
@@ -84,8 +84,8 @@ class Block:
 
     def counts(self, answers: pa.Table, column: str, order: int) -> list[np.ndarray]:
         """Per order, the `counts` or `retained` counts of the n-gram that ends at each token."""
-        answered = _numbers(answers.sort_by([("order", "ascending"), ("shard", "ascending")])[column])
-        found = []
+        as_asked = answers.sort_by([("order", "ascending"), ("shard", "ascending")])
+        answered, found = _numbers(as_asked[column]), []
         for keys in ngram_keys(self.tokens, self.lengths, order):
             distinct, place = np.unique(keys, return_inverse=True)
             found.append(answered[place])

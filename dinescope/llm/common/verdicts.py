@@ -10,7 +10,7 @@ _JUDGED_COLUMNS = ("text", "lang", "source")
 
 
 def row_key(docs: DataFrame) -> Column:
-    """Tells documents apart also where `doc_id` is null or repeats. Equal rows get equal verdicts."""
+    """Tells documents apart also where `doc_id` is null or repeats. Equal rows share a key."""
     present = [F.col(name) for name in _JUDGED_COLUMNS if name in docs.columns]
     digest = F.xxhash64(*present, *(column.isNull() for column in present))
     return F.struct("doc_id", digest.alias("digest")).alias("row_key")
@@ -27,4 +27,5 @@ def without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     Only the rejected keys are joined, so no text is shuffled while they fit a broadcast.
     """
     rejected = materialize(verdicts.where("NOT kept").select("row_key").distinct())
-    return lookup_join(keyed(docs), rejected, "row_key", "left_anti").select("doc.*")
+    staying = lookup_join(keyed(docs), rejected, "row_key", "left_anti", spread_like=verdicts)
+    return staying.select("doc.*")

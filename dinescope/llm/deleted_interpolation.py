@@ -49,9 +49,10 @@ def score_corpus(
     `train_tokens`, `base_score` (log10 probability under add-0.1 unigrams), `score` (the same under
     the model) and `perplexity`.
 
-    A null or empty text is the end mark alone, and a null `held_out` is false. Repeated rows are
-    each counted and scored. Without training text every token has probability 1. Other columns are
-    ignored, and no rows give no rows. Words and n-grams are told apart by 64-bit hashes.
+    A null or empty text is the end mark alone, and a null `held_out` is false. A text of any length
+    is scored whole. Repeated rows are each counted and scored. Without training text every token
+    has probability 1. Other columns are ignored, and no rows give no rows. Words and n-grams are
+    told apart by 64-bit hashes.
     """
     with scratch_space(docs.sparkSession) as keep:
         counted = CountedCorpus.of(docs, held_out, order, deleted_share)

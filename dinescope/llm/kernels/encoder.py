@@ -83,7 +83,7 @@ class Encoder:
         return np.concatenate([spaces, letters + 1])
 
     def _look_up(self, fragments: pa.Array) -> pa.Array:
-        """The ids of distinct fragments. A hash finds the memo's entry, and its bytes confirm it."""
+        """The ids of distinct fragments. A hash finds the memo's entry; its bytes confirm it."""
         data, sizes = from_binary(fragments)
         slots = hash_spans(data, borders(sizes)[:-1], sizes).view(np.int64) % _MEMO_SLOTS
         entries = self._slots[slots]
@@ -115,7 +115,7 @@ class Encoder:
 
 
 class _Pool:
-    """Byte strings in one buffer of fixed size, numbered as they come. Number 0 is the empty one."""
+    """Byte strings in one buffer of fixed size, numbered as they come. Number 0 is empty."""
 
     def __init__(self):
         self._data = np.empty(_MEMO_BYTES, np.uint8)

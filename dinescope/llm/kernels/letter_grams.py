@@ -49,7 +49,8 @@ class LetterGrams:
         whole = places(lengths)[:, None] >= np.arange(order)
         whole[:, 0] = characters != ord(" ")
         per_word = sum_runs(whole.ravel(), lengths * order)
-        return cls(keys[whole], per_word, words.indices.to_numpy(), split.value_lengths().to_numpy())
+        per_text = split.value_lengths().to_numpy()
+        return cls(keys[whole], per_word, words.indices.to_numpy(), per_text)
 
     def counts(self) -> pa.Table:
         """Each distinct `gram` and its `count` in all the texts."""

@@ -126,5 +126,6 @@ def first_reachable(adjacent: np.ndarray) -> np.ndarray:
 
 def _binomial(chance: float) -> np.ndarray:
     """The probability of each number of successes in `TOKENS` trials."""
-    counts = range(TOKENS + 1)
-    return np.array([math.comb(TOKENS, n) * chance**n * (1 - chance) ** (TOKENS - n) for n in counts])
+    hits = np.arange(TOKENS + 1)
+    ways = np.array([math.comb(TOKENS, count) for count in hits], float)
+    return ways * chance**hits * (1 - chance) ** (TOKENS - hits)

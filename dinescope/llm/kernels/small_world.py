@@ -32,7 +32,7 @@ class Graph:
     def build(
         cls, vectors: np.ndarray, degree: int, beam: int, random: np.random.Generator
     ) -> "Graph":
-        """Link vectors, given in random order, with `degree` links a layer and twice that in layer 0.
+        """Link vectors, given in random order, with `degree` links a layer, doubled in layer 0.
 
         Layer 0 has one more slot, for a ring through all nodes that leaves none unreachable.
         """
@@ -69,9 +69,11 @@ class Graph:
         for level in reversed(range(len(self.layers))):
             links = self.layers[level]
             joining = new[new < len(links)]
-            found = self._search_layer(level, self.vectors[new], entries, beam if len(joining) else 1)
+            width = beam if len(joining) else 1
+            found = self._search_layer(level, self.vectors[new], entries, width)
             if len(joining):
-                links[joining, :degree] = self._diverse(joining, found[: len(joining)], degree, degree)
+                candidates = found[: len(joining)]
+                links[joining, :degree] = self._diverse(joining, candidates, degree, degree)
                 self._link_back(links, joining, degree)
             entries = found[:, :1]
 
@@ -113,12 +115,15 @@ class Graph:
         scores = (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
         return np.where(nodes == EMPTY, -np.inf, scores)
 
-    def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, least: int, most: int) -> np.ndarray:
+    def _diverse(
+        self, nodes: np.ndarray, candidates: np.ndarray, least: int, most: int
+    ) -> np.ndarray:
         """Choose neighbours best first, passing over any that is nearer to one already chosen.
 
         Up to `most` are chosen that way. The best of those passed over make up `least`.
         """
-        candidates = np.pad(candidates, ((0, 0), (0, max(0, most - candidates.shape[1]))), constant_values=EMPTY)
+        lacking = max(0, most - candidates.shape[1])
+        candidates = np.pad(candidates, ((0, 0), (0, lacking)), constant_values=EMPTY)
         scores, rows = self._scores(self.vectors[nodes], candidates), np.arange(len(nodes))[:, None]
         best_first = np.argsort(-scores, axis=1, kind="stable")
         candidates, scores = candidates[rows, best_first], scores[rows, best_first]

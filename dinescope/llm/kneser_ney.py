@@ -125,7 +125,7 @@ class KneserNey:
         return store(joined.groupBy("_row").agg(F.sum("weight").alias("weight")))
 
     def _hot_table(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each slot, the key and weight of the most frequent repeated n-gram that falls in it."""
+        """For each slot, the key and weight of the most frequent repeated n-gram in it."""
         winners = (
             self.weights.where("seen > 1")
             .groupBy(F.pmod("gram", F.lit(_HOT_SLOTS)))

@@ -61,9 +61,9 @@ class LanguageFilters:
         """Per input row `doc_id`, `lang_pred`, `score` and `margin`, from its whole text alone.
 
         The language that contains the largest share of the text's n-grams wins, and of equals the
-        first by code point. `score` is that share, from 0 to 1, and `margin` its lead over the next.
-        A text that is null or has no letter is `und` with score 0, as is any text if no language was
-        learned. Other columns are ignored, and no rows give no rows.
+        first by code point. `score` is that share, from 0 to 1, and `margin` its lead over the
+        next. A text that is null or has no letter is `und` with score 0, as is any text if no
+        language was learned. Other columns are ignored, and no rows give no rows.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self.cells)
         false_rates, order = false_positive_rates(self.cells, len(self.languages)), self.order

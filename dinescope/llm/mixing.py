@@ -61,9 +61,10 @@ def mix_sources(
 
     Returns per input row `doc_id`, `source`, `size` (words), `row_key`, `source_size`, `target`,
     `expected_copies`, `copies` and `taken` (words, repeats counted). The same seed gives the same
-    result under any partitioning. A null text has size 0, null is a source like any other, a source
-    without words gets target 0, and repeated rows are sampled one by one. Other columns are
-    ignored, and no rows give no rows.
+    result under any partitioning. A text of any length is taken whole, and equal sizes are ordered
+    by a hash of the id. A null text has size 0, null is a source like any other, a source without
+    words gets target 0, and repeated rows are sampled one by one. Other columns are ignored, and no
+    rows give no rows.
     """
     if total_share < 0 or max_copies < 1:
         raise SetupError("total_share must not be negative and max_copies must be at least 1")

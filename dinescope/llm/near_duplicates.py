@@ -37,18 +37,18 @@ def find_near_duplicates(
     """Group the documents that are joined by a Jaccard similarity of `percent` or more.
 
     A document's set is its distinct windows of `shingle_words` words, with A-Z lower-cased, or the
-    whole sequence if it has fewer. Equal sets are merged first. Every other link is confirmed on the
-    full sets of 64-bit shingle keys, and is found at least at the rate `recall`. Tree nodes of up to
-    `leaf_size` sets are compared exhaustively.
+    whole sequence if it has fewer. Equal sets are merged first. Every other link is confirmed on
+    the full sets of 64-bit shingle keys, and is found at least at the rate `recall`. Tree nodes of
+    up to `leaf_size` sets are compared exhaustively.
 
     Returns per input row `doc_id`, `n_shingles`, `component_id` (the smallest id that it reaches),
-    `kept` (it has that id), and the `row_key` and `group` that `one_per_group` needs. A text that is
-    null or has no word is linked with nothing. A null id is the smallest only if the group has no
-    other, and rows with one id are each judged by their own text. Other columns are ignored, and no
-    rows give no rows.
+    `kept` (it has that id), and the `row_key` and `group` that `one_per_group` needs. A text that
+    is null or has no word is linked with nothing. A text of any length is compared whole. A null id
+    is the smallest only if the group has no other, and rows with one id are each judged by their
+    own text. Other columns are ignored, and no rows give no rows.
     """
     if shingle_words < 1 or leaf_size < 2 or not 50 <= percent <= 100 or not 0 < recall < 1:
-        raise SetupError("need shingle_words >= 1, leaf_size >= 2, percent 50 to 100, recall below 1")
+        raise SetupError("need shingle_words >= 1, leaf_size >= 2, percent 50 to 100, recall < 1")
     with scratch_space(docs.sparkSession) as keep:
         texts = docs.select(row_key(docs), "text")
         rows = store(map_texts(texts, lambda slice_: _summarize(slice_, shingle_words), _SUMMARY))
@@ -61,10 +61,10 @@ def find_near_duplicates(
 
 
 def one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Exactly one document, with all its columns, of each group found in them, also if rows repeat."""
+    """Exactly one document, with all its columns, of each of their groups, even if rows repeat."""
     first = groups.where("kept").groupBy("group").agg(F.min("row_key").alias("row_key"))
-    staying = lookup_join(keyed(docs), store(first.select("row_key")), "row_key", "left_semi")
-    return staying.dropDuplicates(["row_key"]).select("doc.*")
+    distinct = keyed(docs).dropDuplicates(["row_key"])
+    return distinct.join(first, "row_key", "left_semi").select("doc.*")
 
 
 def _set_ids(sets: list[np.ndarray]) -> list[bytes]:
@@ -77,7 +77,8 @@ def _summarize(texts: pa.Array, shingle_words: int) -> Columns:
     set_ids, tokens = _set_ids(sets), signatures(sets)
     ranks = [int.from_bytes(set_id[:8]) - (1 << 63) for set_id in set_ids]
     sizes = [len(keys) for keys in sets]
-    return [*map(pa.array, (set_ids, ranks, sizes)), to_lists(tokens.view(np.int32)), to_lists(sketches(tokens))]
+    matrices = (tokens.view(np.int32), sketches(tokens))
+    return [*map(pa.array, (set_ids, ranks, sizes)), *map(to_lists, matrices)]
 
 
 def _full_sets(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
@@ -89,9 +90,11 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataF
         chosen = (batch.filter(might_be_wanted(batch["key"].to_numpy())) for batch in batches)
         for batch in text_slices(chosen):
             sets = shingle_sets(batch["text"], shingle_words)
-            yield pa.record_batch({"set_id": _set_ids(sets), "shingles": [s.tobytes() for s in sets]})
+            shingles = [keys.tobytes() for keys in sets]
+            yield pa.record_batch({"set_id": _set_ids(sets), "shingles": shingles})
 
-    found = texts.select(key.alias("key"), "text").mapInArrow(shingle, "set_id binary, shingles binary")
+    hashed = texts.select(key.alias("key"), "text")
+    found = hashed.mapInArrow(shingle, "set_id binary, shingles binary")
     return store(found.dropDuplicates(["set_id"]))
 
 

@@ -1,8 +1,8 @@
 """Approximate largest-inner-product search, with one small-world graph per shard.
 
-The index is an ordinary table with a row per graph node, and can be stored as Parquet. A vector that
-is null, zero, or holds a null or non-finite component takes no part, nor does a row without an id.
-Vectors are compared only with vectors of their own length.
+The index is an ordinary table with a row per graph node, and can be stored as Parquet. A vector
+that is null, zero, or holds a null or non-finite component takes no part, nor does a row without an
+id. Vectors are compared only with vectors of their own length.
 """
 
 import numpy as np
@@ -30,7 +30,11 @@ _QUERY_BLOCK = 8192
 
 
 def build_index(
-    embeddings: DataFrame, shard_size: int = 16_384, degree: int = 16, beam: int = 100, seed: int = 0
+    embeddings: DataFrame,
+    shard_size: int = 16_384,
+    degree: int = 16,
+    beam: int = 100,
+    seed: int = 0,
 ) -> DataFrame:
     """Index every `vec_id` and `embedding`, in shards of about `shard_size` rows.
 
@@ -134,18 +138,21 @@ def _layers(nodes: pa.Table) -> list[np.ndarray]:
     slots, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
     layers, first, width = [], 0, 2 * degree + 1
     while first < lengths[0]:
-        layers.append(slots[borders(lengths)[:-1][lengths > first, None] + first + np.arange(width)])
+        starts = borders(lengths)[:-1][lengths > first] + first
+        layers.append(slots[starts[:, None] + np.arange(width)])
         first, width = first + width, degree
     return layers
 
 
-def _search_shard(nodes: pa.Table, block: pa.Table, k: int, beam: int, skip_own_id: bool) -> pa.Table:
+def _search_shard(
+    nodes: pa.Table, block: pa.Table, k: int, beam: int, skip_own_id: bool
+) -> pa.Table:
     """Walk the graph, score the best nodes exactly, and keep each query's best k of their ids."""
     vectors, queries = to_matrix(nodes["vector"]), to_matrix(block["vector"])
     found = Graph(scaled(vectors), _layers(nodes)).search(queries, beam)[:, : 2 * k + 1]
     query, node = np.nonzero(found != EMPTY)[0], found[found != EMPTY]
     # Adding in one fixed order gives equal vectors equal scores in every shard.
-    scores = sum(asked[query] * held[node] for asked, held in zip(queries.T, vectors.T, strict=True))
+    scores = sum(queries[query, axis] * vectors[node, axis] for axis in range(vectors.shape[1]))
 
     members = nodes["vec_ids"].combine_chunks()
     sizes = members.value_lengths().to_numpy()

@@ -30,20 +30,22 @@ def judge_by_perplexity(
     """Keep a document unless its perplexity is above the threshold of its language.
 
     `trusted` lists the `doc_id` of documents known to be good. A Kneser-Ney model is fitted on a
-    random sample of their distinct whole texts: at most half, and at most `max_training_bytes`.
-    All documents are then scored. A language's threshold is the `percentile` of log perplexity over
-    all its trusted documents outside the sample, plus `margin` times that percentile's distance from
+    random sample of their distinct whole texts: at most half, and at most `max_training_bytes`. All
+    documents are then scored. A language's threshold is the `percentile` of log perplexity over all
+    its trusted documents outside the sample, plus `margin` times that percentile's distance from
     the median. A language with too few of those is calibrated on all its documents outside it.
 
     Returns per input row `doc_id`, `lang`, `n_tokens`, `perplexity`, `threshold`, `trained_on`,
     `kept` and `row_key`. A text without words is rejected, and without trusted text or a threshold
-    every other one is kept. Null is a language like any other, a null id is not trusted, and
-    repeated rows are judged alike. Other columns are ignored, and no rows give no rows.
+    every other one is kept. A text of any length is scored whole, and one right at the threshold is
+    kept. Null is a language like any other, a null id is not trusted, and repeated rows are judged
+    alike. Other columns are ignored, and no rows give no rows.
     """
     if not 50 <= percentile <= 100 or margin < 0:
         raise SetupError("percentile must be from 50 to 100, and margin must not be negative")
     with scratch_space(docs.sparkSession) as keep:
-        language, text_key = F.struct("lang").alias("language"), F.xxhash64("text").alias("text_key")
+        language = F.struct("lang").alias("language")
+        text_key = F.xxhash64("text").alias("text_key")
         rows = docs.select("doc_id", language, row_key(docs), text_key, "text")
         trusted = store(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True)))
         sample = F.broadcast(_training_sample(rows, trusted, max_training_bytes))

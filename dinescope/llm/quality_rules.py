@@ -28,7 +28,7 @@ STATISTICS = {
     "sqrt(n_repeat_words / n_words)": 0.15,
 }
 
-# The ratios of a text with fewer words vary more by chance, and its distance is scaled down to match.
+# The ratios of a text with fewer words vary more by chance, so its distance is scaled down.
 STEADY_WORDS = 100
 
 
@@ -45,9 +45,9 @@ def judge_by_rules(
     failing that the corpus's.
 
     Returns per input row `doc_id`, the counts of `text_statistics`, `base_failed`, `distance` (null
-    if the base rules fail), `kept` and `row_key`. Null and empty texts fail the base rules, null is
-    a language or source like any other, and repeated rows each count. Other columns are ignored,
-    and no rows give no rows.
+    if the base rules fail), `kept` and `row_key`. A text of any length is measured whole. Null and
+    empty texts fail the base rules, null is a language or source like any other, and repeated rows
+    each count. Other columns are ignored, and no rows give no rows.
     """
     if not 0.5 <= support < 1 or not 0 < significance < 1:
         raise SetupError("support must be from 0.5 to below 1, and significance between 0 and 1")

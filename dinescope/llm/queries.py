@@ -16,6 +16,35 @@ from dinescope.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 
+# What `near_duplicate_groups` returns, in DuckDB, by comparing all documents that share a shingle.
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]
+    ) AS shingle
+    FROM texts WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS size FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+), shared AS (
+    SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS common
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+), links AS (
+    SELECT a, b FROM shared JOIN sizes x ON a = x.doc_id JOIN sizes y ON b = y.doc_id
+    WHERE 100 * common >= 85 * (x.size + y.size - common)
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM sizes
+    UNION SELECT doc_id, b FROM reached JOIN links ON other = a
+)
+SELECT doc_id, size AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, size
+"""
+
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's probability under a trigram model of nine tenths of the corpus."""
@@ -32,13 +61,16 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's statistics, and whether the quality rules keep it."""
-    return judge_by_rules(read_table(spark, sf_dir, "documents")).drop("row_key")
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    verdicts = judge_by_rules(read_table(spark, sf_dir, "documents"))
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
 def perplexity_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's perplexity under a model of trusted text, and whether that keeps it."""
     docs = read_table(spark, sf_dir, "documents")
-    return judge_by_perplexity(docs, trusted_documents(spark, sf_dir)).drop("row_key")
+    verdicts = judge_by_perplexity(docs, trusted_documents(spark, sf_dir))
+    return verdicts.select("doc_id", "kept", "lang", "n_tokens", "perplexity", "threshold")
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -65,9 +97,9 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return training_sequences(read_table(spark, sf_dir, "documents"))
 
 
-def stored_token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stored_token_digests(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write the corpus as token files, and read each document's place and checksum from them."""
-    docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "tokens")
+    docs, folder = read_table(spark, sf_dir, "documents"), output or new_folder(spark, "tokens")
     token_files.write_token_files(docs, folder, tokenizer_file("word_bpe_49k.json"), end_id=2)
     return _with_checksum(token_files.read_documents(spark, folder))
 

@@ -62,7 +62,8 @@ def chi_squared_quantile(probability: float, degrees: int) -> float:
     low, high = 0.0, 400.0
     while high - low > 1e-9:
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_squared_cdf(middle, degrees) < probability else (low, middle)
+        too_low = chi_squared_cdf(middle, degrees) < probability
+        low, high = (middle, high) if too_low else (low, middle)
     return high
 
 
@@ -108,7 +109,7 @@ def _concentrate(
     shells = (
         lookup_join(points, estimates, "cohort")
         .groupBy(*state, F.floor(F.log1p(squared_distance(size)) * _SHELLS).alias("shell"))
-        .agg(F.count("*").alias("n"), *(F.expr(f"sum({m}) AS {name}") for name, m in moments.items()))
+        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in {"n": "1", **moments}.items()))
     )
 
     whole = Window.partitionBy(*state)
@@ -124,7 +125,8 @@ def _concentrate(
     # Makes the covariance of the inner points an estimate of that of a whole normal distribution.
     consistency = support / chi_squared_cdf(chi_squared_quantile(support, size), size + 2)
     covariance = _array(
-        f"{consistency!r}D * (m{min(i, j)}_{max(i, j)} - m{i} * m{j}) + {(i == j) * ridge[i] ** 2!r}D"
+        f"{consistency!r}D * (m{min(i, j)}_{max(i, j)} - m{i} * m{j})"
+        f" + {(i == j) * ridge[i] ** 2!r}D"
         for i, j in product(axes, axes)
     )
     centre = _array(f"m{i}" for i in axes).alias("centre")

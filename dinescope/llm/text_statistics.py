@@ -77,8 +77,11 @@ def _repeated_starts(windows: Column) -> Column:
 
 def _words_covered(starts: Column) -> Column:
     """Each window adds the words by which it reaches beyond the one before it."""
-    added = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(WINDOW_WORDS)))
-    return F.aggregate(added, F.lit(0), lambda total, words: total + words)
+
+    def added(start: Column, index: Column) -> Column:
+        return F.least(start - F.get(starts, index - 1), F.lit(WINDOW_WORDS))
+
+    return F.aggregate(F.transform(starts, added), F.lit(0), lambda total, words: total + words)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

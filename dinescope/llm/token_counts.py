@@ -38,8 +38,8 @@ def tokenizer_version(path: str) -> str:
 def count_tokens(docs: DataFrame, tokenizers: Sequence[str]) -> DataFrame:
     """Per row and tokenizer file: `doc_id`, the three keys, `n_tokens` and `n_bytes`.
 
-    No special token is added. A null text counts as empty, repeated rows each count, other columns
-    are ignored, and no rows give no rows.
+    No special token is added. A text of any length is counted whole. A null text counts as empty,
+    repeated rows each count, other columns are ignored, and no rows give no rows.
     """
     if not tokenizers:
         raise SetupError("name at least one tokenizer")
@@ -71,7 +71,7 @@ def deleted(counts: DataFrame) -> DataFrame:
 
 
 def revised(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The changes that replace counts. A document may move to another source, language or version."""
+    """The changes that replace counts. A document may change source, language or version."""
     return deleted(before).unionByName(inserted(after))
 
 

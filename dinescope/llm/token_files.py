@@ -43,8 +43,9 @@ def write_token_files(
     `file`, `start` (the ids in earlier files), `documents`, `tokens`, `bytes` and `crc32`. A folder
     that already holds a finished corpus is refused.
 
-    A null or empty text is the end id alone. Null ids come last; rows with one id are all written,
-    ordered by a hash of their text. Other columns are ignored, and no rows give an empty manifest.
+    A null or empty text is the end id alone. A very long one makes its file larger. Null ids come
+    last; rows with one id are all written, ordered by a hash of their text. Other columns are
+    ignored, and no rows give an empty manifest.
     """
     spark = docs.sparkSession
     if is_committed(spark, table_path(folder, MANIFEST)):
@@ -113,7 +114,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
-    """The `token_id` at each distinct `position` of the corpus; null and outside ones give no row."""
+    """The `token_id` at each distinct `position` of the corpus; any other gives no row."""
     spark = positions.sparkSession
     location = qualified(spark, folder)
 

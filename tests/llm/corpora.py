@@ -63,7 +63,7 @@ def odd_rows() -> list[tuple]:
         (9001, "", None, None),
         (9002, " \t\r\n\x0b\x0c", "aa", None),
         (9003, "ONE", None, "s1"),
-        (9004, "É é   語 😀 \x00 12 " + "x" * 70, "bb", ""),
+        (9004, "É\u00a0é \u2003 語 😀 \x00 12 " + "x" * 70, "bb", ""),
         twice,
         twice,
         (9005, prose(random, 30), "aa", "s1"),

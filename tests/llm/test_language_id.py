@@ -32,12 +32,14 @@ def test_words_are_framed_lowered_and_freed_of_non_letters():
 
 def test_short_unseen_texts_are_recognised_despite_wrong_labels(spark):
     random, names = Random(0), list(SYLLABLES)
-    labels = [(lang, random.choice(names) if n % 10 == 0 else lang) for n in range(60) for lang in names]
+    labels = [
+        (lang, lang if n % 10 else random.choice(names)) for n in range(60) for lang in names
+    ]
     training = [(0, prose(random, 80, lang), label, None) for lang, label in labels]
     model = LanguageFilters.train(documents(spark, training + odd_rows()))
 
     unseen = [(n, prose(random, 4, names[n % 3]), "misleading", "s0") for n in range(300)]
-    rows = [*unseen, *odd_rows(), (9010, "12 + 3 = 15 ́", "aa", "s0")]
+    rows = [*unseen, *odd_rows(), (9010, "12 + 3 = 15 \u0301", "aa", "s0")]
     found = model.identify(documents(spark, rows)).collect()
     predicted = {row.doc_id: row.lang_pred for row in found}
     assert len(found) == len(rows)

@@ -89,7 +89,8 @@ def test_each_language_has_its_threshold(spark):
     assert len(kept & set(range(300, 500))) >= 196 and kept >= set(range(2000, 2010))
     assert not kept & {*range(1000, 1020), 9000, 9001, 9002}
     assert len({row.threshold for row in found if row.lang}) == 3
-    assert 55_000 < sum(len(good[row.doc_id][1].encode()) for row in found if row.trained_on) <= 60_000
+    sample = "".join(good[row.doc_id][1] for row in found if row.trained_on)
+    assert 55_000 < len(sample.encode()) <= 60_000
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "any text", None, None)]])

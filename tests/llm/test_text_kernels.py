@@ -14,11 +14,9 @@ from dinescope.llm.kernels.hashing import shingle_sets, word_keys
 from dinescope.llm.kernels.runs import decode_varints, encode_varints, spans
 from tests.llm.corpora import lower_words_of
 
-PIECES = [
-    *[" "] * 8, "\n", "\n", "\t", "\r", "\x0b", "\x1c", "\x85", " ", " ", "　", ".", ",",
-    "a", "s", "'", "ll", "The", "the", "É", "é", "İ", "ΟΣ", "ß", "жу", "語", "😀", "7", "42",
-    "<|endoftext|>", "<", "!", "\x00", "abcdefgh", "x" * 33,
-]
+SPACES = " " * 8 + "\n\n\t\r\x0b\x1c\x85\u00a0\u2003\u3000"
+CHARACTERS = ".,as'ÉİßΟΣжу語😀7<!\x00"
+PIECES = [*SPACES, *CHARACTERS, "ll", "The", "the", "e\u0301", "<|endoftext|>", "ab" * 4, "x" * 33]
 
 
 def random_texts(count: int, seed: int = 0) -> list[str | None]:

@@ -23,7 +23,7 @@ def one_document(ids: np.ndarray) -> bytes:
 @pytest.mark.parametrize("bits", [0, 1, 9, 32])
 def test_any_token_is_read_directly(count, bits):
     random = np.random.default_rng(count)
-    ids = (random.integers(2**bits, size=count) >> random.integers(bits + 1, size=count)).astype("u4")
+    ids = np.uint32(random.integers(2**bits, size=count) >> random.integers(bits + 1, size=count))
     ids[-1:] = 2**bits - 1
     file, positions = TokenFile(one_document(ids)), random.permutation(count)
     assert file.all_tokens().tolist() == ids.tolist()
@@ -53,7 +53,7 @@ def test_files_give_back_the_corpus_in_order(spark, tmp_path, word_bpe, uncoales
     expected = [(row[0], np.uint32([*word_bpe.ids(row[1]), 2]).tobytes()) for row in rows]
     assert_same_rows([(row.doc_id, row.ids) for row in stored], expected)
     assert [row.doc_id for row in stored] == [*sorted(r[0] for r in rows if r[0] is not None), None]
-    assert [row.start for row in stored[1:]] == np.cumsum([r.n_tokens for r in stored[:-1]]).tolist()
+    assert [row.start for row in stored] == [0, *np.cumsum([r.n_tokens for r in stored[:-1]])]
     assert len(manifest) > 5
     assert {entry.file for entry in manifest} == {path.name for path in Path(folder).glob("*.dac")}
 
