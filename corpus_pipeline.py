@@ -5,6 +5,7 @@ Each stage takes the documents that the one before it left, and all but the last
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dinescope.cli import main
 from dinescope.llm.common.steps import store
 from dinescope.llm.common.verdicts import without_rejected
 from dinescope.llm.mixing import emit_copies
@@ -27,7 +28,7 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group that is 80% alike in five-word shingles; wordless texts stay."""
+    """Keep the lowest id of each group 80% alike in five-word shingles; blank texts all stay."""
     return one_per_group(docs, find_near_duplicates(docs, shingle_words=5, percent=80))
 
 
@@ -60,3 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             docs = store(stage(spark, docs, sf_dir))
         return keep(docs)
+
+
+if __name__ == "__main__":
+    raise SystemExit(main(jobs={"run": run}))
