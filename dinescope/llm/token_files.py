@@ -7,8 +7,9 @@ so a task that is lost or run twice leaves at worst a file that no manifest name
 
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,14 @@ _FILES = "part bigint, file string, documents bigint, tokens bigint, bytes bigin
 _STRETCH_BITS = 20
 
 
+class _Part(NamedTuple):
+    """Consecutive documents: their `doc_id` and `row`, all their ids, and how many each has."""
+
+    rows: pa.RecordBatch
+    ids: np.ndarray
+    lengths: np.ndarray
+
+
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer: str, end_id: int, file_tokens: int = 4_000_000
 ) -> DataFrame:
@@ -52,22 +61,14 @@ def write_token_files(
         raise SetupError(f"{folder} already holds token files")
     encoder, location = shared_encoder(spark, tokenizer), qualified(spark, folder)
 
+    def tokenize(batch: pa.RecordBatch) -> _Part:
+        # A copy, because a slice would keep all texts of its batch in memory.
+        rows = batch.drop_columns("text").take(np.arange(len(batch)))
+        return _Part(rows, *encoder().encode(batch["text"], end_id))
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, held = [], 0
-        for batch in text_slices(batches):
-            ids, lengths = encoder().encode(batch["text"], end_id)
-            while len(lengths):
-                ends = np.cumsum(lengths)
-                taken = min(np.searchsorted(ends, file_tokens - held) + 1, len(lengths))
-                rows = batch.select(["doc_id", "row"]).take(np.arange(taken))
-                pending.append((rows, ids[: ends[taken - 1]], lengths[:taken]))
-                held += ends[taken - 1]
-                batch, ids, lengths = batch[taken:], ids[ends[taken - 1] :], lengths[taken:]
-                if held >= file_tokens:
-                    yield _write_file(location, pending)
-                    pending, held = [], 0
-        if pending:
-            yield _write_file(location, pending)
+        for parts in _fill_files(map(tokenize, text_slices(batches)), file_tokens):
+            yield _write_file(location, parts)
 
     order = [F.asc_nulls_last("doc_id"), "tie", "origin"]
     ordered = (
@@ -143,9 +144,24 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _write_file(
-    location: str, parts: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]
-) -> pa.RecordBatch:
+def _fill_files(parts: Iterable[_Part], file_tokens: int) -> Iterator[list[_Part]]:
+    """The parts of each file, which ends with the document that brings it to `file_tokens`."""
+    pending, held = [], 0
+    for rows, ids, lengths in parts:
+        while len(rows):
+            ends = np.cumsum(lengths)
+            count = min(np.searchsorted(ends, file_tokens - held) + 1, len(rows))
+            tokens = ends[count - 1]
+            pending.append(_Part(rows[:count], ids[:tokens], lengths[:count]))
+            rows, ids, lengths, held = rows[count:], ids[tokens:], lengths[count:], held + tokens
+            if held >= file_tokens:
+                yield pending
+                pending, held = [], 0
+    if pending:
+        yield pending
+
+
+def _write_file(location: str, parts: list[_Part]) -> pa.RecordBatch:
     """Store one file, which appears under its name only when whole, and return its entry."""
     batches, ids, lengths = zip(*parts, strict=True)
     rows, ids = pa.concat_batches(batches), np.concatenate(ids)
