@@ -61,10 +61,10 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
 
     assert [set(ids) & {*planted} for ids in inputs[:4]] == [{*planted}, {501, 502}, {502}, set()]
     assert len(set(inputs[3]) & set(range(200))) >= 196
-    # The first source weighs most and is doubled, while the second weighs least and is not.
-    sources = ({*range(start, 200, 3)} & {*inputs[3]} for start in (0, 1))
-    first, second = (set(map(inputs[4].count, ids)) for ids in sources)
-    assert first == {2} and 1 in second and set(inputs[4]) <= set(inputs[3])
+    # Two sources stop at twice their size. The third holds the very long text and gets about 120%.
+    sources = ({*range(start, 200, 3)} & {*inputs[3]} for start in range(3))
+    assert [set(map(inputs[4].count, ids)) for ids in sources] == [{2}, {2}, {1, 2}]
+    assert set(inputs[4]) == set(inputs[3])
     packed = [piece.doc_id for piece in pieces if piece.piece == 0]
     assert sorted(packed, key=str) == sorted(inputs[4], key=str)
 
