@@ -1,7 +1,7 @@
 """Stored steps and running totals."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,24 +10,22 @@ from dinescope.sources.scratch import materialize
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A batch for Python is held several times over, outside the heap and in the worker, so Spark's
+# default of 64 MB would cost each core hundreds of megabytes.
+_ARROW_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
 # A row may hold megabytes, so row groups are kept small and their size is checked from the start.
 _PARQUET_OPTIONS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have each query that a block builds and runs delete its shuffle files as soon as it ends."""
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+    return _setting(spark, _DROP_SHUFFLE_FILES, "true")
 
 
 def store(frame: DataFrame) -> DataFrame:
     """Materialize the rows, and free the shuffle files behind them, which nothing reads again."""
-    with freeing_shuffles(frame.sparkSession):
+    with freeing_shuffles(frame.sparkSession), _setting(frame.sparkSession, *_ARROW_BATCH_BYTES):
         return materialize(frame, _PARQUET_OPTIONS)
 
 
@@ -64,3 +62,13 @@ def with_prefix_sum(
     return sliced.join(offsets, "_run").select(
         *rows.columns, (F.col("_offset") + within).alias(name)
     )
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
