@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dinescope.errors import SetupError
 from dinescope.llm.chosen_path import candidate_groups
 from dinescope.llm.common.key_filter import key_filter
-from dinescope.llm.common.steps import store
+from dinescope.llm.common.steps import freeing_shuffles, store
 from dinescope.llm.common.texts import Columns, map_texts
 from dinescope.llm.common.verdicts import keyed, row_key
 from dinescope.llm.exact_links import exact_links
@@ -51,9 +51,7 @@ def find_near_duplicates(
         raise SetupError("need shingle_words >= 1, leaf_size >= 2, percent 50 to 100, recall < 1")
     with scratch_space(docs.sparkSession) as keep:
         texts = docs.select(row_key(docs), "text")
-        rows = store(map_texts(texts, lambda slice_: _summarize(slice_, shingle_words), _SUMMARY))
-        sets = store(rows.where("size > 0").dropDuplicates(["set_id"]))
-
+        rows, sets = _rows_and_sets(texts, shingle_words)
         groups = candidate_groups(sets.drop("row_key"), percent / 100, recall, leaf_size, seed)
         shingles = _full_sets(texts, sets.join(groups, "set_id", "left_semi"), shingle_words)
         components = connected_components(exact_links(groups, shingles, percent, leaf_size))
@@ -67,6 +65,14 @@ def one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return distinct.join(first, "row_key", "left_semi").select("doc.*")
 
 
+def _rows_and_sets(texts: DataFrame, shingle_words: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's `set_id` and `size`, and the summary of each distinct set with one row's key."""
+    with scratch_space(texts.sparkSession) as keep, freeing_shuffles(texts.sparkSession):
+        summaries = store(map_texts(texts, lambda part: _summarize(part, shingle_words), _SUMMARY))
+        sets = summaries.where("size > 0").dropDuplicates(["set_id"])
+        return keep(summaries.select("row_key", "set_id", "size")), keep(sets)
+
+
 def _set_ids(sets: list[np.ndarray]) -> list[bytes]:
     return [xxhash.xxh3_128_digest(keys) for keys in sets]
 
@@ -105,7 +111,7 @@ def _label(rows: DataFrame, components: DataFrame) -> DataFrame:
     """
     alone = F.when(F.col("size") == 0, F.col("row_key")).alias("alone")
     group = F.struct(F.coalesce("component", "set_id").alias("sets"), alone).alias("group")
-    placed = lookup_join(rows.select("row_key", "set_id", "size"), components, "set_id", "left")
+    placed = lookup_join(rows, components, "set_id", "left")
     grouped = placed.select("row_key.doc_id", F.col("size").alias("n_shingles"), "row_key", group)
     sizes = grouped.groupBy("group").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("n"))
     labelled = grouped.join(store(sizes.where("n > 1")), "group", "left").withColumn(
