@@ -10,7 +10,7 @@ from dinescope.errors import MissingInputError, SetupError
 
 def _hadoop_path(spark: SparkSession, path: str):
     """Return the Hadoop file system of a path and the path's handle on it."""
-    handle = spark._jvm.org.apache.hadoop.fs.Path(path)
+    handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return handle.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), handle
 
 

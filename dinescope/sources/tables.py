@@ -168,11 +168,13 @@ def _draft(spark: SparkSession, folder: str) -> Iterator[str]:
 def _paths_in_force(spark: SparkSession, folder: str, name: str) -> list[str]:
     """Where a table's rows lie, also after a stop in the middle of a switch or of a merge."""
     path, table = table_path(folder, name), f"{name}.parquet"
-    unusual = matching_paths(spark, folder, f"{{_incoming-*/{table},{table}/batch=feed-*-to-*}}")
-    if switched := [found for found in unusual if found.endswith(table)]:
+    pattern = f"{{{table},_incoming-*/{table},{table}/batch=feed-*-to-*}}"
+    found = matching_paths(spark, folder, pattern)
+    if not found:
+        require_input(spark, path, f"table {name}")
+    if switched := [one for one in found if one.split("/")[-2].startswith("_incoming-")]:
         return switched
-    require_input(spark, path, f"table {name}")
-    entries = list_names(spark, path) if unusual else []
+    entries = list_names(spark, path) if len(found) > 1 else []
     matches = filter(None, map(_NUMBERED_BATCHES.fullmatch, entries))
     covered, reached = set(), -1
     for _, minus_last, entry in sorted((int(m[1]), -int(m[2] or m[1]), m[0]) for m in matches):
