@@ -175,7 +175,7 @@ def segment_listings(
     spark: SparkSession, source: str, clusters: int = 4, starts: int = STARTS, seed: int = SEED
 ) -> DataFrame:
     """Divide the listings into market segments by rating, votes, cost and services."""
-    return segments.segment_listings(Star.read(spark, source), clusters)
+    return segments.segment_listings(Star.read(spark, source), clusters, starts, seed)
 
 
 def rating_drivers(spark: SparkSession, source: str) -> DataFrame:

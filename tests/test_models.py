@@ -3,6 +3,7 @@
 from collections import Counter
 from dataclasses import dataclass
 from fractions import Fraction
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,7 @@ from dinescope.models.clusters import (
     match_profiles,
 )
 from dinescope.models.features import FEATURES, KEYS, FeatureSpace, neighbourhood_features
+from dinescope.operators.kmeans import fit_kmeans
 from dinescope.plans import loads, modelling
 from dinescope.schema import FACT
 from dinescope.sources.tables import read_table
@@ -198,6 +200,12 @@ def test_listing_segments_and_rating_coefficients(spark, request, tables_fixture
     assert_same_rows(modelling.rating_drivers(spark, source), expected)
 
 
+def test_segmenting_uses_the_given_starts_and_seed(spark, awkward):
+    with mock.patch("dinescope.models.segments.fit_kmeans", wraps=fit_kmeans) as fit:
+        modelling.segment_listings(spark, awkward, clusters=3, starts=2, seed=7)
+    assert fit.call_args.args[2:] == ([3], 2, 7)
+
+
 def test_coefficients_are_null_if_two_terms_always_go_together(spark):
     def fit(rating_of, booking_of) -> set[tuple]:
         facts = [
