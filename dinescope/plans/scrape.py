@@ -2,6 +2,9 @@
 
 `source` is a folder of tables. Jobs that read raw listings also take the path of a `.csv` or
 `.parquet` scrape, and then need `zones`, the path of the zone lookup, if they assign zones.
+
+A malformed record in a `.csv` scrape is always an error. An ingested scrape lacks its rejected
+files instead. To refuse it then, give the profile or the cleaning its deliveries as `gate`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from dinescope.listings import audits, cleaning, cuisines, matching, profiling
 from dinescope.plans.folders import cleaned_scrape, store_cleaned
 from dinescope.schema import RAW_LISTINGS
-from dinescope.sources import deliveries
+from dinescope.sources import csv_faults, deliveries
 from dinescope.sources.csv_files import publish_cleaned_csv, read_cleaned_csv
 from dinescope.sources.files import require_separate
 from dinescope.sources.scrape import read_listings, read_zones
-from dinescope.sources.scratch import leaves_no_scratch, new_folder
+from dinescope.sources.scratch import leaves_no_scratch, new_folder, scratch_space
 from dinescope.sources.tables import write_tables
 
 
@@ -36,20 +39,41 @@ def file_delivery_audit(spark: SparkSession, source: str) -> DataFrame:
     return deliveries.audit_folder(spark, source)
 
 
-def profile_raw_listings(spark: SparkSession, source: str) -> DataFrame:
-    """Profile a scrape: shape, types, nulls, frequent values, locations, cuisines, duplicates."""
+def locate_malformed_records(spark: SparkSession, source: str) -> DataFrame:
+    """Find every CSV record that is too long or leaves a quote open, with its file and line.
+
+    `source` is one CSV file, a folder of them or a folder with a delivery log. Records count from
+    0, the header. Lines count from 1 as in an editor, empty ones and those inside quotes included.
+    A file that isn't UTF-8 is an error.
+    """
+    with scratch_space(spark) as keep:
+        return keep(csv_faults.malformed_records(deliveries.damaged_pieces(spark, source)))
+
+
+def profile_raw_listings(spark: SparkSession, source: str, gate: str | None = None) -> DataFrame:
+    """Profile a scrape: shape, types, nulls, frequent values, locations, cuisines, duplicates.
+
+    Any malformed record in the deliveries at `gate` fails the job, with its file and line.
+    """
+    _pass_gate(spark, gate)
     return profiling.profile(read_listings(spark, source))
 
 
 @leaves_no_scratch
 def clean_listings(
-    spark: SparkSession, source: str, output: str | None = None, zones: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    zones: str | None = None,
+    gate: str | None = None,
 ) -> DataFrame:
     """Clean a scrape and store it as `cleaned_listings`, in Parquet and in CSV.
 
     Three reports for checking the result are stored beside it: `unmapped_locations`,
-    `zone_distribution` and `cleaned_nulls`.
+    `zone_distribution` and `cleaned_nulls`. Any malformed record in the deliveries at `gate` fails
+    the job, with its file and line, before anything is stored.
     """
+    _pass_gate(spark, gate)
     return store_cleaned(cleaned_scrape(spark, source, zones), output or new_folder(spark, "clean"))
 
 
@@ -127,3 +151,9 @@ def all_cuisines_popularity(spark: SparkSession, source: str) -> DataFrame:
 def cuisine_pairs(spark: SparkSession, source: str) -> DataFrame:
     """Show which cuisines are offered together, and how much more often than by chance."""
     return cuisines.cuisine_pairs(read_listings(spark, source))
+
+
+def _pass_gate(spark: SparkSession, gate: str | None) -> None:
+    if gate is not None:
+        with scratch_space(spark):
+            csv_faults.require_well_formed(deliveries.damaged_pieces(spark, gate))

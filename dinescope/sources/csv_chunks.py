@@ -28,9 +28,9 @@ def read_pieces(
 ) -> tuple[DataFrame, DataFrame]:
     """Read a file, or every file at any depth below a folder; compressed ones are unpacked.
 
-    Returns each file's `file_name`, `header` and `status`, and the pieces of the readable files:
-    `file_name`, `header`, `place`, a `text` of whole records, and whether it `begins_with_header`.
-    As always in Spark, names that begin with `_` or `.` are no data.
+    Returns each file's `file_id`, `file_name`, `header` and `status`, and the pieces of all files,
+    readable or not: the same columns, a `place`, a `text` of whole records, and whether it
+    `begins_with_header`. As always in Spark, names that begin with `_` or `.` are no data.
     """
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     chunks = materialize(_chunks(lines, name_below(spark, path, F.col("_metadata.file_path"))))
@@ -39,10 +39,10 @@ def read_pieces(
 
     names = input_files(lines).select(name_below(spark, path, F.col("value")).alias("file_name"))
     files = materialize(_judge(names, states, pieces, required))
-    readable = files.where(F.col("status") == csv_syntax.READABLE)
+    file = [F.xxhash64("file_name").alias("file_id"), "file_name", "header", "status"]
     first = (F.col("place") == F.col("header_place")).alias("begins_with_header")
-    kept = lookup_join(pieces, readable, "file_name", spread_like=states)
-    return files.drop("header_place"), kept.select("file_name", "header", "place", "text", first)
+    judged = lookup_join(pieces, files, "file_name", spread_like=states)
+    return files.select(*file), judged.select(*file, "place", "text", first)
 
 
 def _chunks(lines: DataFrame, file_name: Column) -> DataFrame:

@@ -18,7 +18,7 @@ from dinescope.schema import (
     TEXT,
     Table,
 )
-from dinescope.sources import csv_chunks, csv_syntax
+from dinescope.sources import csv_chunks, csv_faults, csv_syntax
 from dinescope.sources.files import require_input
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
@@ -27,14 +27,14 @@ _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a scrape from a CSV file of any size, or from a directory of files with one header.
 
-    A file that is not UTF-8, ends inside quotes or has a record longer than its header is an error.
-    To set such files aside, or for differing headers, see `dinescope.sources.deliveries`.
+    Bytes that aren't UTF-8 are an error that names the file. So is an open quote or a record longer
+    than its header, with the line. To set such files aside, or for differing headers, see
+    `dinescope.sources.deliveries`.
     """
     require_input(spark, path, "raw listings")
     files, pieces = csv_chunks.read_pieces(spark, path)
-    damaged = files.where(~F.col("status").isin(csv_syntax.READABLE, "empty")).first()
-    if damaged:
-        raise SchemaError(f"{damaged.file_name} in {path} can't be read: {damaged.status}")
+    if not csv_syntax.damaged(files).isEmpty():
+        csv_faults.require_well_formed(csv_syntax.damaged(pieces))
     headers = [row.header for row in files.select("header").dropna().distinct().take(2)]
     if len(headers) != 1 or len(set(headers[0])) < len(headers[0]):
         raise SchemaError(f"{path} needs one header, the same in all files, with no name twice")

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from dinescope.operators.projection import with_columns_once
 
+# What `file_status` can say about a file.
 READABLE = "ok"
+NOT_UTF8 = "not_utf8"
+EMPTY = "empty"
+OPEN_QUOTE = "open_quote"
+MISSING_COLUMN = "missing_column"
+LONG_RECORD = "long_record"
 
 _RECORDS_PER_PIECE = 200
 
@@ -21,9 +27,10 @@ _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 # Empty lines, then a record; `%s` says how often a further field may follow its first.
 _LINE = rf"(?:\r?\n)*+{_FIELD}(?:,{_FIELD})%s(?:\r?\n|\z)"
 _PIECE = rf"\G(?!\z)(?:{_LINE % '{0,%d}+'}){{1,{_RECORDS_PER_PIECE}}}+"
+_RECORD_OR_EMPTY_LINE = rf"\r?\n|{_RECORD}(?:\r?\n|\z)"
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"(.*+)'
 
-WHOLE_RECORDS = rf"\A(?:{_LINE % '*+'})*+"
+WHOLE_RECORDS = rf"\A(?:{_RECORD_OR_EMPTY_LINE})*+"
 ALL_QUOTES_CLOSED = rf"{WHOLE_RECORDS}\z"
 # In a text that begins inside quotes, the remainder of that record.
 REST_OF_RECORD = rf'\A{_INSIDE_QUOTES}"{_PLAIN}(?:,{_FIELD})*+\r?\n'
@@ -51,6 +58,22 @@ def pieces(text: Column | str, width: Column) -> Column:
     return F.regexp_extract_all(text, F.format_string(_PIECE, width - 1), 0)
 
 
+def lines(text: Column | str) -> Column:
+    """The records and empty lines before any open quote, each with its line end."""
+    return F.regexp_extract_all(text, F.lit(rf"\G(?:{_RECORD_OR_EMPTY_LINE})"), 0)
+
+
+def runs_of_lines(text: Column | str) -> Column:
+    """The same `lines`, whatever their width, joined into pieces."""
+    run = rf"\G(?:{_RECORD_OR_EMPTY_LINE}){{1,{_RECORDS_PER_PIECE}}}+"
+    return F.regexp_extract_all(text, F.lit(run), 0)
+
+
+def field_count(line: Column) -> Column:
+    """How many fields one of the `lines` has; an empty line has none."""
+    return F.when(line.isin("\n", "\r\n"), 0).otherwise(F.size(_fields(line)))
+
+
 def unquote(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(field, _QUOTED_FIELD, 2)
@@ -62,14 +85,19 @@ def file_status(
 ) -> Column:
     """The first fault that a file has, or `READABLE`. `lacking` lists its missing headings."""
     return (
-        F.when(not_utf8, "not_utf8")
-        .when(empty, "empty")
-        .when(open_quote, "open_quote")
-        .when(F.size(lacking) > 0, "missing_column")
-        .when(long_record, "long_record")
+        F.when(not_utf8, NOT_UTF8)
+        .when(empty, EMPTY)
+        .when(open_quote, OPEN_QUOTE)
+        .when(F.size(lacking) > 0, MISSING_COLUMN)
+        .when(long_record, LONG_RECORD)
         .otherwise(READABLE)
     )
 
 
+def damaged(rows: DataFrame) -> DataFrame:
+    """The rows of files whose `status` says that they hold text which can't be read."""
+    return rows.where(~F.col("status").isin(READABLE, EMPTY))
+
+
 def _fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)

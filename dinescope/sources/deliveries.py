@@ -30,7 +30,7 @@ from dinescope.schema import (
 )
 from dinescope.sources import csv_chunks, csv_syntax
 from dinescope.sources.csv_syntax import READABLE
-from dinescope.sources.files import exists, name_below, require_input
+from dinescope.sources.files import exists, is_file, name_below, require_input
 from dinescope.sources.scratch import materialize
 from dinescope.sources.tables import read_table, table_path
 
@@ -41,7 +41,7 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def has_delivery_log(spark: SparkSession, folder: str) -> bool:
-    return exists(spark, table_path(folder, DELIVERIES.name))
+    return not is_file(spark, folder) and exists(spark, table_path(folder, DELIVERIES.name))
 
 
 def read_latest(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -61,6 +61,18 @@ def audit_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _audit(pieces, files)
 
 
+def damaged_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """The whole lines of each damaged delivery, superseded or not, as `csv_faults` takes them.
+
+    `path` is a folder with a log, a folder of files or one file.
+    """
+    if not has_delivery_log(spark, path):
+        return csv_syntax.damaged(_scan_files(spark, path)[1])
+    damaged = csv_syntax.damaged(_judge(read_table(spark, path, DELIVERIES)))
+    numbered = F.posexplode_outer(csv_syntax.runs_of_lines("content")).alias("place", "text")
+    return damaged.select(*_FILE, "header", numbered).hint("rebalance")
+
+
 def stream_files(spark: SparkSession, reader: DataStreamReader, folder: str) -> DataFrame:
     """The files that arrive below a folder, in the shape of the log. One over 2 GB is an error."""
     require_input(spark, folder, "delivered files")
@@ -113,15 +125,20 @@ def _newest_deliveries(log: DataFrame) -> DataFrame:
     return lookup_join(entries, outdated, "entry", "left_anti").drop("entry")
 
 
-def _read_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The verdicts on all files below a folder, and their pieces."""
-    require_input(spark, folder, "delivered files")
-    files, pieces = csv_chunks.read_pieces(spark, folder, _REQUIRED_HEADINGS)
+def _scan_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The verdicts on one file or all below a folder, and the pieces of each, readable or not."""
+    require_input(spark, path, "delivered files")
+    files, pieces = csv_chunks.read_pieces(spark, path, _REQUIRED_HEADINGS)
     if files.isEmpty():
-        raise MissingInputError(f"{folder} holds neither table {DELIVERIES.name} nor CSV files")
-    rejected = files.where(F.col("status") != READABLE)
-    pieces = pieces.withColumn("status", F.lit(READABLE)).unionByName(rejected, True)
-    return tuple(rows.withColumn("file_id", F.xxhash64("file_name")) for rows in (files, pieces))
+        raise MissingInputError(f"{path} holds neither table {DELIVERIES.name} nor CSV files")
+    return files, pieces
+
+
+def _read_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The same, with one piece without text in place of those of a rejected file."""
+    files, pieces = _scan_files(spark, folder)
+    readable = F.col("status") == READABLE
+    return files, pieces.where(readable).unionByName(files.where(~readable), True)
 
 
 def _judge(deliveries: DataFrame) -> DataFrame:

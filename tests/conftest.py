@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from dinescope.session import build_session
+from dinescope.sources import csv_chunks
 from tests.awkward import write_awkward_tables
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -71,3 +72,10 @@ def as_if_large(settings):
             "spark.sql.shuffle.partitions": "4",
         }
     )
+
+
+@pytest.fixture
+def tiny_chunks(settings, monkeypatch):
+    """Make even a small CSV file span many chunks and tasks."""
+    settings({"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "1"})
+    monkeypatch.setattr(csv_chunks, "CHUNK_BYTES", 8)

@@ -134,12 +134,6 @@ DAMAGED = {
 }
 
 
-@pytest.fixture
-def tiny_chunks(settings, monkeypatch):
-    settings({"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "1"})
-    monkeypatch.setattr(csv_chunks, "CHUNK_BYTES", 8)
-
-
 @pytest.mark.parametrize("fault", DAMAGED)
 def test_a_damaged_file_is_never_read_in_part(spark, tmp_path, fault):
     (tmp_path / "scrape.csv").write_bytes(DAMAGED[fault])
