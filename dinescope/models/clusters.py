@@ -30,6 +30,9 @@ DISPLAY_NAMES = tuple(PROFILES)
 ASSIGNMENTS_TABLE = "cluster_assignments"
 _SCALING_TABLE = "cluster_scaling"
 _MEANS_TABLE = "cluster_means"
+_SIZES_TABLE = "cluster_sizes"
+_SETTINGS_TABLE = "cluster_settings"
+FIT_TABLES = (ASSIGNMENTS_TABLE, _SCALING_TABLE, _MEANS_TABLE, _SIZES_TABLE, _SETTINGS_TABLE)
 
 
 def elbow_curve(
@@ -46,6 +49,18 @@ def elbow_curve(
     return small_table(space.rows.sparkSession, curve, "k int, points bigint, inertia double")
 
 
+def fit_tables(space: FeatureSpace, clusters: int, starts: int, seed: int) -> dict[str, DataFrame]:
+    """Fit the clusters and return the `FIT_TABLES`, from which every report can be derived."""
+    fitted = NeighbourhoodClusters.fit(space, clusters, starts, seed)
+    columns = "clusters int, starts int, seed bigint"
+    return {
+        ASSIGNMENTS_TABLE: fitted.assignments(),
+        _SIZES_TABLE: fitted.sizes(),
+        _SETTINGS_TABLE: small_table(space.rows.sparkSession, [(clusters, starts, seed)], columns),
+        **fitted.model_tables(),
+    }
+
+
 @dataclass(frozen=True)
 class NeighbourhoodClusters:
     """A k-means partition of a feature space; `members` are its points, each with its `cluster`."""
@@ -75,6 +90,11 @@ class NeighbourhoodClusters:
         found = sorted(space.points().groupBy("cluster").agg(mean, F.count("*")).collect())
         return cls(space, space.points(), *(np.array([row[n] for row in found]) for n in (1, 2)))
 
+    @property
+    def names(self) -> list[str | None]:
+        """The display name that fits each cluster, in order of number."""
+        return [name for name, _ in match_profiles(self.means)]
+
     def assignments(self) -> DataFrame:
         """Each neighbourhood with its unscaled features and its `cluster`."""
         return self.members.select(*KEYS, *FEATURES, "cluster")
@@ -85,7 +105,7 @@ class NeighbourhoodClusters:
         sizes = [(number, int(size), points) for number, size in enumerate(self.counts)]
         return small_table(self._spark, sizes, "cluster int, members bigint, points bigint")
 
-    def profiles(self, names: Sequence[str] = DISPLAY_NAMES) -> DataFrame:
+    def profiles(self, names: Sequence[str | None] = DISPLAY_NAMES) -> DataFrame:
         """Each cluster's size and mean features, under the name that stands at its number."""
         # Features have two decimal places, so their sums in hundredths are exact.
         hundredths = (F.sum(F.rint(F.col(f) * 100).cast("bigint")).alias(f) for f in FEATURES)
@@ -139,11 +159,10 @@ class NeighbourhoodClusters:
 
     def plot_points(self) -> DataFrame:
         """What the cluster plot draws: each point's place, named cluster and label flag."""
-        names = [name for name, _ in match_profiles(self.means)]
         labelled = F.col("avg_votes") > vote_threshold(self.space.rows)
         place = self.space.plot_coordinates()
         return self.members.select(
-            *KEYS, *place, "cluster", _name(names), labelled.alias("labelled")
+            *KEYS, *place, "cluster", _name(self.names), labelled.alias("labelled")
         )
 
     def model_tables(self) -> dict[str, DataFrame]:

@@ -1,5 +1,6 @@
 """The six features that describe a neighbourhood's dining pattern, and views of their space."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -104,6 +105,36 @@ class FeatureSpace:
         ]
         return small_table(self.rows.sparkSession, shares, "component int, variance_pct double")
 
+    def variance_between_zones(self) -> DataFrame:
+        """The share of each scaled feature's variance, and of `all` of it, that the zones explain.
+
+        It is null where there is no variance. Sums per zone are all that is shuffled.
+        """
+        scaled = dict(zip(FEATURES, self.moments.scaler().columns(), strict=True))
+        by_zone = self.rows.groupBy("zone").agg(
+            F.count("*").alias("size"),
+            *(F.sum(value).alias(f"sum_{name}") for name, value in scaled.items()),
+            *(F.sum(value * value).alias(f"squares_{name}") for name, value in scaled.items()),
+        )
+
+        def share(label: str, names: Sequence[str]) -> Column:
+            of_city = sum(F.sum(f"sum_{name}") ** 2 / F.sum("size") for name in names)
+            of_zones = sum(F.sum(F.col(f"sum_{name}") ** 2 / F.col("size")) for name in names)
+            total = sum(F.sum(f"squares_{name}") for name in names) - of_city
+            ratio = F.least(F.greatest((of_zones - of_city) / total, F.lit(0.0)), F.lit(1.0))
+            return F.struct(
+                F.lit(label).alias("feature"), F.when(total > 0, ratio).alias("explained_share")
+            )
+
+        shares = F.array(*(share(name, [name]) for name in FEATURES), share("all", FEATURES))
+        city = by_zone.agg(
+            F.coalesce(F.sum("size"), F.lit(0)).alias("points"),
+            F.count("*").alias("zones"),
+            shares.alias("shares"),
+        )
+        rows = city.select("points", "zones", F.inline("shares"))
+        return rows.select("feature", "points", "zones", "explained_share")
+
     def most_similar(self, limit: int = 5) -> DataFrame:
         """For each neighbourhood the ones nearest to it in this space, wherever they lie."""
         nearest = nearest_neighbours(self.points().select(*KEYS, "vector"), KEYS, limit)

@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dinescope.models import cluster_reports, features, ratings, segments
 from dinescope.models import clusters as clustering
-from dinescope.models import features, ratings, segments
 from dinescope.models.clusters import (
     ASSIGNMENTS_TABLE,
     DISPLAY_NAMES,
+    FIT_TABLES,
     NeighbourhoodClusters,
     SavedClusters,
 )
@@ -22,9 +23,8 @@ from dinescope.models.features import FeatureSpace
 from dinescope.operators.kmeans import SEED, STARTS
 from dinescope.plans.folders import cleaned_scrape
 from dinescope.schema import FACT
-from dinescope.sources.files import exists
 from dinescope.sources.scratch import leaves_no_scratch, new_folder
-from dinescope.sources.tables import table_path, write_table, write_tables
+from dinescope.sources.tables import has_table, read_table, replacing, write_table, write_tables
 from dinescope.warehouse.screening import incoming_facts
 from dinescope.warehouse.star import Star
 
@@ -60,6 +60,11 @@ def pca_explained_variance(spark: SparkSession, source: str) -> DataFrame:
     return _space(spark, source).explained_variance()
 
 
+def variance_explained_by_zone(spark: SparkSession, source: str) -> DataFrame:
+    """Measure how much of the neighbourhoods' differences their zone explains, from 0 to 1."""
+    return _space(spark, source).variance_between_zones()
+
+
 def similar_neighbourhoods(spark: SparkSession, source: str, limit: int = 5) -> DataFrame:
     """List for every neighbourhood those with the most similar dining pattern."""
     return _space(spark, source).most_similar(limit)
@@ -87,17 +92,39 @@ def cluster_neighbourhoods(
 ) -> DataFrame:
     """Group the neighbourhoods by dining pattern.
 
-    Stores `cluster_assignments`, `cluster_sizes` and the model, for `assign_saved_clusters`.
+    Stores `cluster_assignments`, `cluster_sizes`, `cluster_settings` and the model, for
+    `assign_saved_clusters`.
     """
-    fitted = NeighbourhoodClusters.fit(_space(spark, source), clusters, starts, seed)
-    tables = {
-        ASSIGNMENTS_TABLE: fitted.assignments(),
-        "cluster_sizes": fitted.sizes(),
-        **fitted.model_tables(),
-    }
+    tables = clustering.fit_tables(_space(spark, source), clusters, starts, seed)
     return write_tables(tables, output or new_folder(spark, "clusters"))[ASSIGNMENTS_TABLE]
 
 
+@leaves_no_scratch
+def publish_cluster_reports(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    clusters: int = 4,
+    starts: int = STARTS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Fit the clusters once, store the fit and five reports on it, and read them back together.
+
+    The reports are derived from the stored fit alone. If `source` is such a fit and no warehouse,
+    it is taken as it is, with its own settings, and may be `output` too. Fit and reports replace
+    their predecessors in one switch, so a stop never leaves reports beside another fit.
+    """
+    output = output or new_folder(spark, "clusters")
+    with replacing(spark, output) as draft:
+        if _is_stored_fit(spark, source):
+            fit = {name: read_table(spark, source, name) for name in FIT_TABLES}
+        else:
+            fit = clustering.fit_tables(_space(spark, source), clusters, starts, seed)
+        write_tables(fit, draft)
+        write_tables(cluster_reports.report_tables(NeighbourhoodClusters.load(spark, draft)), draft)
+    return cluster_reports.read_overview(spark, output)
+
+
 def cluster_sizes(
     spark: SparkSession, source: str, clusters: int = 4, starts: int = STARTS, seed: int = SEED
 ) -> DataFrame:
@@ -206,6 +233,10 @@ def _clusters(
     spark: SparkSession, source: str, clusters: int, starts: int, seed: int
 ) -> NeighbourhoodClusters:
     """The fit that a folder without facts has stored, and otherwise a new one."""
-    if exists(spark, table_path(source, FACT.name)):
-        return NeighbourhoodClusters.fit(_space(spark, source), clusters, starts, seed)
-    return NeighbourhoodClusters.load(spark, source)
+    if _is_stored_fit(spark, source):
+        return NeighbourhoodClusters.load(spark, source)
+    return NeighbourhoodClusters.fit(_space(spark, source), clusters, starts, seed)
+
+
+def _is_stored_fit(spark: SparkSession, source: str) -> bool:
+    return not has_table(spark, source, FACT.name) and has_table(spark, source, ASSIGNMENTS_TABLE)

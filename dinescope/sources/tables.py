@@ -51,6 +51,11 @@ def read_table(
     return rows if without_batch is None else rows.where(~in_batch(name, without_batch))
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Tell whether `read_table` would find a table, also after a stop in the middle of a switch."""
+    return bool(matching_paths(spark, folder, f"{{{name}.parquet,_incoming-*/{name}.parquet}}"))
+
+
 def in_batch(name: str, batch: str) -> Column:
     """On a table just read: true for the rows of one appended batch. It selects whole files."""
     return F.col("_metadata.file_path").contains(f"/{name}.parquet/batch={batch}/")
