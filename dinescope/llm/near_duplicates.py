@@ -105,16 +105,13 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataF
 
 
 def _label(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Give each row its group's smallest id. A row without shingles is a group of its own.
-
-    Adaptive execution splits the last join's partition of a very large group.
-    """
+    """Give each row its group's smallest id. A row without shingles is a group of its own."""
     alone = F.when(F.col("size") == 0, F.col("row_key")).alias("alone")
     group = F.struct(F.coalesce("component", "set_id").alias("sets"), alone).alias("group")
     placed = lookup_join(rows, components, "set_id", "left")
     grouped = placed.select("row_key.doc_id", F.col("size").alias("n_shingles"), "row_key", group)
     sizes = grouped.groupBy("group").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("n"))
-    labelled = grouped.join(store(sizes.where("n > 1")), "group", "left").withColumn(
+    labelled = lookup_join(grouped, store(sizes.where("n > 1")), "group", "left").withColumn(
         "component_id", F.coalesce("smallest", "doc_id")
     )
     kept = F.expr("doc_id <=> component_id").alias("kept")

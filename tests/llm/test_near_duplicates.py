@@ -88,6 +88,14 @@ def test_groups_far_larger_than_a_leaf_match_brute_force(spark, monkeypatch, lea
     assert_same_rows(found.drop("row_key", "group"), by_brute_force(rows, 5, 80))
 
 
+def test_a_hot_group_of_copies_is_labelled_without_a_broadcast(spark, as_if_large):
+    others = plain_rows(20)
+    copies = numbered([others[3][1]] * 6000, 100)
+    found = find_near_duplicates(documents(spark, others + copies, parts=4))
+    expected = [(row[0], row[0]) for row in others] + [(row[0], 3) for row in copies]
+    assert_same_rows(found.select("doc_id", "component_id"), expected)
+
+
 def test_tiles_lose_no_link_of_a_group_without_a_mass(spark, as_if_large):
     chains = [set(range(start, start + 100)) for start in range(0, 720, 8) if start % 120 < 80]
     # With 8 shingles of its own a set is 92/108 like the first, and with 9 only 91/109.
