@@ -86,7 +86,10 @@ def mix_sources(
 
 
 def emit_copies(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The documents, with all their columns, each as often as their mix takes it."""
+    """The documents, with all their columns, each as often as their mix takes it.
+
+    Rows equal in id, text, language and source all take the other columns of one of them.
+    """
     wanted = mix.groupBy("row_key").agg(F.sum("copies").alias("copies")).where("copies > 0")
     taken = keyed(docs).dropDuplicates(["row_key"]).join(wanted, "row_key")
     return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
