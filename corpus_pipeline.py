@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it left, and all but the last return documents.
+In every stage a text of any length is read whole, a null language or source is one like any other,
+and no rows give no rows. Extra columns, whatever their names, pass through to the last stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +20,47 @@ from dinescope.sources.tables import read_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, very short and repetitive texts, and outliers of their language and source."""
+    """Drop null, very short and repetitive texts, and outliers of their language and source.
+
+    A document right at the limit stays. Repeated rows stay or go together, and rows with a null or
+    shared id are each judged by their own text.
+    """
     return without_rejected(docs, judge_by_rules(docs))
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without words, and those that a model of the trusted ones finds too surprising."""
+    """Drop texts without words, and those that a model of the trusted ones finds too surprising.
+
+    A document right at the threshold stays, and repeated rows stay or go together. A row with a
+    null id is judged but never trusted.
+    """
     return without_rejected(docs, judge_by_perplexity(docs, trusted_documents(spark, sf_dir)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group 80% alike in five-word shingles; blank texts all stay."""
+    """Keep the lowest id of each group 80% alike in five-word shingles.
+
+    Null and blank texts are like no other, so they stay. Of repeated rows one stays, and a null id
+    stays only if its group has no other.
+    """
     return one_per_group(docs, find_near_duplicates(docs, shingle_words=5, percent=80))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share; a repeat keeps its id."""
+    """Leave out or repeat documents until each source has its share; a repeat keeps its id.
+
+    Null and blank texts count no words but are drawn like any other, and so is each of several
+    repeated rows. Documents of equal size are drawn in order of a hash of their id.
+    """
     return emit_copies(docs, training_mix(docs))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeats included, and give each piece its place in a sequence."""
+    """Tokenize every row, repeats included, and give each piece its place in a sequence.
+
+    A null or empty text is one piece that holds the end id. A null id is packed like any other,
+    and pieces of equal length go by id.
+    """
     return training_sequences(docs)
 
 
