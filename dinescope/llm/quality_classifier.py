@@ -1,6 +1,8 @@
 """Rejecting documents that a language model of trusted text finds too surprising."""
 
-from pyspark.sql import DataFrame
+from statistics import NormalDist
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinescope.errors import SetupError
@@ -10,8 +12,11 @@ from dinescope.llm.kneser_ney import KneserNey
 from dinescope.operators.joins import lookup_join
 from dinescope.sources.scratch import scratch_space
 
-# A language needs this many trusted documents outside the training sample to be calibrated on them.
-MIN_CALIBRATION_DOCS = 20
+# In a spread, the broader estimate that it is shrunk towards weighs as many trusted documents.
+SPREAD_PRIOR_DOCS = 20
+# In a language's median, all its documents together weigh as many trusted ones: enough to outvote
+# one or two untypical trusted texts, while three trusted texts outvote any amount of junk.
+MEDIAN_PRIOR_DOCS = 3
 
 # A text takes at least this much of the training budget, which so bounds the number of texts too.
 _MIN_CHARGE = 64
@@ -31,9 +36,12 @@ def judge_by_perplexity(
 
     `trusted` lists the `doc_id` of documents known to be good. A Kneser-Ney model is fitted on a
     random sample of their distinct whole texts: at most half, and at most `max_training_bytes`. All
-    documents are then scored. A language's threshold is the `percentile` of log perplexity over all
-    its trusted documents outside the sample, plus `margin` times that percentile's distance from
-    the median. A language with too few of those is calibrated on all its documents outside it.
+    documents are then scored, and those outside the sample set the thresholds, by one rule for all
+    languages: the median log perplexity plus `1 + margin` times a spread. The spread reaches from
+    the median to the `percentile` of the language's trusted documents, and the fewer those are, the
+    more it is shrunk towards the spread of all languages' trusted documents. The median is theirs
+    too, with all the language's documents added at the weight of `MEDIAN_PRIOR_DOCS`. So a language
+    with no trusted document has its junk rejected only if that is less than half of it.
 
     Returns per input row `doc_id`, `lang`, `n_tokens`, `perplexity`, `threshold`, `trained_on`,
     `kept` and `row_key`. A text without words is rejected, and without trusted text or a threshold
@@ -72,14 +80,41 @@ def _training_sample(rows: DataFrame, trusted: DataFrame, max_bytes: int) -> Dat
 
 
 def _thresholds(scores: DataFrame, percentile: int, margin: float) -> DataFrame:
-    """Per `language`, from all its calibrating documents; each task sends only a histogram."""
-    unseen = scores.where("n_tokens > 1 AND NOT trained_on")
-    enough = (F.count_if("trusted") >= MIN_CALIBRATION_DOCS).alias("enough")
-    calibrating = (
-        lookup_join(unseen, store(unseen.groupBy("language").agg(enough)), "language")
-        .where("trusted OR NOT enough")
-        .withColumn("surprise", F.ceil(F.log10("perplexity") * _STEPS))
+    """Per `language`, from all its documents outside the training sample."""
+    bins = _histogram(scores.where("n_tokens > 1 AND NOT trained_on"))
+    excess = F.col("surprise") - F.col("median")
+
+    def spread(prior: Column) -> Column:
+        own, count = F.percentile(excess, percentile / 100, F.col("trusted")), F.sum("trusted")
+        total = count * F.greatest(own, F.lit(0.0)) + SPREAD_PRIOR_DOCS * prior
+        return total / (count + SPREAD_PRIOR_DOCS)
+
+    # A whole corpus may have few trusted documents too. Their spread is shrunk towards that of a
+    # normal curve fitted to the documents below their language's median, the side away from junk.
+    quantile = NormalDist().inv_cdf
+    quartile = F.percentile(F.when(excess <= 0, -excess), 0.5, F.col("docs"))
+    normal = quartile * quantile(min(percentile / 100, 0.999)) / quantile(0.75)
+    pooled = F.lit(bins.agg(spread(normal)).first()[0])
+
+    limit = F.min("median") + (1 + margin) * spread(pooled)
+    return store(bins.groupBy("language").agg(F.pow(10, limit / _STEPS).alias("threshold")))
+
+
+def _histogram(scores: DataFrame) -> DataFrame:
+    """The `docs` and `trusted` ones per `language` and `surprise`, with the language's `median`.
+
+    However large a language is, it has at most `_STEPS` rows per power of ten of perplexity.
+    """
+    surprise = F.ceil(F.log10("perplexity") * _STEPS).alias("surprise")
+    bins = scores.groupBy("language", surprise).agg(
+        F.count("*").alias("docs"), F.count_if("trusted").alias("trusted")
     )
-    quantiles = F.percentile("surprise", [0.5, percentile / 100])
-    limit = quantiles[1] + margin * (quantiles[1] - quantiles[0])
-    return store(calibrating.groupBy("language").agg(F.pow(10, limit / _STEPS).alias("threshold")))
+    language = Window.partitionBy("language")
+
+    def weight(window: Window) -> Column:
+        share = F.sum("docs").over(window) / F.sum("docs").over(language)
+        return F.sum("trusted").over(window) + MEDIAN_PRIOR_DOCS * share
+
+    ranked = bins.withColumn("reached", weight(language.orderBy("surprise")) / weight(language))
+    median = F.min(F.when(F.col("reached") >= 0.5, F.col("surprise"))).over(language)
+    return store(ranked.withColumn("median", median).drop("reached"))

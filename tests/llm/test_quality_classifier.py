@@ -93,6 +93,37 @@ def test_each_language_has_its_threshold(spark):
     assert 55_000 < len(sample.encode()) <= 60_000
 
 
+def noise(random: Random) -> str:
+    """Junk text, made up for the tests."""
+    return " ".join(f"{random.getrandbits(30):x}" for _ in range(80))
+
+
+def test_junk_is_rejected_in_languages_with_few_or_no_trusted_documents(spark):
+    random, rows = Random(3), plain_rows(300, words=100)
+    listed, good, junk = list(range(300)), set(), set()
+    for lang, n_trusted, n_junk in [("none", 0, 8), ("one", 1, 8), ("few", 8, 8), ("spam", 12, 90)]:
+        first = len(rows)
+        texts = [prose(random, 100) for _ in range(30)] + [noise(random) for _ in range(n_junk)]
+        rows += [(n, text, lang, "s0") for n, text in enumerate(texts, first)]
+        listed += range(first, first + n_trusted)
+        good.update(range(first, first + 30))
+        junk.update(range(first + 30, len(rows)))
+    trusted = small_table(spark, [(doc_id,) for doc_id in listed], "doc_id bigint")
+    found = judge_by_perplexity(documents(spark, rows), trusted, order=1).collect()
+
+    kept = {row.doc_id for row in found if row.kept}
+    assert not kept & junk and kept >= good
+
+
+def test_a_handful_of_trusted_documents_parts_prose_from_junk(spark):
+    random = Random(4)
+    texts = [prose(random, 400) for _ in range(100)] + [noise(random) for _ in range(20)]
+    docs = documents(spark, [(n, text, "aa", "s0") for n, text in enumerate(texts)])
+    trusted = small_table(spark, [(doc_id,) for doc_id in range(6)], "doc_id bigint")
+    kept = {row.doc_id for row in judge_by_perplexity(docs, trusted, order=1).collect() if row.kept}
+    assert kept <= set(range(100)) and len(kept) >= 98
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "any text", None, None)]])
 def test_without_trusted_text_nothing_is_rejected(spark, rows):
     trusted = small_table(spark, [], "doc_id bigint")
