@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from dinescope.errors import SetupError
 from dinescope.llm.common.steps import store
 from dinescope.llm.common.verdicts import row_key
-from dinescope.llm.robust_covariance import chi_squared_quantile, fit_mcd, squared_distance
+from dinescope.llm.robust_covariance import (
+    chi_squared_quantile,
+    estimated_covariance,
+    fit_mcd,
+    with_distance,
+)
 from dinescope.llm.text_statistics import text_statistics
 from dinescope.operators.joins import lookup_join
 from dinescope.sources.scratch import scratch_space
@@ -28,8 +33,22 @@ STATISTICS = {
     "sqrt(n_repeat_words / n_words)": 0.15,
 }
 
-# The ratios of a text with fewer words vary more by chance, so its distance is scaled down.
-STEADY_WORDS = 100
+# For each statistic in turn, how much it varies by chance in a text of this length that is drawn
+# from the cohort with this `centre`.
+SAMPLING_VARIANCES = (
+    # The lengths of words have a standard deviation of about half their mean.
+    "0.25D / n_words",
+    # Binomial: at the centre, a share of n_words ^ (centre - 1) of the words are new ones.
+    "(pow(n_words, 1 - centre[1]) - 1) / (n_words * pow(ln(n_words), 2))",
+    # Poisson: one over the expected number of lines, of which there is at least one.
+    "least(exp(centre[2]) / n_words, 1D)",
+    # The root of a Poisson count has a variance of about a quarter, or its mean if that is less.
+    "least(pow(centre[3], 2), 0.25D / word_chars)",
+    "least(pow(centre[4], 2), 0.25D / word_chars)",
+    "least(pow(centre[5], 2), 0.25D / n_lines)",
+    # Repeated words come ten at a time, as a window and its twin.
+    "least(pow(centre[6], 2), 10 * 0.25D / n_words)",
+)
 
 
 def judge_by_rules(
@@ -44,6 +63,9 @@ def judge_by_rules(
     fewer than `min_cohort` share a language and source, the whole language's estimate is used, and
     failing that the corpus's.
 
+    A short text's statistics vary more by chance. So each document's distance is taken under the
+    estimated covariance plus, on its diagonal, the `SAMPLING_VARIANCES` at that document's length.
+
     Returns per input row `doc_id`, the counts of `text_statistics`, `base_failed`, `distance` (null
     if the base rules fail), `kept` and `row_key`. A text of any length is measured whole. Null and
     empty texts fail the base rules, null is a language or source like any other, and repeated rows
@@ -60,11 +82,10 @@ def judge_by_rules(
         points = store(measured.where("NOT base_failed").select("kind", "x"))
         estimates = _estimates_by_kind(points, support, min_cohort)
 
-        steadiness = F.least(F.col("n_words") / STEADY_WORDS, F.lit(1.0))
-        squared = F.when(~F.col("base_failed"), squared_distance(len(STATISTICS)) * steadiness)
         limit = chi_squared_quantile(1 - significance, len(STATISTICS)) ** 0.5
-        judged = lookup_join(measured, estimates, "kind", "left").select(
-            *counts.drop("kind").columns, "base_failed", F.sqrt(squared).alias("distance")
+        compared = lookup_join(measured, estimates, "kind", "left")
+        judged = with_distance(compared, SAMPLING_VARIANCES).select(
+            *counts.drop("kind").columns, "base_failed", "distance"
         )
         return keep(judged.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit)))
 
@@ -86,7 +107,8 @@ def _estimates_by_kind(points: DataFrame, support: float, min_cohort: int) -> Da
         "left_semi",
     )
     estimates = fit_mcd(store(in_use), list(STATISTICS.values()), support)
-    return store(lookup_join(judged_by, estimates, "cohort").select("kind", "centre", "precision"))
+    covariance = estimated_covariance(len(STATISTICS)).alias("covariance")
+    return store(lookup_join(judged_by, estimates, "cohort").select("kind", "centre", covariance))
 
 
 def _cohorts() -> Column:

@@ -51,6 +51,38 @@ def squared_distance(dimensions: int) -> Column:
     return F.expr(f"greatest({' + '.join(terms)}, 0D)")
 
 
+def estimated_covariance(dimensions: int) -> Column:
+    """The covariance behind `precision`, row by row."""
+    return _inverse(F.col("precision"), dimensions)["precision"]
+
+
+def with_distance(rows: DataFrame, variances: Sequence[str]) -> DataFrame:
+    """Add the Mahalanobis `distance` of `x` under `centre` and `covariance`; null if `x` is.
+
+    `variances` are SQL for what each row with an `x` adds to the diagonal. The matrix is bordered
+    with `x - centre`, so eliminating its pivots leaves minus the squared distance in the corner.
+    """
+    size, passed = len(variances), rows.columns
+
+    def entry(i: int, j: int) -> str:
+        if j == size:
+            return "0D" if i == size else f"x[{i}] - centre[{i}]"
+        added = f" + if(x IS NULL, NULL, {variances[i]})" if i == j else ""
+        return f"covariance[{i * size + j}]{added}"
+
+    def triangle(first: int) -> Iterable[tuple[int, int]]:
+        return combinations_with_replacement(range(first, size + 1), 2)
+
+    rows = rows.select(*passed, *(F.expr(f"{entry(i, j)} AS _a{i}_{j}") for i, j in triangle(0)))
+    for k in range(size):
+        remaining = (
+            F.expr(f"_a{i}_{j} - _a{k}_{i} * _a{k}_{j} / _a{k}_{k} AS _a{i}_{j}")
+            for i, j in triangle(k + 1)
+        )
+        rows = rows.select(*passed, *remaining)
+    return rows.select(*passed, F.sqrt(F.abs(f"_a{size}_{size}")).alias("distance"))
+
+
 def chi_squared_cdf(value: float, degrees: int) -> float:
     """By the series of the lower incomplete gamma function."""
     shape, half = degrees / 2, value / 2

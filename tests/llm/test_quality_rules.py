@@ -6,6 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from dinescope.llm import robust_covariance
 from dinescope.llm.common.verdicts import without_rejected
 from dinescope.llm.quality_rules import judge_by_rules
 from dinescope.llm.robust_covariance import chi_squared_quantile, fit_mcd
@@ -65,6 +66,23 @@ def test_a_fifth_of_far_points_does_not_move_the_estimate(spark):
     assert covariance("constant") == pytest.approx(np.eye(3) * 1e-4)
 
 
+def test_distances_under_added_variances_match_numpy(spark):
+    spread, centre = np.array([[1, 0.8, 0], [0.8, 1, 0.3], [0, 0.3, 2]]), [5.0, -2.0, 0.0]
+    points = np.random.default_rng(1).normal(size=(20, 3))
+    precision = np.linalg.inv(spread).ravel().tolist()
+    rows = [(n, x, centre, precision) for n, x in enumerate([*points.tolist(), None], 1)]
+    columns = "n int, x array<double>, centre array<double>, precision array<double>"
+    table = small_table(spark, rows, columns)
+    table = table.withColumn("covariance", robust_covariance.estimated_covariance(3))
+    found = robust_covariance.with_distance(table, ["1 / n", "0D", "4 / n"]).orderBy("n").collect()
+
+    expected = [
+        (gap @ np.linalg.solve(spread + np.diag([1 / n, 0, 4 / n]), gap)) ** 0.5
+        for n, gap in enumerate(points - centre, 1)
+    ]
+    assert [row.distance for row in found] == pytest.approx([*expected, None])
+
+
 def test_chi_squared_quantiles_match_the_tables():
     assert chi_squared_quantile(0.95, 1) == pytest.approx(3.841, abs=1e-3)
     assert chi_squared_quantile(0.999, 7) == pytest.approx(24.322, abs=1e-3)
@@ -93,5 +111,19 @@ def test_what_is_an_outlier_depends_on_the_source(spark):
     assert_same_rows(staying.select("doc_id"), verdicts.where("kept").select("doc_id"))
 
 
+def test_short_junk_is_rejected_and_short_prose_is_kept(spark):
+    random = Random(6)
+    short = [(1000 + n, prose(random, 10 + n), "aa", "s0") for n in range(20)]
+    clean = [(n, prose(random, 150), "aa", "s0") for n in range(150)] + short
+    # Symbol spam and a stutter, made up for the test.
+    spam = "Kalo&&& mitu$$$ rensa*** noki. Lomika$$$ tusa kino mika renlo sano tuki loren."
+    stutter = " ".join(word for word in "Kalo mitu rensa noki lomi".split() for _ in range(4))
+    junk = [(2000, spam, "aa", "s0"), (2001, stutter, "aa", "s0")]
+    found = judge_by_rules(documents(spark, clean + junk)).collect()
+
+    assert not any(row.base_failed for row in found)
+    assert {row.doc_id for row in found if not row.kept} == {2000, 2001}
+
+
 def test_no_documents_give_no_verdicts(spark):
     assert judge_by_rules(documents(spark, [])).count() == 0
