@@ -82,10 +82,9 @@ def fit_kmeans(
             .agg(F.count("*").cast("double").alias("weight"))
             .select(scaler.vector().alias("vector"), "weight", key)
         )
-        count, runs = points.count(), []
-        if count and cluster_counts:
-            run = _run_task_per_start if _is_one_batch(points, count) else _run_job_per_pass
-            runs = run(points, list(cluster_counts), starts, seed, max_passes)
+        runs = []
+        if cluster_counts and not points.isEmpty():
+            runs = _run_job_per_pass(points, list(cluster_counts), starts, seed, max_passes)
     return {k: _best([run for run in runs if run.k == k]) for k in cluster_counts}
 
 
@@ -117,37 +116,12 @@ def _best(runs: list[Run]) -> Clustering:
     return replace(best, unconverged=unconverged)
 
 
-def _is_one_batch(points: DataFrame, count: int) -> bool:
-    batch_rows = points.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
-    return count <= int(batch_rows)
-
-
 def _run_job_per_pass(
     points: DataFrame, cluster_counts: list[int], starts: int, seed: int, max_passes: int
 ) -> list[Run]:
     return run_starts(_Passes(points), cluster_counts, range(starts), seed, max_passes)
 
 
-def _run_task_per_start(
-    points: DataFrame, cluster_counts: list[int], starts: int, seed: int, max_passes: int
-) -> list[Run]:
-    """The same passes with the same result, for points so few that a job per pass would be idle."""
-
-    def run(key: tuple[pa.Scalar], batch: pa.Table) -> pa.Table:
-        runs = run_starts(Batch.of(batch), cluster_counts, [key[0].as_py()], seed, max_passes)
-        plain = (r._replace(centres=r.centres.tolist(), totals=r.totals.tolist()) for r in runs)
-        return pa.Table.from_pylist([r._asdict() for r in plain])
-
-    matrices = "centres array<array<double>>, totals array<array<double>>"
-    ended = (
-        points.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
-        .repartitionById(starts, "start")
-        .groupBy("start")
-        .applyInArrow(run, f"k bigint, start bigint, converged boolean, {matrices}")
-    )
-    return [Run(*row[:3], np.array(row.centres), np.array(row.totals)) for row in ended.collect()]
-
-
 @dataclass(frozen=True)
 class _Passes:
     """Passes over a table of points. Each returns a few rows per start, whatever its size."""

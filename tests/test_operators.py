@@ -161,16 +161,24 @@ def test_kmeans_finds_a_remote_cluster_that_an_even_sample_would_miss(spark):
     assert fit.sizes[-1] == 3
 
 
-def test_every_start_converges_on_all_points_under_either_plan(spark, settings):
+def test_every_start_converges_on_all_points_in_batches_of_any_size(spark, settings):
     rows = spark.range(9000).selectExpr("randn(1) + id % 3 * 4 AS x", "randn(2) + id % 3 * 2 AS y")
     scaler = Moments.of(rows, ["x", "y"]).scaler()
-    in_tasks = fit_kmeans(rows, scaler, [3], starts=4, seed=7)[3]
+    whole = fit_kmeans(rows, scaler, [3], starts=4, seed=7)[3]
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"})
-    in_jobs = fit_kmeans(rows, scaler, [3], starts=4, seed=7)[3]
+    split = fit_kmeans(rows, scaler, [3], starts=4, seed=7)[3]
 
-    assert in_tasks.unconverged == in_jobs.unconverged == 0
-    assert in_jobs.sizes.sum() == 9000
-    assert in_jobs.centres == pytest.approx(in_tasks.centres)
+    assert whole.unconverged == split.unconverged == 0
+    assert split.sizes.sum() == 9000
+    assert split.centres == pytest.approx(whole.centres)
+
+
+def test_kmeans_never_gathers_even_a_few_points_in_one_group(spark, monkeypatch):
+    rows = table(spark, x=[0.0, 1.0, 2.0, 10.0, 11.0])
+    scaler = Moments.of(rows, ["x"]).scaler()
+    for name in ("applyInArrow", "applyInPandas"):
+        monkeypatch.setattr(type(rows.groupBy()), name, lambda *_: pytest.fail("points gathered"))
+    assert fit_kmeans(rows, scaler, [2], starts=2)[2].sizes.tolist() == [3, 2]
 
 
 def test_starts_that_run_out_of_passes_are_reported(spark, caplog):
