@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinescope.llm.common.key_filter import likely_matches
 from dinescope.llm.common.steps import store
 from dinescope.llm.kernels.minwise import (
     PLANE_WORDS,
@@ -84,8 +85,9 @@ def _grow(frontier: DataFrame, similarity: float, leaf_size: int) -> Iterator[Da
         yield finished.unionByName(grouped.select("anchor", *_MEMBER))
 
         staying = members.where(F.col("anchor").isNull() | ~is_near)
-        nodes = staying.groupBy("set_id").agg(F.collect_set("node").alias("nodes"))
-        frontier = store(frontier.drop("nodes").join(nodes, "set_id"))
+        nodes = store(staying.groupBy("set_id").agg(F.collect_set("node").alias("nodes")))
+        descending = likely_matches(frontier.drop("nodes"), nodes, "set_id")
+        frontier = store(descending.join(nodes, "set_id"))
 
 
 def _children(frontier: DataFrame, similarity: float) -> DataFrame:

@@ -1,8 +1,9 @@
 """Bit tables of fixed size that Spark fills, and a Bloom filter built on one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +42,15 @@ def key_filter(
         return np.all([bits >> (keys >> low & 63) & 1 for low in _BIT_FIELDS], axis=0)
 
     return might_contain
+
+
+def likely_matches(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """The rows whose value of `on` occurs in `wanted`, and few others, without shuffling any."""
+    key = F.xxhash64(on)
+    might_be_wanted = key_filter(wanted, key)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(might_be_wanted(batch["_key"].to_numpy())).drop_columns("_key")
+
+    return rows.withColumn("_key", key).mapInArrow(choose, rows.schema)

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinescope.llm.common.key_filter import likely_matches
 from dinescope.llm.common.steps import store
 from dinescope.llm.kernels.minwise import first_reachable, similar_pairs
 from dinescope.llm.kernels.runs import from_binary, to_list
@@ -43,6 +44,7 @@ def exact_links(groups: DataFrame, sets: DataFrame, percent: int, block_size: in
     reached = _compare(seats, sets, percent)
     if not large.isEmpty():
         split = store(_with_inside(split, lookup_join(reached, large, "anchor")))
+        sets = likely_matches(sets, split, "set_id")
         shapes = store(_shapes(split, block_size))
         crowded = shapes.where(F.col("outer") > _FEW_BLOCKS)
         if not crowded.isEmpty():

@@ -7,12 +7,14 @@ import numpy as np
 import pytest
 
 from dinescope.llm import chosen_path
+from dinescope.llm.common.key_filter import likely_matches
 from dinescope.llm.exact_links import exact_links, loners
 from dinescope.llm.kernels import minwise
 from dinescope.llm.near_duplicates import find_near_duplicates, one_per_group
 from dinescope.sources.tables import small_table
 from tests.comparing import assert_same_rows, tuples
 from tests.llm.corpora import documents, lower_words_of, odd_rows, plain_rows, prose
+from tests.shuffling import counting_shuffles
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -112,6 +114,48 @@ def test_tiles_lose_no_link_of_a_group_without_a_mass(spark, as_if_large):
     assert sorted(row.set_id[0] for row in loners(*tables, 85).collect()) == list(range(64, 80))
 
 
+def test_likely_matches_keep_repeated_and_null_keys(spark):
+    rows = [(bytes([n]), n) for n in range(200)] + [(b"\x07", None), (None, 1), (b"", 2)]
+    table = small_table(spark, rows, "set_id binary, value bigint")
+    keys = [b"\x07", b"\x07", None, b"", b"absent"]
+    wanted = small_table(spark, [(key,) for key in keys], "set_id binary")
+    assert_same_rows(likely_matches(table, wanted, "set_id"), [r for r in rows if r[0] in keys])
+    assert likely_matches(table, wanted.limit(0), "set_id").count() == 0
+    assert likely_matches(table.limit(0), wanted, "set_id").count() == 0
+
+
+def test_a_deeper_level_shuffles_no_signatures_of_finished_sets(spark, as_if_large):
+    tokens = np.random.default_rng(5).integers(2**31, size=(4000, minwise.TOKENS))
+    tokens[:40] = tokens[0]
+    summaries = zip(tokens.tolist(), minwise.sketches(tokens).tolist(), strict=True)
+    sets = small_table(
+        spark,
+        [(n.to_bytes(2), n, 100, *summary) for n, summary in enumerate(summaries)],
+        "set_id binary, rank bigint, size bigint, signature array<int>, sketch array<bigint>",
+    )
+    with counting_shuffles(spark) as shuffled:
+        groups = chosen_path.candidate_groups(sets, 1.0, recall=0.999, leaf_size=2, seed=0)
+    members = groups.select("anchor", "set_id", "rank", "size")
+    assert_same_rows(members, [(0, n.to_bytes(2), n, 100) for n in range(40)])
+    assert shuffled.bytes < tokens.astype(np.int32).nbytes
+
+
+def test_a_second_pass_shuffles_no_shingles_of_small_groups(spark, as_if_large):
+    keys = np.random.default_rng(6).integers(2**63, size=(400, 500)).astype(np.uint64)
+    keys[9, :-1], keys[11, :-1] = keys[8, :-1], keys[10, :-1]
+    members = [(0 if n < 10 else n // 2, n.to_bytes(2), n, 500) for n in range(400)]
+    stored = [(n.to_bytes(2), np.sort(own).tobytes()) for n, own in enumerate(keys)]
+    tables = (
+        small_table(spark, members, "anchor bigint, set_id binary, rank bigint, size bigint"),
+        small_table(spark, stored, "set_id binary, shingles binary"),
+    )
+    with counting_shuffles(spark) as shuffled:
+        links = tuples(exact_links(*tables, percent=85, block_size=8))
+    assert {(int.from_bytes(a), int.from_bytes(b)) for a, b in links} == {(9, 8), (11, 10)}
+    # The first pass moves every set twice: to its seats, and on to their tiles.
+    assert shuffled.bytes < 2.5 * keys.nbytes
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked():
     keys = np.concatenate([np.arange(100), np.arange(85), np.arange(16, 100)]).astype(np.uint64)
     linked = minwise.similar_pairs(keys, np.array([100, 85, 84]), 85)
