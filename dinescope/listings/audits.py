duplicate_audit: count all duplicates after one shuffle

Symptom: The audit wrote and read 243 MB of shuffle for 57 MB of listings.
Evidence: Four groupings on ever shorter keys each shuffled nearly all 1.09 million rows again (111, 79, 45 and 8 MB), although duplicates always share a listing id.
Fix: Shuffle once by listing id, sort, and compare each row with the one before; ids with too many rows for a task, null included, keep the stepwise groupings.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 358 -> 260 s, shuffle 2.44 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.61 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 1253 -> 847 s, shuffle 14.80 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.65 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 638 -> 134 MB; with hot keys, at 1 GB of input CPU 327 -> 248 s, shuffle 2.46 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.60 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 302 -> 134 MB.

@@ -1,13 +1,16 @@
 """What cleaning does silently: the values it can't read and the rows it merges or lets pass."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinescope.functions.text import fingerprint
 from dinescope.listings.cleaning import PARSERS, UNUSED_COLUMNS, listing_id, parse
 from dinescope.listings.profiling import value_counts
+from dinescope.operators.joins import split_off_hot_keys
 from dinescope.operators.projection import with_columns_once
 
+_COUNTS = ("raw_rows", "distinct_rows", "cleaned_rows", "visible_rows")
+
 
 def unparsed_values(raw: DataFrame) -> DataFrame:
     """The raw ratings, costs and flags that become null in cleaning, with their frequency."""
@@ -27,7 +30,8 @@ def duplicate_audit(raw: DataFrame) -> DataFrame:
     """One row that counts the duplicates at each strictness.
 
     From strict to loose, rows are the same if they are equal as scraped, once parsed, in the
-    columns that cleaning keeps, or in their id. Each grouping feeds the next, on fingerprints.
+    columns that cleaning keeps, or in their id. So duplicates share an id, and one shuffle of
+    fingerprints brings them together. Ids with too many rows for a task are counted in steps.
     """
     unused = [name for name in raw.columns if name in UNUSED_COLUMNS]
     hidden = {"_unused": fingerprint(unused), "_spelling": fingerprint(list(PARSERS))}
@@ -35,16 +39,11 @@ def duplicate_audit(raw: DataFrame) -> DataFrame:
     visible = fingerprint([name for name in parsed.columns if name not in hidden])
     rows = parsed.select(listing_id(raw), visible.alias("_visible"), *hidden)
 
-    keys, counted = rows.columns, []
-    for name in ("raw_rows", "distinct_rows", "cleaned_rows", "visible_rows"):
-        carried = (F.sum(earlier).alias(earlier) for earlier in counted)
-        rows = rows.groupBy(*keys).agg(F.count("*").alias(name), *carried)
-        keys, counted = keys[:-1], [*counted, name]
-
-    conflicting = F.expr("count_if(listing_id IS NOT NULL AND visible_rows > 1)")
-    overall = rows.agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in counted),
-        conflicting.alias("conflicting_listings"),
+    ordinary, hot = split_off_hot_keys(rows, "listing_id")
+    counts = _count_in_order(ordinary).unionByName(_count_in_steps(hot))
+    overall = counts.agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS),
+        F.expr("count_if(listing_id IS NOT NULL AND conflicting)").alias("conflicting_listings"),
     )
     return overall.selectExpr(
         "raw_rows",
@@ -54,3 +53,35 @@ def duplicate_audit(raw: DataFrame) -> DataFrame:
         "cleaned_rows - visible_rows AS lookalikes_kept",
         "conflicting_listings",
     )
+
+
+def _count_in_order(rows: DataFrame) -> DataFrame:
+    """What each row adds to the counts: sorted, it is new if it differs from the one before."""
+    in_listing = Window.partitionBy("listing_id").orderBy("_visible", "_unused", "_spelling")
+
+    def differs(name: str) -> Column:
+        return ~F.col(name).eqNullSafe(F.lag(name).over(in_listing))
+
+    new_visible = differs("_visible")
+    new_cleaned = new_visible | differs("_unused")
+    new_raw = new_cleaned | differs("_spelling")
+    # Only the step away from a listing's first form marks a conflict, so each listing counts once.
+    after_first = F.lag("_visible").over(in_listing) == F.first("_visible").over(in_listing)
+    return rows.select(
+        "listing_id",
+        F.lit(1).alias("raw_rows"),
+        new_raw.cast("int").alias("distinct_rows"),
+        new_cleaned.cast("int").alias("cleaned_rows"),
+        new_visible.cast("int").alias("visible_rows"),
+        (new_visible & after_first).alias("conflicting"),
+    )
+
+
+def _count_in_steps(rows: DataFrame) -> DataFrame:
+    """The counts of each listing. Each grouping feeds the next, and none needs a whole listing."""
+    keys, counted = rows.columns, []
+    for name in _COUNTS:
+        carried = (F.sum(earlier).alias(earlier) for earlier in counted)
+        rows = rows.groupBy(*keys).agg(F.count("*").alias(name), *carried)
+        keys, counted = keys[:-1], [*counted, name]
+    return rows.withColumn("conflicting", F.col("visible_rows") > 1)

@@ -59,6 +59,16 @@ def lookup_join(
     return rows.drop("_ways").join(lookup.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
 
 
+def split_off_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that one shuffle by `key` spreads evenly, and those of the hot keys, null included.
+
+    Every row is in one part, with all others of its key. Finding the hot keys takes a pass over the
+    key column; if there are none, Spark drops whatever is planned on the second part.
+    """
+    is_hot = F.xxhash64(key).isin([hashed for hashed, _ in _hot_keys(rows, [key])])
+    return rows.where(~is_hot), rows.where(is_hot)
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> list[tuple[int, int]]:
     """The hash of each key that fills over half a task, null included, and its number of salts.
 

@@ -1,5 +1,6 @@
 """Cleaning, profiling, matching and updating listings."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from dinescope.listings import audits, cleaning, history, matching, profiling
@@ -9,7 +10,8 @@ from dinescope.schema import RAW_LISTINGS, UPDATES, ZONES
 from dinescope.sources.csv_files import read_cleaned_csv
 from dinescope.sources.tables import read_table
 from tests.building import at, frame, listing, update, write_folder
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import assert_matches, assert_same_rows, specified, tuples
+from tests.shuffling import counting_shuffles
 
 KNOWN_ZONES = [("Harbour", "South")]
 FOUR_COPIES = [listing(), listing(), listing(rate="4.1 /5"), listing(phone="+000 2")]
@@ -32,6 +34,35 @@ def test_optional_columns_may_be_absent_and_extra_ones_count(spark):
     assert_same_rows(cleaning.clean(extended, zones).select("`page.url`"), [("a",), ("b",)])
 
 
+def test_the_audit_shuffles_each_row_once(spark, as_if_large):
+    raw = frame(spark, RAW_LISTINGS, [listing(listing_id=n) for n in range(2000)])
+    with counting_shuffles(spark) as shuffled:
+        assert tuples(audits.duplicate_audit(raw)) == [(2000, 0, 2000, 0, 0, 0)]
+    assert 2000 <= shuffled.rows < 2200
+
+
+def test_the_audit_counts_a_conflict_once_and_never_for_a_null_id(spark):
+    forms = [{}, {}, {"votes": 1}, {"votes": 1, "phone": None}, {"name": None}, {"name": ""}]
+    rows = [listing(listing_id=n, **form) for n in (1, 2, None) for form in forms]
+    rows += [listing(listing_id=3, rate=rate) for rate in (None, "", "NEW")] + [{}, {}]
+    raw = frame(spark, RAW_LISTINGS, rows)
+    assert tuples(audits.duplicate_audit(raw)) == [(23, 4, 17, 2, 3, 2)]
+    assert tuples(audits.duplicate_audit(raw.limit(0))) == [(0, 0, 0, 0, 0, 0)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_the_audit_spreads_a_hot_id_over_tasks(spark, settings, tmp_path, hot_id):
+    settings({"spark.sql.shuffle.partitions": "16"})
+    rows = [listing(listing_id=n // 2, votes=n // 3) for n in range(8000)]
+    rows += [listing(listing_id=hot_id, votes=n % 500, phone=str(n % 1500)) for n in range(4000)]
+    source = write_folder(tmp_path, {RAW_LISTINGS: rows})
+    with counting_shuffles(spark) as shuffled:
+        audit = audits.duplicate_audit(read_table(spark, source, RAW_LISTINGS))
+        assert_matches(audit, specified(source, "duplicate_audit"))
+    assert shuffled.most_rows_in_a_task < len(rows) / 8
+
+
 def test_the_cleaning_job_replaces_its_tables_and_reports(spark, tmp_path, output):
     rows = [listing(location=place) for place in ("Harbour", "harbour", "Mill", None)]
     rows.append(listing(location="Mill", rate="NEW"))
