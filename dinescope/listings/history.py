listing_history: stitch days together only for busy listings

Symptom: The history wrote and read 67 MB of shuffle for 11 MB of updates.
Evidence: Every listing took the day-by-day route meant for very busy ones: six shuffles of 6 to 17 MB, with 262,687 day summaries for 306,000 updates joined back to their runs.
Fix: Ordinary listings get their versions from one shuffle and one sort by listing; those with too many updates for a task keep the day-by-day route.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 253 -> 186 s, shuffle 0.69 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 155 -> 67 MB; at 6 GB of input CPU 618 -> 340 s, shuffle 4.15 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.85 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 537 -> 235 MB; with hot keys, at 1 GB of input CPU 275 -> 167 s, shuffle 0.69 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 155 -> 67 MB.

@@ -1,7 +1,8 @@
 """The history of each listing as versions with validity periods.
 
-One window per listing would put a listing with a third of all updates into a single task. So
-changes are found within each listing's day, and a second window runs over one summary per day.
+One shuffle by listing serves all the steps of an ordinary listing. It would put a listing with a
+third of all updates into a single task, so the changes of such a busy one are found within each of
+its days, and a second window runs over one summary per day.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from dinescope.functions.times import utc_day
 from dinescope.listings.changes import is_removal, usable_updates
 from dinescope.listings.cleaning import parse
+from dinescope.operators.joins import split_off_hot_keys
 from dinescope.sources.scratch import materialize
 
 TRACKED_COLUMNS = ("location", "rate", "approx_cost_for_two", "online_order")
@@ -19,6 +21,27 @@ _DAY = ["listing_id", "day"]
 
 def listing_versions(updates: DataFrame) -> DataFrame:
     """One row per run of observations in which a listing's tracked columns stayed the same."""
+    ordinary, busy = split_off_hot_keys(parse(usable_updates(updates)), "listing_id")
+    return _versions_by_listing(ordinary).unionByName(_versions_by_day(busy))
+
+
+def _versions_by_listing(updates: DataFrame) -> DataFrame:
+    """The versions of listings whose updates fit in one task."""
+    runs = _runs(_observations(updates.repartition("listing_id")), ["listing_id"])
+    in_listing = Window.partitionBy("listing_id").orderBy("at")
+    end = F.coalesce(F.lead("place").over(in_listing), F.col("size") + 1)
+    return runs.select(
+        "listing_id",
+        F.row_number().over(in_listing).alias("version"),
+        F.col("at").alias("valid_from"),
+        F.lead("at").over(in_listing).alias("valid_to"),
+        "state.*",
+        (end - F.col("place")).alias("observations"),
+    )
+
+
+def _versions_by_day(updates: DataFrame) -> DataFrame:
+    """The versions of busy listings, of which no task needs more than one day."""
     runs = materialize(_runs_within_days(_observations(updates)))
     in_day = Window.partitionBy(*_DAY).orderBy("at")
     start = F.struct("at", F.expr("observed_before + place").alias("place"))
@@ -41,24 +64,24 @@ def _observations(updates: DataFrame) -> DataFrame:
     """A listing's state at each moment: that of the last message about the moment."""
     tracked = (F.when(~is_removal(), F.col(name)).alias(name) for name in TRACKED_COLUMNS)
     state = F.struct(is_removal().alias("removed"), *tracked)
-    return (
-        parse(usable_updates(updates))
-        .groupBy("listing_id", F.col("scraped_at").alias("at"))
-        .agg(F.max_by(state, "update_id").alias("state"))
-        .withColumn("day", utc_day("at"))
-    )
+    moments = updates.groupBy("listing_id", F.col("scraped_at").alias("at"))
+    return moments.agg(F.max_by(state, "update_id").alias("state"))
 
 
 def _runs_within_days(observations: DataFrame) -> DataFrame:
-    """The first observation of each day and every later one that differs from the one before."""
-    in_day = Window.partitionBy(*_DAY).orderBy("at")
-    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return _runs(observations.withColumn("day", utc_day("at")), _DAY)
+
+
+def _runs(observations: DataFrame, by: list[str]) -> DataFrame:
+    """The first observation of each group and every later one that differs from the one before."""
+    in_group = Window.partitionBy(*by).orderBy("at")
+    whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         observations.select(
             "*",
-            F.row_number().over(in_day).cast("bigint").alias("place"),
-            F.count("*").over(whole_day).alias("day_size"),
-            F.col("state").eqNullSafe(F.lag("state").over(in_day)).alias("unchanged"),
+            F.row_number().over(in_group).cast("bigint").alias("place"),
+            F.count("*").over(whole_group).alias("size"),
+            F.col("state").eqNullSafe(F.lag("state").over(in_group)).alias("unchanged"),
         )
         .where("NOT unchanged")
         .drop("unchanged")
@@ -68,7 +91,7 @@ def _runs_within_days(observations: DataFrame) -> DataFrame:
 def _day_context(runs: DataFrame) -> DataFrame:
     """What each day needs to know about the listing's other days."""
     days = runs.groupBy(*_DAY).agg(
-        F.max("day_size").alias("size"),
+        F.max("size").alias("size"),
         F.count_if(F.col("place") > 1).alias("inner_changes"),
         F.min(F.struct("at", "place")).alias("opening"),
         F.min(F.when(F.col("place") > 1, F.struct("at", "place"))).alias("first_change"),

@@ -120,6 +120,43 @@ def test_a_version_runs_across_days_and_a_return_starts_a_new_one(spark):
     ]
 
 
+def test_the_history_shuffles_each_update_once(spark, as_if_large):
+    rows = [update(n, n, listing_id=n % 500, approx_cost=str(n)) for n in range(2000)]
+    with counting_shuffles(spark) as shuffled:
+        assert len(history.listing_versions(frame(spark, UPDATES, rows)).collect()) == 2000
+    assert 2000 <= shuffled.rows < 2200
+
+
+def test_the_history_skips_unusable_updates_and_keeps_null_apart_from_empty(spark):
+    unknown = dict.fromkeys(("location", "rate", "approx_cost", "online_order"))
+    unusable = [update(1, None), update(2, 1, listing_id=None)]
+    rows = [update(3, 1, **unknown), update(4, 30, **unknown, removed=False)]
+    rows += [update(5, 31, **unknown | {"location": ""}), update(6, 32, **unknown, removed=True)]
+    rows += [update(7, 60, removed=True), *unusable]
+    versions = history.listing_versions(frame(spark, UPDATES, rows * 2))
+    assert_same_rows(
+        versions.select("version", "removed", "location", "observations"),
+        [(1, False, None, 2), (2, False, "", 1), (3, True, None, 2)],
+    )
+    for nothing in (unusable, []):
+        assert history.listing_versions(frame(spark, UPDATES, nothing)).collect() == []
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_history_of_a_busy_listing_is_spread_over_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "16"})
+    rows = [update(n, n % 700, listing_id=n // 4, approx_cost=str(n // 3)) for n in range(8000)]
+    rows += [
+        update(8000 + n, n // 2, listing_id=7, approx_cost=str(n // 75 % 3), removed=n % 401 == 0)
+        for n in range(4000)
+    ]
+    source = write_folder(tmp_path, {UPDATES: rows + rows[::50], ZONES: KNOWN_ZONES})
+    with counting_shuffles(spark) as shuffled:
+        versions = history.listing_versions(read_table(spark, source, UPDATES))
+        assert_matches(versions, specified(source, "listing_history"))
+    assert shuffled.most_rows_in_a_task < len(rows) / 8
+
+
 def test_merging_again_applies_only_what_is_new(spark, tmp_path, output):
     stored = [listing(listing_id=n, phone=p) for n in (1, 2, None) for p in "ab"]
     updates = [
