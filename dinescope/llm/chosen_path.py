@@ -42,19 +42,18 @@ _NEAR_FRACTION = 0.85
 _LEAVES_PER_TASK = 16
 _LEVELS_IN_TASK = 4
 
-_MEMBER = ("set_id", "rank", "size")
-_GROUPS = "anchor bigint, set_id binary, rank bigint, size bigint"
+_GROUPS = "anchor bigint, rank bigint"
 
 
 def candidate_groups(
     sets: DataFrame, similarity: float, recall: float, leaf_size: int, seed: int
 ) -> DataFrame:
-    """Rows of a group's `anchor` and a member's `set_id`, `rank` and `size`.
+    """Rows of a group's `anchor` and a member's columns, except `signature` and `sketch`.
 
-    `sets` holds those three with `signature` and `sketch`; `rank` is a hash that orders the sets at
-    random. Trees are added until a pair right at the threshold is found at the rate `recall` even
-    on the deepest path. A group is named after its lowest rank, so what several trees find is one
-    group.
+    Besides those two, `sets` needs `rank`: a hash that orders the sets at random and stands for
+    them in the trees. Sets that happen to share a rank are put in each other's groups as well.
+    Trees are added until a pair right at the threshold is found at the rate `recall` even on the
+    deepest path. A group is named after its lowest rank, so what several trees find is one group.
     """
     found, grown, needed = [], 0, trees_needed(similarity, recall, depth=8)
     while grown < needed:
@@ -62,7 +61,8 @@ def candidate_groups(
         levels = list(_grow(sets.withColumn("nodes", roots), similarity, leaf_size))
         found += levels
         grown, needed = needed, trees_needed(similarity, recall, len(levels) + _LEVELS_IN_TASK)
-    return store(union_all(found).distinct())
+    ranks = store(union_all(found).distinct())
+    return store(ranks.join(sets.drop("signature", "sketch"), "rank"))
 
 
 def _grow(frontier: DataFrame, similarity: float, leaf_size: int) -> Iterator[DataFrame]:
@@ -82,12 +82,12 @@ def _grow(frontier: DataFrame, similarity: float, leaf_size: int) -> Iterator[Da
         members = lookup_join(members, store(_dense_nodes(members, is_near)), "node", "left")
         grouped = members.where(F.col("anchor").isNotNull() & within_reach)
         finished = _finish_subtrees(small, similarity, leaf_size)
-        yield finished.unionByName(grouped.select("anchor", *_MEMBER))
+        yield finished.unionByName(grouped.select("anchor", "rank"))
 
         staying = members.where(F.col("anchor").isNull() | ~is_near)
-        nodes = store(staying.groupBy("set_id").agg(F.collect_set("node").alias("nodes")))
-        descending = likely_matches(frontier.drop("nodes"), nodes, "set_id")
-        frontier = store(descending.join(nodes, "set_id"))
+        nodes = store(staying.groupBy("rank").agg(F.collect_set("node").alias("nodes")))
+        descending = likely_matches(frontier.drop("nodes"), nodes, "rank")
+        frontier = store(descending.join(nodes, "rank"))
 
 
 def _children(frontier: DataFrame, similarity: float) -> DataFrame:
@@ -99,7 +99,7 @@ def _children(frontier: DataFrame, similarity: float) -> DataFrame:
     return (
         frontier.withColumn("node", F.explode("nodes"))
         .withColumn("branch", F.explode(branches))
-        .select(F.xxhash64("node", "branch", token).alias("node"), *_MEMBER, "sketch")
+        .select(F.xxhash64("node", "branch", token).alias("node"), "rank", "sketch")
     )
 
 
@@ -113,7 +113,7 @@ def _large_nodes(children: DataFrame, limit: int) -> DataFrame:
 def _distances_to_pivots(children: DataFrame, large: DataFrame, frontier: DataFrame) -> DataFrame:
     pivots = store(large.join(frontier.selectExpr("rank AS pivot", "sketch AS centre"), "pivot"))
     members = lookup_join(children, pivots, "node")
-    return members.select("node", *_MEMBER, _sketch_distance("sketch", "centre").alias("distance"))
+    return members.select("node", "rank", _sketch_distance("sketch", "centre").alias("distance"))
 
 
 def _dense_nodes(members: DataFrame, is_near: Column) -> DataFrame:
@@ -154,9 +154,9 @@ def _finish_subtrees(nodes: DataFrame, similarity: float, leaf_size: int) -> Dat
             ]
             if found:
                 anchors, grouped = np.unique(np.hstack(found), axis=1)
-                ranks = members["rank"].take(anchors)
-                yield members.select(_MEMBER).take(grouped).add_column(0, "anchor", ranks)
+                ranks = members["rank"]
+                yield pa.record_batch({"anchor": ranks.take(anchors), "rank": ranks.take(grouped)})
 
-    members = F.sort_array(F.collect_list(F.struct("rank", "set_id", "size", "sketch")))
+    members = F.sort_array(F.collect_list(F.struct("rank", "sketch")))
     gathered = nodes.repartition("node").groupBy("node").agg(members.alias("members"))
     return gathered.where("size(members) > 1").mapInArrow(finish, _GROUPS)

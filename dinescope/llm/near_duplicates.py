@@ -52,10 +52,10 @@ def find_near_duplicates(
     with scratch_space(docs.sparkSession) as keep:
         texts = docs.select(row_key(docs), "text")
         rows, sets = _rows_and_sets(texts, shingle_words)
-        groups = candidate_groups(sets.drop("row_key"), percent / 100, recall, leaf_size, seed)
-        shingles = _full_sets(texts, sets.join(groups, "set_id", "left_semi"), shingle_words)
-        components = connected_components(exact_links(groups, shingles, percent, leaf_size))
-        return keep(_label(rows, components.toDF("set_id", "component")))
+        groups = candidate_groups(sets, percent / 100, recall, leaf_size, seed)
+        shingles = _full_sets(texts, groups, shingle_words)
+        links = exact_links(groups.drop("row_key"), shingles, percent, leaf_size)
+        return keep(_label(rows, connected_components(links).toDF("set_id", "component")))
 
 
 def one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:

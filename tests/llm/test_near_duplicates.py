@@ -60,6 +60,12 @@ def numbered(texts: list[str], first: int) -> list[tuple]:
     return [(doc_id, text, "aa", "s0") for doc_id, text in enumerate(texts, first)]
 
 
+def summarized(spark, set_ids: list[bytes], ranks, tokens: np.ndarray):
+    rows = zip(set_ids, ranks, tokens.tolist(), minwise.sketches(tokens).tolist(), strict=True)
+    schema = "set_id binary, rank bigint, signature array<int>, sketch array<bigint>, size bigint"
+    return small_table(spark, [(*row, 100) for row in rows], schema)
+
+
 def test_copies_chains_and_odd_rows_match_brute_force(spark):
     random, rows = Random(2), plain_rows(40, words=120) + odd_rows()
     near = [edited(row[1], random.randint(1, 6), random) for row in rows[:30]]
@@ -127,12 +133,7 @@ def test_likely_matches_keep_repeated_and_null_keys(spark):
 def test_a_deeper_level_shuffles_no_signatures_of_finished_sets(spark, as_if_large):
     tokens = np.random.default_rng(5).integers(2**31, size=(4000, minwise.TOKENS))
     tokens[:40] = tokens[0]
-    summaries = zip(tokens.tolist(), minwise.sketches(tokens).tolist(), strict=True)
-    sets = small_table(
-        spark,
-        [(n.to_bytes(2), n, 100, *summary) for n, summary in enumerate(summaries)],
-        "set_id binary, rank bigint, size bigint, signature array<int>, sketch array<bigint>",
-    )
+    sets = summarized(spark, [n.to_bytes(2) for n in range(4000)], range(4000), tokens)
     with counting_shuffles(spark) as shuffled:
         groups = chosen_path.candidate_groups(sets, 1.0, recall=0.999, leaf_size=2, seed=0)
     members = groups.select("anchor", "set_id", "rank", "size")
@@ -140,6 +141,26 @@ def test_a_deeper_level_shuffles_no_signatures_of_finished_sets(spark, as_if_lar
     assert shuffled.bytes < tokens.astype(np.int32).nbytes
 
 
+def test_set_ids_do_not_travel_down_the_trees(spark):
+    random = np.random.default_rng(7)
+    tokens = random.integers(2**31, size=(500, minwise.TOKENS))
+    tokens[1] = tokens[0]
+    set_ids = [random.bytes(1000) for _ in tokens]
+    sets = summarized(spark, set_ids, range(500), tokens)
+    with counting_shuffles(spark) as shuffled:
+        groups = chosen_path.candidate_groups(sets, 1.0, recall=0.999, leaf_size=8, seed=0)
+    assert_same_rows(groups.select("anchor", "set_id"), [(0, set_ids[0]), (0, set_ids[1])])
+    assert shuffled.bytes < sum(map(len, set_ids))
+
+
+def test_sets_with_one_rank_each_still_meet_their_partner(spark):
+    tokens = np.random.default_rng(8).integers(2**31, size=(2, minwise.TOKENS)).repeat(2, axis=0)
+    sets = summarized(spark, [b"a", b"A", b"b", b"B"], [1, 5, 5, 9], tokens)
+    groups = chosen_path.candidate_groups(sets, 0.8, recall=0.999, leaf_size=8, seed=0)
+    pairs = {(1, b"a"), (1, b"A"), (5, b"b"), (5, b"B")}
+    assert pairs <= set(tuples(groups.select("anchor", "set_id")))
+
+
 def test_a_second_pass_shuffles_no_shingles_of_small_groups(spark, as_if_large):
     keys = np.random.default_rng(6).integers(2**63, size=(400, 500)).astype(np.uint64)
     keys[9, :-1], keys[11, :-1] = keys[8, :-1], keys[10, :-1]
