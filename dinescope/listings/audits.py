duplicate_audit: shuffle short values in place of their digest

Symptom: The audit's one shuffle still moved 112 MB for 57 MB of listings.
Evidence: Each row took 102 bytes, 96 of them in three digests that don't compress, and one digest stood for only a rating, a cost and two flags.
Fix: The raw spellings and the dropped columns travel as length-prefixed values where those are shorter than a digest; longer ones keep their whole SHA-256.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 358 -> 260 s, shuffle 2.44 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.61 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 1253 -> 847 s, shuffle 14.80 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.65 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 638 -> 134 MB; with hot keys, at 1 GB of input CPU 327 -> 248 s, shuffle 2.46 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.60 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 302 -> 134 MB.

@@ -1,5 +1,7 @@
 """What cleaning does silently: the values it can't read and the rows it merges or lets pass."""
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from dinescope.operators.joins import split_off_hot_keys
 from dinescope.operators.projection import with_columns_once
 
 _COUNTS = ("raw_rows", "distinct_rows", "cleaned_rows", "visible_rows")
+_FINGERPRINT_BYTES = 32
 
 
 def unparsed_values(raw: DataFrame) -> DataFrame:
@@ -34,7 +37,7 @@ def duplicate_audit(raw: DataFrame) -> DataFrame:
     fingerprints brings them together. Ids with too many rows for a task are counted in steps.
     """
     unused = [name for name in raw.columns if name in UNUSED_COLUMNS]
-    hidden = {"_unused": fingerprint(unused), "_spelling": fingerprint(list(PARSERS))}
+    hidden = {"_unused": _stand_in(unused), "_spelling": _stand_in(list(PARSERS))}
     parsed = parse(raw.withColumns(hidden).drop(*unused))
     visible = fingerprint([name for name in parsed.columns if name not in hidden])
     rows = parsed.select(listing_id(raw), visible.alias("_visible"), *hidden)
@@ -55,6 +58,17 @@ def duplicate_audit(raw: DataFrame) -> DataFrame:
     )
 
 
+def _stand_in(columns: list[str]) -> Column:
+    """The columns' fingerprint, or their values if those are shorter, each after its length.
+
+    Such values compress in a shuffle, unlike a fingerprint, and being shorter they never equal one.
+    """
+    values = [F.col(name).cast("string") for name in columns]
+    lengths = [F.coalesce(F.octet_length(value), F.lit(-1)).cast("string") for value in values]
+    text = F.concat_ws(":", *chain(*zip(lengths, values, strict=True))).cast("binary")
+    return F.when(F.octet_length(text) < _FINGERPRINT_BYTES, text).otherwise(fingerprint(columns))
+
+
 def _count_in_order(rows: DataFrame) -> DataFrame:
     """What each row adds to the counts: sorted, it is new if it differs from the one before."""
     in_listing = Window.partitionBy("listing_id").orderBy("_visible", "_unused", "_spelling")

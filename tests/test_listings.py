@@ -41,6 +41,22 @@ def test_the_audit_shuffles_each_row_once(spark, as_if_large):
     assert 2000 <= shuffled.rows < 2200
 
 
+def test_the_audit_shuffles_short_values_in_place_of_their_fingerprints(spark, as_if_large):
+    rows = [listing(listing_id=n, phone=str(n), approx_cost=str(n)) for n in range(2000)]
+    with counting_shuffles(spark) as shuffled:
+        audits.duplicate_audit(frame(spark, RAW_LISTINGS, rows)).collect()
+    assert shuffled.bytes < len(rows) * 3 * 32
+
+
+def test_the_audit_tells_short_and_long_values_apart_exactly(spark, tmp_path):
+    texts = [None, "", ":", "-1", "0:", "1:x", "x", "é", *("x" * n for n in (19, 20, 21, 5000))]
+    rows = [listing(phone=one, dish_liked=other) for one in texts for other in texts]
+    rows += [listing(listing_id=2, rate=one, approx_cost=other) for one in texts for other in texts]
+    source = write_folder(tmp_path, {RAW_LISTINGS: rows * 2})
+    audit = audits.duplicate_audit(read_table(spark, source, RAW_LISTINGS))
+    assert_matches(audit, specified(source, "duplicate_audit"))
+
+
 def test_the_audit_counts_a_conflict_once_and_never_for_a_null_id(spark):
     forms = [{}, {}, {"votes": 1}, {"votes": 1, "phone": None}, {"name": None}, {"name": ""}]
     rows = [listing(listing_id=n, **form) for n in (1, 2, None) for form in forms]
